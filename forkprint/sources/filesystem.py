@@ -1,0 +1,47 @@
+"""Small operations on whatever file system a path names: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total length of the files under ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that did not exist before and goes away when the application ends."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short UTF-8 document."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(bytearray(text, "utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a short UTF-8 document."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")
