@@ -1,0 +1,303 @@
+"""A random forest of deep regression trees, grown after PLANET (Panda, Herbach, Basu and Bayardo, 2009).
+
+MLlib shuffles one full histogram per node and partition. Deep trees consist almost entirely of tiny
+nodes, so that costs far more than their rows would. Here only the *crown* of each tree, its large
+nodes, is split from histograms that Spark sums over all partitions. The rows of each smaller node
+are then shuffled once to a task that finishes its subtree. No task holds more than ``task_rows``
+rows of a tree, every row is used, and the subtrees stay in a table on shared storage.
+
+Bootstrap weights and feature draws are hashes, and targets are summed as whole numbers, so the same
+rows give the same forest whatever their order or partitioning and however often a task is retried.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from forkprint.ml.encoding import Encoding
+from forkprint.ml.tree_nodes import (
+    CELL,
+    SPLIT,
+    STORED_NODE,
+    Splitter,
+    branch,
+    descend,
+    leaves,
+    run_starts,
+    scramble,
+    tally,
+)
+from forkprint.operators.sampling import lot
+from forkprint.runtime import materialize
+from forkprint.sources.json_files import read_json, write_json
+from forkprint.vocabulary import SEED
+
+MAX_BINS = 256
+MAX_BROADCAST_NODES = 4_000_000
+
+_EDGE_SAMPLE_ROWS = 20_000
+_BATCHES_PER_BLOCK = 16
+_NODES_PER_REDUCER = 16
+_FEATURE_SUBSETS = 4096
+_TARGET_BITS = 16
+_CROWN = -1
+
+_PARCELS = "address bigint, content binary"
+_PARTS = "part bigint, n_nodes bigint, roots array<bigint>, nodes binary, gains array<double>"
+
+
+def _parcels(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """Pack records by address, so that the shuffle moves a few long byte strings instead of single rows."""
+    order = np.argsort(addresses, kind="stable")
+    starts = run_starts(addresses[order])
+    contents = [chunk.tobytes() for chunk in np.split(records.take(order), starts[1:])]
+    return pa.record_batch({"address": addresses[order[starts]].astype("i8"), "content": contents})
+
+
+def _unpack(contents: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(contents.to_pylist()), dtype)
+
+
+def _part(number: int, roots: np.ndarray, nodes: np.ndarray) -> pa.Table:
+    """One row of the forest's table: the crown, or the subtrees that replace the crown's leaves ``roots``."""
+    return pa.table(
+        {
+            "part": [number],
+            "n_nodes": [len(nodes)],
+            "roots": [roots.astype("i8")],
+            "nodes": [nodes[list(STORED_NODE.names)].astype(STORED_NODE).tobytes()],
+            "gains": [np.bincount(nodes["slot"], nodes["gain"])],
+        }
+    )
+
+
+@dataclass(frozen=True)
+class _Binning:
+    """Turns features into small whole numbers: quantile bins for numbers, vocabulary codes for the rest.
+
+    Trees only compare values, so it makes no difference that the numbers are not standardised.
+    """
+
+    edges: list[list[float]]
+    widths: list[int]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, encoding: Encoding, seed: int) -> "_Binning":
+        task = encoding.task
+        share = _EDGE_SAMPLE_ROWS / max(encoding.scaling.n_rows, 1)
+        sample = rows.where(lot(task.key, seed, "bins") < share).select(*task.numeric).toArrow()
+        ranks = np.arange(1, MAX_BINS) * sample.num_rows // MAX_BINS if sample.num_rows else []
+        edges = [np.unique(np.sort(column.to_numpy())[ranks]).tolist() for column in sample.columns]
+        return cls(edges, [len(values) + 1 for values in (*edges, *encoding.vocabularies.values())])
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(max(self.widths) - 1)
+
+    def bins(self, features: pa.StructArray) -> np.ndarray:
+        columns = [column.to_numpy(zero_copy_only=False) for column in features.flatten()]
+        binned = [np.searchsorted(edges, column) for edges, column in zip(self.edges, columns)]
+        return np.column_stack(binned + columns[len(binned) :]).astype(self.dtype, order="C")
+
+
+def _features(encoding: Encoding) -> Column:
+    task = encoding.task
+    return F.struct(*task.numeric, *(encoding.code(name).alias(name) for name in task.categorical))
+
+
+def _draws(batches: Iterator[pa.RecordBatch], binning: _Binning, crown: np.ndarray, wanted: np.ndarray) -> Iterator:
+    """Per block of rows and tree: node, bins, weight and target of the drawn rows that reach a ``wanted`` leaf.
+
+    Drawing each row a Poisson(1) number of times is the bootstrap without a global count.
+    """
+    chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+    times_drawn = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype("f8")
+    for block in batched(batches, _BATCHES_PER_BLOCK):
+        features, targets, row_lots = pa.concat_batches(block).columns
+        bins, targets, row_lots = binning.bins(features), targets.to_numpy(), row_lots.to_numpy().view("u8")
+        for root in np.flatnonzero(crown["depth"] == 0):
+            weights = times_drawn[scramble(row_lots ^ crown["lot"][root]) >> 48]
+            at = descend(crown, bins, root)
+            drawn = np.flatnonzero((weights > 0) & wanted[at])
+            if len(drawn):
+                yield at[drawn], bins.take(drawn, axis=0), weights[drawn], targets[drawn]
+
+
+def _split_level(rows: DataFrame, binning: _Binning, splitter: Splitter, crown: np.ndarray, large: np.ndarray):
+    """One pass over all rows that finds the best split of each ``large`` leaf of the crown."""
+    shared = rows.sparkSession.sparkContext.broadcast((crown, large))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for draw in _draws(batches, binning, *shared.value):
+            cells = np.rec.fromarrays(splitter.histogram(*draw), CELL)
+            yield _parcels(cells["key"] // (len(splitter.column_of) * _NODES_PER_REDUCER), cells)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.empty(0, CELL[name]) for name in CELL.names]
+        for batch in batches:
+            cells = _unpack(batch["content"], CELL)
+            sums = tally(*(np.concatenate([so_far, cells[name]]) for so_far, name in zip(sums, CELL.names)))
+        yield pa.record_batch({"splits": [splitter.best_splits(*sums, shared.value[0]["lot"]).tobytes()]})
+
+    chosen = rows.mapInArrow(count, _PARCELS).groupBy("address").applyInArrow(choose, "splits binary").toArrow()
+    shared.destroy()
+    return np.sort(_unpack(chosen["splits"], SPLIT), order="node")
+
+
+def _grow_subtrees(rows: DataFrame, binning: _Binning, splitter: Splitter, crown: np.ndarray, task_rows: int):
+    """Shuffle the rows of the crown's small leaves to parts of about ``task_rows`` rows, and finish each part."""
+    context = rows.sparkSession.sparkContext
+    small = splitter.may_split(crown) & (crown["weight"] <= task_rows)
+    load = np.where(small, crown["weight"], 0).cumsum()
+    part_rows = min(task_rows, load[-1] // context.defaultParallelism + 1)
+    part_of = np.where(small, load // part_rows, _CROWN).astype("i8")
+    shared = context.broadcast((crown, part_of))
+    row_type = np.dtype([("at", "i4"), ("bins", binning.dtype, len(binning.widths)), ("weight", "u1"), ("target", "f4")])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, parts = shared.value
+        for draw in _draws(batches, binning, nodes, parts != _CROWN):
+            yield _parcels(parts[draw[0]], np.rec.fromarrays(draw, row_type))
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        drawn = _unpack(parcels["content"], row_type)
+        roots, at = np.unique(drawn["at"], return_inverse=True)
+        nodes = shared.value[0][roots]
+        nodes["outside"] = np.arange(len(roots))
+        grown = splitter.finish(nodes, at, drawn["bins"].copy(), drawn["weight"].astype("f8"), drawn["target"].astype("f8"))
+        return _part(parcels["address"][0].as_py(), roots, grown)
+
+    n_tasks = max(context.defaultParallelism, int(part_of.max()) // 16)
+    routed = rows.mapInArrow(route, _PARCELS).repartition(n_tasks, "address")
+    return routed.groupBy("address").applyInArrow(finish, _PARTS)
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A fitted forest. Its nodes are the table ``parts``; their values count in units of ``unit``."""
+
+    encoding: Encoding
+    binning: _Binning
+    n_trees: int
+    unit: float
+    parts: DataFrame
+
+    def predict(self, rows: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
+        """Add ``prediction``, the mean of the trees.
+
+        A forest of up to about ``max_broadcast_nodes`` nodes is broadcast and costs no shuffle. A
+        larger one is applied in portions of that size, each adding to a stored running sum.
+        """
+        sizes = np.array(sorted(self.parts.select("part", "n_nodes").collect()))
+        portions = np.split(sizes[:, 0], run_starts(sizes[:, 1].cumsum() // max_broadcast_nodes)[1:])
+        scored = rows.withColumn("prediction", F.lit(0.0))
+        for portion in portions:
+            nodes = rows.sparkSession.sparkContext.broadcast(self._assemble(int(portion[0]), int(portion[-1])))
+            scored = scored.withColumn("prediction", F.col("prediction") + self._leaf_sum(nodes))
+            if portion is not portions[-1]:
+                scored = materialize(scored)
+                nodes.destroy()
+        return scored.withColumn("prediction", F.col("prediction") * (self.unit / self.n_trees))
+
+    def _assemble(self, first: int, last: int) -> np.ndarray:
+        """The crown with the parts ``first..last`` grafted on. Leaves outside these parts count as 0."""
+        part = F.col("part")
+        table = self.parts.where(part.between(first, last) | (part == _CROWN)).toArrow().sort_by("part")
+        nodes = _unpack(table["nodes"], STORED_NODE).copy()
+        ends = table["n_nodes"].to_numpy().cumsum()
+        if first != _CROWN:
+            nodes["value"][: ends[0]] = 0
+        for start, end, roots in zip(ends, ends[1:], table["roots"].to_pylist()[1:]):
+            nodes["outside"][start:end] += start
+            nodes[roots] = nodes[start : start + len(roots)]
+        return nodes
+
+    def _leaf_sum(self, nodes) -> Column:
+        binning, n_trees = self.binning, self.n_trees
+
+        @F.arrow_udf(DoubleType())
+        def leaf_sum(features: pa.Array) -> pa.Array:
+            bins, trees = binning.bins(features), nodes.value
+            return pa.array(sum(trees["value"][descend(trees, bins, root)].astype("f8") for root in range(n_trees)))
+
+        return leaf_sum(_features(self.encoding))
+
+    def importances(self) -> dict[str, float]:
+        """Each encoded feature's share of the forest's reduction of squared error."""
+        gains = dict(self.parts.select(F.posexplode("gains")).groupBy("pos").sum("col").collect())
+        total = sum(gains.values()) or 1.0
+        return {name: gains.get(slot, 0.0) / total for slot, name in enumerate(self.encoding.slots())}
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.parts.write.parquet(f"{folder}/parts")
+        description = {"edges": self.binning.edges, "widths": self.binning.widths, "unit": self.unit}
+        write_json(spark, f"{folder}/forest.json", description)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Bagged regression trees; each split may use a random ``feature_share`` of the encoded features."""
+
+    family: ClassVar[str] = "random_forest"
+    n_trees: int = 120
+    max_depth: int | None = 14
+    min_leaf: int = 5
+    min_split: int = 2
+    feature_share: float | str = 1.0
+    seed: int = SEED
+    task_rows: int = 100_000
+
+    def fit(self, rows: DataFrame, encoding: Encoding) -> ForestModel:
+        task, scaling, spark = encoding.task, encoding.scaling, rows.sparkSession
+        binning = _Binning.fit(rows, encoding, self.seed)
+        splitter = self._splitter(binning)
+        unit = 2.0 ** (math.frexp(scaling.deviations[task.target])[1] - _TARGET_BITS)
+        examples = rows.select(_features(encoding), F.rint(F.col(task.target) / unit), F.xxhash64(*task.key))
+
+        crown = leaves(0, self.n_trees)
+        crown["lot"] = np.random.default_rng(self.seed).integers(2**64, size=self.n_trees, dtype="u8")
+        crown["value"], crown["weight"] = round(scaling.means[task.target] / unit), np.inf
+        examples = examples.toDF("features", "target", "lot")
+        for depth in range(splitter.max_depth):
+            large = (crown["depth"] == depth) & (crown["weight"] > self.task_rows) & splitter.may_split(crown)
+            if not large.any():
+                break
+            crown = branch(crown, _split_level(examples, binning, splitter, crown, large))
+
+        subtrees = _grow_subtrees(examples, binning, splitter, crown, self.task_rows)
+        parts = subtrees.union(spark.createDataFrame(_part(_CROWN, np.arange(self.n_trees), crown)))
+        return ForestModel(encoding, binning, self.n_trees, unit, materialize(parts))
+
+    def load(self, spark: SparkSession, folder: str, encoding: Encoding) -> ForestModel:
+        stored = read_json(spark, f"{folder}/forest.json")
+        parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
+        return ForestModel(encoding, _Binning(stored["edges"], stored["widths"]), self.n_trees, stored["unit"], parts)
+
+    def _splitter(self, binning: _Binning) -> Splitter:
+        widths, n_ordered = np.array(binning.widths), len(binning.edges)
+        first_cell = widths.cumsum() - widths
+        column_of = np.arange(len(widths)).repeat(widths)
+        # A number is one slot; a categorical feature has one for each code but 0, which no training row has.
+        opens_slot = (column_of < n_ordered) == (np.arange(len(column_of)) == first_cell[column_of])
+        n_slots = int(opens_slot.sum())
+        rules = {"sqrt": math.sqrt(n_slots), "log2": math.log2(n_slots)}
+        n_tried = max(1, int(rules.get(self.feature_share) or self.feature_share * n_slots))
+        subsets = np.random.default_rng(self.seed).random((_FEATURE_SUBSETS, n_slots)).argsort(axis=1) < n_tried
+        return Splitter(
+            first_cell,
+            column_of,
+            opens_slot.cumsum() - 1,
+            n_ordered,
+            subsets if n_tried < n_slots else None,
+            np.iinfo("i4").max if self.max_depth is None else self.max_depth,
+            self.min_leaf,
+            self.min_split,
+        )

@@ -1,0 +1,168 @@
+"""The array steps that the forest's Spark tasks apply to their share of the rows.
+
+Trees are flat node arrays. A split asks whether the bin of one column lies in ``low..high``, which
+covers a threshold on a number as well as one slot of a one-hot feature. Rows that fail go to the
+node ``outside`` and the others to the node after it; a leaf has an empty range and points to itself.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+STORED_NODE = np.dtype([("column", "i2"), ("low", "i2"), ("high", "i2"), ("outside", "i4"), ("value", "f4")], align=True)
+NODE = np.dtype(
+    [(name, STORED_NODE[name]) for name in STORED_NODE.names]
+    + [("depth", "i4"), ("slot", "i4"), ("gain", "f8"), ("weight", "f8"), ("lot", "u8")],
+    align=True,
+)
+# The summed weight and weighted target of the rows that share a node and a bin of one column.
+CELL = np.dtype([("key", "i8"), ("weight", "f8"), ("total", "f8")])
+SPLIT = np.dtype(
+    [("node", "i8"), *((name, NODE[name]) for name in ("column", "low", "high", "slot", "gain"))]
+    + [("weight", "f8", 2), ("total", "f8", 2)]
+)
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """The SplitMix64 mix: randomness that depends on a row or node, not on the task that meets it."""
+    numbers = numbers + np.uint64(0x9E3779B97F4A7C15)
+    numbers = (numbers ^ (numbers >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> 27)) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> 31)
+
+
+def leaves(first: int, count: int) -> np.ndarray:
+    """New leaves for the places from ``first`` on."""
+    nodes = np.zeros(count, NODE)
+    nodes["low"], nodes["outside"] = 1, np.arange(first, first + count)
+    return nodes
+
+
+def step(nodes: np.ndarray, bins: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Move each row from the node it is ``at`` one level down."""
+    node = nodes.take(at)
+    seen = bins.ravel().take(np.arange(0, bins.size, bins.shape[1]) + node["column"])
+    return node["outside"] + ((seen >= node["low"]) & (seen <= node["high"]))
+
+
+def descend(nodes: np.ndarray, bins: np.ndarray, root: int) -> np.ndarray:
+    """The leaf that each row reaches from ``root``."""
+    at = np.full(len(bins), root)
+    while not np.array_equal(at, moved := step(nodes, bins, at)):
+        at = moved
+    return at
+
+
+def branch(nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Apply the splits, appending two leaves for each."""
+    parents = splits["node"]
+    children = leaves(len(nodes), 2 * len(splits))
+    children["weight"] = splits["weight"].ravel()
+    children["value"] = splits["total"].ravel() / children["weight"]
+    children["depth"] = nodes["depth"][parents].repeat(2) + 1
+    children["lot"] = scramble(nodes["lot"][parents, None] + np.arange(2, dtype="u8")).ravel()
+    grown = np.concatenate([nodes, children], dtype=NODE)
+    grown["outside"][parents] = children["outside"][::2]
+    for field in ("column", "low", "high", "slot", "gain"):
+        grown[field][parents] = splits[field]
+    return grown
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    changed = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changed[1:])
+    return np.flatnonzero(changed)
+
+
+def tally(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order with their summed weights and totals: by counting if they are dense, else by sorting."""
+    lowest = keys.min()
+    keys = keys - lowest
+    if keys.max() < 4 * len(keys):
+        weights, totals = np.bincount(keys, weights), np.bincount(keys, totals)
+        present = np.flatnonzero(weights > 0)
+        return present + lowest, weights[present], totals[present]
+    # Sorting keys with their position in the low bits is several times faster than an argsort.
+    bits = len(keys).bit_length()
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    order, keys = packed & ((1 << bits) - 1), packed >> bits
+    ends = np.append(run_starts(keys)[1:], len(keys)) - 1
+    weights, totals = (np.diff(amounts[order].cumsum()[ends], prepend=0) for amounts in (weights, totals))
+    return keys[ends] + lowest, weights, totals
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Chooses splits by reduction of squared error.
+
+    The bins of all columns are numbered through as cells: ``first_cell`` is where each column
+    begins, and ``column_of`` and ``slot_of`` say what a cell belongs to. The first ``n_ordered``
+    columns are numbers. A node may use the slots in the row of ``subsets`` that its lot selects.
+    """
+
+    first_cell: np.ndarray
+    column_of: np.ndarray
+    slot_of: np.ndarray
+    n_ordered: int
+    subsets: np.ndarray | None
+    max_depth: int
+    min_leaf: int
+    min_split: int
+
+    def may_split(self, nodes: np.ndarray) -> np.ndarray:
+        """Which nodes are shallow and heavy enough to be split."""
+        return (nodes["depth"] < self.max_depth) & (nodes["weight"] >= max(self.min_split, 2 * self.min_leaf))
+
+    def histogram(self, at: np.ndarray, bins: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> tuple:
+        """The :func:`tally` of the rows by node and cell."""
+        keys = at.astype("i8") * len(self.column_of) + self.first_cell[:, None] + bins.T
+        return tally(keys.ravel(), np.tile(weights, len(keys)), np.tile(weights * targets, len(keys)))
+
+    def best_splits(self, keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The best split of every node in a complete histogram that has a useful one."""
+        node = keys // len(self.column_of)
+        cell = keys - node * len(self.column_of)
+        column = self.column_of[cell]
+        starts = run_starts(keys - cell + column)
+        lengths = np.diff(starts, append=len(keys))
+        ordered = column < self.n_ordered
+
+        def sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            running = amounts.cumsum()
+            before = running[starts] - amounts[starts]
+            inside = np.where(ordered, running - before.repeat(lengths), amounts)
+            return np.diff(before, append=running[-1]).repeat(lengths) - inside, inside
+
+        (weight_out, weight_in), (total_out, total_in) = sides(weights), sides(totals)
+        options = np.flatnonzero(np.minimum(weight_in, weight_out) >= self.min_leaf)
+        if self.subsets is not None:
+            options = options[self.subsets[lots[node[options]] % len(self.subsets), self.slot_of[cell[options]]]]
+        n_in, n_out = weight_in[options], weight_out[options]
+        gain = (total_in[options] * n_out - total_out[options] * n_in) ** 2 / (n_in * n_out * (n_in + n_out))
+        rivals = run_starts(node[options])
+        highest = np.maximum.reduceat(gain, rivals).repeat(np.diff(rivals, append=len(options)))
+        tied = np.flatnonzero((gain == highest) & (gain > 0))
+        winners = tied[run_starts(node[options[tied]])]
+        best = options[winners]
+
+        splits = np.zeros(len(best), SPLIT)
+        own_bin = cell[best] - self.first_cell[column[best]]
+        half_gap = (keys.take(best + 1, mode="clip") - keys[best]) // 2
+        splits["node"], splits["column"], splits["slot"] = node[best], column[best], self.slot_of[cell[best]]
+        splits["low"] = np.where(ordered[best], 0, own_bin)
+        splits["high"] = np.where(ordered[best], own_bin + half_gap, own_bin)
+        splits["gain"] = gain[winners]
+        splits["weight"] = np.column_stack([weight_out[best], weight_in[best]])
+        splits["total"] = np.column_stack([total_out[best], total_in[best]])
+        return splits
+
+    def finish(self, nodes: np.ndarray, at: np.ndarray, bins: np.ndarray, weights: np.ndarray, targets: np.ndarray):
+        """Grow the leaves ``nodes`` to the end, level by level, given all the rows that are ``at`` them."""
+        while len(at):
+            settled = len(nodes)
+            nodes = branch(nodes, self.best_splits(*self.histogram(at, bins, weights, targets), nodes["lot"]))
+            at = step(nodes, bins, at)
+            going = np.flatnonzero((at >= settled) & self.may_split(nodes)[at])
+            at, bins, weights, targets = at[going], bins.take(going, axis=0), weights[going], targets[going]
+        return nodes
