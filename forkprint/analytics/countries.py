@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forkprint.functions.numbers import comparable, guarded_percent, positive
 from forkprint.functions.units import mass_label
 from forkprint.operators.dedupe import keep_last
-from forkprint.operators.ordering import value_counts
+from forkprint.operators.ordering import row_numbers, value_counts
 from forkprint.operators.quantiles import QUARTILES, describe
 from forkprint.runtime import materialize
 from forkprint.vocabulary import DAYS_PER_YEAR, INDICATORS
@@ -60,6 +60,13 @@ def summary_of_year(star: Star, year: int | None = None) -> DataFrame:
     return yearly_summary(star).where(F.col("year") == F.lit(star.latest_year() if year is None else year))
 
 
+def picker_choices(star: Star) -> DataFrame:
+    """What the dashboard's lists offer, in display order: the countries, regions and years that have facts."""
+    with_facts = star.totals(F.count("*")).select("area", "region", F.col("year").cast("string"))
+    choices = with_facts.unpivot([], with_facts.columns, "picker", "choice").dropna().distinct()
+    return row_numbers(choices, ["choice"], "position", ["picker"])
+
+
 def snapshot_cards(
     star: Star, year: int | None = None, region: str | None = None, metric: str = "co2_per_capita"
 ) -> DataFrame:

@@ -15,6 +15,11 @@ def country_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.yearly_summary(open_star(spark, data_dir))
 
 
+def dashboard_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries, regions and years that a user can pick."""
+    return countries.picker_choices(open_star(spark, data_dir, with_indicators=False))
+
+
 def country_snapshot_cards(
     spark: SparkSession,
     data_dir: str,

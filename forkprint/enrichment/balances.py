@@ -60,7 +60,8 @@ def publish_balances(history: DataFrame, recent: DataFrame, out_dir: str) -> Dat
     def export() -> None:
         if not repeated_keys(balances, LINE_KEY).isEmpty():
             raise RuntimeError("The consolidated balances hold a key twice.")
-        write_csv(balances, f"{out_dir}/balance_complete.csv")
+        # The raw load numbers the lines of the export anew; this column only says where a value came from.
+        write_csv(balances.withColumnRenamed("line_id", "wide_line_id"), f"{out_dir}/balance_long.csv")
 
     together(spark, report_losses, export)
     return balances

@@ -79,8 +79,8 @@ def publish_indicators(downloads: DataFrame, balances: DataFrame, overrides: Dat
     nulls = {name: F.count_if(F.isnull(name)) for name in INDICATORS}
     together(
         spark,
-        lambda: write_csv(unfilled, f"{out_dir}/indicators_unfilled.csv"),
-        lambda: write_csv(filled, f"{out_dir}/indicators_filled.csv"),
+        lambda: write_csv(unfilled, f"{out_dir}/socio_series_unfilled.csv"),
+        lambda: write_csv(filled, f"{out_dir}/socio_series.csv"),
         lambda: report("Nulls before filling", unfilled, **nulls),
         lambda: report("Nulls after filling", filled, **nulls),
     )

@@ -107,7 +107,7 @@ def publish_meat(candidates: Iterable[DataFrame], product_factors: DataFrame, ou
     filled = {name: percent(F.count(name), F.count("*")) for name in table.columns}
     together(
         table.sparkSession,
-        lambda: write_csv(table, f"{out_dir}/meat_footprint.csv"),
+        lambda: write_csv(table, f"{out_dir}/meat_supply.csv"),
         lambda: report("Filled share of the meat columns (%)", table, **filled),
     )
     return table

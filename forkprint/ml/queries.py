@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkprint.analytics.countries import summary_of_year
 from forkprint.analytics.production import DEFAULT_VARIATION_PCT
 from forkprint.ml import clusters, datasets, scenarios, training
-from forkprint.ml.clusters import POINT_KEY, ClusterModel, Profiles
+from forkprint.ml.clusters import POINT_KEY, Profiles
 from forkprint.ml.datasets import FOOTPRINT_TASK
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.learners import Boosting, MeanBaseline, Ridge
-from forkprint.ml.model_store import CLUSTER_MODEL, ModelStore, runs_table
+from forkprint.ml.model_store import ModelStore, runs_table
 from forkprint.operators.ordering import place
 from forkprint.operators.small_results import small_table
 from forkprint.runtime import materialize, output_folder, together
@@ -183,10 +184,19 @@ def cluster_silhouette(spark: SparkSession, data_dir: str, sample_size: int = cl
 
 def cluster_assign_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest year's countries in the saved clusters, under the scaling from training."""
+    return clusters.assign_summary(*_summary_and_model(spark, data_dir, out_dir, year=None))
+
+
+def country_detail_cards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
+) -> DataFrame:
+    """Each country's key figures and cluster profile in one year, by default the latest."""
+    return clusters.detail_cards(*_summary_and_model(spark, data_dir, out_dir, year))
+
+
+def _summary_and_model(spark: SparkSession, data_dir: str, out_dir: str | None, year: int | None) -> list:
     star, models = open_star(spark, data_dir), _models(spark, out_dir)
-    if CLUSTER_MODEL not in models:
-        clusters.train_clusters(Profiles.of(star), models)
-    return clusters.assign_year(star, ClusterModel.load(models))
+    return together(spark, lambda: materialize(summary_of_year(star, year)), lambda: clusters.saved_clusters(star, models))
 
 
 def cluster_plane_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +209,11 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.dense_groups(_profiles(spark, data_dir))
 
 
+def density_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of DBSCAN clusters and the share of noise at each radius."""
+    return clusters.summarise_dense_groups(density_clusters(spark, data_dir))
+
+
 def fifth_neighbour_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country-year's distance to its fifth nearest neighbour, to choose the DBSCAN radius."""
     return clusters.neighbour_curve(_profiles(spark, data_dir))

@@ -70,3 +70,10 @@ def principal_components(rows: DataFrame, scaling: Scaling, count: int = 2) -> l
         )
         for variance, axis in zip(variances[::-1][:count], axes.T[::-1])
     ]
+
+
+def on_principal_plane(rows: DataFrame, scaling: Scaling) -> DataFrame:
+    """Add each row's coordinates ``pc1`` and ``pc2`` on the two main axes. Fewer than three rows give none."""
+    components = principal_components(rows, scaling)
+    first, second = [component.project(scaling) for component in components] or [F.lit(None).cast("double")] * 2
+    return rows.withColumns({"pc1": first, "pc2": second}).where(F.lit(bool(components)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forkprint.ml.model_store import ModelStore
+from forkprint.plans.enrich import enrich
 from forkprint.plans.rebuild import rebuild
 from forkprint.plans.study import run_study
 from forkprint.plans.train import train_models
@@ -14,6 +15,11 @@ from forkprint.warehouse.star import open_star
 from forkprint.warehouse.store import Warehouse
 
 
+def source_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the three enriched CSV exports from the wide files and the downloads, and list what each covers."""
+    return enrich(Sources(spark, data_dir), output_folder(spark, out_dir))
+
+
 def warehouse_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: str = "all") -> DataFrame:
     """Load and validate the warehouse, and list its seven tables. Failed checks are logged."""
     warehouse = Warehouse(spark, output_folder(spark, out_dir))

@@ -11,10 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkprint.operators.reshape import year_columns
 from forkprint.runtime import materialize, together
 from forkprint.sources.lake import RAW_TABLES, copy_sources
 from forkprint.sources.tables import Sources
 from forkprint.warehouse import facts, load, store
+from forkprint.warehouse.dimensions import product_dimension
+from forkprint.warehouse.release import merge_release
 from forkprint.warehouse.star import source_countries
 from forkprint.warehouse.store import Warehouse
 from forkprint.warehouse.validation import ROW_BOUNDS, Bounds, Check, passed, validate
@@ -64,6 +67,23 @@ def load_facts(raw: Sources, warehouse: Warehouse) -> None:
     load.load_footprints(production.where(F.col("element") == facts.FOOD), warehouse)
 
 
+def apply_release(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Merge ``balance_recent`` into the production fact, bring the tables behind it in line and return the changes.
+
+    Items that first appear in the release get their product and factor rows, and the footprints of
+    the release's years are derived anew. Earlier years are not touched.
+    """
+    release = sources["balance_recent"]
+    changes = merge_release(release, warehouse)
+    production = warehouse.read(store.PRODUCTION).where(F.col("year").isin(*year_columns(release).values()))
+    new_items = production.select("item").distinct().join(warehouse.read(store.PRODUCTS), "item", "left_anti")
+    warehouse.append(store.PRODUCTS, product_dimension(new_items, sources["category_rules"], sources["product_factors"]))
+    factors = load.load_factors(sources, warehouse)
+    footprints = facts.footprint_fact(production.where(F.col("element") == facts.FOOD), factors)
+    warehouse.yearly(store.FOOTPRINTS).replace_periods(footprints)
+    return changes
+
+
 def reload_facts(raw: Sources, warehouse: Warehouse) -> DataFrame:
     """Replace the facts from newer raw data, check their keys and return :func:`yearly_load_report`."""
     _, countries = together(raw.spark, lambda: load_facts(raw, warehouse), lambda: materialize(source_countries(raw)))

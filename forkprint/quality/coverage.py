@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkprint.functions.numbers import is_known, percent
+from forkprint.functions.numbers import decade, is_known, percent
 from forkprint.operators.ordering import top
 from forkprint.operators.reshape import rows_to_columns
 from forkprint.operators.similarity import best_match
@@ -15,6 +15,7 @@ from forkprint.runtime import log, materialize
 from forkprint.vocabulary import INDICATORS
 from forkprint.warehouse.dimensions import distinct_names, resolve_areas
 from forkprint.warehouse.facts import factors_by_name
+from forkprint.warehouse.star import Star
 
 MIN_SUGGESTION_SCORE = 80
 NO_REGION = "Non mappé"
@@ -73,6 +74,21 @@ def extreme_factors(product_factors: DataFrame, products: DataFrame, n: int) ->
     )
 
 
+def factor_coverage(star: Star) -> DataFrame:
+    """Per category and decade, how much of the food has an emission factor. The rest is missing from every total."""
+    quantity, rated = F.col("quantite_1000t"), F.isnotnull("co2_total_kg")
+    return (
+        star.items()
+        .where(quantity > 0)
+        .groupBy("category", decade("year").alias("decade"))
+        .agg(
+            F.sum(quantity).alias("quantite_1000t"),
+            percent(F.count_if(rated), F.count("*")).alias("rated_rows_pct"),
+            percent(F.sum(F.when(rated, quantity).otherwise(0)), F.sum(quantity)).alias("rated_quantity_pct"),
+        )
+    )
+
+
 def completeness(series: DataFrame) -> DataFrame:
     """Per indicator, its share of known values and how many countries have it fully, partly or not at all."""
     per_code = series.groupBy("iso3").agg(F.count("*").alias("n_rows"), *(F.count(name).alias(name) for name in INDICATORS))

@@ -17,7 +17,7 @@ from forkprint.sources.tables import Sources
 from forkprint.vocabulary import SEED
 from forkprint.warehouse.dimensions import indicator_series
 from forkprint.warehouse.facts import LINE_KEY
-from forkprint.warehouse.star import source_countries, source_products
+from forkprint.warehouse.star import open_star, source_countries, source_products
 
 
 def source_exploration_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,6 +110,11 @@ def factor_extremes(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     return coverage.extreme_factors(sources["product_factors"], source_products(sources), n)
 
 
+def factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's food quantity has an emission factor, by decade."""
+    return coverage.factor_coverage(open_star(spark, data_dir, with_indicators=False))
+
+
 def indicator_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each indicator is, overall and by country."""
     return coverage.completeness(indicator_series(Sources(spark, data_dir)["socio_series"]))

@@ -9,9 +9,11 @@ from forkprint.analytics.countries import total_co2
 from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
 from forkprint.sources.partitioned import PartitionedTable
+from forkprint.sources.tables import Sources
 from forkprint.streaming.feed import Feed
 from forkprint.warehouse import facts, store
 from forkprint.warehouse.dimensions import country_dimension
+from forkprint.warehouse.star import Star
 from forkprint.warehouse.store import Warehouse
 
 
@@ -26,6 +28,10 @@ class ProductionFeed(Feed):
         self.registry = registry
         self.fact = Warehouse(spark, folder).yearly(store.PRODUCTION)
 
+    @classmethod
+    def from_sources(cls, sources: Sources, folder: str) -> ProductionFeed:
+        return cls(sources.spark, folder, sources["area_overrides"], sources["country_registry"])
+
     def absorb(self, delivery: DataFrame, number: int) -> None:
         countries = materialize(country_dimension(delivery, self.overrides, self.registry).select("area"))
         lines = facts.valid_lines(delivery).join(countries, "area", "left_semi")
@@ -52,6 +58,11 @@ class CountryFootprintFeed(Feed):
         self.lines = PartitionedTable(spark, f"{folder}/food_lines", lines_schema, "year")
         self.totals = PartitionedTable(spark, f"{folder}/country_totals", totals_schema, "year")
 
+    @classmethod
+    def from_sources(cls, sources: Sources, folder: str) -> CountryFootprintFeed:
+        star = Star.from_sources(sources, with_indicators=False)
+        return cls(sources.spark, folder, star.countries, star.products)
+
     def absorb(self, delivery: DataFrame, number: int) -> None:
         years = self.lines.merge(
             facts.valid_lines(delivery, [facts.FOOD]),

@@ -8,11 +8,12 @@ delivery that is replayed after a stop therefore changes nothing, and neither do
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forkprint.sources.tables import FIXED_SCHEMAS
+from forkprint.sources.tables import FIXED_SCHEMAS, Sources
 
 
 class Feed(ABC):
@@ -24,6 +25,11 @@ class Feed(ABC):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def from_sources(cls, sources: Sources, folder: str) -> Self:
+        """The feed under ``folder``, with whatever static tables it needs taken from ``sources``."""
+        return cls(sources.spark, folder)
+
     @abstractmethod
     def absorb(self, delivery: DataFrame, number: int) -> None:
         """Fold one delivery into the stored tables."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forkprint.analytics.diet import menu_footprints
 from forkprint.sources.partitioned import PartitionedTable
+from forkprint.sources.tables import Sources
 from forkprint.streaming.feed import Feed
 
 
@@ -27,6 +28,10 @@ class DailyDietFeed(Feed):
         self.ledger = PartitionedTable(spark, f"{folder}/menu_ledger", ledger_schema, "week")
         self.days = PartitionedTable(spark, f"{folder}/menu_days", days_schema, "week")
 
+    @classmethod
+    def from_sources(cls, sources: Sources, folder: str) -> DailyDietFeed:
+        return cls(sources.spark, folder, sources["diet_foods"])
+
     def absorb(self, delivery: DataFrame, number: int) -> None:
         menus = delivery.withColumn("saved_day", F.col("saved_at").cast("date"))
         footprints = menu_footprints(menus, self.foods, ["saved_day"]).withColumn("week", F.trunc("saved_day", "week"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forkprint.analytics.countries import co2_per_capita, total_co2
 from forkprint.operators.ordering import place
 from forkprint.operators.quantiles import QUARTILES, describe
-from forkprint.operators.scaling import Scaling, principal_components
+from forkprint.operators.scaling import Scaling, on_principal_plane, principal_components
 from forkprint.operators.small_results import small_table
 from forkprint.operators.statistics import anova, kruskal_wallis, pearson, spearman, with_significance
 from forkprint.runtime import materialize
@@ -83,3 +83,8 @@ def component_loadings(panel: DataFrame) -> DataFrame:
         for feature, loading in component.loadings.items()
     ]
     return small_table(panel.sparkSession, rows, "component int, feature string, loading double, variance_ratio double")
+
+
+def component_scores(panel: DataFrame) -> DataFrame:
+    """Where each country-year lies on the axes of :func:`component_loadings`."""
+    return on_principal_plane(panel, Scaling.fit(panel, COMPONENT_FEATURES)).select("area", "year", "region", "pc1", "pc2")

@@ -44,6 +44,11 @@ def principal_component_loadings(spark: SparkSession, data_dir: str) -> DataFram
     return panel.component_loadings(_stored_panel(spark, data_dir))
 
 
+def principal_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country-year on those two axes, for a scatter plot by region."""
+    return panel.component_scores(_stored_panel(spark, data_dir))
+
+
 def footprint_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the footprint measures."""
     return footprints.describe_measures(open_star(spark, data_dir, with_indicators=False))

@@ -50,6 +50,11 @@ SCHEMAS = {
 YEARLY_FACTS = (PRODUCTION, FOOTPRINTS)
 
 
+def _conform(table: str, rows: DataFrame) -> DataFrame:
+    schema = StructType.fromDDL(SCHEMAS[table])
+    return rows.select(*schema.names).to(schema)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The warehouse under ``root``, on any file system that Spark can write to."""
@@ -84,14 +89,17 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table and return it as stored."""
-        schema = StructType.fromDDL(SCHEMAS[table])
-        rows = rows.select(*schema.names).to(schema)
         if table in YEARLY_FACTS:
-            self.yearly(table).replace(rows)
+            self.yearly(table).replace(_conform(table, rows))
         else:
-            rows.write.mode("overwrite").parquet(self.path(table))
+            _conform(table, rows).write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table, matching columns by name."""
+        partitions = ["year"] if table in YEARLY_FACTS else None
+        _conform(table, rows).write.parquet(self.path(table), mode="append", partitionBy=partitions)
+
     def star(self) -> Star:
         """The stored tables as the input of analytics and models."""
         countries = self.read(COUNTRIES)
