@@ -32,8 +32,8 @@ from forkprint.ml.tree_nodes import (
     descend,
     leaves,
     run_starts,
-    scramble,
     tally,
+    times_drawn,
 )
 from forkprint.operators.sampling import lot
 from forkprint.runtime import materialize
@@ -114,17 +114,12 @@ def _features(encoding: Encoding) -> Column:
 
 
 def _draws(batches: Iterator[pa.RecordBatch], binning: _Binning, crown: np.ndarray, wanted: np.ndarray) -> Iterator:
-    """Per block of rows and tree: node, bins, weight and target of the drawn rows that reach a ``wanted`` leaf.
-
-    Drawing each row a Poisson(1) number of times is the bootstrap without a global count.
-    """
-    chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
-    times_drawn = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype("f8")
+    """Per block of rows and tree: node, bins, weight and target of the drawn rows that reach a ``wanted`` leaf."""
     for block in batched(batches, _BATCHES_PER_BLOCK):
         features, targets, row_lots = pa.concat_batches(block).columns
         bins, targets, row_lots = binning.bins(features), targets.to_numpy(), row_lots.to_numpy().view("u8")
         for root in np.flatnonzero(crown["depth"] == 0):
-            weights = times_drawn[scramble(row_lots ^ crown["lot"][root]) >> 48]
+            weights = times_drawn(row_lots, crown["lot"][root])
             at = descend(crown, bins, root)
             drawn = np.flatnonzero((weights > 0) & wanted[at])
             if len(drawn):
@@ -152,10 +147,11 @@ def _split_level(rows: DataFrame, binning: _Binning, splitter: Splitter, crown:
     return np.sort(_unpack(chosen["splits"], SPLIT), order="node")
 
 
-def _grow_subtrees(rows: DataFrame, binning: _Binning, splitter: Splitter, crown: np.ndarray, task_rows: int):
-    """Shuffle the rows of the crown's small leaves to parts of about ``task_rows`` rows, and finish each part."""
+def _grow_subtrees(
+    rows: DataFrame, binning: _Binning, splitter: Splitter, crown: np.ndarray, small: np.ndarray, task_rows: int
+) -> DataFrame:
+    """Shuffle the rows of the crown's ``small`` leaves to parts of about ``task_rows`` rows, and finish each part."""
     context = rows.sparkSession.sparkContext
-    small = splitter.may_split(crown) & (crown["weight"] <= task_rows)
     load = np.where(small, crown["weight"], 0).cumsum()
     part_rows = min(task_rows, load[-1] // context.defaultParallelism + 1)
     part_of = np.where(small, load // part_rows, _CROWN).astype("i8")
@@ -258,7 +254,9 @@ class RandomForest:
     def fit(self, rows: DataFrame, encoding: Encoding) -> ForestModel:
         task, scaling, spark = encoding.task, encoding.scaling, rows.sparkSession
         binning = _Binning.fit(rows, encoding, self.seed)
-        splitter = self._splitter(binning)
+        splitter = Splitter.for_columns(
+            binning.widths, len(binning.edges), self.max_depth, self.min_leaf, self.min_split
+        ).drawing(self.feature_share, self.seed)
         unit = 2.0 ** (math.frexp(scaling.deviations[task.target])[1] - _TARGET_BITS)
         examples = rows.select(_features(encoding), F.rint(F.col(task.target) / unit), F.xxhash64(*task.key))
 
@@ -272,7 +270,10 @@ class RandomForest:
                 break
             crown = branch(crown, _split_level(examples, binning, splitter, crown, large))
 
-        subtrees = _grow_subtrees(examples, binning, splitter, crown, self.task_rows)
+        small = splitter.may_split(crown) & (crown["weight"] <= self.task_rows)
+        subtrees = _grow_subtrees(examples, binning, splitter, crown.copy(), small, self.task_rows)
+        # From here on these leaves are stubs: their subtrees carry the values.
+        crown["value"][small] = 0
         parts = subtrees.union(spark.createDataFrame(_part(_CROWN, np.arange(self.n_trees), crown)))
         return ForestModel(encoding, binning, self.n_trees, unit, materialize(parts))
 
@@ -280,24 +281,3 @@ class RandomForest:
         stored = read_json(spark, f"{folder}/forest.json")
         parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
         return ForestModel(encoding, _Binning(stored["edges"], stored["widths"]), self.n_trees, stored["unit"], parts)
-
-    def _splitter(self, binning: _Binning) -> Splitter:
-        widths, n_ordered = np.array(binning.widths), len(binning.edges)
-        first_cell = widths.cumsum() - widths
-        column_of = np.arange(len(widths)).repeat(widths)
-        # A number is one slot; a categorical feature has one for each code but 0, which no training row has.
-        opens_slot = (column_of < n_ordered) == (np.arange(len(column_of)) == first_cell[column_of])
-        n_slots = int(opens_slot.sum())
-        rules = {"sqrt": math.sqrt(n_slots), "log2": math.log2(n_slots)}
-        n_tried = max(1, int(rules.get(self.feature_share) or self.feature_share * n_slots))
-        subsets = np.random.default_rng(self.seed).random((_FEATURE_SUBSETS, n_slots)).argsort(axis=1) < n_tried
-        return Splitter(
-            first_cell,
-            column_of,
-            opens_slot.cumsum() - 1,
-            n_ordered,
-            subsets if n_tried < n_slots else None,
-            np.iinfo("i4").max if self.max_depth is None else self.max_depth,
-            self.min_leaf,
-            self.min_split,
-        )

@@ -5,7 +5,9 @@ covers a threshold on a number as well as one slot of a one-hot feature. Rows th
 node ``outside`` and the others to the node after it; a leaf has an empty range and points to itself.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -22,6 +24,11 @@ SPLIT = np.dtype(
     + [("weight", "f8", 2), ("total", "f8", 2)]
 )
 
+_POISSON_QUANTILES = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(times) for times in range(9)]), (np.arange(2**12) + 0.5) / 2**12
+).astype("u1")
+_FEATURE_SUBSETS = 1024
+
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """The SplitMix64 mix: randomness that depends on a row or node, not on the task that meets it."""
@@ -31,6 +38,11 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 31)
 
 
+def times_drawn(row_lots: np.ndarray, tree_lot: np.uint64) -> np.ndarray:
+    """How often a tree draws each row. Poisson(1) counts are the bootstrap without a global row count."""
+    return _POISSON_QUANTILES[scramble(row_lots ^ tree_lot) >> 52].astype("f8")
+
+
 def leaves(first: int, count: int) -> np.ndarray:
     """New leaves for the places from ``first`` on."""
     nodes = np.zeros(count, NODE)
@@ -105,10 +117,31 @@ class Splitter:
     column_of: np.ndarray
     slot_of: np.ndarray
     n_ordered: int
-    subsets: np.ndarray | None
     max_depth: int
     min_leaf: int
     min_split: int
+    subsets: np.ndarray | None = None
+
+    @classmethod
+    def for_columns(
+        cls, widths: Sequence[int], n_ordered: int, max_depth: int | None, min_leaf: int, min_split: int = 2
+    ) -> "Splitter":
+        """A splitter that tries every slot of columns with the given numbers of bins."""
+        first_cell = np.cumsum(widths) - widths
+        column_of = np.arange(len(widths)).repeat(widths)
+        # A number is one slot; a categorical column has one for each code but 0, which stands for unseen values.
+        opens_slot = (column_of < n_ordered) == (np.arange(len(column_of)) == first_cell[column_of])
+        depth = np.iinfo("i4").max if max_depth is None else max_depth
+        return cls(first_cell, column_of, opens_slot.cumsum() - 1, n_ordered, depth, min_leaf, min_split)
+
+    def drawing(self, share: float | str, seed: int) -> "Splitter":
+        """A splitter whose nodes each try a random ``share`` of the slots, or the ``sqrt`` or ``log2`` of their number."""
+        n_slots = self.slot_of[-1] + 1
+        n_tried = {"sqrt": math.sqrt, "log2": math.log2}[share](n_slots) if isinstance(share, str) else share * n_slots
+        if n_tried >= n_slots:
+            return self
+        shuffled = np.random.default_rng(seed).random((_FEATURE_SUBSETS, n_slots)).argsort(axis=1)
+        return replace(self, subsets=shuffled < max(1, int(n_tried)))
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Which nodes are shallow and heavy enough to be split."""

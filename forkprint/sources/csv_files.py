@@ -12,6 +12,7 @@ UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def read_csv(spark: SparkSession, path: str, type_of: Callable[[str], str], encoding: str = UTF_8) -> DataFrame:
@@ -29,4 +30,4 @@ def read_csv(spark: SparkSession, path: str, type_of: Callable[[str], str], enco
 
 def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> None:
     """Store ``rows`` as a folder of CSV parts, in place of the earlier export."""
-    rows.write.options(**_DIALECT, encoding=encoding).mode("overwrite").csv(path)
+    rows.write.options(**_DIALECT, encoding=encoding, timestampNTZFormat=_MICROSECONDS).mode("overwrite").csv(path)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from forkprint import sql_definitions
 
@@ -16,7 +22,9 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on every table in ``folder``."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        # Parquet statistics ignore NaN, and by default DuckDB concludes from them that there is none.
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
@@ -33,12 +41,34 @@ class Definitions:
         return self.connection.table(name).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, sorted by their exact columns first and with nulls last."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
-    return list(zip(*(column.to_pylist() for column in table.sort_by(order).columns)))
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of hand-made rows."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan; the final one if ``rows`` has been run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    """Sorted by the exact columns first and with nulls last."""
+    rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    fields = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
+    return rows.sort_by([(field.name, "ascending") for field in fields if not pa.types.is_nested(field.type)])
+
+
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The sorted rows as tuples."""
+    return list(zip(*(column.to_pylist() for column in _sorted(rows).columns)))
+
+
+def frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    """The sorted rows in pandas."""
+    return _sorted(rows).to_pandas()
 
 
 def _same(actual, expected) -> bool:
@@ -49,7 +79,7 @@ def _same(actual, expected) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and rows in any order; doubles may differ by the order in which they were added."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
