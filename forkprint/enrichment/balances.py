@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import is_known
 from forkprint.operators.dedupe import keep_first, repeated_keys
-from forkprint.operators.reshape import years_to_rows
+from forkprint.operators.reshape import year_columns, years_to_rows
 from forkprint.runtime import materialize, report, together
 from forkprint.sources.csv_files import write_csv
 from forkprint.warehouse.facts import LINE_KEY
@@ -19,40 +21,60 @@ FIRST_RECENT_YEAR = 2014
 _SERIES_COLUMNS = ("line_id", "area_code", "area", "item_code", "item", "element_code", "element", "unit")
 
 
-def history_cells(history: DataFrame) -> DataFrame:
-    """Every cell of the old file, empty ones included."""
-    return years_to_rows(history, _SERIES_COLUMNS).withColumn("source", F.lit(HISTORY_SOURCE))
+class _WideFile(NamedTuple):
+    """The series of one wide file, and the year from which they count."""
+
+    series: DataFrame
+    source: str
+    since: int = 0
+
+    def cells(self) -> DataFrame:
+        """One row per cell, empty ones included."""
+        return years_to_rows(self.series, _SERIES_COLUMNS, self.since).withColumn("source", F.lit(self.source))
+
+    def first_values(self) -> DataFrame:
+        """The known value of the first line for each key and year.
+
+        Repeats are spotted while the file is still wide, so only the cells of the few repeated
+        series have to be shuffled.
+        """
+        hashed = self.series.withColumn("key_hash", F.xxhash64("area", "item", "element"))
+        repeated = repeated_keys(hashed, ["key_hash"])
+        unique, contested = (
+            self._replace(series=hashed.join(repeated, "key_hash", how)).cells().where(is_known("value"))
+            for how in ("left_anti", "left_semi")
+        )
+        return unique.union(keep_first(contested, LINE_KEY))
 
 
-def recent_cells(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """The cells that continue the old file: later years of the areas and elements that it covers."""
-    continuing = recent
+def _wide_files(history: DataFrame, recent: DataFrame) -> tuple[_WideFile, _WideFile]:
+    """The old file, and what continues it in the recent one: later years of the same areas and elements."""
     for name in ("area", "element_code"):
-        continuing = continuing.join(history.select(name).distinct(), name, "left_semi")
-    return years_to_rows(continuing, _SERIES_COLUMNS, FIRST_RECENT_YEAR).withColumn("source", F.lit(RECENT_SOURCE))
+        recent = recent.join(history.select(name).distinct(), name, "left_semi")
+    since = max(FIRST_RECENT_YEAR, max(year_columns(history).values()) + 1)
+    return _WideFile(history, HISTORY_SOURCE), _WideFile(recent, RECENT_SOURCE, since)
 
 
 def consolidate(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """One known value per area, item, element and year: the old file's if it has one, and the first line's."""
-    cells = history_cells(history).unionByName(recent_cells(history, recent)).where(is_known("value"))
-    ranked = cells.withColumn("_is_recent", F.col("source") == RECENT_SOURCE)
-    return keep_first(ranked, LINE_KEY, ["_is_recent", "line_id"]).drop("_is_recent")
+    """Both files as one long table, with one known value per area, item, element and year."""
+    old, new = _wide_files(history, recent)
+    return old.first_values().union(new.first_values())
 
 
 def publish_balances(history: DataFrame, recent: DataFrame, out_dir: str) -> DataFrame:
     """Export the recent extract and the consolidated table as CSV, and return the latter."""
     spark = history.sparkSession
-    extract = recent_cells(history, recent)
+    old, new = _wide_files(history, recent)
     balances, _ = together(
         spark,
         lambda: materialize(consolidate(history, recent)),
-        lambda: write_csv(extract, f"{out_dir}/balance_recent_long.csv"),
+        lambda: write_csv(new.cells(), f"{out_dir}/balance_recent_long.csv"),
     )
 
     def report_losses() -> None:
         report(
             "Consolidated balances",
-            history_cells(history).unionByName(extract),
+            old.cells().union(new.cells()),
             null_values_dropped=F.count_if(~is_known("value")),
             repeated_keys_dropped=F.count_if(is_known("value")) - balances.count(),
         )

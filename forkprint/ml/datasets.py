@@ -55,23 +55,28 @@ def footprint_rows(star: Star) -> DataFrame:
 
 
 def footprint_examples(star: Star, seed: int = SEED) -> DataFrame:
-    """The stored examples of the item-level task, with their ``random_side``."""
-    return _stored_examples(footprint_rows(star), FOOTPRINT_TASK, seed)
+    """The examples of the item-level task, with their ``random_side``."""
+    return _examples(footprint_rows(star), FOOTPRINT_TASK, seed)
 
 
 def per_capita_examples(star: Star, seed: int = SEED) -> DataFrame:
-    """The stored examples of the per-capita task, with their ``random_side``."""
+    """The examples of the per-capita task, with their ``random_side``."""
     inhabited = timelines(star).where(F.col("population") > 0)
-    return _stored_examples(inhabited.withColumn(PER_CAPITA_TASK.target, F.log1p("co2_per_capita")), PER_CAPITA_TASK, seed)
+    return _examples(inhabited.withColumn(PER_CAPITA_TASK.target, F.log1p("co2_per_capita")), PER_CAPITA_TASK, seed)
 
 
-def _stored_examples(rows: DataFrame, task: Task, seed: int) -> DataFrame:
+def _examples(rows: DataFrame, task: Task, seed: int) -> DataFrame:
     held_out = lot(task.key, seed, "holdout") < float(TEST_SHARE)
-    return materialize(spread(rows.select(*task.columns).dropna().withColumn("random_side", _side(held_out))))
+    return rows.select(*task.columns).dropna().withColumn("random_side", _side(held_out))
+
+
+def for_training(examples: DataFrame) -> DataFrame:
+    """The examples stored evenly over all cores, since growing trees costs far more than reading rows."""
+    return materialize(spread(examples))
 
 
 def with_country_side(examples: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``country_side``: a fifth of the country codes, rounded up, are held out with all their rows."""
+    """Add ``country_side`` to stored examples: a fifth of the country codes, rounded up, are held out with all their rows."""
     codes = materialize(row_numbers(examples.select("iso3").distinct(), [lot(["iso3"], seed, "country"), "iso3"], "draw"))
     held_out = F.col("draw") <= math.ceil(codes.count() * TEST_SHARE)
     return examples.join(codes.select("iso3", _side(held_out).alias("country_side")), "iso3", "left")

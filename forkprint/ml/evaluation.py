@@ -16,7 +16,7 @@ from forkprint.ml.datasets import RANDOM_PROTOCOL, Task, split
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.learners import Learner, Model
 from forkprint.operators.sampling import lot
-from forkprint.runtime import together
+from forkprint.runtime import scratch_scope, together
 from forkprint.vocabulary import SEED
 
 
@@ -98,6 +98,7 @@ def cross_validate(
         train = rows.where(fold_of != fold)
         return train, rows.where(fold_of == fold), Encoding.fit(train, task)
 
+    @scratch_scope()
     def r2(learner: Learner, fold: tuple[DataFrame, DataFrame, Encoding]) -> float | None:
         return _fit_and_score(learner, *fold)[1].r2
 

@@ -1,0 +1,55 @@
+"""Features as small whole numbers: quantile bins for the numeric ones and vocabulary codes for the rest.
+
+Trees only compare values, so it makes no difference that the numbers are not standardised first.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forkprint.ml.encoding import Encoding
+from forkprint.operators.sampling import lot
+
+MAX_BINS = 256
+
+_EDGE_SAMPLE_ROWS = 20_000
+
+
+def features_of(encoding: Encoding) -> Column:
+    """The struct column ``features`` that :meth:`Binning.bins` reads."""
+    task = encoding.task
+    return F.struct(*task.numeric, *(encoding.code(name).alias(name) for name in task.categorical)).alias("features")
+
+
+@dataclass(frozen=True)
+class Binning:
+    """The bin ``edges`` of each numeric feature, and the number of bins of every feature."""
+
+    edges: list[list[float]]
+    widths: list[int]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, encoding: Encoding, seed: int) -> Binning:
+        """Place the edges at the quantiles of a fixed-size sample, which unlike a sketch is the same in every run."""
+        task = encoding.task
+        share = _EDGE_SAMPLE_ROWS / max(encoding.scaling.n_rows, 1)
+        sample = rows.where(lot(task.key, seed, "bins") < share).select(*task.numeric).toArrow()
+        ranks = np.arange(1, MAX_BINS) * sample.num_rows // MAX_BINS if sample.num_rows else []
+        edges = [np.unique(np.sort(column.to_numpy())[ranks]).tolist() for column in sample.columns]
+        return cls(edges, [len(values) + 1 for values in (*edges, *encoding.vocabularies.values())])
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The smallest integer type that holds every bin."""
+        return np.min_scalar_type(max(self.widths) - 1)
+
+    def bins(self, features: pa.StructArray) -> np.ndarray:
+        """A batch of ``features`` as a matrix with one row of bins per example."""
+        columns = [column.to_numpy(zero_copy_only=False) for column in features.flatten()]
+        binned = [np.searchsorted(edges, column) for edges, column in zip(self.edges, columns)]
+        return np.column_stack(binned + columns[len(binned) :]).astype(self.dtype, order="C")

@@ -10,24 +10,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 
-STORED_NODE = np.dtype([("column", "i2"), ("low", "i2"), ("high", "i2"), ("outside", "i4"), ("value", "f4")], align=True)
-NODE = np.dtype(
-    [(name, STORED_NODE[name]) for name in STORED_NODE.names]
-    + [("depth", "i4"), ("slot", "i4"), ("gain", "f8"), ("weight", "f8"), ("lot", "u8")],
-    align=True,
-)
+_TEST = [("column", "i4"), ("low", "i2"), ("high", "i2")]
+STORED_NODE = np.dtype([*_TEST, ("outside", "i4"), ("value", "f4")])
+NODE = np.dtype([*STORED_NODE.descr, ("depth", "i4"), ("slot", "i4"), ("gain", "f8"), ("weight", "f8"), ("lot", "u8")])
 # The summed weight and weighted target of the rows that share a node and a bin of one column.
 CELL = np.dtype([("key", "i8"), ("weight", "f8"), ("total", "f8")])
-SPLIT = np.dtype(
-    [("node", "i8"), *((name, NODE[name]) for name in ("column", "low", "high", "slot", "gain"))]
-    + [("weight", "f8", 2), ("total", "f8", 2)]
-)
+# A node's test, with the weight and total of the rows outside and inside its range.
+SPLIT = np.dtype([*_TEST, ("node", "i4"), ("slot", "i4"), ("gain", "f8"), ("weight", "f8", 2), ("total", "f8", 2)])
 
 _POISSON_QUANTILES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(times) for times in range(9)]), (np.arange(2**12) + 0.5) / 2**12
 ).astype("u1")
-_FEATURE_SUBSETS = 1024
+_SLOT_ORDERS = 1024
+
+
+def unpack(contents: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The records that a column of byte strings holds."""
+    return np.frombuffer(b"".join(contents.to_pylist()), dtype)
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -87,6 +88,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def _is_highest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which values are the highest of their run of equal ``groups``."""
+    starts = run_starts(groups)
+    return values == np.maximum.reduceat(values, starts).repeat(np.diff(starts, append=len(values)))
+
+
 def tally(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order with their summed weights and totals: by counting if they are dense, else by sorting."""
     lowest = keys.min()
@@ -110,7 +117,8 @@ class Splitter:
 
     The bins of all columns are numbered through as cells: ``first_cell`` is where each column
     begins, and ``column_of`` and ``slot_of`` say what a cell belongs to. The first ``n_ordered``
-    columns are numbers. A node may use the slots in the row of ``subsets`` that its lot selects.
+    columns are numbers. A node's lot selects a row of ``turns``: it tries the slots of turn 0, and
+    later ones only if none of those can split it.
     """
 
     first_cell: np.ndarray
@@ -120,7 +128,7 @@ class Splitter:
     max_depth: int
     min_leaf: int
     min_split: int
-    subsets: np.ndarray | None = None
+    turns: np.ndarray | None = None
 
     @classmethod
     def for_columns(
@@ -135,13 +143,13 @@ class Splitter:
         return cls(first_cell, column_of, opens_slot.cumsum() - 1, n_ordered, depth, min_leaf, min_split)
 
     def drawing(self, share: float | str, seed: int) -> "Splitter":
-        """A splitter whose nodes each try a random ``share`` of the slots, or the ``sqrt`` or ``log2`` of their number."""
+        """A splitter whose nodes each try a random ``share`` of the slots, or their number's ``sqrt`` or ``log2``."""
         n_slots = self.slot_of[-1] + 1
         n_tried = {"sqrt": math.sqrt, "log2": math.log2}[share](n_slots) if isinstance(share, str) else share * n_slots
         if n_tried >= n_slots:
             return self
-        shuffled = np.random.default_rng(seed).random((_FEATURE_SUBSETS, n_slots)).argsort(axis=1)
-        return replace(self, subsets=shuffled < max(1, int(n_tried)))
+        shuffled = np.random.default_rng(seed).random((_SLOT_ORDERS, n_slots)).argsort(axis=1)
+        return replace(self, turns=(shuffled + 1 - int(n_tried)).clip(0).astype("i2"))
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Which nodes are shallow and heavy enough to be split."""
@@ -169,13 +177,12 @@ class Splitter:
 
         (weight_out, weight_in), (total_out, total_in) = sides(weights), sides(totals)
         options = np.flatnonzero(np.minimum(weight_in, weight_out) >= self.min_leaf)
-        if self.subsets is not None:
-            options = options[self.subsets[lots[node[options]] % len(self.subsets), self.slot_of[cell[options]]]]
+        if self.turns is not None:
+            turn = self.turns[lots[node[options]] % _SLOT_ORDERS, self.slot_of[cell[options]]]
+            options = options[_is_highest(-turn, node[options])]
         n_in, n_out = weight_in[options], weight_out[options]
         gain = (total_in[options] * n_out - total_out[options] * n_in) ** 2 / (n_in * n_out * (n_in + n_out))
-        rivals = run_starts(node[options])
-        highest = np.maximum.reduceat(gain, rivals).repeat(np.diff(rivals, append=len(options)))
-        tied = np.flatnonzero((gain == highest) & (gain > 0))
+        tied = np.flatnonzero(_is_highest(gain, node[options]) & (gain > 0))
         winners = tied[run_starts(node[options[tied]])]
         best = options[winners]
 

@@ -34,9 +34,13 @@ def _models(spark: SparkSession, out_dir: str | None) -> ModelStore:
     return ModelStore(spark, output_folder(spark, out_dir))
 
 
+def _examples(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    return materialize(datasets.footprint_examples(open_star(spark, data_dir), seed))
+
+
 def holdout_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The rows of the footprint model, split at random and with whole countries held out."""
-    examples = datasets.with_country_side(datasets.footprint_examples(open_star(spark, data_dir), seed), seed)
+    examples = datasets.with_country_side(_examples(spark, data_dir, seed), seed)
     return examples.select(*FOOTPRINT_TASK.key, "iso3", "log_co2", "random_side", "country_side")
 
 
@@ -50,12 +54,12 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
         *task.key,
         *(encoding.scaling.score(name).alias(score) for name, score in zip(task.numeric, _SCORE_COLUMNS)),
         *(F.array(*encoding.one_hot(name).values()).cast("array<int>").alias(f"{name}_hot") for name in task.categorical),
-    )
+    ).where(F.lit(encoding.scaling.n_rows > 0))
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """The intercept and coefficients of the linear baseline of log CO2, fitted on all model rows."""
-    examples = datasets.footprint_examples(open_star(spark, data_dir))
+    examples = _examples(spark, data_dir)
     encoding = Encoding.fit(examples, FOOTPRINT_TASK)
     model = Ridge(alpha).fit(examples, encoding)
     terms = [("intercept", model.intercept), *model.coefficients.items()] if encoding.scaling.n_rows else []
@@ -64,7 +68,7 @@ def ridge_coefficients(spark: SparkSession, data_dir: str, alpha: float = 1.0) -
 
 def boosted_model_residuals(spark: SparkSession, data_dir: str, n_rounds: int = Boosting.n_rounds) -> DataFrame:
     """The prediction and residual of gradient-boosted trees for every model row, test rows unseen."""
-    examples = datasets.footprint_examples(open_star(spark, data_dir))
+    examples = _examples(spark, data_dir)
     train = datasets.split(examples)[0]
     encoding = Encoding.fit(train, FOOTPRINT_TASK)
     learner = Boosting(n_rounds) if encoding.scaling.n_rows else MeanBaseline()

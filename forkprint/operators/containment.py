@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forkprint.operators.dedupe import keep_first
 from forkprint.operators.small_results import collect_if_small, rows_literal
+from forkprint.runtime import spread
 
 MAX_INLINE_RULES = 500
 
@@ -26,13 +27,14 @@ def candidate_fragments(texts: DataFrame, text: str, needles: DataFrame, needle:
     shapes = needles.groupBy(F.substring(needle, 1, _ANCHOR_LENGTH).alias("_anchor")).agg(
         F.collect_set(F.length(needle)).alias("_lengths")
     )
-    rest = F.length(text) - F.col("position") + 1
+    # Positions outnumber the texts by far, which the planner does not see. As the left side of an
+    # outer join they are never the one to be broadcast.
     return (
-        texts.where(F.length(text) > 0)
+        spread(texts.where(F.length(text) > 0))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .withColumn("_width", F.explode(F.sequence(F.lit(1), F.least(rest, F.lit(_ANCHOR_LENGTH)))))
+        .withColumn("_width", F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))))
         .join(shapes, F.substr(text, "position", "_width") == F.col("_anchor"), "left")
-        .withColumn("_length", F.explode(F.filter("_lengths", lambda length: length <= rest)))
+        .withColumn("_length", F.explode(F.coalesce("_lengths", F.array())))
         .select(*texts.columns, "position", F.substr(text, "position", "_length").alias("fragment"))
     )
 

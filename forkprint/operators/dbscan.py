@@ -64,7 +64,7 @@ def _cell(radius: float) -> Column:
 
 def _label_cores(tiling: Tiling, core: DataFrame, radius: float) -> DataFrame:
     """Give the core sites one ``label`` wherever a chain within tiles and grid cells connects them."""
-    schema = "site bigint, point array<double>, tile bigint, cell array<bigint>, label bigint"
+    schema = "site bigint, point array<double>, tile int, cell array<bigint>, label bigint"
     located = core.select("site", "point", "tile", _cell(radius).alias("cell"))
     local = materialize(tiling.per_tile(located, lambda sites: _label_tile(sites, radius), schema))
     # A cell has one label per tile that it overlaps, so this set is bounded by the number of tiles.

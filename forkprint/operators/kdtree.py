@@ -53,7 +53,7 @@ class KdTree:
 
     def locate(self, queries: np.ndarray) -> np.ndarray:
         """The leaf in which each query lies."""
-        found = np.zeros(len(queries), "i8")
+        found = np.zeros(len(queries), "i4")
         pending = [(0, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()

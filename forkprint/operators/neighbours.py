@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from forkprint.operators.kdtree import KdTree, as_matrix, distances
 from forkprint.operators.sampling import lot
@@ -50,29 +50,29 @@ class Tiling:
         tree = KdTree(points_of(sample.toArrow()), _SAMPLED_PER_TILE)
         tree.members = dict.fromkeys(tree.members)
 
-        @F.arrow_udf(LongType())
+        @F.arrow_udf(IntegerType())
         def home(located: pa.Array) -> pa.Array:
             return pa.array(tree.locate(as_matrix(located)))
 
         return cls(sites.withColumn("tile", home("point")), tree, tile_sites)
 
     def per_tile(self, sites: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply ``work`` to the given sites of each tile."""
-        return sites.repartition(len(self.tree.members), "tile").groupBy("tile").applyInArrow(work, schema)
+        """Apply ``work`` to the given sites of each tile, in a task of its own."""
+        return sites.repartitionById(len(self.tree.boxes), "tile").groupBy("tile").applyInArrow(work, schema)
 
     def tiles_in_reach(self, reach: Column, lowest_labels: dict[int, int] | None = None) -> Column:
         """The tiles within ``reach`` of a row's ``point``; given each tile's lowest label, those below its ``label``."""
         tree = self.tree
         lowest = None if lowest_labels is None else tree.lowest_labels(lowest_labels)
 
-        @F.arrow_udf(ArrayType(LongType()))
+        @F.arrow_udf(ArrayType(IntegerType()))
         def tiles(points: pa.Array, reaches: pa.Array, labels: pa.Array) -> pa.Array:
             found: list[list[int]] = [[] for _ in range(len(points))]
             own_labels = None if lowest is None else labels.to_numpy()
             for tile, rows in tree.in_reach(as_matrix(points), reaches.to_numpy(), own_labels, lowest):
                 for row in rows.tolist():
                     found[row].append(tile)
-            return pa.array(found, pa.list_(pa.int64()))
+            return pa.array(found, pa.list_(pa.int32()))
 
         return tiles("point", reach.cast("double"), F.lit(0) if lowest is None else "label")
 
@@ -125,7 +125,7 @@ def kth_neighbour_distances(tiling: Tiling, k: int) -> DataFrame:
         nearest = pa.array(_smallest_distances(points_of(visitors), residents, k).tolist())
         return visitors.select(["site"]).append_column("nearest", nearest)
 
-    schema = "site bigint, point array<double>, tile bigint, nearest array<double>"
+    schema = "site bigint, point array<double>, tile int, nearest array<double>"
     local = materialize(tiling.per_tile(tiling.sites, at_home, schema))
     other_tiles = F.array_remove(tiling.tiles_in_reach(F.array_max("nearest")), F.col("tile"))
     visitors = local.select("site", "point", F.explode(other_tiles).alias("tile"))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkprint.functions.numbers import add_up, is_known
+from forkprint.functions.numbers import add_up, is_known, known
 from forkprint.operators.ordering import weight_before
 from forkprint.runtime import materialize
 
@@ -27,13 +27,15 @@ def describe(rows: DataFrame, measures: Sequence[str], groups: Sequence[str] = (
     inside the brackets and only counts the stretches between them, so a fraction of a percent of
     the data is shuffled and ordered. ``rows`` is read twice: pass a stored table.
     """
-    cells = (
-        rows.select(*groups, *(F.col(name).cast("double") for name in measures))
-        .unpivot(list(groups), list(measures), "measure", "_value")
-        .where(is_known("_value"))
-        .select(F.struct(*groups, "measure").alias("_group"), "_value")
-    )
-    summary = materialize(_moments_and_brackets(cells))
+    numbers = rows.select(*groups, *(known(F.col(name).cast("double")).alias(name) for name in measures))
+    group = F.struct(*groups, "measure").alias("_group")
+    summary = materialize(
+        numbers.groupBy(*groups)
+        .agg(F.array(*map(_moments_and_brackets, measures)).alias("figures"))
+        .select(*groups, F.inline("figures"))
+        .where(F.col("n_values") > 0)
+    ).select("*", group)
+    cells = numbers.unpivot(list(groups), list(measures), "measure", "_value").dropna(subset="_value").select(group, "_value")
     runs = _runs(cells.join(summary.select("_group", "n_values", "_brackets"), "_group", "left"))
     most_runs = _BRACKETED_SHARE * (summary.agg(F.max("n_values")).first()[0] or 0)
     quartiles = (
@@ -41,20 +43,21 @@ def describe(rows: DataFrame, measures: Sequence[str], groups: Sequence[str] = (
         .groupBy("_group")
         .agg(*(_quantile(probability).alias(name) for name, probability in QUARTILES.items()))
     )
-    return summary.join(quartiles, "_group").select("_group.*", "*").drop("_group", "_brackets")
+    return summary.join(quartiles, "_group").drop("_group", "_brackets")
 
 
-def _moments_and_brackets(cells: DataFrame) -> DataFrame:
+def _moments_and_brackets(measure: str) -> Column:
     edges = [probability + side * _BRACKET for probability in QUARTILES.values() for side in (-1, 1)]
-    return cells.groupBy("_group").agg(
-        F.count("*").alias("n_values"),
-        F.sum("_value").alias("sum_value"),
-        F.avg("_value").alias("mean_value"),
-        F.stddev_samp("_value").alias("sample_std"),
-        F.stddev_pop("_value").alias("population_std"),
-        F.min("_value").alias("min_value"),
-        F.max("_value").alias("max_value"),
-        F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("_brackets"),
+    return F.struct(
+        F.lit(measure).alias("measure"),
+        F.count(measure).alias("n_values"),
+        F.sum(measure).alias("sum_value"),
+        F.avg(measure).alias("mean_value"),
+        F.stddev_samp(measure).alias("sample_std"),
+        F.stddev_pop(measure).alias("population_std"),
+        F.min(measure).alias("min_value"),
+        F.max(measure).alias("max_value"),
+        F.percentile_approx(measure, edges, _SKETCH_ACCURACY).alias("_brackets"),
     )
 
 

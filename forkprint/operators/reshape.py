@@ -22,8 +22,9 @@ def years_to_rows(wide: DataFrame, ids: Sequence[str], since: int = 0) -> DataFr
     years = year_columns(wide, since)
     if not years:
         raise ValueError(f"No year column from {since} on among {wide.columns}")
-    cells = ", ".join(f"{year}, double({name})" for name, year in years.items())
-    return wide.select(*ids, F.expr(f"stack({len(years)}, {cells}) AS (year, value)"))
+    cells = F.posexplode(F.expr(f"array({', '.join(f'double({name})' for name in years)})"))
+    year = F.expr(f"array({', '.join(map(str, years.values()))})")[F.col("_cell")]
+    return wide.select(*ids, cells.alias("_cell", "value")).select(*ids, year.alias("year"), "value")
 
 
 def rows_to_columns(

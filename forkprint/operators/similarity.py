@@ -8,13 +8,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from forkprint.functions.text import sorted_words
 from forkprint.operators.small_results import collect_if_small
-from forkprint.runtime import materialize
+from forkprint.runtime import materialize, spread
 
 MAX_SHIPPED_CANDIDATES = 256
 
@@ -101,21 +101,25 @@ def _best_of(targets: Sequence[tuple], min_score: float, match_type: StructType)
 
 
 def _search_index(keys: DataFrame, targets: DataFrame, candidate_id: str, min_score: float) -> DataFrame:
-    """The best target of each key that has one, as ``_match``."""
-    targets = targets.groupBy("_key").agg(F.min(candidate_id).alias("_id"))
+    """The best target of each key that has one, as ``_match``.
+
+    Names meet on their rarest grams. A meeting is only scored if two cheap lower bounds on its
+    insertions and deletions allow it: one from where the gram lies in each name, the other from
+    the letters that only one of them has.
+    """
     ratio = min_score / 100
-    grams = materialize(_rarest_grams(targets.unionByName(keys, allowMissingColumns=True), ratio))
-    probes = grams.where(F.isnull("_id")).drop("_id")
-    index = grams.where(F.isnotnull("_id")).withColumnsRenamed({"_key": "_target", "_length": "_target_length"})
+    names = targets.groupBy("_key").agg(F.min(candidate_id).alias("_id")).unionByName(keys, allowMissingColumns=True)
+    grams = materialize(_rarest_grams(names, ratio))
+    probes, index = grams.where(F.isnull("_id")).alias("a"), spread(grams.where(F.isnotnull("_id"))).alias("b")
 
-    edits = F.floor((1 - ratio) * (F.col("_length") + F.col("_target_length")) + _ROUNDING_SLACK)
-    # Levenshtein distance is at most the number of insertions and deletions, so it rules pairs out safely.
-    plausible = (F.abs(F.col("_length") - F.col("_target_length")) <= edits) & (F.levenshtein("_key", "_target") <= edits)
+    allowed_edits = (1 - ratio) * F.expr("a.length + b.length") + _ROUNDING_SLACK
+    to_line_up = F.expr("abs(a.start - b.start) + abs((a.length - a.start) - (b.length - b.start))")
+    unshared_letters = F.expr("bit_count(a.letters ^ b.letters)")
     match = F.struct((-F.col("score")).alias("_order"), F.col("_id").alias(candidate_id), "score")
     return (
-        probes.join(index, "_gram")
-        .where(plausible)
-        .select("_key", "_target", "_id")
+        probes.join(index, "gram")
+        .where(F.greatest(to_line_up, unshared_letters) <= allowed_edits)
+        .select("a._key", F.col("b._key").alias("_target"), "b._id")
         .distinct()
         .withColumn("score", _pair_scores("_key", "_target"))
         .groupBy("_key")
@@ -124,6 +128,15 @@ def _search_index(keys: DataFrame, targets: DataFrame, candidate_id: str, min_sc
     )
 
 
+def _letter_parities(name: str) -> Column:
+    """64 bits, one of which each letter flips, so that an insertion or deletion changes exactly one bit."""
+    return F.aggregate(
+        F.split(name, ""),
+        F.lit(0).cast("long"),
+        lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))),
+    )
+
+
 def _rarest_grams(names: DataFrame, ratio: float) -> DataFrame:
     """Enough of each name's rarest letter groups that any two names reaching ``ratio`` share one.
 
@@ -134,22 +147,22 @@ def _rarest_grams(names: DataFrame, ratio: float) -> DataFrame:
     Names with ``o`` common grams meet even after each has dropped its ``o - 1`` most frequent ones
     (the prefix filter of Chaudhuri, Ganti and Kaushik).
     """
-    length = F.length("_key")
+    length = F.col("length")
     shortest_match = length * (ratio / (2 - ratio))
     if ratio > 2 / 3:
         text, width, n_grams = F.concat(F.lit(" "), "_key", F.lit(" ")), 2, length + 1
         shared = (1.5 * ratio - 1) * (length + shortest_match) + 1
     else:
         text, width, n_grams, shared = F.col("_key"), 1, length, shortest_match
-    grams = names.withColumn("_start", F.explode(F.sequence(F.lit(1), n_grams))).select(
-        "_key", "_id", F.substr(text, F.col("_start"), F.lit(width)).alias("_gram")
+    grams = (
+        names.withColumns({"length": F.length("_key"), "letters": _letter_parities("_key")})
+        .withColumn("start", F.explode(F.sequence(F.lit(1), n_grams)))
+        .withColumn("gram", F.substr(text, F.col("start"), F.lit(width)))
     )
-    frequencies = grams.groupBy("_gram").agg(F.count("_id").alias("_frequency"))
-    rarity = F.row_number().over(Window.partitionBy("_key", "_id").orderBy("_frequency", "_gram"))
+    frequencies = grams.groupBy("gram").agg(F.count("_id").alias("frequency"))
     return (
-        grams.join(frequencies, "_gram", "left")
-        .withColumn("_rarity", rarity)
-        .where(F.col("_rarity") <= n_grams - F.ceil(shared - _ROUNDING_SLACK) + 1)
-        .select("_key", "_id", "_gram", length.alias("_length"))
-        .distinct()
+        grams.join(frequencies, "gram", "left")
+        .withColumn("rarity", F.rank().over(Window.partitionBy("_key", "_id").orderBy("frequency", "gram")))
+        .where(F.col("rarity") <= n_grams - F.ceil(shared - _ROUNDING_SLACK) + 1)
+        .drop("frequency", "rarity")
     )

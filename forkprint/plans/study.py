@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 from forkprint.analytics import rankings
 from forkprint.operators.profile import null_profile
 from forkprint.runtime import materialize, together
+from forkprint.sources.tables import replace_table
 from forkprint.study import footprints, hypotheses, panel
 from forkprint.warehouse.star import Star
 
@@ -43,9 +44,7 @@ def run_study(star: Star, out_dir: str) -> DataFrame:
     }
 
     def store(name: str, keys: Sequence[str], compute: Callable[[], DataFrame]) -> DataFrame:
-        table = compute()
-        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        return _figures(name, star.spark.read.schema(table.schema).parquet(f"{out_dir}/{name}"), keys)
+        return _figures(name, replace_table(compute(), f"{out_dir}/{name}"), keys)
 
     stored = together(star.spark, *(partial(store, name, *section) for name, section in sections.items()))
     return reduce(DataFrame.union, stored)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from forkprint.sources import filesystem
@@ -19,6 +21,7 @@ log = logging.getLogger("forkprint")
 MAX_CONCURRENT_ACTIONS = 8
 
 _ROWS_PER_ITERATED_TASK = 100_000
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,10 +37,30 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders and broadcasts made within the block at its end.
+
+    For steps that repeat, such as the deliveries of a stream. Outside a scope they last as long as
+    the application, because a lazy result may still need them.
+    """
+    with ExitStack() as releases:
+        token = _scope.set(releases)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _at_end_of_scope(release: Callable[[], Any]) -> None:
+    if (releases := _scope.get()) is not None:
+        releases.callback(release)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on shared storage that lasts as long as the application."""
+    """Make a new temporary folder on shared storage."""
     folder = f"{shared_folder(spark)}/forkprint-{label}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    _at_end_of_scope(filesystem.make_temporary_folder(spark, folder))
     return folder
 
 
@@ -58,6 +81,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def ship(spark: SparkSession, arrays: Any) -> Broadcast:
+    """Broadcast arrays whose size the caller has bounded."""
+    shipped = spark.sparkContext.broadcast(arrays)
+    _at_end_of_scope(shipped.destroy)
+    return shipped
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out evenly over all cores, ahead of work that is heavy in computation rather than in bytes."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
@@ -75,14 +105,19 @@ def for_iteration(rows: DataFrame, keys: Sequence[str], n_rows: int, *columns: C
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Run independent Spark actions at the same time and return their results in order.
+
+    If one fails, those that have not begun are dropped.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    try:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-def report(title: str, rows: DataFrame, **figures: Column) -> dict[str, Any]:
-    """Aggregate ``figures`` over ``rows``, log them under ``title`` and return them."""
+def report(title: str, rows: DataFrame, **figures: Column) -> None:
+    """Aggregate ``figures`` over ``rows`` and log them under ``title``."""
     values = rows.agg(*(figure.alias(name) for name, figure in figures.items())).first().asDict()
     log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in values.items()))
-    return values

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from forkprint.sources.columns import clean_header
+from forkprint.sources.filesystem import replacing
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -30,4 +31,4 @@ def read_csv(spark: SparkSession, path: str, type_of: Callable[[str], str], enco
 
 def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> None:
     """Store ``rows`` as a folder of CSV parts, in place of the earlier export."""
-    rows.write.options(**_DIALECT, encoding=encoding, timestampNTZFormat=_MICROSECONDS).mode("overwrite").csv(path)
+    replacing(rows, path).options(**_DIALECT, encoding=encoding, timestampNTZFormat=_MICROSECONDS).csv(path)

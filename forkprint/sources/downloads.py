@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.runtime import log
+from forkprint.sources.tables import replace_table
 
 # Of two records for one key, the greater in this order is the current one.
 RECENCY = ("fetched_at", "download_id", "position")
@@ -18,8 +19,7 @@ RECENCY = ("fetched_at", "download_id", "position")
 def report_empty_downloads(records: DataFrame, path: str) -> int:
     """List the downloads that gave no record at ``path``, so that they can be fetched again, and count them."""
     empty = records.where(F.isnull("position")).select("download_id", "fetched_at").distinct()
-    empty.write.mode("overwrite").parquet(path)
-    count = records.sparkSession.read.schema(empty.schema).parquet(path).count()
+    count = replace_table(empty, path).count()
     if count:
         log.warning("%d downloads gave no records; they are listed in %s", count, path)
     return count

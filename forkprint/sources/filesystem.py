@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_TABLE_ENTRY = re.compile(r"part-|_temporary$|_journal$|\.spark-staging|\w+=")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,20 +22,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name one place."""
+    (system, location), (other_system, other_location) = _resolve(spark, path), _resolve(spark, other)
+    return system.makeQualified(location).equals(other_system.makeQualified(other_location))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total length of the files under ``path``."""
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before and goes away when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that did not exist before. It goes when the returned function is called or the application ends."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that puts ``rows`` in place of the table at ``path``, unless something other than a table lies there.
+
+    A table is a folder with Spark's part files, partitions or markers; one from a stopped write counts too.
+    """
+    system, location = _resolve(rows.sparkSession, path)
+    if system.exists(location) and not exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        names = (entry.getPath().getName() for entry in system.listStatus(location))
+        if not all(map(_TABLE_ENTRY.match, names)):
+            raise FileExistsError(f"{path} is not a table written by Spark, so it is not replaced.")
+    return rows.write.mode("overwrite")
+
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short UTF-8 document."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from forkprint.operators.small_results import small_table
 from forkprint.sources import filesystem
+from forkprint.sources.tables import replace_table
 
 _PENDING, _APPLIED = "pending", "applied"
 
@@ -56,7 +57,7 @@ class PartitionedTable:
             return periods
         merged = combine(self.read(periods), self._conform(incoming))
         if filesystem.exists(self.spark, self.path):
-            merged.write.mode("overwrite").parquet(self._journal("rows"))
+            replace_table(merged, self._journal("rows"))
             filesystem.write_text(self.spark, self._journal("state"), _PENDING)
             self.recover()
         else:
@@ -79,4 +80,5 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
         # Rebalancing gives each period few files, yet splits a period that is too large for one task.
         laid_out = self._conform(rows).hint("rebalance", self.period).sortWithinPartitions(self.period, *self.sort_by)
-        return laid_out.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(self.period)
+        writer = filesystem.replacing(laid_out, self.path)
+        return writer.option("partitionOverwriteMode", overwrite).partitionBy(self.period)

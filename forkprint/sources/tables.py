@@ -64,6 +64,12 @@ class Sources:
         return self._opened[table]
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as Parquet in place of the earlier table, and return them as stored."""
+    filesystem.replacing(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def first_with_rows(candidates: Iterable[DataFrame]) -> DataFrame:
     """The first candidate that has rows, or the first of all if none has. Later ones are not evaluated."""
     first = None

@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forkprint.runtime import scratch_scope
 from forkprint.sources.tables import FIXED_SCHEMAS, Sources
 
 
@@ -49,7 +50,7 @@ class Feed(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             reader.parquet(landing)
-            .writeStream.foreachBatch(self.absorb)
+            .writeStream.foreachBatch(scratch_scope()(self.absorb))
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

@@ -14,6 +14,7 @@ from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
 from forkprint.sources import filesystem
 from forkprint.sources.partitioned import PartitionedTable
+from forkprint.sources.tables import replace_table
 from forkprint.warehouse.facts import FACTORS, FOOTPRINT_MEASURES
 from forkprint.warehouse.star import PRODUCT_ATTRIBUTES, Star
 
@@ -92,7 +93,7 @@ class Warehouse:
         if table in YEARLY_FACTS:
             self.yearly(table).replace(_conform(table, rows))
         else:
-            _conform(table, rows).write.mode("overwrite").parquet(self.path(table))
+            replace_table(_conform(table, rows), self.path(table))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> None:

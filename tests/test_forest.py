@@ -11,8 +11,8 @@ from forkprint.ml.datasets import Task
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.evaluation import score
 from forkprint.ml.forest import RandomForest
+from forkprint.ml.forest.nodes import Splitter, descend, leaves, times_drawn
 from forkprint.ml.model_store import ModelStore
-from forkprint.ml.tree_nodes import Splitter, descend, leaves, times_drawn
 from forkprint.runtime import materialize
 from tests.support import assert_same_rows, table
 

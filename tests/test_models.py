@@ -23,7 +23,7 @@ from tests.support import Definitions, assert_same_rows, frame, table
 
 @pytest.fixture(scope="module")
 def examples(spark, small_dir):
-    return datasets.footprint_examples(open_star(spark, small_dir))
+    return datasets.for_training(datasets.footprint_examples(open_star(spark, small_dir)))
 
 
 @pytest.fixture(scope="module")
