@@ -70,14 +70,15 @@ def _examples(rows: DataFrame, task: Task, seed: int) -> DataFrame:
     return rows.select(*task.columns).dropna().withColumn("random_side", _side(held_out))
 
 
-def for_training(examples: DataFrame) -> DataFrame:
+def for_training(examples: DataFrame, task: Task = FOOTPRINT_TASK) -> DataFrame:
     """The examples stored evenly over all cores, since growing trees costs far more than reading rows."""
-    return materialize(spread(examples))
+    return materialize(spread(examples, task.key))
 
 
 def with_country_side(examples: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``country_side`` to stored examples: a fifth of the country codes, rounded up, are held out with all their rows."""
-    codes = materialize(row_numbers(examples.select("iso3").distinct(), [lot(["iso3"], seed, "country"), "iso3"], "draw"))
+    """Add ``country_side`` to stored examples: a fifth of the codes, rounded up, are held out whole."""
+    shuffled = [lot(["iso3"], seed, "country"), "iso3"]
+    codes = materialize(row_numbers(examples.select("iso3").distinct(), shuffled, "draw"))
     held_out = F.col("draw") <= math.ceil(codes.count() * TEST_SHARE)
     return examples.join(codes.select("iso3", _side(held_out).alias("country_side")), "iso3", "left")
 

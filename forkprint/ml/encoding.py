@@ -37,7 +37,8 @@ class Encoding:
         )
         if seen is None:
             raise ValueError(f"{task.categorical} have over {MAX_ONE_HOT_SLOTS} values: too many to one-hot encode.")
-        return cls(task, scaling, {name: sorted(row.value for row in seen if row.feature == name) for name in task.categorical})
+        vocabularies = {name: sorted(row.value for row in seen if row.feature == name) for name in task.categorical}
+        return cls(task, scaling, vocabularies)
 
     def code(self, name: str) -> Column:
         """The place of the row's value in the vocabulary of ``name``, from 1; 0 for a null or unseen value."""

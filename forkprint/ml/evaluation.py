@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import batched, product
+from itertools import product
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.ml.datasets import RANDOM_PROTOCOL, Task, split
@@ -62,29 +63,64 @@ class Run:
         return {"n_rows": self.scores.n_train + self.scores.n_test, **vars(self.scores), **vars(self.folds)}
 
 
-def score(model: Model, test: DataFrame) -> Scores:
-    """Measure a model on ``test`` in one pass."""
-    target = F.col(model.encoding.task.target)
-    error = target - F.col("prediction")
+def _errors(task: Task, prediction: Column) -> Column:
+    """Aggregate: the fields of :class:`Scores` that concern the test rows."""
+    target = F.col(task.target)
+    error = target - prediction
     squared = F.avg(error * error)
     variance = F.when(F.min(target) < F.max(target), F.var_pop(target))
-    figures = model.predict(test).agg(F.count("*"), F.sqrt(squared), F.avg(F.abs(error)), 1 - squared / variance)
-    return Scores(model.encoding.scaling.n_rows, *figures.first())
+    return F.struct(
+        F.count("*").alias("n_test"),
+        F.sqrt(squared).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        (1 - squared / variance).alias("r2"),
+    )
 
 
-def _fit_and_score(learner: Learner, train: DataFrame, test: DataFrame, encoding: Encoding) -> tuple[Model | None, Scores]:
-    if not encoding.scaling.n_rows:
-        return None, Scores(0, test.count())
-    model = learner.fit(train, encoding)
-    return model, score(model, test)
+def score(model: Model, test: DataFrame) -> Scores:
+    """Measure a model on ``test`` in one pass."""
+    (errors,) = model.predict(test).agg(_errors(model.encoding.task, F.col("prediction"))).first()
+    return Scores(model.encoding.scaling.n_rows, **errors.asDict())
 
 
-def hold_out(learners: Sequence[Learner], examples: DataFrame, task: Task, protocol: str = RANDOM_PROTOCOL) -> list[Run]:
+@dataclass(frozen=True)
+class _Sides:
+    """A train and a test side, with the encoding learned on the first."""
+
+    train: DataFrame
+    test: DataFrame
+    encoding: Encoding
+
+    @classmethod
+    def of(cls, train: DataFrame, test: DataFrame, task: Task) -> _Sides:
+        return cls(train, test, Encoding.fit(train, task))
+
+    def evaluate(self, learner: Learner) -> tuple[Model | None, Scores]:
+        if not self.encoding.scaling.n_rows:
+            return None, Scores(0, self.test.count())
+        model = learner.fit(self.train, self.encoding)
+        return model, score(model, self.test)
+
+    @scratch_scope()
+    def r2_of(self, kin: Sequence[Learner]) -> dict[Learner, float]:
+        """The R² of learners that can share a fit, where it is defined. The model is not kept."""
+        if not self.encoding.scaling.n_rows:
+            return {}
+        predicted = kin[0].predict_for_kin(kin, self.train, self.test, self.encoding)
+        errors = (_errors(self.encoding.task, F.col("predictions")[index]) for index in range(len(kin)))
+        return {learner: row.r2 for learner, row in zip(kin, predicted.agg(*errors).first()) if row.r2 is not None}
+
+
+def hold_out(
+    learners: Sequence[Learner], examples: DataFrame, task: Task, protocol: str = RANDOM_PROTOCOL
+) -> list[Run]:
     """Fit every learner on the protocol's train side and score it on its test side."""
-    train, test = split(examples, protocol)
-    encoding = Encoding.fit(train, task)
-    outcomes = together(examples.sparkSession, *(partial(_fit_and_score, one, train, test, encoding) for one in learners))
-    return [Run(task, protocol, one.family, one, test, *outcome) for one, outcome in zip(learners, outcomes)]
+    sides = _Sides.of(*split(examples, protocol), task)
+    outcomes = together(examples.sparkSession, *(partial(sides.evaluate, learner) for learner in learners))
+    return [
+        Run(task, protocol, learner.family, learner, sides.test, model, scores)
+        for learner, (model, scores) in zip(learners, outcomes)
+    ]
 
 
 def cross_validate(
@@ -94,17 +130,15 @@ def cross_validate(
     spark = rows.sparkSession
     fold_of = F.floor(lot(task.key, seed, "fold") * n_folds)
 
-    def prepare(fold: int) -> tuple[DataFrame, DataFrame, Encoding]:
-        train = rows.where(fold_of != fold)
-        return train, rows.where(fold_of == fold), Encoding.fit(train, task)
-
-    @scratch_scope()
-    def r2(learner: Learner, fold: tuple[DataFrame, DataFrame, Encoding]) -> float | None:
-        return _fit_and_score(learner, *fold)[1].r2
+    def prepare(fold: int) -> _Sides:
+        return _Sides.of(rows.where(fold_of != fold), rows.where(fold_of == fold), task)
 
+    kindred = defaultdict(list)
+    for learner in learners:
+        kindred[learner.kinship()].append(learner)
     folds = together(spark, *(partial(prepare, fold) for fold in range(n_folds)))
-    results = together(spark, *(partial(r2, learner, fold) for learner in learners for fold in folds))
-    scored = ([value for value in per_fold if value is not None] for per_fold in batched(results, n_folds))
+    results = together(spark, *(partial(sides.r2_of, kin) for kin in kindred.values() for sides in folds))
+    scored = ([r2[learner] for r2 in results if learner in r2] for learner in learners)
     return [FoldScores(fmean(values), pstdev(values)) if values else FoldScores() for values in scored]
 
 

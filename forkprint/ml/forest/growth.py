@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forkprint.ml.forest.binning import Binning
 from forkprint.ml.forest.model import CROWN, PARTS_SCHEMA, as_part
-from forkprint.ml.forest.nodes import CELL, SPLIT, Splitter, branch, descend, run_starts, tally, times_drawn, unpack
+from forkprint.ml.forest.nodes import CELL, SPLIT, Splitter, branch, run_starts, tally, times_drawn, unpack, walk
 from forkprint.runtime import scratch_scope, ship
 
 _BATCHES_PER_BLOCK = 16
@@ -46,7 +46,7 @@ def _draws(batches: Iterator[pa.RecordBatch], binning: Binning, crown: np.ndarra
         bins, targets = binning.bins(block["features"]), block["target"].to_numpy()
         row_lots = block["lot"].to_numpy().view("u8")
         for root in np.flatnonzero(crown["depth"] == 0):
-            weights, at = times_drawn(row_lots, crown["lot"][root]), descend(crown, bins, root)
+            weights, at = times_drawn(row_lots, crown["lot"][root]), walk(crown, bins, root)[-1]
             drawn = np.flatnonzero((weights > 0) & wanted[at])
             if len(drawn):
                 yield at[drawn], bins.take(drawn, axis=0), weights[drawn], targets[drawn]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.forest.binning import Binning, features_of
 from forkprint.ml.forest.growth import grow
-from forkprint.ml.forest.model import ForestModel
+from forkprint.ml.forest.model import ForestModel, Pruning
 from forkprint.ml.forest.nodes import Splitter, leaves
+from forkprint.ml.learners import Learner
 from forkprint.runtime import materialize
 from forkprint.vocabulary import SEED
 
@@ -23,7 +25,7 @@ _TARGET_BITS = 16
 
 
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(Learner):
     """Bagged regression trees; each split may use a random ``feature_share`` of the encoded features.
 
     ``task_rows`` only decides where a node is split, by the cluster or within a task, never how.
@@ -41,7 +43,9 @@ class RandomForest:
     def fit(self, rows: DataFrame, encoding: Encoding) -> ForestModel:
         task, scaling = encoding.task, encoding.scaling
         binning = Binning.fit(rows, encoding, self.seed)
-        splitter = Splitter.for_columns(binning.widths, len(binning.edges), self.max_depth, self.min_leaf, self.min_split)
+        splitter = Splitter.for_columns(
+            binning.widths, len(binning.edges), self.max_depth, self.min_leaf, self.min_split
+        ).drawing(self.feature_share, self.seed)
         unit = 2.0 ** (math.frexp(scaling.deviations[task.target])[1] - _TARGET_BITS)
         examples = rows.select(
             features_of(encoding), F.rint(F.col(task.target) / unit).alias("target"), F.xxhash64(*task.key).alias("lot")
@@ -49,8 +53,22 @@ class RandomForest:
         roots = leaves(0, self.n_trees)
         roots["lot"] = np.random.default_rng(self.seed).integers(2**64, size=self.n_trees, dtype="u8")
         roots["value"], roots["weight"] = round(scaling.means[task.target] / unit), np.inf
-        parts = grow(examples, binning, splitter.drawing(self.feature_share, self.seed), roots, self.task_rows)
+        parts = grow(examples, binning, splitter, roots, self.task_rows)
         return ForestModel(encoding, materialize(parts), binning, self.n_trees, unit)
 
     def load(self, spark: SparkSession, folder: str, encoding: Encoding) -> ForestModel:
         return ForestModel.load(spark, folder, encoding)
+
+    def kinship(self) -> RandomForest:
+        """A node's split depends only on its path, so a smaller forest is a larger one cut back."""
+        return replace(self, n_trees=0, max_depth=0, min_split=0)
+
+    @classmethod
+    def predict_for_kin(
+        cls, kin: Sequence[RandomForest], train: DataFrame, test: DataFrame, encoding: Encoding
+    ) -> DataFrame:
+        prunings = [Pruning(forest.n_trees, forest.max_depth, forest.min_split) for forest in kin]
+        sizes, depths, splits = zip(*prunings)
+        deepest = None if None in depths else max(depths)
+        largest = replace(kin[0], n_trees=max(sizes), max_depth=deepest, min_split=min(splits))
+        return largest.fit(train, encoding).predict_pruned(test, prunings)

@@ -1,16 +1,19 @@
 """A fitted forest: a table of parts, and how to apply it."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.forest.binning import Binning, features_of
-from forkprint.ml.forest.nodes import STORED_NODE, descend, run_starts, unpack
+from forkprint.ml.forest.nodes import STORED_NODE, run_starts, stop_early, unpack, walk
+from forkprint.operators.kdtree import as_matrix
 from forkprint.runtime import scratch_folder, scratch_scope, ship
 from forkprint.sources.json_files import read_json, write_json
 from forkprint.sources.tables import replace_table
@@ -21,6 +24,14 @@ CROWN = -1
 PARTS_SCHEMA = "part bigint, n_nodes bigint, stubs array<bigint>, nodes binary, gains array<double>"
 
 
+class Pruning(NamedTuple):
+    """Use only the first ``n_trees`` trees, down to ``max_depth``, and no split of fewer than ``min_split`` rows."""
+
+    n_trees: int
+    max_depth: int | None = None
+    min_split: int = 0
+
+
 def as_part(number: int, stubs: np.ndarray, nodes: np.ndarray) -> pa.Table:
     """One row of a forest's table: the crown, or subtrees whose first nodes replace the crown's ``stubs``."""
     return pa.table(
@@ -45,30 +56,43 @@ class ForestModel:
     unit: float
 
     def predict(self, rows: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
-        """Add ``prediction``, the mean of the trees.
+        """Add ``prediction``, the mean of the trees."""
+        predicted = self.predict_pruned(rows, [Pruning(self.n_trees)], max_broadcast_nodes)
+        return predicted.select(*rows.columns, F.col("predictions")[0].alias("prediction"))
+
+    def predict_pruned(
+        self, rows: DataFrame, prunings: Sequence[Pruning], max_broadcast_nodes: int = MAX_BROADCAST_NODES
+    ) -> DataFrame:
+        """Add the array ``predictions``: what the forest predicts when it is cut back in each of several ways.
 
         A forest of up to about ``max_broadcast_nodes`` nodes is broadcast and costs no shuffle. A
-        larger one is applied in portions of that size, each adding to a stored running sum.
+        larger one is applied in portions of that size, each adding to stored running sums.
         """
         numbers, sizes = np.array(sorted(self.parts.select("part", "n_nodes").collect())).T
         *earlier, last = np.split(numbers, run_starts(sizes.cumsum() // max_broadcast_nodes)[1:])
-        summed = rows.withColumn("prediction", F.lit(0.0))
+        summed = rows.withColumn("sums", F.lit([0.0] * len(prunings)))
         for portion in earlier:
             folder = scratch_folder(rows.sparkSession, "sums")
             with scratch_scope():
-                summed = replace_table(self._add_leaves(summed, portion), folder)
-        return self._add_leaves(summed, last).withColumn("prediction", F.col("prediction") * self.unit / self.n_trees)
+                summed = replace_table(self._add_leaves(summed, prunings, portion), folder)
+        means = (F.col("sums")[index] * self.unit / pruning.n_trees for index, pruning in enumerate(prunings))
+        return self._add_leaves(summed, prunings, last).select(*rows.columns, F.array(*means).alias("predictions"))
 
-    def _add_leaves(self, rows: DataFrame, portion: np.ndarray) -> DataFrame:
-        binning, n_trees = self.binning, self.n_trees
+    def _add_leaves(self, rows: DataFrame, prunings: Sequence[Pruning], portion: np.ndarray) -> DataFrame:
+        binning = self.binning
         shipped = ship(rows.sparkSession, self._assemble(int(portion[0]), int(portion[-1])))
 
-        @F.arrow_udf(DoubleType())
-        def leaf_sum(features: pa.Array) -> pa.Array:
-            bins, nodes = binning.bins(features), shipped.value
-            return pa.array(sum(nodes["value"][descend(nodes, bins, root)].astype("f8") for root in range(n_trees)))
-
-        return rows.withColumn("prediction", F.col("prediction") + leaf_sum(features_of(self.encoding)))
+        @F.arrow_udf(ArrayType(DoubleType()))
+        def added(features: pa.Array, earlier_sums: pa.Array) -> pa.Array:
+            bins, nodes, sums = binning.bins(features), shipped.value, as_matrix(earlier_sums).copy()
+            for root in range(max(pruning.n_trees for pruning in prunings)):
+                path = walk(nodes, bins, root)
+                for index, pruning in enumerate(prunings):
+                    if root < pruning.n_trees:
+                        sums[:, index] += nodes["value"][stop_early(nodes, path, pruning.max_depth, pruning.min_split)]
+            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(prunings)), sums.ravel())
+
+        return rows.withColumn("sums", added(features_of(self.encoding), "sums"))
 
     def _assemble(self, first: int, last: int) -> np.ndarray:
         """The crown with the parts ``first..last`` grafted on. Leaves outside these parts count as 0."""

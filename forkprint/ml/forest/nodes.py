@@ -8,13 +8,14 @@ node ``outside`` and the others to the node after it; a leaf has an empty range
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 _TEST = [("column", "i4"), ("low", "i2"), ("high", "i2")]
-STORED_NODE = np.dtype([*_TEST, ("outside", "i4"), ("value", "f4")])
-NODE = np.dtype([*STORED_NODE.descr, ("depth", "i4"), ("slot", "i4"), ("gain", "f8"), ("weight", "f8"), ("lot", "u8")])
+STORED_NODE = np.dtype([*_TEST, ("outside", "i4"), ("value", "f4"), ("weight", "f4")])
+NODE = np.dtype([*STORED_NODE.descr, ("depth", "i4"), ("slot", "i4"), ("gain", "f8"), ("lot", "u8")])
 # The summed weight and weighted target of the rows that share a node and a bin of one column.
 CELL = np.dtype([("key", "i8"), ("weight", "f8"), ("total", "f8")])
 # A node's test, with the weight and total of the rows outside and inside its range.
@@ -58,12 +59,20 @@ def step(nodes: np.ndarray, bins: np.ndarray, at: np.ndarray) -> np.ndarray:
     return node["outside"] + ((seen >= node["low"]) & (seen <= node["high"]))
 
 
-def descend(nodes: np.ndarray, bins: np.ndarray, root: int) -> np.ndarray:
-    """The leaf that each row reaches from ``root``."""
-    at = np.full(len(bins), root)
-    while not np.array_equal(at, moved := step(nodes, bins, at)):
-        at = moved
-    return at
+def walk(nodes: np.ndarray, bins: np.ndarray, root: int) -> list[np.ndarray]:
+    """Where each row is at every depth, from ``root`` until all have reached their leaf."""
+    path = [np.full(len(bins), root)]
+    while not np.array_equal(path[-1], moved := step(nodes, bins, path[-1])):
+        path.append(moved)
+    return path
+
+
+def stop_early(nodes: np.ndarray, path: list[np.ndarray], max_depth: int | None, min_split: int) -> np.ndarray:
+    """Where a :func:`walk` would have ended had the tree been grown under tighter limits."""
+    path = path if max_depth is None else path[: max_depth + 1]
+    if min_split <= 2:
+        return path[-1]
+    return reduce(lambda at, deeper: np.where(nodes["weight"][at] >= min_split, deeper, at), path)
 
 
 def branch(nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
@@ -71,7 +80,7 @@ def branch(nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
     parents = splits["node"]
     children = leaves(len(nodes), 2 * len(splits))
     children["weight"] = splits["weight"].ravel()
-    children["value"] = splits["total"].ravel() / children["weight"]
+    children["value"] = (splits["total"] / splits["weight"]).ravel()
     children["depth"] = nodes["depth"][parents].repeat(2) + 1
     children["lot"] = scramble(nodes["lot"][parents, None] + np.arange(2, dtype="u8")).ravel()
     grown = np.concatenate([nodes, children], dtype=NODE)
@@ -95,7 +104,7 @@ def _is_highest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 
 def tally(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order with their summed weights and totals: by counting if they are dense, else by sorting."""
+    """The distinct keys in order with their summed weights and totals; dense keys are counted, others sorted."""
     lowest = keys.min()
     keys = keys - lowest
     if keys.max() < 4 * len(keys):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, Protocol, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
@@ -29,17 +31,29 @@ class Model(Protocol):
         """Store what was learned, apart from the encoding, under ``folder``."""
 
 
-class Learner(Protocol):
-    """A model family with its settings, which are the fields of a dataclass."""
+class Learner(ABC):
+    """A model family with its settings, which are the fields of a frozen dataclass."""
 
     family: ClassVar[str]
 
+    @abstractmethod
     def fit(self, rows: DataFrame, encoding: Encoding) -> Model:
         """Learn from ``rows``, on which ``encoding`` was learned too."""
 
+    @abstractmethod
     def load(self, spark: SparkSession, folder: str, encoding: Encoding) -> Model:
         """Read back a model of this family that was saved under ``folder``."""
 
+    def kinship(self) -> Hashable:
+        """A key that is equal for learners whose predictions can all be had from one fit."""
+        return self
+
+    @classmethod
+    def predict_for_kin(cls, kin: Sequence[Self], train: DataFrame, test: DataFrame, encoding: Encoding) -> DataFrame:
+        """``test`` with the array ``predictions``, one for each of several learners of equal :meth:`kinship`."""
+        predicted = kin[0].fit(train, encoding).predict(test)
+        return predicted.withColumn("predictions", F.array_repeat("prediction", len(kin)))
+
 
 def _vector(slots: dict[str, Column]) -> Column:
     return array_to_vector(F.array(*slots.values()).cast("array<double>")).alias("features")
@@ -62,7 +76,7 @@ class LinearModel:
         write_json(spark, f"{folder}/linear.json", {"intercept": self.intercept, "coefficients": self.coefficients})
 
 
-class _LinearLearner:
+class _LinearLearner(Learner):
     def load(self, spark: SparkSession, folder: str, encoding: Encoding) -> LinearModel:
         return LinearModel(encoding, **read_json(spark, f"{folder}/linear.json"))
 
@@ -95,7 +109,8 @@ class Ridge(_LinearLearner):
         penalty = self.alpha * scaling.deviations[target] / scaling.n_rows
         regression = LinearRegression(labelCol=target, regParam=penalty, standardization=False, solver="normal")
         fitted = regression.fit(rows.select(_vector(varying), target))
-        return LinearModel(encoding, fitted.intercept, zeros | dict(zip(varying, fitted.coefficients.toArray().tolist())))
+        coefficients = dict(zip(varying, fitted.coefficients.toArray().tolist()))
+        return LinearModel(encoding, fitted.intercept, zeros | coefficients)
 
 
 @dataclass(frozen=True)
@@ -113,7 +128,7 @@ class BoostedModel:
 
 
 @dataclass(frozen=True)
-class Boosting:
+class Boosting(Learner):
     """Gradient boosting with squared loss; each round draws a share of the rows and of the features."""
 
     family: ClassVar[str] = "boosting"

@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from forkprint.analytics.countries import summary_of_year
 from forkprint.analytics.production import DEFAULT_VARIATION_PCT
 from forkprint.ml import clusters, datasets, scenarios, training
-from forkprint.ml.clusters import POINT_KEY, Profiles
 from forkprint.ml.datasets import FOOTPRINT_TASK
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.learners import Boosting, MeanBaseline, Ridge
 from forkprint.ml.model_store import ModelStore, runs_table
+from forkprint.ml.profiles import (
+    POINT_KEY,
+    Profiles,
+    dense_groups,
+    neighbour_curve,
+    project_on_plane,
+    summarise_dense_groups,
+)
 from forkprint.operators.ordering import place
 from forkprint.operators.small_results import small_table
 from forkprint.runtime import materialize, output_folder, together
@@ -50,11 +57,11 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = datasets.footprint_rows(open_star(spark, data_dir)).dropna(subset=list(task.numeric))
     rows = materialize(rows.select(*task.columns))
     encoding = Encoding.fit(rows.dropna(), task)
-    return rows.select(
-        *task.key,
-        *(encoding.scaling.score(name).alias(score) for name, score in zip(task.numeric, _SCORE_COLUMNS)),
-        *(F.array(*encoding.one_hot(name).values()).cast("array<int>").alias(f"{name}_hot") for name in task.categorical),
-    ).where(F.lit(encoding.scaling.n_rows > 0))
+    scores = [encoding.scaling.score(name).alias(score) for name, score in zip(task.numeric, _SCORE_COLUMNS)]
+    one_hots = [
+        F.array(*encoding.one_hot(name).values()).cast("array<int>").alias(f"{name}_hot") for name in task.categorical
+    ]
+    return rows.select(*task.key, *scores, *one_hots).where(F.lit(encoding.scaling.n_rows > 0))
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
@@ -118,7 +125,9 @@ def best_model_tuning(spark: SparkSession, data_dir: str, out_dir: str | None =
     return small_table(spark, rows, schema)
 
 
-def forest_feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+def forest_feature_importances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10
+) -> DataFrame:
     """The features that matter most to the saved footprint forest."""
     forest = training.saved_footprint_forest(open_star(spark, data_dir), _models(spark, out_dir))
     rows = [(rank, *entry) for rank, entry in enumerate(training.top_importances(forest, n).items(), 1)]
@@ -200,24 +209,26 @@ def country_detail_cards(
 
 def _summary_and_model(spark: SparkSession, data_dir: str, out_dir: str | None, year: int | None) -> list:
     star, models = open_star(spark, data_dir), _models(spark, out_dir)
-    return together(spark, lambda: materialize(summary_of_year(star, year)), lambda: clusters.saved_clusters(star, models))
+    return together(
+        spark, lambda: materialize(summary_of_year(star, year)), lambda: clusters.saved_clusters(star, models)
+    )
 
 
 def cluster_plane_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country-year on the two principal components of the profiles."""
-    return clusters.project_on_plane(_profiles(spark, data_dir))
+    return project_on_plane(_profiles(spark, data_dir))
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups and outliers among the country-years by DBSCAN, at two radii."""
-    return clusters.dense_groups(_profiles(spark, data_dir))
+    return dense_groups(_profiles(spark, data_dir))
 
 
 def density_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of DBSCAN clusters and the share of noise at each radius."""
-    return clusters.summarise_dense_groups(density_clusters(spark, data_dir))
+    return summarise_dense_groups(density_clusters(spark, data_dir))
 
 
 def fifth_neighbour_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country-year's distance to its fifth nearest neighbour, to choose the DBSCAN radius."""
-    return clusters.neighbour_curve(_profiles(spark, data_dir))
+    return neighbour_curve(_profiles(spark, data_dir))

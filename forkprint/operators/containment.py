@@ -30,7 +30,7 @@ def candidate_fragments(texts: DataFrame, text: str, needles: DataFrame, needle:
     # Positions outnumber the texts by far, which the planner does not see. As the left side of an
     # outer join they are never the one to be broadcast.
     return (
-        spread(texts.where(F.length(text) > 0))
+        spread(texts.where(F.length(text) > 0), texts.columns)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
         .withColumn("_width", F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))))
         .join(shapes, F.substr(text, "position", "_width") == F.col("_anchor"), "left")

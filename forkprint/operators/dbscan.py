@@ -9,22 +9,23 @@ In dense data almost every point is near almost every other, so the clusters are
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.operators.components import connected_components, lowest_connected, relabel
 from forkprint.operators.kdtree import KdTree, as_matrix, distances
-from forkprint.operators.neighbours import BLOCK_SITES, Tiling, points_of
+from forkprint.operators.neighbours import BLOCK_SITES, Tiling
 from forkprint.operators.ordering import row_numbers
 from forkprint.runtime import materialize
 
 NOISE = -1
 
+# Higher than every label, so that a site which is not core looks at all of them.
 _UNLABELLED = 2**63 - 1
+_ROUNDING_SLACK = 1e-9
 
 
 def dbscan(points: DataFrame, order: Sequence[str], tiling: Tiling, reaches: DataFrame, radius: float) -> DataFrame:
@@ -41,8 +42,7 @@ def dbscan(points: DataFrame, order: Sequence[str], tiling: Tiling, reaches: Dat
     components = connected_components(contacts.where("from_core"))
 
     core_points = materialize(points.join(relabel(core, "label", components).select("point", "label"), "point"))
-    firsts = core_points.groupBy("label").agg(F.min(F.struct(*order)).alias("first"))
-    numbers = materialize(row_numbers(firsts, ["first"], "number").select("label", (F.col("number") - 1).alias("cluster")))
+    numbers = _number_clusters(core_points, order)
     borders = (
         relabel(contacts.where("NOT from_core"), "target", components)
         .join(numbers, F.col("target") == F.col("label"))
@@ -57,15 +57,12 @@ def dbscan(points: DataFrame, order: Sequence[str], tiling: Tiling, reaches: Dat
     return others.union(core_points.join(numbers, "label").select(*points.columns, F.lit("core"), "cluster"))
 
 
-def _cell(radius: float) -> Column:
-    side = radius * (1 - 1e-9) / F.sqrt(F.size("point"))
-    return F.transform("point", lambda coordinate: F.floor(coordinate / side))
-
-
 def _label_cores(tiling: Tiling, core: DataFrame, radius: float) -> DataFrame:
     """Give the core sites one ``label`` wherever a chain within tiles and grid cells connects them."""
+    side = radius * (1 - _ROUNDING_SLACK) / F.sqrt(F.size("point"))
+    cell = F.transform("point", lambda coordinate: F.floor(coordinate / side))
+    located = core.select("site", "point", "tile", cell.alias("cell"))
     schema = "site bigint, point array<double>, tile int, cell array<bigint>, label bigint"
-    located = core.select("site", "point", "tile", _cell(radius).alias("cell"))
     local = materialize(tiling.per_tile(located, lambda sites: _label_tile(sites, radius), schema))
     # A cell has one label per tile that it overlaps, so this set is bounded by the number of tiles.
     shared_cells = local.groupBy("cell").agg(F.collect_set("label").alias("labels"))
@@ -74,57 +71,69 @@ def _label_cores(tiling: Tiling, core: DataFrame, radius: float) -> DataFrame:
 
 
 def _label_tile(sites: pa.Table, radius: float) -> pa.Table:
+    """Label each core site of one tile with the lowest site that it is connected to there."""
     sites = sites.sort_by("site")
-    points, every_row = points_of(sites), np.arange(len(sites))
-    tree = KdTree(points, BLOCK_SITES)
-    _, first_in_cell, cell = np.unique(as_matrix(sites["cell"].combine_chunks()), True, True, axis=0)
-    first_in_block = every_row.copy()
-    for rows in tree.members.values():
-        first_in_block[rows] = rows[(distances(points[rows], points[rows]) <= radius).argmax(axis=1)]
-    connect = partial(lowest_connected, len(sites))
-    labels = connect(np.tile(every_row, 2), np.concatenate([first_in_cell[cell.ravel()], first_in_block]))
-    labels = connect(*_touching(points, labels, labels, tree, points, labels, radius).T)[labels]
-    return sites.append_column("label", sites["site"].take(labels))
+    points, every_row = as_matrix(sites["point"]), np.arange(len(sites))
+    blocks = _Blocks(points, radius)
+    _, first_of_cell, cell = np.unique(as_matrix(sites["cell"]), axis=0, return_index=True, return_inverse=True)
+    cheap_links = np.concatenate([first_of_cell[cell.ravel()], blocks.first_neighbours()])
+    labels = lowest_connected(len(sites), np.tile(every_row, 2), cheap_links)
+    remaining_links = blocks.lower_labels_near(labels, queries=points, query_labels=labels, sources=labels)
+    return sites.append_column("label", sites["site"].take(lowest_connected(len(sites), *remaining_links)[labels]))
 
 
 def _contacts(tiling: Tiling, core: DataFrame, fringe: DataFrame, radius: float) -> DataFrame:
     """The ``target`` labels within the radius of each ``source``: a core label if ``from_core``, else a fringe site."""
     lowest = dict(core.groupBy("tile").agg(F.min("label")).collect())
-    from_core = F.col("label") != _UNLABELLED
     visitors = core.union(fringe).select(
         "site",
         "point",
         "label",
-        F.when(from_core, F.col("label")).otherwise(F.col("site")).alias("source"),
+        F.coalesce(F.nullif("label", F.lit(_UNLABELLED)), "site").alias("source"),
         F.explode(tiling.tiles_in_reach(F.lit(radius), lowest)).alias("tile"),
     )
 
     def meet(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        points, labels = points_of(hosts), guests["label"].to_numpy()
-        tree, sources = KdTree(points, BLOCK_SITES), guests["source"].to_numpy()
-        source, target = _touching(points_of(guests), labels, sources, tree, points, hosts["label"].to_numpy(), radius).T
-        return pa.table({"source": source, "target": target, "from_core": np.isin(source, labels)})
+        guest_labels = guests["label"].to_numpy()
+        source, target = _Blocks(as_matrix(hosts["point"]), radius).lower_labels_near(
+            hosts["label"].to_numpy(), as_matrix(guests["point"]), guest_labels, guests["source"].to_numpy()
+        )
+        return pa.table({"source": source, "target": target, "from_core": np.isin(source, guest_labels)})
 
     return materialize(tiling.visit(visitors, core, meet, "source bigint, target bigint, from_core boolean"))
 
 
-def _touching(
-    queries: np.ndarray,
-    query_labels: np.ndarray,
-    sources: np.ndarray,
-    tree: KdTree,
-    points: np.ndarray,
-    labels: np.ndarray,
-    radius: float,
-) -> np.ndarray:
-    """The distinct pairs of a query's source and a lower label that has a point within its radius."""
-    lowest = tree.lowest_labels({leaf: labels[rows].min() for leaf, rows in tree.members.items()})
-    pairs: set[tuple[int, int]] = set()
-    for leaf, rows in tree.in_reach(queries, np.full(len(queries), radius), query_labels, lowest):
-        members = tree.members[leaf]
-        members = members[labels[members].argsort()]
-        present, starts = np.unique(labels[members], return_index=True)
-        near = np.logical_or.reduceat(distances(queries[rows], points[members]) <= radius, starts, axis=1)
-        query, label = np.nonzero(near & (present < query_labels[rows, None]))
-        pairs.update(zip(sources[rows[query]].tolist(), present[label].tolist()))
-    return np.array(list(pairs), "i8").reshape(-1, 2)
+def _number_clusters(core_points: DataFrame, order: Sequence[str]) -> DataFrame:
+    firsts = core_points.groupBy("label").agg(F.min(F.struct(*order)).alias("first"))
+    return materialize(row_numbers(firsts, ["first"], "number").select("label", (F.col("number") - 1).alias("cluster")))
+
+
+class _Blocks:
+    """The core points of one tile, in blocks that are small enough to be compared directly."""
+
+    def __init__(self, points: np.ndarray, radius: float):
+        self.points = points
+        self.radius = radius
+        self.tree = KdTree(points, BLOCK_SITES)
+
+    def first_neighbours(self) -> np.ndarray:
+        """For each point, the first one within the radius in its own block."""
+        first = np.arange(len(self.points))
+        for rows in self.tree.members.values():
+            first[rows] = rows[(distances(self.points[rows], self.points[rows]) <= self.radius).argmax(axis=1)]
+        return first
+
+    def lower_labels_near(
+        self, labels: np.ndarray, queries: np.ndarray, query_labels: np.ndarray, sources: np.ndarray
+    ) -> np.ndarray:
+        """The distinct links from a query's source to the ``labels`` below its own that occur within its radius."""
+        lowest = self.tree.lowest_labels({leaf: labels[rows].min() for leaf, rows in self.tree.members.items()})
+        links: set[tuple[int, int]] = set()
+        for leaf, rows in self.tree.in_reach(queries, np.full(len(queries), self.radius), query_labels, lowest):
+            members = self.tree.members[leaf]
+            members = members[labels[members].argsort()]
+            present, starts = np.unique(labels[members], return_index=True)
+            near = np.logical_or.reduceat(distances(queries[rows], self.points[members]) <= self.radius, starts, axis=1)
+            query, label = np.nonzero(near & (present < query_labels[rows, None]))
+            links.update(zip(sources[rows[query]].tolist(), present[label].tolist()))
+        return np.array(list(links), "i8").reshape(-1, 2).T

@@ -4,13 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _QUERIES_PER_BLOCK = 4096
 
 
-def as_matrix(lists: pa.Array) -> np.ndarray:
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
-    values = lists.flatten().to_numpy()
+    values = pc.list_flatten(lists).to_numpy()
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
@@ -88,7 +89,8 @@ class KdTree:
             gaps = queries[rows] - queries[rows].clip(*self.boxes[node])
             rows = rows[np.sqrt((gaps * gaps).sum(axis=1)) <= reach[rows]]
             if node not in self.splits:
-                yield from ((node, rows[at : at + _QUERIES_PER_BLOCK]) for at in range(0, len(rows), _QUERIES_PER_BLOCK))
+                for start in range(0, len(rows), _QUERIES_PER_BLOCK):
+                    yield node, rows[start : start + _QUERIES_PER_BLOCK]
             elif len(rows):
                 left = self.splits[node][2]
                 pending += [(left, rows), (left + 1, rows)]

@@ -5,7 +5,7 @@ site is compared with its own tile and travels to another only if that lies with
 pairs are formed and neither dense regions nor copies make a task large.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,11 +25,6 @@ _MAX_TILES = 32_768
 _SAMPLED_PER_TILE = 64
 
 
-def points_of(table: pa.Table) -> np.ndarray:
-    """The ``point`` column as a matrix."""
-    return as_matrix(table["point"].combine_chunks())
-
-
 @dataclass(frozen=True)
 class Tiling:
     """The stored ``sites``, each with its ``point``, a unique random ``site`` id, its ``copies`` and its ``tile``."""
@@ -47,7 +42,8 @@ class Tiling:
         n_sites = sites.count()
         n_tiles = min(max(n_sites // tile_sites + 1, points.sparkSession.sparkContext.defaultParallelism), _MAX_TILES)
         sample = sites.where(lot(["point"], 0, "tiles") * n_sites < n_tiles * _SAMPLED_PER_TILE).select("point")
-        tree = KdTree(points_of(sample.toArrow()), _SAMPLED_PER_TILE)
+        tree = KdTree(as_matrix(sample.toArrow()["point"]), _SAMPLED_PER_TILE)
+        # The tasks need the borders only, not the sample.
         tree.members = dict.fromkeys(tree.members)
 
         @F.arrow_udf(IntegerType())
@@ -61,7 +57,10 @@ class Tiling:
         return sites.repartitionById(len(self.tree.boxes), "tile").groupBy("tile").applyInArrow(work, schema)
 
     def tiles_in_reach(self, reach: Column, lowest_labels: dict[int, int] | None = None) -> Column:
-        """The tiles within ``reach`` of a row's ``point``; given each tile's lowest label, those below its ``label``."""
+        """The tiles within ``reach`` of a row's ``point``.
+
+        Given each tile's lowest label, only the tiles that hold a lower one than the row's ``label``.
+        """
         tree = self.tree
         lowest = None if lowest_labels is None else tree.lowest_labels(lowest_labels)
 
@@ -79,7 +78,7 @@ class Tiling:
     def visit(
         self, visitors: DataFrame, residents: DataFrame, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply ``meet`` to the visitors and residents of each ``tile``. A crowded tile is visited in several shifts."""
+        """Apply ``meet`` to the visitors and residents of each ``tile``; a crowded one is visited in shifts."""
         visitors = materialize(visitors)
         shifts = materialize(visitors.groupBy("tile").agg(F.ceil(F.count("*") / self.tile_sites).alias("n_shifts")))
 
@@ -94,7 +93,7 @@ class Tiling:
 
 def _smallest_distances(queries: np.ndarray, sites: pa.Table, k: int) -> np.ndarray:
     """Each query's ``k`` smallest distances to the points of the sites, in no order; infinite where they run out."""
-    points = points_of(sites).repeat(np.minimum(sites["copies"].to_numpy(), k), axis=0)
+    points = as_matrix(sites["point"]).repeat(np.minimum(sites["copies"].to_numpy(), k), axis=0)
     tree = KdTree(points, BLOCK_SITES)
     smallest = np.full((len(queries), k), np.inf)
 
@@ -118,11 +117,11 @@ def kth_neighbour_distances(tiling: Tiling, k: int) -> DataFrame:
     """
 
     def at_home(sites: pa.Table) -> pa.Table:
-        nearest = pa.array(_smallest_distances(points_of(sites), sites, k).tolist())
+        nearest = pa.array(_smallest_distances(as_matrix(sites["point"]), sites, k).tolist())
         return sites.select(["site", "point", "tile"]).append_column("nearest", nearest)
 
     def abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        nearest = pa.array(_smallest_distances(points_of(visitors), residents, k).tolist())
+        nearest = pa.array(_smallest_distances(as_matrix(visitors["point"]), residents, k).tolist())
         return visitors.select(["site"]).append_column("nearest", nearest)
 
     schema = "site bigint, point array<double>, tile int, nearest array<double>"

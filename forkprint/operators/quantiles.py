@@ -35,8 +35,8 @@ def describe(rows: DataFrame, measures: Sequence[str], groups: Sequence[str] = (
         .select(*groups, F.inline("figures"))
         .where(F.col("n_values") > 0)
     ).select("*", group)
-    cells = numbers.unpivot(list(groups), list(measures), "measure", "_value").dropna(subset="_value").select(group, "_value")
-    runs = _runs(cells.join(summary.select("_group", "n_values", "_brackets"), "_group", "left"))
+    cells = numbers.unpivot(list(groups), list(measures), "measure", "_value").dropna(subset="_value")
+    runs = _runs(cells.select(group, "_value").join(summary, "_group", "left"))
     most_runs = _BRACKETED_SHARE * (summary.agg(F.max("n_values")).first()[0] or 0)
     quartiles = (
         weight_before(runs, ["lowest"], F.col("length"), "start", ["_group"], most_runs)

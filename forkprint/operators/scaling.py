@@ -27,10 +27,13 @@ class Scaling:
         """Learn the scaling in one pass. A ``constant`` column is centred but not divided."""
         moments = [F.expr(f"struct(min({name}), max({name}), avg({name}), stddev_pop({name}))") for name in columns]
         n_rows, *figures = rows.agg(F.count("*"), *moments).first()
-        means, deviations = {}, {}
+        means, deviations, constant = {}, {}, []
         for name, (low, high, mean, deviation) in zip(columns, figures):
-            means[name], deviations[name] = (float(low or 0), 1.0) if low == high else (mean, deviation)
-        return cls(n_rows, means, deviations, [name for name, figure in zip(columns, figures) if figure[0] == figure[1]])
+            if low == high:
+                mean, deviation = float(low or 0), 1.0
+                constant.append(name)
+            means[name], deviations[name] = mean, deviation
+        return cls(n_rows, means, deviations, constant)
 
     def score(self, name: str) -> Column:
         """The standard score of column ``name``."""

@@ -110,7 +110,8 @@ def _search_index(keys: DataFrame, targets: DataFrame, candidate_id: str, min_sc
     ratio = min_score / 100
     names = targets.groupBy("_key").agg(F.min(candidate_id).alias("_id")).unionByName(keys, allowMissingColumns=True)
     grams = materialize(_rarest_grams(names, ratio))
-    probes, index = grams.where(F.isnull("_id")).alias("a"), spread(grams.where(F.isnotnull("_id"))).alias("b")
+    probes = grams.where(F.isnull("_id")).alias("a")
+    index = spread(grams.where(F.isnotnull("_id")), ["_id"]).alias("b")
 
     allowed_edits = (1 - ratio) * F.expr("a.length + b.length") + _ROUNDING_SLACK
     to_line_up = F.expr("abs(a.start - b.start) + abs((a.length - a.start) - (b.length - b.start))")

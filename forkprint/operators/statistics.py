@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkprint.functions.numbers import clamp
+from forkprint.functions.numbers import clamp, known
 from forkprint.functions.probability import chi_square_p_value, correlation_p_value, f_p_value
 from forkprint.operators.ordering import mean_ranks
 from forkprint.operators.small_results import small_table
@@ -31,20 +32,20 @@ def pearson(rows: DataFrame, pairs: Pairs) -> DataFrame:
     """
     columns = _columns_of(pairs)
 
-    def moment(a: str, b: str) -> str:
+    def covariance(a: str, b: str) -> str:
         return "_covariance_{}_{}".format(*sorted(map(columns.index, (a, b))))
 
-    needed = {moment(a, b): (a, b) for a, b in [*pairs, *zip(columns, columns)]}
-    moments = rows.dropna(subset=columns).agg(
-        F.count("*").alias("n_rows"),
-        *(
-            (F.when(_varies(a), F.var_pop(a)) if a == b else F.covar_pop(a, b)).alias(alias)
-            for alias, (a, b) in needed.items()
-        ),
-    )
-    cells = ", ".join(f"'{a}', '{b}', try_divide({moment(a, b)}, sqrt({moment(a, a)} * {moment(b, b)}))" for a, b in pairs)
-    return moments.select(F.expr(f"stack({len(pairs)}, {cells}) AS (column_a, column_b, r)"), "n_rows").select(
-        "column_a", "column_b", "n_rows", F.when(F.isnotnull("r") & ~F.isnan("r"), clamp(F.col("r"), -1, 1)).alias("r")
+    def cell(a: str, b: str) -> str:
+        return f"'{a}', '{b}', try_divide({covariance(a, b)}, sqrt({covariance(a, a)} * {covariance(b, b)}))"
+
+    needed = {covariance(a, b): F.covar_pop(a, b) for a, b in pairs}
+    needed |= {covariance(name, name): F.when(_varies(name), F.var_pop(name)) for name in columns}
+    r = known("r")
+    return (
+        rows.dropna(subset=columns)
+        .agg(F.count("*").alias("n_rows"), *(moment.alias(name) for name, moment in needed.items()))
+        .selectExpr("n_rows", f"stack({len(pairs)}, {', '.join(starmap(cell, pairs))}) AS (column_a, column_b, r)")
+        .select("column_a", "column_b", "n_rows", F.when(r.isNotNull(), clamp(r, -1, 1)).alias("r"))
     )
 
 
@@ -63,7 +64,9 @@ def with_significance(correlations: DataFrame) -> DataFrame:
 def _sums_of_squares(rows: DataFrame, value: str, group: str) -> DataFrame:
     """Split the ``total`` sum of squared deviations into ``within`` and ``between`` the groups."""
     squares = F.when(_varies(value), F.var_pop(value) * F.count("*")).otherwise(0.0)
-    levels = rows.rollup(group).agg(F.grouping(group).alias("pooled"), F.count("*").alias("n"), squares.alias("squares"))
+    levels = rows.rollup(group).agg(
+        F.grouping(group).alias("pooled"), F.count("*").alias("n"), squares.alias("squares")
+    )
     pooled = F.col("pooled") == 1
     return levels.agg(
         F.coalesce(F.max("n"), F.lit(0)).alias("n_rows"),

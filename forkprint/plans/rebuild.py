@@ -54,15 +54,17 @@ def load_dimensions(raw: Sources, warehouse: Warehouse) -> None:
         load.load_countries(raw, warehouse)
         load.load_socio(raw, warehouse)
 
-    together(raw.spark, load_geography, lambda: load.load_products(raw, warehouse), lambda: load.load_calendar(warehouse))
+    together(
+        raw.spark, load_geography, lambda: load.load_products(raw, warehouse), lambda: load.load_calendar(warehouse)
+    )
 
 
 def load_facts(raw: Sources, warehouse: Warehouse) -> None:
     """Replace the three facts, for the countries and products of the stored dimensions."""
     raw.require(("balance_long", "product_factors"))
-    balances = raw["balance_long"].join(warehouse.read(store.PRODUCTS), "item", "left_semi")
+    products = warehouse.read(store.PRODUCTS)
     production, _ = together(
-        raw.spark, lambda: load.load_production(balances, warehouse), lambda: load.load_factors(raw, warehouse)
+        raw.spark, lambda: load.load_production(raw, warehouse, products), lambda: load.load_factors(raw, warehouse)
     )
     load.load_footprints(production.where(F.col("element") == facts.FOOD), warehouse)
 
@@ -77,7 +79,8 @@ def apply_release(sources: Sources, warehouse: Warehouse) -> DataFrame:
     changes = merge_release(release, warehouse)
     production = warehouse.read(store.PRODUCTION).where(F.col("year").isin(*year_columns(release).values()))
     new_items = production.select("item").distinct().join(warehouse.read(store.PRODUCTS), "item", "left_anti")
-    warehouse.append(store.PRODUCTS, product_dimension(new_items, sources["category_rules"], sources["product_factors"]))
+    new_products = product_dimension(new_items, sources["category_rules"], sources["product_factors"])
+    warehouse.append(store.PRODUCTS, new_products)
     factors = load.load_factors(sources, warehouse)
     footprints = facts.footprint_fact(production.where(F.col("element") == facts.FOOD), factors)
     warehouse.yearly(store.FOOTPRINTS).replace_periods(footprints)
@@ -99,10 +102,10 @@ def yearly_load_report(balances: DataFrame, countries: DataFrame, warehouse: War
         return warehouse.read(table).select(key, F.lit(True).alias(f"known_{key}"))
 
     left_out = (
-        facts.valid_lines(balances)
-        .join(known(store.COUNTRIES, "area"), "area", "left")
-        .join(known(store.PRODUCTS, "item"), "item", "left")
-        .where(F.isnull("known_area") | F.isnull("known_item"))
+        facts.with_ids(facts.valid_lines(balances))
+        .join(known(store.COUNTRIES, "country_id"), "country_id", "left")
+        .join(known(store.PRODUCTS, "product_id"), "product_id", "left")
+        .where(F.isnull("known_country_id") | F.isnull("known_product_id"))
         .groupBy("area", "year")
         .agg(F.count_distinct("item", "element").alias("n_left_out"))
         .join(countries.select("area"), "area")

@@ -1,6 +1,7 @@
 -- uses: resolved_countries, matched_products, build_dim_socio, build_fact_footprint
 -- What a rebuilt warehouse holds. Its size on storage is left out.
-SELECT 'fait_production' AS table_name, count(*) AS n_rows, sum(quantite_1000t) AS quantity_sum FROM build_fact_production
+SELECT 'fait_production' AS table_name, count(*) AS n_rows, sum(quantite_1000t) AS quantity_sum
+FROM build_fact_production
 UNION ALL SELECT 'fait_impact_pays_annee', count(*), sum(quantite_1000t) FROM build_fact_footprint
 UNION ALL SELECT 'fait_impact', count(*), NULL FROM build_fact_factor
 UNION ALL SELECT 'dim_pays', count(*), NULL FROM resolved_countries

@@ -12,7 +12,7 @@ from forkprint.operators.ordering import top
 from forkprint.runtime import materialize
 from forkprint.vocabulary import FIRST_YEAR, LAST_YEAR
 from forkprint.warehouse.dimensions import calendar_dimension
-from forkprint.warehouse.facts import ELEMENTS, FOOD, LINE_KEY
+from forkprint.warehouse.facts import ELEMENTS, FOOD, LINE_KEY, valid_lines
 
 # 2**14 registers keep a sketch's standard error below 1%.
 _SKETCH_BITS = 14
@@ -56,7 +56,7 @@ def rejected_lines(balances: DataFrame, countries: DataFrame) -> DataFrame:
         "line_id", *LINE_KEY, defect.alias("reason")
     )
     contested = materialize(
-        judged.where(F.isnull("reason"))
+        valid_lines(balances)
         .groupBy(*LINE_KEY)
         .agg(F.min("line_id").alias("winner"), F.max("line_id").alias("last"))
         .where(F.col("winner") < F.col("last"))
@@ -66,7 +66,7 @@ def rejected_lines(balances: DataFrame, countries: DataFrame) -> DataFrame:
         judged.join(contested, list(LINE_KEY), "left")
         .select("line_id", *LINE_KEY, F.coalesce("reason", outranked).alias("reason"))
         .where(F.isnotnull("reason"))
-        .distinct()
+        .dropDuplicates(["line_id"])
     )
 
 

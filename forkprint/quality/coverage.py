@@ -91,7 +91,8 @@ def factor_coverage(star: Star) -> DataFrame:
 
 def completeness(series: DataFrame) -> DataFrame:
     """Per indicator, its share of known values and how many countries have it fully, partly or not at all."""
-    per_code = series.groupBy("iso3").agg(F.count("*").alias("n_rows"), *(F.count(name).alias(name) for name in INDICATORS))
+    n_known = [F.count(name).alias(name) for name in INDICATORS]
+    per_code = series.groupBy("iso3").agg(F.count("*").alias("n_rows"), *n_known)
     figures = [
         F.struct(
             F.lit(name).alias("indicator"),

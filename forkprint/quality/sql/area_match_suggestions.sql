@@ -3,7 +3,8 @@
 -- common subsequence of k letters can end.
 WITH RECURSIVE areas AS (
     SELECT area, array_to_string(list_sort(regexp_extract_all(area, '[^ \t\n\r\f\v]+')), ' ') AS a
-    FROM (SELECT area FROM balance_long EXCEPT SELECT area FROM area_overrides EXCEPT SELECT area FROM resolved_countries)
+    FROM (SELECT area FROM balance_long
+          EXCEPT SELECT area FROM area_overrides EXCEPT SELECT area FROM resolved_countries)
     WHERE area IS NOT NULL
 ), names AS (
     SELECT iso3, array_to_string(list_sort(regexp_extract_all(short_name, '[^ \t\n\r\f\v]+')), ' ') AS b

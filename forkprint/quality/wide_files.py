@@ -54,7 +54,8 @@ def highest_peaks(wide: DataFrame, n: int) -> DataFrame:
     """The ``n`` series with the highest value in any year, and the first year in which each has it."""
     columns, years = zip(*sorted(year_columns(wide).items(), key=lambda header: header[1]))
     cells = F.expr(f"array({', '.join(f'nanvl({name}, NULL)' for name in columns)})")
-    peaks = wide.select("line_id", "area", "item", "element", cells.alias("cells"), F.array_max(cells).alias("peak_value"))
+    series = wide.select("line_id", "area", "item", "element", cells.alias("cells"))
+    peaks = series.withColumn("peak_value", F.array_max("cells"))
     peak_year = F.element_at(F.lit(list(years)), F.array_position("cells", F.col("peak_value")).cast("int"))
     return (
         top(peaks.where(F.isnotnull("peak_value")), n, [F.desc("peak_value"), "line_id"], "peak_rank")

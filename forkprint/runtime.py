@@ -88,9 +88,12 @@ def ship(spark: SparkSession, arrays: Any) -> Broadcast:
     return shipped
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out evenly over all cores, ahead of work that is heavy in computation rather than in bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the rows out over all cores, ahead of work that is heavy in computation rather than in bytes.
+
+    The ``keys`` should be nearly unique. Unlike round-robin, they send a recomputed row the same way again.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def for_iteration(rows: DataFrame, keys: Sequence[str], n_rows: int, *columns: Column | str) -> DataFrame:

@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Balances compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs consist of many small plans that recur; the default cache would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ def find_column(columns: Sequence[str], fragments: Sequence[str]) -> str | None:
 
     A fragment of several words, such as ``"land_use per_kilogram"``, needs all of them.
     """
-    hits = (name for fragment in fragments for name in columns if all(word in name.lower() for word in fragment.split()))
-    return next(hits, None)
+    for fragment, name in product(fragments, columns):
+        if all(word in name.lower() for word in fragment.split()):
+            return name
+    return None
 
 
 def required_column(rows: DataFrame, fragments: Sequence[str]) -> str:

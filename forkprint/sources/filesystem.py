@@ -35,7 +35,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a folder that did not exist before. It goes when the returned function is called or the application ends."""
+    """Create a new folder, which goes when the returned function is called or the application ends."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)

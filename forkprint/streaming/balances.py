@@ -34,7 +34,7 @@ class ProductionFeed(Feed):
 
     def absorb(self, delivery: DataFrame, number: int) -> None:
         countries = materialize(country_dimension(delivery, self.overrides, self.registry).select("area"))
-        lines = facts.valid_lines(delivery).join(countries, "area", "left_semi")
+        lines = facts.with_ids(facts.valid_lines(delivery)).join(countries, "area", "left_semi")
         self.fact.merge(lines, lambda stored, new: keep_first(stored.unionByName(new), facts.LINE_KEY))
 
     def current(self) -> DataFrame:
@@ -65,7 +65,7 @@ class CountryFootprintFeed(Feed):
 
     def absorb(self, delivery: DataFrame, number: int) -> None:
         years = self.lines.merge(
-            facts.valid_lines(delivery, [facts.FOOD]),
+            facts.food_lines(delivery),
             lambda stored, new: keep_first(stored.unionByName(new), facts.FOOTPRINT_KEY),
         )
         self.totals.replace_periods(

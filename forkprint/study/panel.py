@@ -87,4 +87,5 @@ def component_loadings(panel: DataFrame) -> DataFrame:
 
 def component_scores(panel: DataFrame) -> DataFrame:
     """Where each country-year lies on the axes of :func:`component_loadings`."""
-    return on_principal_plane(panel, Scaling.fit(panel, COMPONENT_FEATURES)).select("area", "year", "region", "pc1", "pc2")
+    projected = on_principal_plane(panel, Scaling.fit(panel, COMPONENT_FEATURES))
+    return projected.select("area", "year", "region", "pc1", "pc2")

@@ -6,7 +6,8 @@ WITH complete AS (
     WHERE COLUMNS(*) IS NOT NULL
 ), ranks AS (
     SELECT feature,
-           rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS x,
+           rank() OVER (PARTITION BY feature ORDER BY value)
+               + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS x,
            rank() OVER (PARTITION BY feature ORDER BY co2_total_kg)
                + (count(*) OVER (PARTITION BY feature, co2_total_kg) - 1) / 2 AS y
     FROM (UNPIVOT complete ON COLUMNS(* EXCLUDE (co2_total_kg)) INTO NAME feature VALUE value)

@@ -5,7 +5,8 @@ WITH ranked AS (
            rank() OVER (ORDER BY value) + (ties - 1) / 2 AS place, avg(value) OVER () AS grand_mean
     FROM analysis_panel
 ), regions AS (
-    SELECT count(*) AS size, size * avg(value - grand_mean) ^ 2 AS outer_squares, size * var_pop(value) AS inner_squares,
+    SELECT count(*) AS size, size * avg(value - grand_mean) ^ 2 AS outer_squares,
+           size * var_pop(value) AS inner_squares,
            sum(place) ^ 2 / size AS rank_squares, sum(ties ^ 2 - 1) AS tie_term
     FROM ranked GROUP BY region
 ), tests AS (

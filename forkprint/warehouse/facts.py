@@ -63,32 +63,38 @@ def factor_fact(products: DataFrame, product_factors: DataFrame) -> DataFrame:
 
 
 def valid_lines(balances: DataFrame, elements: Sequence[str] = ELEMENTS) -> DataFrame:
-    """The balance lines that are complete enough to be facts, with the columns of the production fact."""
+    """The balance lines that are complete enough to be facts."""
     return balances.where(
         F.col("element").isin(*elements)
         & F.col("year").between(FIRST_YEAR, LAST_YEAR)
         & is_known("value")
         & F.isnotnull("area")
         & F.isnotnull("item")
-    ).select(
-        member_id("area").alias("country_id"),
-        member_id("item").alias("product_id"),
-        *LINE_KEY,
-        "line_id",
-        F.col("value").alias("quantite_1000t"),
-    )
+    ).select(*LINE_KEY, "line_id", F.col("value").alias("quantite_1000t"))
+
+
+def with_ids(lines: DataFrame) -> DataFrame:
+    """Put the ids of each line's area and item in front."""
+    return lines.select(member_id("area").alias("country_id"), member_id("item").alias("product_id"), "*")
 
 
 def production_fact(balances: DataFrame, countries: DataFrame) -> DataFrame:
-    """One Food or Feed quantity per country, item and year: that of the first valid line, never a sum."""
-    lines = valid_lines(balances).join(countries.select("area"), "area", "left_semi")
-    return keep_first(lines, LINE_KEY)
+    """One Food or Feed quantity per country, item and year: that of the first valid line, never a sum.
+
+    The countries are joined last. Catalyst moves the join down if they can be broadcast; if they
+    cannot, the lines of a dominant area are not herded into one partition to be deduplicated.
+    """
+    return with_ids(keep_first(valid_lines(balances), LINE_KEY).join(countries.select("area"), "area", "left_semi"))
+
+
+def food_lines(balances: DataFrame) -> DataFrame:
+    """The valid Food lines keyed by id alone, so that only numbers are shuffled."""
+    return with_ids(valid_lines(balances, [FOOD])).select(*FOOTPRINT_KEY, "line_id", "quantite_1000t")
 
 
 def food_quantities(balances: DataFrame) -> DataFrame:
-    """The Food quantity of every area, year and item, keyed by id so that only numbers are shuffled."""
-    lines = valid_lines(balances, [FOOD]).select(*FOOTPRINT_KEY, "line_id", "quantite_1000t")
-    return keep_first(lines, FOOTPRINT_KEY)
+    """The Food quantity of every area, year and item: that of its first valid line."""
+    return keep_first(food_lines(balances), FOOTPRINT_KEY)
 
 
 def with_impacts(quantities: DataFrame, factors: DataFrame) -> DataFrame:

@@ -46,9 +46,12 @@ def load_factors(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return warehouse.write(store.PRODUCT_FACTORS, factors)
 
 
-def load_production(balances: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load the production fact for the stored countries."""
-    return warehouse.write(store.PRODUCTION, facts.production_fact(balances, warehouse.read(store.COUNTRIES)))
+def load_production(sources: Sources, warehouse: Warehouse, products: DataFrame | None = None) -> DataFrame:
+    """Load the production fact for the stored countries, and for all items or only the given ``products``."""
+    production = facts.production_fact(sources["balance_long"], warehouse.read(store.COUNTRIES))
+    if products is not None:
+        production = production.join(products, "item", "left_semi")
+    return warehouse.write(store.PRODUCTION, production)
 
 
 def load_footprints(food: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -50,7 +50,7 @@ def build_fact_production(spark: SparkSession, data_dir: str, out_dir: str | Non
     """One Food or Feed quantity per country, item and year."""
     sources, warehouse = _open(spark, data_dir, out_dir)
     load.load_countries(sources, warehouse)
-    return load.load_production(sources["balance_long"], warehouse).drop("country_id", "product_id")
+    return load.load_production(sources, warehouse).drop("country_id", "product_id")
 
 
 def build_fact_footprint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,6 +81,6 @@ def release_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     sources, warehouse = _open(spark, data_dir, out_dir)
     if not warehouse.holds(store.PRODUCTION):
         load.load_countries(sources, warehouse)
-        load.load_production(sources["balance_long"], warehouse)
+        load.load_production(sources, warehouse)
     changes = merge_release(sources["balance_recent"], warehouse)
     return annotate_changes(warehouse.read(store.PRODUCTION), changes)

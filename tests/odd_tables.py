@@ -43,8 +43,14 @@ RULES = [
     *((50, "milk", "Dairy", "Other"), (60, "wheat", "Cereals", "Other"), (70, "pea", "Legumes", "Other")),
     *((80, "tea", "Beverages", "Other"), (90, "tea", "Spices", "Other"), (5, ".*", "Wrong", "Pattern")),
 ]
-FOODS = [("Bœuf", "Meat", 150, 59.6), ("Riz", "Cereals", 180, 2.7), ("Pain", "Cereals", 80, 2.7), ("Algue", "Algae", 5, 0.1)]
+FOODS = [
+    ("Bœuf", "Meat", 150, 59.6),
+    ("Riz", "Cereals", 180, 2.7),
+    ("Pain", "Cereals", 80, 2.7),
+    ("Algue", "Algae", 5, 0.1),
+]
 YEARS = [1960, 1961, 1990, 2000, 2009, 2010, 2013, 2014, 2015, 2020, 2022, 2023, 2024, None]
+DATES = ["1960", "1999", "2001", "2002", "2005", "2006", "2023", "2024", "2019Q1", " 2001", None]
 INDICATOR_CODES = ["NY.GDP.PCAP.CD", "SP.URB.TOTL.IN.ZS", "SP.POP.TOTL", "AG.LND.AGRI.ZS", "UNUSED"]
 MEAT_FILES = [
     'Entity,Code,Year,"Meat, beef",Pig,Poultry,Goat,Sheep\r\n"Albora, ""new""",ALBRA,2013.0,1.5,n/a,"12,5",7,\r\n',
@@ -103,7 +109,7 @@ def _figure(rng: random.Random, high: float, odd_share: float = 0.15) -> float |
 
 
 def _factor(rng: random.Random, name: str | None, total: float | None) -> dict:
-    columns = ("packging", "farm", "land_use_per_1000kcal", "land_use_per_kilogram", "freshwater_withdrawals_per_kilogram")
+    columns = "packging farm land_use_per_1000kcal land_use_per_kilogram freshwater_withdrawals_per_kilogram".split()
     return {"food_product": name, "total_emissions": total} | {column: _figure(rng, 90) for column in columns}
 
 
@@ -129,18 +135,20 @@ def _long_balances(rng: random.Random) -> list[dict]:
 
 
 def _wide_balances(rng: random.Random, areas: list[str | None], years: range) -> list[dict]:
+    items = ["Wheat Flour", "Buckwheat", "Buckwheat", "Kale", None]
     elements = [(1, "Food"), (2, "Feed"), (None, None), (years[0], "Stocks")]
     rows = [
         {"area": area, "item": item, "element_code": code, "element": element, "unit": "kt"}
         | {f"y{year}": _figure(rng, 40, odd_share=0.3) for year in years}
-        for area, item, (code, element) in product(areas, ["Wheat Flour", "Buckwheat", "Buckwheat", "Kale", None], elements)
+        for area, item, (code, element) in product(areas, items, elements)
     ]
     return _numbered("line_id", [*rows, rows[0], {"area": areas[0]}, {**rows[1], "y2011": 900.0, "y2012": 900.0}])
 
 
 def _series(rng: random.Random, figures) -> list[dict]:
     keys = list(product(["ALBRA", "COTEV", "NORDM", "SUDUM", "NOREG", "TESSA", "TOTAL", None], YEARS))
-    return [{"iso3": iso3, "year": year, **figures(rng, iso3)} for iso3, year in rng.sample(keys + keys[::5], len(keys))]
+    reported = rng.sample(keys + keys[::5], len(keys))
+    return [{"iso3": iso3, "year": year, **figures(rng, iso3)} for iso3, year in reported]
 
 
 def _indicators(rng: random.Random, iso3: str | None) -> dict:
@@ -167,7 +175,7 @@ def _downloads(rng: random.Random) -> list[dict]:
         return {
             "indicator": {"id": rng.choice(INDICATOR_CODES)},
             "countryiso3code": rng.choice(["ALBRA", "COTEV", "OFFSH", "TOTAL", "", None]),
-            "date": rng.choice(["1960", "1999", "2001", "2002", "2005", "2006", "2023", "2024", "2019Q1", " 2001", None]),
+            "date": rng.choice(DATES),
             "value": rng.choice([None, rng.randrange(1000), rng.random()]),
         }
 

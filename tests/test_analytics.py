@@ -11,6 +11,7 @@ from forkprint.analytics import diet
 from forkprint.analytics import queries as analytics
 from forkprint.plans.queries import analysis_report
 from forkprint.quality import queries as quality
+from forkprint.sources.tables import FIXED_SCHEMAS
 from forkprint.study import queries as study
 from forkprint.study.panel import COMPONENT_FEATURES
 from tests import brute_force
@@ -18,7 +19,7 @@ from tests.support import rows_of, table
 
 
 def test_a_daily_portion_of_beef(spark):
-    foods = table(spark, "food string, category string, portion_g int, co2_per_kg double", [("Boeuf", "Meat", 150, 59.6)])
+    foods = table(spark, FIXED_SCHEMAS["diet_foods"], [("Boeuf", "Meat", 150, 59.6)])
     schema = "menu_id long, portion_size string, foods array<struct<food: string, frequency: string>>"
     menus = table(spark, schema, [(1, "Normale", [("Boeuf", "2×/jour"), ("Boeuf", "1×/jour")])])
     assert tuple(diet.menu_footprints(menus, foods).first()) == pytest.approx((1, 8.94, 62.58, 3263.1, 100))
@@ -54,7 +55,7 @@ def test_estimated_coverage_is_close(spark, request, tables):
     for period, rows in periods.items():
         n_series = len(rows[["area", "item", "element"]].dropna().drop_duplicates())
         assert estimates[period][0] == len(rows)
-        assert estimates[period][1:] == pytest.approx([rows["area"].nunique(), rows["item"].nunique(), n_series], rel=0.03)
+        assert estimates[period][1:] == pytest.approx([*rows[["area", "item"]].nunique(), n_series], rel=0.03)
 
 
 def test_estimated_quartiles_are_within_one_percent_of_their_rank(spark, odd_dir, odd_sql):

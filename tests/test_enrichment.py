@@ -29,7 +29,8 @@ def test_the_exports_hold_the_enriched_tables(spark, exports, odd_sql):
     def exported(name):
         return read_csv(spark, f"{exports}/{name}.csv", column_type)
 
-    assert_same_rows(exported("balance_long").withColumnRenamed("wide_line_id", "line_id"), odd_sql["balance_consolidate"])
+    balances = exported("balance_long").withColumnRenamed("wide_line_id", "line_id")
+    assert_same_rows(balances, odd_sql["balance_consolidate"])
     assert not exported("balance_recent_long").where("value IS NULL").isEmpty()
     assert exported("socio_series").dropna().count() > exported("socio_series_unfilled").dropna().count()
     assert exported("meat_supply").count() == odd_sql["meat_files_scan"].num_rows
@@ -43,8 +44,9 @@ def test_the_exports_load_into_a_warehouse(spark, exports, odd_sources, odd_sql,
     load_csv_sources(spark, landing, warehouse.raw_folder)
     rebuild(odd_sources, warehouse, "dwh")
 
-    stored = warehouse.read(store.PRODUCTION).where("area = 'Albora' AND item = 'Kale' AND element = 'Food'")
-    cells = odd_sql["balance_consolidate"].to_pandas().query("area == 'Albora' and item == 'Kale' and element == 'Food'")
+    one_series = "area == 'Albora' and item == 'Kale' and element == 'Food'"
+    stored = warehouse.read(store.PRODUCTION).where(one_series)
+    cells = odd_sql["balance_consolidate"].to_pandas().query(one_series)
     assert rows_of(stored.select("year", "quantite_1000t")) == sorted(zip(cells["year"], cells["value"]))
 
 
@@ -54,7 +56,8 @@ def test_meat_is_derived_from_the_balances_when_no_source_has_any(spark, small_d
     tables["balance_history"] = [{"line_id": 1, "area": "Old Albora", "item": "Pork", "element": "Food", "y2002": 3.0}]
     enrich(Sources(spark, odd_tables.write(tmp_path, Path(small_dir), tables)), str(tmp_path / "out"))
     (meat,) = read_csv(spark, str(tmp_path / "out/meat_supply.csv"), column_type).collect()
-    people = read_csv(spark, str(tmp_path / "out/socio_series.csv"), column_type).where("year = 2002").first().population
+    indicators = read_csv(spark, str(tmp_path / "out/socio_series.csv"), column_type)
+    people = indicators.where("year = 2002").first().population
     assert (meat.iso3, meat.total_meat_co2_per_cap) == ("ALBRA", pytest.approx(3e6 / people * 8.2))
 
 

@@ -11,7 +11,7 @@ from forkprint.ml.datasets import Task
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.evaluation import score
 from forkprint.ml.forest import RandomForest
-from forkprint.ml.forest.nodes import Splitter, descend, leaves, times_drawn
+from forkprint.ml.forest.nodes import Splitter, leaves, times_drawn, walk
 from forkprint.ml.model_store import ModelStore
 from forkprint.runtime import materialize
 from tests.support import assert_same_rows, table
@@ -47,7 +47,7 @@ def test_a_tree_equals_exhaustive_search(depth, min_leaf):
     splitter = Splitter.for_columns([200, 6, 5], 2, depth, min_leaf)
     nodes = splitter.finish(leaves(0, 1), np.zeros(250, int), bins, weights, targets)
     expected = exhaustive_tree(bins, weights, targets, depth, min_leaf)
-    assert nodes["value"][descend(nodes, bins, 0)] == pytest.approx(expected, abs=1e-3)
+    assert nodes["value"][walk(nodes, bins, 0)[-1]] == pytest.approx(expected, abs=1e-3)
 
 
 def test_rows_are_drawn_as_by_a_bootstrap_and_independently_per_tree():
@@ -87,6 +87,15 @@ def test_a_forest_too_large_to_broadcast_is_applied_in_portions(sides, fitted):
     assert_same_rows(fitted.predict(sides[1], max_broadcast_nodes=500), fitted.predict(sides[1]))
 
 
+def test_cutting_back_a_larger_forest_equals_growing_the_smaller_one(sides, fitted):
+    train, test = sides
+    bushy = replace(FOREST, n_trees=11, max_depth=None, min_split=40)
+    shared = RandomForest.predict_for_kin([FOREST, bushy], train, test, fitted.encoding)
+    for index, model in enumerate([fitted, bushy.fit(train, fitted.encoding)]):
+        alone = shared.select(*test.columns, shared.predictions[index].alias("prediction"))
+        assert_same_rows(alone, model.predict(test))
+
+
 def test_a_saved_forest_predicts_the_same_and_accepts_unseen_values(spark, fitted, tmp_path):
     models = ModelStore(spark, str(tmp_path))
     models.save("waves", FOREST, fitted, note="kept")

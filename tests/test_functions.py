@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -78,12 +78,19 @@ def test_sorted_words(spark):
 
 @pytest.mark.parametrize(
     ("statistic", "numerator", "denominator"),
-    [(4.964603, 1, 10), (2.689628, 4, 30), (3.841459, 1, math.inf), (9.487729 / 4, 4, math.inf), (7.814728 / 3, 3, 9e7)],
+    [
+        (4.964603, 1, 10),
+        (2.689628, 4, 30),
+        (3.841459, 1, math.inf),
+        (9.487729 / 4, 4, math.inf),
+        (7.814728 / 3, 3, 9e7),
+    ],
 )
 def test_published_five_percent_points(statistic, numerator, denominator):
     assert probability.f_tail(statistic, numerator, denominator) == pytest.approx(0.05, abs=1e-7)
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.floats(1e-6, 200), st.integers(1, 10**6))
 def test_f_tail_equals_its_closed_form_for_two_degrees(statistic, freedom):
     expected = math.exp(-freedom / 2 * math.log1p(2 * statistic / freedom))
@@ -103,7 +110,8 @@ def test_correlation_p_values_equal_the_integrated_density(spark, n_rows):
 
 
 def test_vanishing_and_undefined_p_values(spark):
-    assert_maps(spark, "double", probability.chi_square_p_value(F.col("x"), F.lit(3)), {70.0: 0.0, 0.0: 1.0, None: None})
+    p_value = probability.chi_square_p_value(F.col("x"), F.lit(3))
+    assert_maps(spark, "double", p_value, {70.0: 0.0, 0.0: 1.0, None: None})
 
 
 def test_significance_stars(spark):

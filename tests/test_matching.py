@@ -71,7 +71,8 @@ def test_the_first_keyword_wins_even_inside_a_word(spark, max_inline_rules):
         "Kelp": "Default",
         None: None,
     }
-    rules = table(spark, "rule_no long, keyword string, category string", [(n, *rule) for n, rule in enumerate(keywords)])
+    numbered = [(number, *rule) for number, rule in enumerate(keywords)]
+    rules = table(spark, "rule_no long, keyword string, category string", numbered)
     items = table(spark, "item string", zip(expected))
     assert dict(classify(items, "item", rules, ["category"], max_inline_rules).collect()) == expected
 

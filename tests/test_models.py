@@ -41,14 +41,16 @@ def no_refit(trained, monkeypatch):
 def closed_form_ridge(rows: pd.DataFrame) -> dict[str, float]:
     numbers = rows[list(FOOTPRINT_TASK.numeric)]
     scores = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0)
-    design = scores.join(pd.get_dummies(rows[["category", "region"]], prefix_sep="=", dtype=float)).assign(intercept=1.0)
+    slots = pd.get_dummies(rows[["category", "region"]], prefix_sep="=", dtype=float)
+    design = scores.join(slots).assign(intercept=1.0)
     penalty = np.diag(design.columns != "intercept")
     return dict(zip(design.columns, np.linalg.solve(design.T @ design + penalty, design.T @ rows["log_co2"])))
 
 
 def test_ridge_coefficients_equal_the_closed_form(spark, odd_dir):
     rows = frame(datasets.footprint_examples(open_star(spark, odd_dir)))
-    assert dict(queries.ridge_coefficients(spark, odd_dir).collect()) == pytest.approx(closed_form_ridge(rows), abs=1e-8)
+    coefficients = dict(queries.ridge_coefficients(spark, odd_dir).collect())
+    assert coefficients == pytest.approx(closed_form_ridge(rows), abs=1e-8)
 
 
 def test_ridge_stays_exact_with_constant_features(examples):
@@ -76,14 +78,16 @@ def test_the_country_split_ignores_order_and_rounds_exactly(spark):
 def test_the_training_run_logs_and_exports_everything(spark, trained):
     runs = frame(ModelStore(spark, trained).run_log()).set_index(["task", "run_name"])
     items, per_capita = runs.loc["A_calculateur", "r2"], runs.loc["B_predictif", "r2"]
-    assert items["ridge__aleatoire"] < 0.9 < items["random_forest__aleatoire"] == items["random_forest_tuned__aleatoire"]
+    assert items["ridge__aleatoire"] < 0.9 < items["random_forest__aleatoire"]
+    assert items["random_forest__aleatoire"] == items["random_forest_tuned__aleatoire"]
     assert per_capita["baseline_moyenne__aleatoire"] <= 0 < 0.4 < per_capita["random_forest__aleatoire"]
     assert (runs["mae"] <= runs["rmse"]).all()
     assert (runs.groupby("task")["n_rows"].nunique() == 1).all()
     assert spark.read.csv(f"{trained}/runs.csv", header=True).count() == 11
     metrics = json.loads(Path(trained, "metrics.json").read_text())
     assert list(metrics) == ["A_calculateur", "B_predictif", "C_clustering"]
-    assert metrics["A_calculateur"]["quantity_range"] == ModelStore(spark, trained).description(FOOTPRINT_MODEL)["quantity_range"]
+    saved = ModelStore(spark, trained).description(FOOTPRINT_MODEL)
+    assert metrics["A_calculateur"]["quantity_range"] == saved["quantity_range"]
 
 
 @pytest.mark.usefixtures("no_refit")
@@ -125,7 +129,8 @@ def test_scenarios_add_up_the_item_predictions_of_unseen_countries(spark, odd_di
 def test_cross_validation_scores_each_fold_by_the_others(examples):
     rows = frame(examples.withColumn("lot", lot(FOOTPRINT_TASK.key, 42, "fold")))
     target, fold = rows["log_co2"], (rows["lot"] * 3).astype(int)
-    r2 = [1 - ((target[fold == n] - target[fold != n].mean()) ** 2).mean() / target[fold == n].var(ddof=0) for n in range(3)]
+    sides = [(target[fold != number], target[fold == number]) for number in range(3)]
+    r2 = [1 - ((test - train.mean()) ** 2).mean() / test.var(ddof=0) for train, test in sides]
     (scores,) = cross_validate([MeanBaseline()], examples, FOOTPRINT_TASK, n_folds=3)
     assert (scores.cv_r2_mean, scores.cv_r2_std) == pytest.approx((np.mean(r2), np.std(r2)))
 

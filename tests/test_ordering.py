@@ -24,10 +24,12 @@ def test_the_chosen_row_counts_whole_even_where_it_holds_nulls(spark):
 
 
 def test_wide_to_long_and_back(spark):
-    wide = table(spark, "area string, Y2010 double, y2010f string, y2011 double", [("a", 1, "A", None), (None, 3, "E", 4)])
+    schema = "area string, Y2010 double, y2010f string, y2011 double"
+    wide = table(spark, schema, [("a", 1, "A", None), (None, 3, "E", 4)])
     long = years_to_rows(wide, ["area"])
     assert rows_of(long) == [("a", 2010, 1.0), ("a", 2011, None), (None, 2010, 3.0), (None, 2011, 4.0)]
-    assert_same_rows(rows_to_columns(long, ["area"], "year", "value", {2010: "Y2010", 2011: "y2011"}), wide.drop("y2010f"))
+    restored = rows_to_columns(long, ["area"], "year", "value", {2010: "Y2010", 2011: "y2011"})
+    assert_same_rows(restored, wide.drop("y2010f"))
 
 
 def test_gaps_are_filled_by_position_and_ends_stay(spark):

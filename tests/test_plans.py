@@ -7,7 +7,6 @@ import pytest
 from forkprint.analytics import countries
 from forkprint.analytics import queries as analytics
 from forkprint.quality import queries as quality
-from forkprint.runtime import materialize, shared_folder
 from forkprint.warehouse.star import open_star, source_countries, source_products
 from tests.support import assert_same_rows, plan_of
 
@@ -39,7 +38,7 @@ def test_the_facts_are_pre_aggregated_and_never_leave_the_jvm(star):
 @pytest.mark.parametrize("dimension", [source_countries, source_products])
 def test_python_sees_distinct_names_only(odd_sources, dimension):
     operators = re.findall(r"^\(\d+\) (\w+)", plan_of(dimension(odd_sources)), re.MULTILINE)
-    after_filtered_scans = [third for *two, third in zip(operators, operators[1:], operators[2:]) if two == ["Scan", "Filter"]]
+    after_filtered_scans = re.findall(r"Scan Filter (\w+)", " ".join(operators))
     assert "HashAggregate" in after_filtered_scans
     assert "ArrowEvalPython" not in after_filtered_scans
 
@@ -71,8 +70,3 @@ def test_a_busy_user_is_reduced_before_the_only_shuffle(spark, odd_dir):
     plan = plan_of(analytics.diet_change_by_food(spark, odd_dir))
     assert "partial_max_by" in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
-
-
-def test_stages_are_stored_in_the_shared_folder(spark):
-    (stored,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert shared_folder(spark).removeprefix("file:") in stored

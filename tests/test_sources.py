@@ -59,9 +59,10 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
 def landing(tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
+    content = 'Area Code,Area,Y1961\r\n7,Côte,1.5\r\n7,Côte,n/a\r\n8,"",\r\n'
     for name in RAW_TABLES:
         encoding = "latin-1" if name == "balance_history" else "utf-8"
-        (folder / f"{name}.csv").write_bytes('Area Code,Area,Y1961\r\n7,Côte,1.5\r\n7,Côte,n/a\r\n8,"",\r\n'.encode(encoding))
+        (folder / f"{name}.csv").write_bytes(content.encode(encoding))
     return folder
 
 
@@ -83,7 +84,13 @@ def test_the_raw_load_names_missing_files_before_it_writes(spark, tmp_path):
 
 def test_a_damaged_page_gives_nothing_and_a_damaged_record_spoils_no_other(spark):
     # The bodies are corrupted on purpose.
-    damaged = ['[{},[{"id":"A"},{"id":', '[{},[{"id":"B"}]]]', "[{},[{'id':'C'}]]", '[{},{"id":"D"}]', '[{},[{"id":"E"}]']
+    damaged = [
+        '[{},[{"id":"A"},{"id":',
+        '[{},[{"id":"B"}]]]',
+        "[{},[{'id':'C'}]]",
+        '[{},{"id":"D"}]',
+        '[{},[{"id":"E"}]',
+    ]
     sound = '[{},[7,{"id":"F","region":"flat","name":"\\u00c9\\""},{"id":"G"}],"extra"]\n'
     listed = current_countries(country_records(downloads(spark, "countries", [*damaged, sound])))
     assert rows_of(listed) == [("F", None, 'É"', None), ("G", None, None, None)]

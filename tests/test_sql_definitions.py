@@ -1,6 +1,8 @@
 """Every query that SQL can state gives the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from itertools import product
 
 import pytest
 
@@ -38,25 +40,33 @@ DEFINED_ON_NOTHING = [
     "meat_by_urban_quartile",
     "encode_model_features",
 ]
+DEFINED = [name for name in QUERIES if name in DEFINITIONS or name in PARTLY_DEFINED]
+CASES = [*product(DEFINED, ["odd_dir", "small_dir"]), *product(DEFINED_ON_NOTHING, ["empty_dir"])]
 
 definitions_on = cache(Definitions)
 
 
-def check(spark, name: str, folder: str) -> None:
-    expected = definitions_on(folder)[PARTLY_DEFINED.get(name, name)]
-    actual = QUERIES[name](spark, folder).toArrow()
-    assert_same_rows(actual.select(expected.column_names) if name in PARTLY_DEFINED else actual, expected)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, run a few at a time: each is a chain of tiny jobs that leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
 
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS or name in PARTLY_DEFINED])
-def test_query_equals_its_definition(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED_ON_NOTHING)
-def test_query_equals_its_definition_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_equals_its_definition(request, results, name, tables):
+    expected = definitions_on(request.getfixturevalue(tables))[PARTLY_DEFINED.get(name, name)]
+    actual = results[name, tables].result()
+    assert_same_rows(actual.select(expected.column_names) if name in PARTLY_DEFINED else actual, expected)
 
 
 def test_a_statement_carries_the_definitions_it_uses(odd_dir, odd_sql):
