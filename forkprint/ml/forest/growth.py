@@ -100,12 +100,13 @@ def _finish_subtrees(
             yield _parcels(parts[at], np.rec.fromarrays([at, *rest], row))
 
     def finish(parcels: pa.Table) -> pa.Table:
-        (nodes, _), drawn = shipped.value, unpack(parcels["content"], row)
-        stubs, at = np.unique(drawn["at"], return_inverse=True)
-        roots = nodes[stubs]
+        nodes, parts = shipped.value
+        number, drawn = parcels["address"][0].as_py(), unpack(parcels["content"], row)
+        stubs = np.flatnonzero(parts == number)
+        roots, at = nodes[stubs], np.searchsorted(stubs, drawn["at"])
         roots["outside"] = np.arange(len(stubs))
         grown = splitter.finish(roots, at, drawn["bins"].copy(), drawn["weight"].astype("f8"), drawn["target"])
-        return as_part(parcels["address"][0].as_py(), stubs, grown)
+        return as_part(number, stubs, grown)
 
     # The parts are of equal size, so dealing them out in order balances the tasks better than hashing.
     n_parts = max(int(part_of.max()) + 1, 1)

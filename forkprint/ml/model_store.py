@@ -11,12 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkprint import filesystem
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.evaluation import Run
 from forkprint.ml.forest import RandomForest
 from forkprint.ml.learners import Boosting, Learner, MeanBaseline, Model, Ridge
 from forkprint.operators.small_results import small_table
-from forkprint.sources import filesystem
 from forkprint.sources.csv_files import write_csv
 from forkprint.sources.json_files import read_json, write_json
 

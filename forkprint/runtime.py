@@ -14,7 +14,7 @@ from typing import Any
 from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from forkprint.sources import filesystem
+from forkprint import filesystem
 
 log = logging.getLogger("forkprint")
 

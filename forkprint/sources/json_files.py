@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from forkprint.sources import filesystem
+from forkprint import filesystem
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

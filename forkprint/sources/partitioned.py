@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forkprint import filesystem
 from forkprint.operators.small_results import small_table
-from forkprint.sources import filesystem
 from forkprint.sources.tables import replace_table
 
 _PENDING, _APPLIED = "pending", "applied"
@@ -64,12 +64,16 @@ class PartitionedTable:
             self.replace_periods(merged)
         return periods
 
-    def recover(self) -> None:
-        """Apply the journal if it holds a merge that is not known to be complete."""
+    def is_interrupted(self) -> bool:
+        """Whether the journal holds a merge that is not known to be complete."""
         state = self._journal("state")
-        if filesystem.exists(self.spark, state) and filesystem.read_text(self.spark, state) == _PENDING:
+        return filesystem.exists(self.spark, state) and filesystem.read_text(self.spark, state) == _PENDING
+
+    def recover(self) -> None:
+        """Complete an interrupted merge, if there is one."""
+        if self.is_interrupted():
             self.replace_periods(self.spark.read.schema(self.schema).parquet(self._journal("rows")))
-            filesystem.write_text(self.spark, state, _APPLIED)
+            filesystem.write_text(self.spark, self._journal("state"), _APPLIED)
 
     def _journal(self, part: str) -> str:
         return f"{self.path}/_journal/{part}"

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkprint.sources import filesystem
+from forkprint import filesystem
 
 # Tables whose columns never change. The others gain a column every year or are renamed by their
 # publisher, and are read with the schema that they carry.

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forkprint import filesystem
 from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
-from forkprint.sources import filesystem
 from forkprint.sources.partitioned import PartitionedTable
 from forkprint.sources.tables import replace_table
 from forkprint.warehouse.facts import FACTORS, FOOTPRINT_MEASURES
@@ -84,9 +84,11 @@ class Warehouse:
         """A stored table. One whose last write did not finish is refused rather than read in part."""
         if not self.holds(table):
             raise FileNotFoundError(f"{self.path(table)} is absent or incomplete; rebuild the warehouse.")
-        if table in YEARLY_FACTS:
-            return self.yearly(table).read()
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        if table not in YEARLY_FACTS:
+            return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        if self.yearly(table).is_interrupted():
+            raise FileNotFoundError(f"A merge into {self.path(table)} is incomplete; run it again.")
+        return self.yearly(table).read()
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table and return it as stored."""

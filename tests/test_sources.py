@@ -48,7 +48,7 @@ def test_factors_are_taken_per_kilogram_and_under_either_spelling(spark):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    texts = ["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", " padded ", " ", "back\\", "#hash", "é米", "null", None]
+    texts = ["a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", " padded ", " ", "back\\", "#hash", "é米", "\0,", None]
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
     rows = table(spark, "item string, value double, released_at timestamp_ntz", [(t, 0.1 + 0.2, moment) for t in texts])
     write_csv(rows, str(tmp_path / "out"))

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from forkprint import cli
 from forkprint.analytics.countries import baselines
 from forkprint.plans.rebuild import apply_release, rebuild, reload_facts
+from forkprint.sources.partitioned import PartitionedTable
 from forkprint.sources.tables import Sources
 from forkprint.warehouse import load, store
+from forkprint.warehouse.facts import LINE_KEY
+from forkprint.warehouse.release import merge_release
 from forkprint.warehouse.store import Warehouse
 from forkprint.warehouse.validation import passed, validate
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -103,6 +106,21 @@ def test_a_release_leaves_early_years_alone_and_applies_once(copy, odd_sources,
     assert_same_rows(copy.star().view().select(*columns), food.select(columns))
 
 
+def test_a_stopped_release_blocks_readers_until_it_is_run_again(copy, odd_sources, odd_sql, monkeypatch):
+    def stop(table, rows):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PartitionedTable, "replace_periods", stop)
+        merge_release(odd_sources["balance_recent"], copy)
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        copy.read(store.PRODUCTION)
+
+    merge_release(odd_sources["balance_recent"], copy)
+    columns = [*LINE_KEY, "quantite_1000t"]
+    assert_same_rows(copy.read(store.PRODUCTION).select(*columns), odd_sql["release_upsert"].select(columns))
+
+
 def test_validation_finds_damage_and_writes_nothing(built, copy):
     doubled = built.read(store.FOOTPRINTS).where("year = 2020")
     copy.append(store.FOOTPRINTS, doubled)
