@@ -18,6 +18,8 @@ from forkprint.runtime import for_iteration
 from forkprint.sources.json_files import read_json, write_json
 from forkprint.vocabulary import SEED
 
+_BOOSTING_BINS = 64
+
 
 class Model(Protocol):
     """A fitted regression together with its encoding."""
@@ -149,7 +151,9 @@ class Boosting(Learner):
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=64,
+            maxBins=_BOOSTING_BINS,
+            # Every job of a round carries the lineage since the last checkpoint, so keep it short.
+            checkpointInterval=4,
             seed=self.seed,
         )
         examples = for_iteration(rows, task.key, encoding.scaling.n_rows, _vector(encoding.slots()), task.target)
