@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -20,7 +21,8 @@ log = logging.getLogger("forkprint")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_ROWS_PER_ITERATED_TASK = 100_000
+_SMALL_PARTITION_ROWS = 25_000
+_LARGE_PARTITION_ROWS = 5_000_000
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -93,17 +95,19 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The ``keys`` should be nearly unique. Unlike round-robin, they send a recomputed row the same way again.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def for_iteration(rows: DataFrame, keys: Sequence[str], n_rows: int, *columns: Column | str) -> DataFrame:
     """Checkpoint ``columns`` of the ``n_rows`` rows for an MLlib algorithm that passes over them many times.
 
     MLlib's draws depend on the partitions and on the order within them, so both are fixed by the
-    keys. Partitions are kept large, because every pass pays for every task.
+    rows alone. Every pass pays for every task, so partitions grow in size as well as in number.
     """
     shared_folder(rows.sparkSession)
-    partitions = 2 + n_rows // _ROWS_PER_ITERATED_TASK
+    partitions = 2 + math.isqrt(n_rows // _SMALL_PARTITION_ROWS) + n_rows // _LARGE_PARTITION_ROWS
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys).select(*columns).checkpoint()
 
 
