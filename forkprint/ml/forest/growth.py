@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from forkprint.ml.forest.binning import Binning
 from forkprint.ml.forest.model import CROWN, PARTS_SCHEMA, as_part
 from forkprint.ml.forest.nodes import CELL, SPLIT, Splitter, branch, run_starts, tally, times_drawn, unpack, walk
+from forkprint.operators.arrays import retain_freed_memory
 from forkprint.runtime import scratch_scope, ship
 
 _BATCHES_PER_BLOCK = 16
 _NODES_PER_REDUCER = 16
-_PARTS_PER_TASK = 8
+_PARTS_PER_TASK = 16
 
 _PARCELS = "address bigint, content binary"
 
@@ -42,6 +43,7 @@ def grow(examples: DataFrame, binning: Binning, splitter: Splitter, roots: np.nd
 
 def _draws(batches: Iterator[pa.RecordBatch], binning: Binning, crown: np.ndarray, wanted: np.ndarray) -> Iterator:
     """Per block of rows and tree: node, bins, weight and target of the drawn rows that reach a ``wanted`` leaf."""
+    retain_freed_memory()
     for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
         bins, targets = binning.bins(block["features"]), block["target"].to_numpy()
         row_lots = block["lot"].to_numpy().view("u8")
@@ -87,10 +89,10 @@ def _split_level(
 def _finish_subtrees(
     examples: DataFrame, binning: Binning, splitter: Splitter, crown: np.ndarray, small: np.ndarray, task_rows: int
 ) -> DataFrame:
-    """Shuffle the rows of the crown's ``small`` leaves to parts of about ``task_rows`` rows, and finish each part."""
+    """Shuffle the rows of the crown's ``small`` leaves to parts of a few leaves each, and finish every part."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
     load = np.where(small, crown["weight"], 0).astype("i8").cumsum()
-    part_of = np.where(small, load // min(task_rows, load[-1] // cores + 1), CROWN)
+    part_of = np.where(small, load // min(task_rows // 2 + 1, load[-1] // cores + 1), CROWN)
     shipped = ship(examples.sparkSession, (crown, part_of))
     row = np.dtype([("at", "i4"), ("bins", binning.dtype, (len(binning.widths),)), ("weight", "u1"), ("target", "f4")])
 
@@ -100,6 +102,7 @@ def _finish_subtrees(
             yield _parcels(parts[at], np.rec.fromarrays([at, *rest], row))
 
     def finish(parcels: pa.Table) -> pa.Table:
+        retain_freed_memory()
         nodes, parts = shipped.value
         number, drawn = parcels["address"][0].as_py(), unpack(parcels["content"], row)
         stubs = np.flatnonzero(parts == number)
@@ -108,7 +111,7 @@ def _finish_subtrees(
         grown = splitter.finish(roots, at, drawn["bins"].copy(), drawn["weight"].astype("f8"), drawn["target"])
         return as_part(number, stubs, grown)
 
-    # The parts are of equal size, so dealing them out in order balances the tasks better than hashing.
+    # Parts are numbered by the rows before them, so dealing them out in order balances the tasks better than hashing.
     n_parts = max(int(part_of.max()) + 1, 1)
     n_tasks = cores * (n_parts // (cores * _PARTS_PER_TASK) + 1)
     return (

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.forest.binning import Binning, features_of
 from forkprint.ml.forest.nodes import STORED_NODE, run_starts, stop_early, unpack, walk
-from forkprint.operators.kdtree import as_matrix
+from forkprint.operators.arrays import as_matrix, retain_freed_memory
 from forkprint.runtime import scratch_folder, scratch_scope, ship
 from forkprint.sources.json_files import read_json, write_json
 from forkprint.sources.tables import replace_table
@@ -84,6 +84,7 @@ class ForestModel:
 
         @F.arrow_udf(ArrayType(DoubleType()))
         def added(features: pa.Array, earlier_sums: pa.Array) -> pa.Array:
+            retain_freed_memory()
             bins, nodes, sums = binning.bins(features), shipped.value, as_matrix(earlier_sums).copy()
             for root in range(max(pruning.n_trees for pruning in prunings)):
                 path = walk(nodes, bins, root)

@@ -3,27 +3,10 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 _QUERIES_PER_BLOCK = 4096
 
 
-def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row per list."""
-    values = pc.list_flatten(lists).to_numpy()
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
-
-
-def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The Euclidean distances between two small blocks of points."""
-    squares = np.zeros((len(points), len(others)))
-    for mine, theirs in zip(points.T, others.T):
-        difference = mine[:, None] - theirs
-        squares += difference * difference
-    return np.sqrt(squares)
-
-
 class KdTree:
     """Boxes that cover all of space, each leaf holding at most ``leaf_size`` distinct ``points``.
 

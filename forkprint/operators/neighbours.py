@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from forkprint.operators.kdtree import KdTree, as_matrix, distances
+from forkprint.operators.arrays import as_matrix, distances, retain_freed_memory
+from forkprint.operators.kdtree import KdTree
 from forkprint.operators.sampling import lot
 from forkprint.runtime import materialize
 
@@ -93,6 +94,7 @@ class Tiling:
 
 def _smallest_distances(queries: np.ndarray, sites: pa.Table, k: int) -> np.ndarray:
     """Each query's ``k`` smallest distances to the points of the sites, in no order; infinite where they run out."""
+    retain_freed_memory()
     points = as_matrix(sites["point"]).repeat(np.minimum(sites["copies"].to_numpy(), k), axis=0)
     tree = KdTree(points, BLOCK_SITES)
     smallest = np.full((len(queries), k), np.inf)
