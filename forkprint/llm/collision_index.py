@@ -88,7 +88,7 @@ class CollisionIndex:
             products.append(self._vectors[rows[-1]] @ unit_query)
             best = np.sort(np.concatenate([best, products[-1]]))[-len(best) :]
             cosine = np.clip(best[0] - baseline, -self._scale, self._scale) / self._scale
-            if self._fewest_collisions(projected[arrays], cosine, radius) >= threshold:
+            if self._fewest_collisions(projected[arrays], cosine, radius) >= threshold - 0.5:
                 break
             lows, highs, radius = wider_lows, wider_highs, radius * _RADIUS_GROWTH
         return np.concatenate(rows), np.concatenate(products)
