@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _SHARE_GUARD = 1e-10
+_OCTAVES_BELOW_ONE = 1075
 
 
 def as_column(column: Column | str) -> Column:
@@ -80,6 +81,12 @@ def comparable(column: Column | str) -> Column:
     return F.round(column, 6)
 
 
+def log_cell(column: Column | str, per_octave: int) -> Column:
+    """The value's cell on a fixed logarithmic grid over all doubles. A larger value never has a smaller cell."""
+    octaves_above_zero = F.coalesce(F.log2(F.abs(column)) + _OCTAVES_BELOW_ONE, F.lit(0.0))
+    return F.signum(column) * F.rint(octaves_above_zero * per_octave)
+
+
 def decade(year: Column | str) -> Column:
     """The year rounded down to ten."""
     return as_column(year) - F.pmod(year, F.lit(10))

@@ -2,52 +2,39 @@
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 SMALLEST_P_VALUE = 1e-12
-# From here on, F is closer to its chi-square limit than the rounding error of lgamma.
-_LIMIT_FREEDOM = 1e8
 
-
-def _chi_square_tail(statistic: float, freedom: int) -> float:
-    """Closed form for whole degrees of freedom (Abramowitz and Stegun 26.4.4 and 26.4.5)."""
-    half = statistic / 2
-    odd = freedom % 2
-    powers = (step + odd / 2 for step in range(freedom // 2))
-    series = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
-    return series + odd * math.erfc(math.sqrt(half))
-
-
-def _incomplete_beta(a: float, b: float, odds: float) -> float:
-    """Regularised incomplete beta at ``odds / (1 + odds)`` (Abramowitz and Stegun 26.5.8)."""
-    if odds > (a + 1) / (b + 1):
-        return 1 - _beta_fraction(b, a, 1 / odds)
-    return _beta_fraction(a, b, odds)
-
-
-def _beta_fraction(a: float, b: float, odds: float) -> float:
-    x = odds / (1 + odds)
-    tail = 0.0
-    for m in range(200 + 4 * int(math.sqrt(a + b)), -1, -1):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        tail = odd / (1 + even / (1 + tail))
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(-a * math.log1p(1 / odds) - b * math.log1p(odds) - log_beta) / (a * (1 + tail))
+# Nodes and logarithmic weights of the exp-sinh rule for integrals from 0 to infinity (Takahasi and Mori, 1974).
+_STEPS = np.arange(-5, 3, 1 / 1024)
+_NODES = np.exp(np.pi / 2 * np.sinh(_STEPS))
+_LOG_WEIGHTS = np.log(_NODES * np.cosh(_STEPS))
+_AS_GOOD_AS_INFINITE = 1e100
 
 
 def f_tail(statistic: float, numerator: int, denominator: float) -> float:
-    """P(F > statistic) for the given degrees of freedom; the denominator's may be infinite."""
+    """P(F > statistic) for the given degrees of freedom; the denominator's may be infinite.
+
+    With ``a = denominator / 2``, the variable ``t = a * log(1 + numerator * F / denominator)`` has a density in
+    proportion to ``exp(-t) * (a - a * exp(-t / a)) ** (numerator / 2 - 1)``. Integrating that involves no
+    difference of large numbers, so the one formula holds its precision for any number of rows.
+    """
     if statistic <= 0:
         return 1.0
     if math.isinf(statistic):
         return 0.0
-    if denominator >= _LIMIT_FREEDOM:
-        return min(_chi_square_tail(statistic * numerator, numerator), 1.0)
-    return _incomplete_beta(denominator / 2, numerator / 2, denominator / (numerator * statistic))
+    a = min(denominator, _AS_GOOD_AS_INFINITE) / 2
+
+    def log_mass_from(start: float) -> float:
+        t = start + _NODES
+        return np.logaddexp.reduce(_LOG_WEIGHTS - t + (numerator / 2 - 1) * np.log(-a * np.expm1(-t / a)))
+
+    return min(1.0, math.exp(log_mass_from(a * math.log1p(numerator / 2 * statistic / a)) - log_mass_from(0)))
 
 
 @F.arrow_udf(DoubleType())

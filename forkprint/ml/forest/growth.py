@@ -8,42 +8,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkprint.ml.forest.binning import Binning
-from forkprint.ml.forest.model import CROWN, PARTS_SCHEMA, as_part
-from forkprint.ml.forest.nodes import CELL, SPLIT, Splitter, branch, run_starts, tally, times_drawn, unpack, walk
-from forkprint.operators.arrays import retain_freed_memory
+from forkprint.ml.binning import Binning
+from forkprint.ml.forest.model import CROWN, MAX_BROADCAST_NODES, PARTS_SCHEMA, as_part
+from forkprint.ml.forest.nodes import PARCELS, SPLIT, Splitter, branch, parcels, times_drawn, unpack, walk
 from forkprint.runtime import scratch_scope, ship
 
 _BATCHES_PER_BLOCK = 16
 _NODES_PER_REDUCER = 16
 _PARTS_PER_TASK = 16
+# A generous guess at how many nodes a crown gains for each task's worth of rows.
+_CROWN_NODES_PER_TASK = 16
 
-_PARCELS = "address bigint, content binary"
 
+def trees_per_grove(n_rows: int, max_depth: int, task_rows: int) -> int:
+    """How many trees can grow side by side while their joint crown stays small enough to broadcast."""
+    per_tree = min(2 ** min(max_depth + 1, 62), _CROWN_NODES_PER_TASK * (n_rows // task_rows + 1))
+    return max(1, MAX_BROADCAST_NODES // per_tree)
 
-def grow(examples: DataFrame, binning: Binning, splitter: Splitter, roots: np.ndarray, task_rows: int) -> DataFrame:
+
+def grow(
+    examples: DataFrame, binning: Binning, splitter: Splitter, roots: np.ndarray, grove: int, task_rows: int
+) -> DataFrame:
     """The parts of the trees that grow from ``roots``, given examples with ``features``, ``target`` and ``lot``.
 
-    A node of more than ``task_rows`` drawn rows belongs to the crown.
+    ``grove`` is the number of the first of these trees. A node of more than ``task_rows`` drawn rows belongs to the
+    crown.
     """
-    crown = roots
+    crown = roots.copy()
+    crown["outside"] -= grove
     for depth in range(splitter.max_depth):
         large = splitter.may_split(crown) & (crown["depth"] == depth) & (crown["weight"] > task_rows)
         if not large.any():
             break
+        if len(crown) + 2 * large.sum() > MAX_BROADCAST_NODES:
+            raise ValueError("The crown of the trees is too large to broadcast: limit max_depth or raise task_rows.")
         crown = branch(crown, _split_level(examples, binning, splitter, crown, large))
 
     small = splitter.may_split(crown) & (crown["weight"] <= task_rows)
-    subtrees = _finish_subtrees(examples, binning, splitter, crown, small, task_rows)
+    subtrees = _finish_subtrees(examples, binning, splitter, crown, small, grove, task_rows)
     # The stored crown keeps these leaves as stubs: their subtrees carry the values.
     stubbed = crown.copy()
     stubbed["value"][small] = 0
-    return subtrees.union(examples.sparkSession.createDataFrame(as_part(CROWN, np.arange(len(roots)), stubbed)))
+    return subtrees.union(examples.sparkSession.createDataFrame(as_part(grove, CROWN, np.arange(len(roots)), stubbed)))
 
 
 def _draws(batches: Iterator[pa.RecordBatch], binning: Binning, crown: np.ndarray, wanted: np.ndarray) -> Iterator:
     """Per block of rows and tree: node, bins, weight and target of the drawn rows that reach a ``wanted`` leaf."""
-    retain_freed_memory()
     for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
         bins, targets = binning.bins(block["features"]), block["target"].to_numpy()
         row_lots = block["lot"].to_numpy().view("u8")
@@ -54,40 +64,43 @@ def _draws(batches: Iterator[pa.RecordBatch], binning: Binning, crown: np.ndarra
                 yield at[drawn], bins.take(drawn, axis=0), weights[drawn], targets[drawn]
 
 
-def _parcels(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Pack records by address, so that the shuffle moves a few long byte strings instead of single rows."""
-    order = np.argsort(addresses, kind="stable")
-    starts = run_starts(addresses[order])
-    contents = [chunk.tobytes() for chunk in np.split(records.take(order), starts[1:])]
-    return pa.record_batch({"address": addresses[order[starts]], "content": contents})
-
-
 @scratch_scope()
 def _split_level(
     examples: DataFrame, binning: Binning, splitter: Splitter, crown: np.ndarray, large: np.ndarray
 ) -> np.ndarray:
-    """The best split of each ``large`` leaf of the crown, from histograms summed over all partitions."""
+    """The best split of each ``large`` leaf of the crown, from histograms summed over all partitions.
+
+    Spark sums each cell within a partition and then across them, so a task that chooses splits reads every cell once.
+    """
     shipped = ship(examples.sparkSession, (crown, large))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for draw in _draws(batches, binning, *shipped.value):
-            cells = np.rec.fromarrays(splitter.histogram(*draw), CELL)
-            yield _parcels(cells["key"] // (len(splitter.column_of) * _NODES_PER_REDUCER), cells)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.empty(0, CELL[name]) for name in CELL.names]
-        for batch in batches:
-            cells = unpack(batch["content"], CELL)
-            sums = tally(*(np.concatenate([so_far, cells[name]]) for so_far, name in zip(sums, CELL.names)))
-        nodes, _ = shipped.value
-        yield pa.record_batch({"splits": [splitter.best_splits(*sums, nodes["lot"]).tobytes()]})
-
-    chosen = examples.mapInArrow(count, _PARCELS).groupBy("address").applyInArrow(choose, "splits binary")
+            yield pa.record_batch(list(splitter.histogram(*draw)), ["key", "weight", "total"])
+
+    def choose(cells: pa.Table) -> pa.Table:
+        histogram = (column.to_numpy() for column in cells.sort_by("key").columns[:3])
+        return pa.table({"splits": [splitter.best_splits(*histogram, shipped.value[0]["lot"]).tobytes()]})
+
+    chosen = (
+        examples.mapInArrow(count, "key bigint, weight double, total double")
+        .groupBy("key")
+        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
+        .withColumn("nodes", F.floor(F.col("key") / (len(splitter.column_of) * _NODES_PER_REDUCER)))
+        .groupBy("nodes")
+        .applyInArrow(choose, "splits binary")
+    )
     return np.sort(unpack(chosen.toArrow()["splits"], SPLIT), order="node")
 
 
 def _finish_subtrees(
-    examples: DataFrame, binning: Binning, splitter: Splitter, crown: np.ndarray, small: np.ndarray, task_rows: int
+    examples: DataFrame,
+    binning: Binning,
+    splitter: Splitter,
+    crown: np.ndarray,
+    small: np.ndarray,
+    grove: int,
+    task_rows: int,
 ) -> DataFrame:
     """Shuffle the rows of the crown's ``small`` leaves to parts of a few leaves each, and finish every part."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
@@ -99,25 +112,24 @@ def _finish_subtrees(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, parts = shipped.value
         for at, *rest in _draws(batches, binning, nodes, parts != CROWN):
-            yield _parcels(parts[at], np.rec.fromarrays([at, *rest], row))
+            yield parcels(parts[at], np.rec.fromarrays([at, *rest], row))
 
-    def finish(parcels: pa.Table) -> pa.Table:
-        retain_freed_memory()
+    def finish(received: pa.Table) -> pa.Table:
         nodes, parts = shipped.value
-        number, drawn = parcels["address"][0].as_py(), unpack(parcels["content"], row)
+        number, drawn = received["part"][0].as_py(), unpack(received["content"], row)
         stubs = np.flatnonzero(parts == number)
         roots, at = nodes[stubs], np.searchsorted(stubs, drawn["at"])
         roots["outside"] = np.arange(len(stubs))
         grown = splitter.finish(roots, at, drawn["bins"].copy(), drawn["weight"].astype("f8"), drawn["target"])
-        return as_part(number, stubs, grown)
+        return as_part(grove, number, stubs, grown)
 
     # Parts are numbered by the rows before them, so dealing them out in order balances the tasks better than hashing.
     n_parts = max(int(part_of.max()) + 1, 1)
     n_tasks = cores * (n_parts // (cores * _PARTS_PER_TASK) + 1)
     return (
-        examples.mapInArrow(route, _PARCELS)
-        .withColumn("task", F.floor(F.col("address") * n_tasks / n_parts).cast("int"))
+        examples.mapInArrow(route, PARCELS)
+        .withColumn("task", F.floor(F.col("part") * n_tasks / n_parts).cast("int"))
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "address")
+        .groupBy("task", "part")
         .applyInArrow(finish, PARTS_SCHEMA)
     )

@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkprint.ml.binning import DEFAULT_BINS, Binning, features_of
 from forkprint.ml.encoding import Encoding
-from forkprint.ml.forest.binning import Binning, features_of
-from forkprint.ml.forest.growth import grow
+from forkprint.ml.forest.growth import grow, trees_per_grove
 from forkprint.ml.forest.model import ForestModel, Pruning
 from forkprint.ml.forest.nodes import Splitter, leaves
 from forkprint.ml.learners import Learner
@@ -28,7 +29,8 @@ _TARGET_BITS = 16
 class RandomForest(Learner):
     """Bagged regression trees; each split may use a random ``feature_share`` of the encoded features.
 
-    ``task_rows`` only decides where a node is split, by the cluster or within a task, never how.
+    Each number is cut into at most ``n_bins``; more bins resolve finer steps and cost more. ``task_rows``
+    only decides where a node is split, by the cluster or within a task, never how.
     """
 
     family: ClassVar[str] = "random_forest"
@@ -38,23 +40,29 @@ class RandomForest(Learner):
     min_split: int = 2
     feature_share: float | str = 1.0
     seed: int = SEED
+    n_bins: int = DEFAULT_BINS
     task_rows: int = 100_000
 
     def fit(self, rows: DataFrame, encoding: Encoding) -> ForestModel:
         task, scaling = encoding.task, encoding.scaling
-        binning = Binning.fit(rows, encoding, self.seed)
+        binning = Binning.fit(rows, encoding, self.n_bins)
         splitter = Splitter.for_columns(
             binning.widths, len(binning.edges), self.max_depth, self.min_leaf, self.min_split
-        ).drawing(self.feature_share, self.seed)
+        ).drawing(self.feature_share)
         unit = 2.0 ** (math.frexp(scaling.deviations[task.target])[1] - _TARGET_BITS)
         examples = rows.select(
             features_of(encoding), F.rint(F.col(task.target) / unit).alias("target"), F.xxhash64(*task.key).alias("lot")
         )
         roots = leaves(0, self.n_trees)
         roots["lot"] = np.random.default_rng(self.seed).integers(2**64, size=self.n_trees, dtype="u8")
-        roots["value"], roots["weight"] = round(scaling.means[task.target] / unit), np.inf
-        parts = grow(examples, binning, splitter, roots, self.task_rows)
-        return ForestModel(encoding, materialize(parts), binning, self.n_trees, unit)
+        roots["value"] = round(scaling.means[task.target] / unit)
+        roots["weight"] = roots["parent_weight"] = np.inf
+        size = trees_per_grove(scaling.n_rows, splitter.max_depth, self.task_rows)
+        groves = (
+            materialize(grow(examples, binning, splitter, roots[first : first + size], first, self.task_rows))
+            for first in range(0, self.n_trees, size)
+        )
+        return ForestModel(encoding, reduce(DataFrame.union, groves), binning, self.n_trees, unit)
 
     def load(self, spark: SparkSession, folder: str, encoding: Encoding) -> ForestModel:
         return ForestModel.load(spark, folder, encoding)

@@ -1,27 +1,29 @@
 """A fitted forest: a table of parts, and how to apply it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
+from forkprint.ml.binning import Binning, features_of
 from forkprint.ml.encoding import Encoding
-from forkprint.ml.forest.binning import Binning, features_of
-from forkprint.ml.forest.nodes import STORED_NODE, run_starts, stop_early, unpack, walk
-from forkprint.operators.arrays import as_matrix, retain_freed_memory
-from forkprint.runtime import scratch_folder, scratch_scope, ship
+from forkprint.ml.forest.nodes import PARCELS, STORED_NODE, parcels, unpack, walk
+from forkprint.operators.arrays import as_lists
+from forkprint.runtime import materialize, ship, spread
 from forkprint.sources.json_files import read_json, write_json
-from forkprint.sources.tables import replace_table
 
 MAX_BROADCAST_NODES = 4_000_000
 
 CROWN = -1
-PARTS_SCHEMA = "part bigint, n_nodes bigint, stubs array<bigint>, nodes binary, gains array<double>"
+PARTS_SCHEMA = "grove bigint, part bigint, n_nodes bigint, stubs array<bigint>, nodes binary, gains array<double>"
+
+_SHIFT = ("part", "shift")
+_SHIFT_BYTES = 4 << 20
 
 
 class Pruning(NamedTuple):
@@ -31,11 +33,25 @@ class Pruning(NamedTuple):
     max_depth: int | None = None
     min_split: int = 0
 
-
-def as_part(number: int, stubs: np.ndarray, nodes: np.ndarray) -> pa.Table:
-    """One row of a forest's table: the crown, or subtrees whose first nodes replace the crown's ``stubs``."""
+    def values(self, nodes: np.ndarray, path: list[np.ndarray], trees: int | np.ndarray) -> np.ndarray:
+        """For each row of a walk, the value of the last node that the pruned tree has; 0 if it has none."""
+        values, unsettled = np.zeros(len(path[0])), np.flatnonzero(np.broadcast_to(trees, len(path[0])) < self.n_trees)
+        for level in reversed(path):
+            node = nodes[level[unsettled]]
+            stays = node["parent_weight"] >= self.min_split
+            if self.max_depth is not None:
+                stays &= node["depth"] <= self.max_depth
+            values[unsettled[stays]] = node["value"][stays]
+            if not len(unsettled := unsettled[~stays]):
+                break
+        return values
+
+
+def as_part(grove: int, number: int, stubs: np.ndarray, nodes: np.ndarray) -> pa.Table:
+    """One row of a forest's table: a grove's crown, or subtrees whose first nodes replace that crown's ``stubs``."""
     return pa.table(
         {
+            "grove": [grove],
             "part": [number],
             "n_nodes": [len(nodes)],
             "stubs": [stubs.astype("i8")],
@@ -65,48 +81,68 @@ class ForestModel:
     ) -> DataFrame:
         """Add the array ``predictions``: what the forest predicts when it is cut back in each of several ways.
 
-        A forest of up to about ``max_broadcast_nodes`` nodes is broadcast and costs no shuffle. A
-        larger one is applied in portions of that size, each adding to stored running sums.
+        A forest of up to ``max_broadcast_nodes`` nodes is broadcast and costs no shuffle. Of a larger
+        one only the crowns are: they route each row to its subtrees, which stay on the executors.
         """
-        numbers, sizes = np.array(sorted(self.parts.select("part", "n_nodes").collect())).T
-        *earlier, last = np.split(numbers, run_starts(sizes.cumsum() // max_broadcast_nodes)[1:])
-        summed = rows.withColumn("sums", F.lit([0.0] * len(prunings)))
-        for portion in earlier:
-            folder = scratch_folder(rows.sparkSession, "sums")
-            with scratch_scope():
-                summed = replace_table(self._add_leaves(summed, prunings, portion), folder)
+        sizes = dict(self.parts.groupBy("grove").sum("n_nodes").collect())
+        if len(sizes) == 1 and sizes[0] <= max_broadcast_nodes:
+            summed = rows.withColumn("sums", self._sums(_grafted(self.parts), range(self.n_trees), prunings))
+        else:
+            numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+            shares = reduce(DataFrame.union, (self._sums_by_join(numbered, grove, prunings) for grove in sizes))
+            totals = F.array(*(F.sum(F.col("sums")[index]) for index in range(len(prunings))))
+            summed = numbered.join(shares.groupBy("_row").agg(totals.alias("sums")), "_row")
         means = (F.col("sums")[index] * self.unit / pruning.n_trees for index, pruning in enumerate(prunings))
-        return self._add_leaves(summed, prunings, last).select(*rows.columns, F.array(*means).alias("predictions"))
-
-    def _add_leaves(self, rows: DataFrame, prunings: Sequence[Pruning], portion: np.ndarray) -> DataFrame:
-        binning = self.binning
-        shipped = ship(rows.sparkSession, self._assemble(int(portion[0]), int(portion[-1])))
-
-        @F.arrow_udf(ArrayType(DoubleType()))
-        def added(features: pa.Array, earlier_sums: pa.Array) -> pa.Array:
-            retain_freed_memory()
-            bins, nodes, sums = binning.bins(features), shipped.value, as_matrix(earlier_sums).copy()
-            for root in range(max(pruning.n_trees for pruning in prunings)):
-                path = walk(nodes, bins, root)
-                for index, pruning in enumerate(prunings):
-                    if root < pruning.n_trees:
-                        sums[:, index] += nodes["value"][stop_early(nodes, path, pruning.max_depth, pruning.min_split)]
-            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(prunings)), sums.ravel())
-
-        return rows.withColumn("sums", added(features_of(self.encoding), "sums"))
-
-    def _assemble(self, first: int, last: int) -> np.ndarray:
-        """The crown with the parts ``first..last`` grafted on. Leaves outside these parts count as 0."""
-        part = F.col("part")
-        table = self.parts.where(part.between(first, last) | (part == CROWN)).toArrow().sort_by("part")
-        nodes = unpack(table["nodes"], STORED_NODE).copy()
-        ends = table["n_nodes"].to_numpy().cumsum()
-        if first != CROWN:
-            nodes["value"][: ends[0]] = 0
-        for start, end, stubs in zip(ends, ends[1:], table["stubs"].to_pylist()[1:]):
-            nodes["outside"][start:end] += start
-            nodes[stubs] = nodes[start : start + len(stubs)]
-        return nodes
+        return summed.select(*rows.columns, F.array(*means).alias("predictions"))
+
+    def _sums(self, nodes: np.ndarray, trees: range, prunings: Sequence[Pruning]) -> Column:
+        """For each pruning, the summed values of the ``trees`` whose roots are the first of ``nodes``."""
+        binning, shipped = self.binning, ship(self.parts.sparkSession, nodes)
+
+        def add_up(features: pa.Array) -> pa.Array:
+            bins, sums = binning.bins(features), np.zeros((len(prunings), len(features)))
+            for root, tree in enumerate(trees):
+                path = walk(shipped.value, bins, root)
+                sums += [pruning.values(shipped.value, path, tree) for pruning in prunings]
+            return as_lists(sums.T)
+
+        return F.arrow_udf(add_up, "array<double>")(features_of(self.encoding))
+
+    def _sums_by_join(self, rows: DataFrame, grove: int, prunings: Sequence[Pruning]) -> DataFrame:
+        """The ``sums`` that each part of a grove adds to each ``_row``."""
+        parts, binning = self.parts.where(F.col("grove") == grove), self.binning
+        subtrees, top = parts.where(F.col("part") != CROWN), parts.where(F.col("part") == CROWN).first()
+        crown, trees = np.frombuffer(top.nodes, STORED_NODE), range(grove, grove + len(top.stubs))
+        owners, part_of = subtrees.select("part", F.explode("stubs").alias("stub")).toArrow(), np.full(len(crown), CROWN)
+        part_of[owners["stub"].to_numpy()] = owners["part"].to_numpy()
+        shipped = ship(rows.sparkSession, (crown, part_of))
+        visit = np.dtype([("row", "i8"), ("tree", "i4"), ("at", "i4"), ("bins", binning.dtype, (len(binning.widths),))])
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nodes, destinations = shipped.value
+            for batch in batches:
+                numbers, bins = batch["_row"].to_numpy(), binning.bins(batch["features"])
+                for root, tree in enumerate(trees):
+                    at = walk(nodes, bins, root)[-1]
+                    yield parcels(destinations[at], np.rec.fromarrays([numbers, np.full(len(at), tree), at, bins], visit))
+
+        def descend(received: pa.Table, part: pa.Table) -> pa.Table:
+            visits, nodes = unpack(received["content"], visit), unpack(part["nodes"], STORED_NODE)
+            path = walk(nodes, visits["bins"].copy(), np.searchsorted(part["stubs"][0].as_py(), visits["at"]))
+            numbers, owner = np.unique(visits["row"], return_inverse=True)
+            sums = [np.bincount(owner, pruning.values(nodes, path, visits["tree"])) for pruning in prunings]
+            return pa.table({"_row": numbers, "sums": as_lists(np.array(sums, "f8").T)})
+
+        routed = rows.select("_row", features_of(self.encoding)).mapInArrow(route, PARCELS)
+        routed = materialize(routed.where(F.col("part") != CROWN))
+        # A part that very many rows reach is visited in shifts.
+        n_shifts = F.ceil(F.sum(F.length("content")) / _SHIFT_BYTES).alias("n_shifts")
+        shifts = materialize(routed.groupBy("part").agg(n_shifts))
+        guests = routed.join(shifts, "part").withColumn("shift", F.pmod(F.xxhash64("content"), "n_shifts"))
+        hosts = subtrees.join(shifts, "part").withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)))
+        guests, hosts = (spread(side.drop("n_shifts"), _SHIFT).groupBy(*_SHIFT) for side in (guests, hosts))
+        below = guests.cogroup(hosts).applyInArrow(descend, "_row bigint, sums array<double>")
+        return below.union(rows.select("_row", self._sums(crown, trees, prunings).alias("sums")))
 
     def importances(self) -> dict[str, float]:
         """Each encoded feature's share of the forest's reduction of squared error."""
@@ -126,3 +162,13 @@ class ForestModel:
         stored = read_json(spark, f"{folder}/forest.json")
         parts = spark.read.schema(PARTS_SCHEMA).parquet(f"{folder}/parts")
         return cls(encoding, parts, Binning(**stored["binning"]), stored["n_trees"], stored["unit"])
+
+
+def _grafted(parts: DataFrame) -> np.ndarray:
+    """The crown of one grove with all its subtrees in place."""
+    table = parts.toArrow().sort_by("part")
+    nodes, ends = unpack(table["nodes"], STORED_NODE).copy(), table["n_nodes"].to_numpy().cumsum()
+    for start, end, stubs in zip(ends, ends[1:], table["stubs"].to_pylist()[1:]):
+        nodes["outside"][start:end] += start
+        nodes[stubs] = nodes[start : start + len(stubs)]
+    return nodes

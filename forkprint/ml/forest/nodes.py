@@ -8,23 +8,29 @@ node ``outside`` and the others to the node after it; a leaf has an empty range
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 _TEST = [("column", "i4"), ("low", "i2"), ("high", "i2")]
-STORED_NODE = np.dtype([*_TEST, ("outside", "i4"), ("value", "f4"), ("weight", "f4")])
-NODE = np.dtype([*STORED_NODE.descr, ("depth", "i4"), ("slot", "i4"), ("gain", "f8"), ("lot", "u8")])
-# The summed weight and weighted target of the rows that share a node and a bin of one column.
-CELL = np.dtype([("key", "i8"), ("weight", "f8"), ("total", "f8")])
+STORED_NODE = np.dtype([*_TEST, ("outside", "i4"), ("value", "f4"), ("depth", "i4"), ("parent_weight", "f4")])
+NODE = np.dtype([*STORED_NODE.descr, ("weight", "f4"), ("slot", "i4"), ("gain", "f8"), ("lot", "u8")])
 # A node's test, with the weight and total of the rows outside and inside its range.
 SPLIT = np.dtype([*_TEST, ("node", "i4"), ("slot", "i4"), ("gain", "f8"), ("weight", "f8", 2), ("total", "f8", 2)])
 
 _POISSON_QUANTILES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(times) for times in range(9)]), (np.arange(2**12) + 0.5) / 2**12
 ).astype("u1")
-_SLOT_ORDERS = 1024
+
+PARCELS = "part bigint, content binary"
+
+
+def parcels(parts: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """Pack records by the part they go to, so that the shuffle moves a few long byte strings instead of single rows."""
+    order = np.argsort(parts, kind="stable")
+    starts = run_starts(parts[order])
+    contents = [chunk.tobytes() for chunk in np.split(records.take(order), starts)[1:]]
+    return pa.record_batch({"part": parts[order[starts]], "content": pa.array(contents, pa.binary())})
 
 
 def unpack(contents: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
@@ -59,7 +65,7 @@ def step(nodes: np.ndarray, bins: np.ndarray, at: np.ndarray) -> np.ndarray:
     return node["outside"] + ((seen >= node["low"]) & (seen <= node["high"]))
 
 
-def walk(nodes: np.ndarray, bins: np.ndarray, root: int) -> list[np.ndarray]:
+def walk(nodes: np.ndarray, bins: np.ndarray, root: int | np.ndarray) -> list[np.ndarray]:
     """Where each row is at every depth, from ``root`` until all have reached their leaf."""
     path = [np.full(len(bins), root)]
     while not np.array_equal(path[-1], moved := step(nodes, bins, path[-1])):
@@ -67,20 +73,13 @@ def walk(nodes: np.ndarray, bins: np.ndarray, root: int) -> list[np.ndarray]:
     return path
 
 
-def stop_early(nodes: np.ndarray, path: list[np.ndarray], max_depth: int | None, min_split: int) -> np.ndarray:
-    """Where a :func:`walk` would have ended had the tree been grown under tighter limits."""
-    path = path if max_depth is None else path[: max_depth + 1]
-    if min_split <= 2:
-        return path[-1]
-    return reduce(lambda at, deeper: np.where(nodes["weight"][at] >= min_split, deeper, at), path)
-
-
 def branch(nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Apply the splits, appending two leaves for each."""
     parents = splits["node"]
     children = leaves(len(nodes), 2 * len(splits))
     children["weight"] = splits["weight"].ravel()
     children["value"] = (splits["total"] / splits["weight"]).ravel()
+    children["parent_weight"] = nodes["weight"][parents].repeat(2)
     children["depth"] = nodes["depth"][parents].repeat(2) + 1
     children["lot"] = scramble(nodes["lot"][parents, None] + np.arange(2, dtype="u8")).ravel()
     grown = np.concatenate([nodes, children], dtype=NODE)
@@ -126,7 +125,7 @@ class Splitter:
 
     The bins of all columns are numbered through as cells: ``first_cell`` is where each column
     begins, and ``column_of`` and ``slot_of`` say what a cell belongs to. The first ``n_ordered``
-    columns are numbers. A node's lot selects a row of ``turns``: it tries the slots of turn 0, and
+    columns are numbers. A node's lot shuffles the slots: it tries the first ``n_tried``, and
     later ones only if none of those can split it.
     """
 
@@ -137,7 +136,7 @@ class Splitter:
     max_depth: int
     min_leaf: int
     min_split: int
-    turns: np.ndarray | None = None
+    n_tried: int | None = None
 
     @classmethod
     def for_columns(
@@ -151,14 +150,18 @@ class Splitter:
         depth = np.iinfo("i4").max if max_depth is None else max_depth
         return cls(first_cell, column_of, opens_slot.cumsum() - 1, n_ordered, depth, min_leaf, min_split)
 
-    def drawing(self, share: float | str, seed: int) -> "Splitter":
+    def drawing(self, share: float | str) -> "Splitter":
         """A splitter whose nodes each try a random ``share`` of the slots, or their number's ``sqrt`` or ``log2``."""
         n_slots = self.slot_of[-1] + 1
         n_tried = {"sqrt": math.sqrt, "log2": math.log2}[share](n_slots) if isinstance(share, str) else share * n_slots
-        if n_tried >= n_slots:
-            return self
-        shuffled = np.random.default_rng(seed).random((_SLOT_ORDERS, n_slots)).argsort(axis=1)
-        return replace(self, turns=(shuffled + 1 - int(n_tried)).clip(0).astype("i2"))
+        return self if n_tried >= n_slots else replace(self, n_tried=int(n_tried))
+
+    def _turns(self, nodes: np.ndarray, slots: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """For runs of equal ``nodes``, when each tries its slot: 0 for those drawn at first, and then one by one."""
+        starts = run_starts(nodes)
+        draws = scramble(lots[nodes[starts], None] ^ scramble(np.arange(self.slot_of[-1] + 1, dtype="u8")))
+        places = draws.argsort(axis=1)[np.arange(len(starts)).repeat(np.diff(starts, append=len(nodes))), slots]
+        return (places + 1 - self.n_tried).clip(0)
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Which nodes are shallow and heavy enough to be split."""
@@ -186,8 +189,8 @@ class Splitter:
 
         (weight_out, weight_in), (total_out, total_in) = sides(weights), sides(totals)
         options = np.flatnonzero(np.minimum(weight_in, weight_out) >= self.min_leaf)
-        if self.turns is not None:
-            turn = self.turns[lots[node[options]] % _SLOT_ORDERS, self.slot_of[cell[options]]]
+        if self.n_tried is not None:
+            turn = self._turns(node[options], self.slot_of[cell[options]], lots)
             options = options[_is_highest(-turn, node[options])]
         n_in, n_out = weight_in[options], weight_out[options]
         gain = (total_in[options] * n_out - total_out[options] * n_in) ** 2 / (n_in * n_out * (n_in + n_out))

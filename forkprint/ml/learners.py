@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar, Protocol, Self
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import add_up
+from forkprint.ml.binning import DEFAULT_BINS, Binning
 from forkprint.ml.encoding import Encoding
 from forkprint.runtime import for_iteration
 from forkprint.sources.json_files import read_json, write_json
 from forkprint.vocabulary import SEED
 
-_BOOSTING_BINS = 64
-
 
 class Model(Protocol):
     """A fitted regression together with its encoding."""
@@ -115,23 +116,38 @@ class Ridge(_LinearLearner):
         return LinearModel(encoding, fitted.intercept, zeros | coefficients)
 
 
+def _with_binned_features(rows: DataFrame, encoding: Encoding, binning: Binning) -> DataFrame:
+    """Add the vector ``features``, with each number replaced by its bin."""
+    slots, binned = encoding.slots(), rows
+    for name, edges in zip(encoding.task.numeric, binning.edges):
+        if edges:
+            cutter = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=name, outputCol=f"_{name}_bin")
+            binned, slots[name] = cutter.transform(binned), F.col(cutter.getOutputCol())
+    return binned.select(*rows.columns, _vector(slots))
+
+
 @dataclass(frozen=True)
 class BoostedModel:
-    """Gradient-boosted trees over the encoded features."""
+    """Gradient-boosted trees over the binned features."""
 
     encoding: Encoding
+    binning: Binning
     trees: GBTRegressionModel
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.trees.transform(rows.select("*", _vector(self.encoding.slots()))).drop("features")
+        return self.trees.transform(_with_binned_features(rows, self.encoding, self.binning)).drop("features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.save(f"{folder}/trees")
+        write_json(spark, f"{folder}/binning.json", asdict(self.binning))
 
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient boosting with squared loss; each round draws a share of the rows and of the features."""
+    """Gradient boosting with squared loss; each round draws a share of the rows and of the features.
+
+    Numbers are cut into ``n_bins`` in the same way as for the forest, so the two compete on equal terms.
+    """
 
     family: ClassVar[str] = "boosting"
     n_rounds: int = 200
@@ -140,9 +156,10 @@ class Boosting(Learner):
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = SEED
+    n_bins: int = DEFAULT_BINS
 
     def fit(self, rows: DataFrame, encoding: Encoding) -> BoostedModel:
-        task = encoding.task
+        task, binning = encoding.task, Binning.fit(rows, encoding, self.n_bins)
         booster = GBTRegressor(
             labelCol=task.target,
             maxIter=self.n_rounds,
@@ -151,13 +168,15 @@ class Boosting(Learner):
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=_BOOSTING_BINS,
+            maxBins=self.n_bins,
             # Every job of a round carries the lineage since the last checkpoint, so keep it short.
             checkpointInterval=4,
             seed=self.seed,
         )
-        examples = for_iteration(rows, task.key, encoding.scaling.n_rows, _vector(encoding.slots()), task.target)
-        return BoostedModel(encoding, booster.fit(examples))
+        binned = _with_binned_features(rows, encoding, binning)
+        examples = for_iteration(binned, task.key, encoding.scaling.n_rows, "features", task.target)
+        return BoostedModel(encoding, binning, booster.fit(examples))
 
     def load(self, spark: SparkSession, folder: str, encoding: Encoding) -> BoostedModel:
-        return BoostedModel(encoding, GBTRegressionModel.load(f"{folder}/trees"))
+        binning = Binning(**read_json(spark, f"{folder}/binning.json"))
+        return BoostedModel(encoding, binning, GBTRegressionModel.load(f"{folder}/trees"))

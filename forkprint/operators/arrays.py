@@ -4,18 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Just below the largest block by which glibc still adjusts its thresholds.
-_RETAINED_BLOCK_BYTES = 31 * 2**20
-
-
-def retain_freed_memory() -> None:
-    """Have this worker reuse the memory of temporary arrays instead of returning it to the system each time.
-
-    glibc keeps up to twice the largest block that it has seen freed. Otherwise every step faults its
-    pages in again, which on a busy virtual machine takes many times as long as the arithmetic.
-    """
-    np.empty(_RETAINED_BLOCK_BYTES, "u1")
-
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
@@ -23,6 +11,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The Euclidean distances between two small blocks of points."""
     squares = np.zeros((len(points), len(others)))

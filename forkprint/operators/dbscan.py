@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkprint.operators.arrays import as_matrix, distances, retain_freed_memory
+from forkprint.operators.arrays import as_matrix, distances
 from forkprint.operators.components import connected_components, lowest_connected, relabel
 from forkprint.operators.kdtree import KdTree
 from forkprint.operators.neighbours import BLOCK_SITES, Tiling
@@ -113,7 +113,6 @@ class _Blocks:
     """The core points of one tile, in blocks that are small enough to be compared directly."""
 
     def __init__(self, points: np.ndarray, radius: float):
-        retain_freed_memory()
         self.points = points
         self.radius = radius
         self.tree = KdTree(points, BLOCK_SITES)

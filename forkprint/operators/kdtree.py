@@ -19,7 +19,17 @@ class KdTree:
         self.boxes = [(-unbounded, unbounded)]
         self.splits: dict[int, tuple[int, float, int]] = {}
         self.members: dict[int, np.ndarray] = {}
-        pending = [(0, np.arange(len(points)))]
+        self._cut(points, leaf_size, [(0, np.arange(len(points)))])
+
+    def subdivide(self, points: np.ndarray, leaf_size: int) -> None:
+        """Cut the leaves further until none holds more than ``leaf_size`` of ``points``. Only the borders are kept."""
+        homes = self.locate(points)
+        order = np.argsort(homes)
+        leaves, starts = np.unique(homes[order], return_index=True)
+        self._cut(points, leaf_size, list(zip(leaves.tolist(), np.split(order, starts[1:]))))
+        self.members = dict.fromkeys(self.members.keys() - self.splits.keys())
+
+    def _cut(self, points: np.ndarray, leaf_size: int, pending: list[tuple[int, np.ndarray]]) -> None:
         while pending:
             node, rows = pending.pop()
             inside = points[rows]

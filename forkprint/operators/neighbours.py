@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from forkprint.operators.arrays import as_matrix, distances, retain_freed_memory
+from forkprint.operators.arrays import as_matrix, distances
 from forkprint.operators.kdtree import KdTree
 from forkprint.operators.sampling import lot
 from forkprint.runtime import materialize
 
 TILE_SITES = 200_000
 BLOCK_SITES = 128
+SAMPLE_SITES = 2_000_000
 
-_MAX_TILES = 32_768
 _SAMPLED_PER_TILE = 64
 
 
@@ -35,23 +35,28 @@ class Tiling:
     tile_sites: int
 
     @classmethod
-    def of(cls, points: DataFrame, tile_sites: int = TILE_SITES) -> "Tiling":
-        """Tile the array column ``point``. Only the tile borders come from a sample, whose size is bounded."""
+    def of(cls, points: DataFrame, tile_sites: int = TILE_SITES, sample_sites: int = SAMPLE_SITES) -> "Tiling":
+        """Tile the array column ``point`` so that no tile has more than ``tile_sites``.
+
+        Borders come from a sample of about ``sample_sites`` at most. The tiles are then counted, and
+        those that are too large are sampled and cut again.
+        """
         merged = points.groupBy("point").agg(F.count("*").alias("copies"))
         # Hashing one 64-bit number is a bijection, so the ids stay unique while losing their order.
         sites = materialize(merged.withColumn("site", F.xxhash64(F.monotonically_increasing_id())))
-        n_sites = sites.count()
-        n_tiles = min(max(n_sites // tile_sites + 1, points.sparkSession.sparkContext.defaultParallelism), _MAX_TILES)
-        sample = sites.where(lot(["point"], 0, "tiles") * n_sites < n_tiles * _SAMPLED_PER_TILE).select("point")
-        tree = KdTree(as_matrix(sample.toArrow()["point"]), _SAMPLED_PER_TILE)
-        # The tasks need the borders only, not the sample.
-        tree.members = dict.fromkeys(tree.members)
-
-        @F.arrow_udf(IntegerType())
-        def home(located: pa.Array) -> pa.Array:
-            return pa.array(tree.locate(as_matrix(located)))
-
-        return cls(sites.withColumn("tile", home("point")), tree, tile_sites)
+        n_sites, n_dimensions = sites.agg(F.count("*"), F.max(F.size("point"))).first()
+        tree = KdTree(np.empty((0, n_dimensions or 0)), 1)
+        aim = max(1, min(tile_sites * 2 // 3, n_sites // points.sparkSession.sparkContext.defaultParallelism))
+        per_tile = min(_SAMPLED_PER_TILE, aim)
+        oversized = {0: n_sites} if n_sites else {}
+        while oversized:
+            share = min(per_tile / aim, sample_sites / sum(oversized.values()))
+            drawn = _with_tile(sites.where(lot(["point"], len(tree.boxes), "tiles") < share), tree)
+            tree.subdivide(as_matrix(drawn.where(F.col("tile").isin(*oversized)).toArrow()["point"]), per_tile)
+            sizes = _with_tile(sites, tree).groupBy("tile").count().where(F.col("count") > tile_sites)
+            # No more tiles at a time than the sample has enough points to cut.
+            oversized = dict(sizes.take(1 + sample_sites // (4 * per_tile))) if n_sites > tile_sites else {}
+        return cls(_with_tile(sites, tree), tree, tile_sites)
 
     def per_tile(self, sites: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to the given sites of each tile, in a task of its own."""
@@ -92,9 +97,16 @@ class Tiling:
         return guests.cogroup(hosts).applyInArrow(meet, schema)
 
 
+def _with_tile(sites: DataFrame, tree: KdTree) -> DataFrame:
+    @F.arrow_udf(IntegerType())
+    def home(located: pa.Array) -> pa.Array:
+        return pa.array(tree.locate(as_matrix(located)))
+
+    return sites.withColumn("tile", home("point"))
+
+
 def _smallest_distances(queries: np.ndarray, sites: pa.Table, k: int) -> np.ndarray:
     """Each query's ``k`` smallest distances to the points of the sites, in no order; infinite where they run out."""
-    retain_freed_memory()
     points = as_matrix(sites["point"]).repeat(np.minimum(sites["copies"].to_numpy(), k), axis=0)
     tree = KdTree(points, BLOCK_SITES)
     smallest = np.full((len(queries), k), np.inf)

@@ -69,18 +69,20 @@ def value_counts(rows: DataFrame, value: str, groups: Sequence[str] = (), larges
 def mean_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by its rank among all rows; equal values share their mean rank.
 
-    Only the distinct values are sorted. ``rows`` is read twice and joined on its values, so pass a
-    stored table. Nulls get no rank.
+    Only the distinct values are sorted. The cells of all columns are joined to their ranks at once
+    and then gathered into rows again, so more columns cost no more joins. Nulls get no rank.
     """
-    rows = rows.withColumns({name: F.col(name).cast("double") for name in columns})
-    cells = rows.unpivot([], list(columns), "_column", "_value").dropna(subset="_value")
+    carried = ["_row", *(name for name in rows.columns if name not in columns)]
+    numbers = {name: F.col(name).cast("double") for name in columns}
+    numbered = materialize(rows.withColumns({**numbers, "_row": F.monotonically_increasing_id()}))
+    cells = numbered.select(*carried, F.posexplode(F.array(*columns)).alias("_column", "_value"))
     mean_rank = (F.col("n_below") + (F.col("n_equal") + 1) / 2).alias("_rank")
-    ranks = materialize(value_counts(cells, "_value", ["_column"]).select("_column", "_value", mean_rank))
-    ranked = rows
-    for name in columns:
-        lookup = ranks.where(F.col("_column") == name).select(F.col("_value").alias(name), "_rank")
-        ranked = ranked.join(lookup, name, "left").withColumn(name, F.col("_rank")).drop("_rank")
-    return ranked.select(*rows.columns)
+    ranks = value_counts(cells.dropna(subset="_value"), "_value", ["_column"]).select("_column", "_value", mean_rank)
+    ranked = cells.join(ranks, ["_column", "_value"], "left")
+    if len(columns) == 1:
+        return ranked.withColumnRenamed("_rank", columns[0]).select(*rows.columns)
+    gathered = (F.max(F.when(F.col("_column") == at, F.col("_rank"))).alias(name) for at, name in enumerate(columns))
+    return ranked.groupBy(*carried).agg(*gathered).select(*rows.columns)
 
 
 def place(*order: Column | str) -> Column:

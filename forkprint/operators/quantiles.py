@@ -6,48 +6,51 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkprint.functions.numbers import add_up, is_known, known
+from forkprint.functions.numbers import add_up, is_known, known, log_cell
 from forkprint.operators.ordering import weight_before
 from forkprint.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
-_SKETCH_ACCURACY = 10_000
-_BRACKET = 3 / _SKETCH_ACCURACY
-_BRACKETED_SHARE = len(QUARTILES) * 2 * (_BRACKET + 1 / _SKETCH_ACCURACY)
+_CELLS_PER_OCTAVE = 64
 
 
 def describe(rows: DataFrame, measures: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Count, moments, extremes and exact quartiles, for each group and ``measure`` that has values.
 
-    A first pass brackets every quartile with a sketch. A second pass keeps the distinct values
-    inside the brackets and only counts the stretches between them, so a fraction of a percent of
-    the data is shuffled and ordered. ``rows`` is read twice: pass a stored table.
+    Counts on a fixed logarithmic grid, which are plain sums, tell in which cells the quartiles lie.
+    Only the values in those cells, each about one percent wide, are then shuffled and ordered.
+    ``rows`` is read three times: pass a stored table.
     """
     numbers = rows.select(*groups, *(known(F.col(name).cast("double")).alias(name) for name in measures))
     group = F.struct(*groups, "measure").alias("_group")
-    summary = materialize(
+    summary = (
         numbers.groupBy(*groups)
-        .agg(F.array(*map(_moments_and_brackets, measures)).alias("figures"))
+        .agg(F.array(*map(_moments, measures)).alias("figures"))
         .select(*groups, F.inline("figures"))
-        .where(F.col("n_values") > 0)
-    ).select("*", group)
-    cells = numbers.unpivot(list(groups), list(measures), "measure", "_value").dropna(subset="_value")
-    runs = _runs(cells.select(group, "_value").join(summary, "_group", "left"))
-    most_runs = _BRACKETED_SHARE * (summary.agg(F.max("n_values")).first()[0] or 0)
+        .select("*", group)
+    )
+    values = (
+        numbers.unpivot(list(groups), list(measures), "measure", "_value")
+        .dropna(subset="_value")
+        .select(group, "_value", log_cell("_value", _CELLS_PER_OCTAVE).alias("_cell"))
+    )
+    cells = materialize(_quartile_cells(values))
+    runs = values.join(cells, ["_group", "_cell"]).groupBy(*cells.columns, "_value").agg(F.count("*").alias("length"))
+    fullest = cells.agg(F.max("n_inside")).first()[0] or 0
     quartiles = (
-        weight_before(runs, ["lowest"], F.col("length"), "start", ["_group"], most_runs)
+        weight_before(runs, ["_value"], F.col("length"), "start", ["_group", "_cell"], fullest)
+        .withColumn("start", F.col("n_before") + F.col("start"))
         .groupBy("_group")
         .agg(*(_quantile(probability).alias(name) for name, probability in QUARTILES.items()))
     )
-    return summary.join(quartiles, "_group").drop("_group", "_brackets")
+    return summary.join(quartiles, "_group").drop("_group")
 
 
-def _moments_and_brackets(measure: str) -> Column:
-    edges = [probability + side * _BRACKET for probability in QUARTILES.values() for side in (-1, 1)]
+def _moments(measure: str) -> Column:
     return F.struct(
         F.lit(measure).alias("measure"),
         F.count(measure).alias("n_values"),
@@ -57,32 +60,25 @@ def _moments_and_brackets(measure: str) -> Column:
         F.stddev_pop(measure).alias("population_std"),
         F.min(measure).alias("min_value"),
         F.max(measure).alias("max_value"),
-        F.percentile_approx(measure, edges, _SKETCH_ACCURACY).alias("_brackets"),
     )
 
 
-def _runs(cells: DataFrame) -> DataFrame:
-    """Collapse each group's sorted values into runs: one per bracketed value and one per stretch outside."""
-    value, edges = F.col("_value"), F.col("_brackets")
-    brackets = [(edges[2 * index], edges[2 * index + 1]) for index in range(len(QUARTILES))]
-    stretch = add_up(*((value > high).cast("int") for _, high in brackets))
-    bracketed = reduce(operator.or_, (value.between(low, high) for low, high in brackets))
+def _quartile_cells(values: DataFrame) -> DataFrame:
+    """The cells that a quartile of their group draws on. The grid is fixed, so the window over it is bounded."""
+    group, before, inside = Window.partitionBy("_group"), F.col("n_before"), F.col("n_inside")
+    positions = (probability * (F.col("n_values") - 1) for probability in QUARTILES.values())
     return (
-        cells.groupBy("_group", "n_values", stretch.alias("_stretch"), F.when(bracketed, value).alias("_exact"))
-        .agg(F.count("*").alias("length"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
-        .drop("_stretch", "_exact")
+        values.groupBy("_group", "_cell")
+        .agg(F.count("*").alias("n_inside"))
+        .withColumn("n_before", F.sum(inside).over(group.orderBy("_cell")) - inside)
+        .withColumn("n_values", F.sum(inside).over(group))
+        .where(reduce(operator.or_, ((at > before - 1) & (at < before + inside) for at in positions)))
     )
 
 
 def _value_at(position: Column) -> Column:
-    """Aggregate over a group's runs: its sorted value at ``position``, counted from 0."""
-    offset, last = position - F.col("start"), F.col("length") - 1
-    value = (
-        F.when((offset == 0) | (F.col("lowest") == F.col("highest")), F.col("lowest"))
-        .when(offset == last, F.col("highest"))
-        .otherwise(F.raise_error("A quartile lies outside its bracket: the input changed between the two passes."))
-    )
-    return F.max(F.when(offset.between(0, last), value))
+    """Aggregate over a group's runs of equal values: its sorted value at ``position``, counted from 0."""
+    return F.max(F.when((position - F.col("start")).between(0, F.col("length") - 1), F.col("_value")))
 
 
 def _quantile(probability: float) -> Column:
@@ -95,13 +91,12 @@ def quartile_edges(rows: DataFrame, measure: str, weight: Column | None = None)
     """The upper edges of the measure's four quartiles, with each row counted ``weight`` times."""
     runs = (
         rows.where(is_known(measure))
-        .groupBy(F.col(measure).cast("double").alias("lowest"))
+        .groupBy(F.col(measure).cast("double").alias("_value"))
         .agg((F.count("*") if weight is None else F.sum(weight)).alias("length"))
     )
-    placed = weight_before(runs, ["lowest"], F.col("length"), "start").withColumns(
-        {"highest": F.col("lowest"), "n_values": runs.agg(F.sum("length")).scalar()}
-    )
-    return list(placed.agg(*map(_quantile, QUARTILES.values()), F.max("highest")).first())
+    placed = weight_before(runs, ["_value"], F.col("length"), "start")
+    placed = placed.withColumn("n_values", runs.agg(F.sum("length")).scalar())
+    return list(placed.agg(*map(_quantile, QUARTILES.values()), F.max("_value")).first())
 
 
 def with_quartile(rows: DataFrame, measure: str, edges: Sequence[float | None]) -> DataFrame:

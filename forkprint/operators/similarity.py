@@ -6,6 +6,8 @@ the length of their longest common subsequence: 100 for equal names, 0 without a
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,9 @@ from forkprint.runtime import materialize, spread
 MAX_SHIPPED_CANDIDATES = 256
 
 _ROUNDING_SLACK = 1e-9
+_LENGTH_BAND = 1.1
+_POSITION_BANDS = 10
+_TARGETS_PER_BLOCK = 1000
 
 
 class _Scorer:
@@ -49,8 +54,12 @@ class _Scorer:
 
 @F.arrow_udf(DoubleType())
 def _pair_scores(names: pa.Array, others: pa.Array) -> pa.Array:
-    pairs = zip(names.to_pylist(), others.to_pylist())
-    return pa.array([_Scorer([other]).scores(name)[0] if name and other else None for name, other in pairs], "double")
+    """Scores all the others of a name in one go, as far as they follow one another."""
+    scores = []
+    for name, pairs in groupby(zip(names.to_pylist(), others.to_pylist()), itemgetter(0)):
+        for some in batched((other or "" for _, other in pairs), MAX_SHIPPED_CANDIDATES):
+            scores += _Scorer(some).scores(name) if name else [None] * len(some)
+    return pa.array(scores, "double")
 
 
 def best_match(
@@ -103,25 +112,24 @@ def _best_of(targets: Sequence[tuple], min_score: float, match_type: StructType)
 def _search_index(keys: DataFrame, targets: DataFrame, candidate_id: str, min_score: float) -> DataFrame:
     """The best target of each key that has one, as ``_match``.
 
-    Names meet on their rarest grams. A meeting is only scored if two cheap lower bounds on its
-    insertions and deletions allow it: one from where the gram lies in each name, the other from
-    the letters that only one of them has.
+    A meeting is only scored if two cheap lower bounds on its insertions and deletions allow it: one
+    from where the gram lies in each name, the other from the letters that only one of them has.
     """
     ratio = min_score / 100
     names = targets.groupBy("_key").agg(F.min(candidate_id).alias("_id")).unionByName(keys, allowMissingColumns=True)
-    grams = materialize(_rarest_grams(names, ratio))
-    probes = grams.where(F.isnull("_id")).alias("a")
-    index = spread(grams.where(F.isnotnull("_id")), ["_id"]).alias("b")
-
     allowed_edits = (1 - ratio) * F.expr("a.length + b.length") + _ROUNDING_SLACK
     to_line_up = F.expr("abs(a.start - b.start) + abs((a.length - a.start) - (b.length - b.start))")
     unshared_letters = F.expr("bit_count(a.letters ^ b.letters)")
-    match = F.struct((-F.col("score")).alias("_order"), F.col("_id").alias(candidate_id), "score")
-    return (
-        probes.join(index, "gram")
+    pairs = (
+        _meetings(materialize(_rarest_grams(names, ratio)), ratio)
         .where(F.greatest(to_line_up, unshared_letters) <= allowed_edits)
         .select("a._key", F.col("b._key").alias("_target"), "b._id")
+    )
+    match = F.struct((-F.col("score")).alias("_order"), F.col("_id").alias(candidate_id), "score")
+    return (
+        spread(pairs, ["_key"])
         .distinct()
+        .sortWithinPartitions("_key")
         .withColumn("score", _pair_scores("_key", "_target"))
         .groupBy("_key")
         .agg(F.min(match).alias("_match"))
@@ -129,6 +137,38 @@ def _search_index(keys: DataFrame, targets: DataFrame, candidate_id: str, min_sc
     )
 
 
+def _meetings(grams: DataFrame, ratio: float) -> DataFrame:
+    """Each gram of a key, ``a``, with that gram in the targets ``b`` whose length and position it could match.
+
+    Both are part of the join key, in bands. Where such a key is still frequent, its targets are
+    dealt into blocks, so that no task gets more than a block's worth of meetings per gram.
+    """
+    length, start = F.col("length"), F.col("start")
+
+    def position_band(of_length: Column, at: Column) -> Column:
+        return F.floor(F.least(F.greatest(at, F.lit(1)), of_length + 1) * _POSITION_BANDS / (of_length + 1))
+
+    def address(of_length: Column, band: Column) -> Column:
+        return F.xxhash64("gram", F.floor(F.log(_LENGTH_BAND, of_length)), band)
+
+    def addresses_within_reach(other: Column) -> Column:
+        """A gram moves left by at most the letters that its name may lose, and right by those the other may."""
+        common = F.least(F.ceil(ratio * (length + other) / 2 - _ROUNDING_SLACK), length, other)
+        bands = F.sequence(position_band(other, start - (length - common)), position_band(other, start + other - common))
+        return F.transform(bands, lambda band: address(other, band))
+
+    stretch = (2 - ratio) / ratio
+    lengths = F.sequence(F.ceil(length / stretch - _ROUNDING_SLACK), F.floor(length * stretch + _ROUNDING_SLACK))
+    addresses = F.array_distinct(F.flatten(F.transform(lengths, addresses_within_reach)))
+    probes = grams.where(F.isnull("_id")).withColumn("address", F.explode(addresses))
+    index = grams.where(F.isnotnull("_id")).withColumn("address", address(length, position_band(length, start)))
+    sizes = materialize(index.groupBy("address").agg(F.ceil(F.count("*") / _TARGETS_PER_BLOCK).alias("n_blocks")))
+    probes = probes.join(sizes, "address").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    index = index.join(sizes, "address").withColumn("block", F.pmod(F.xxhash64("_id"), "n_blocks"))
+    place = ["address", "block"]
+    return spread(probes, place).alias("a").join(spread(index, place).alias("b"), place)
+
+
 def _letter_parities(name: str) -> Column:
     """64 bits, one of which each letter flips, so that an insertion or deletion changes exactly one bit."""
     return F.aggregate(

@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forkprint.ml.binning import Binning
 from forkprint.ml.datasets import Task
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.evaluation import score
-from forkprint.ml.forest import RandomForest
+from forkprint.ml.forest import RandomForest, growth, model
+from forkprint.ml.forest.model import Pruning
 from forkprint.ml.forest.nodes import Splitter, leaves, times_drawn, walk
 from forkprint.ml.model_store import ModelStore
 from forkprint.runtime import materialize
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, rows_of, table
 
 TASK = Task("made_up", ("id",), ("x", "noise"), ("kind",), "y")
 SCHEMA = "id long, x double, noise double, kind string, y double"
@@ -83,17 +85,38 @@ def test_the_forest_does_not_depend_on_partitions_or_on_where_a_node_is_split(si
     assert_same_rows(scattered.predict(test), fitted.predict(test))
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_portions(sides, fitted):
+def test_a_forest_too_large_to_broadcast_is_joined_to_the_rows(sides, fitted, monkeypatch):
+    monkeypatch.setattr(model, "_SHIFT_BYTES", 4000)
     assert_same_rows(fitted.predict(sides[1], max_broadcast_nodes=500), fitted.predict(sides[1]))
 
 
+def test_a_forest_grown_in_groves_and_pruned_by_join_is_the_same(sides, fitted, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_BROADCAST_NODES", 400)
+    in_groves = replace(FOREST, task_rows=600).fit(sides[0], fitted.encoding)
+    assert in_groves.parts.select("grove").distinct().count() == 2
+    prunings = [Pruning(8), Pruning(6, 1), Pruning(3, 5, 30), Pruning(7, None, 900)]
+    joined, broadcast = (rows_of(forest.predict_pruned(sides[1], prunings)) for forest in (in_groves, fitted))
+    assert np.array([row[-1] for row in joined]) == pytest.approx(np.array([row[-1] for row in broadcast]))
+
+
+@pytest.mark.parametrize("n_bins", [64, 256])
+def test_bins_resolve_a_thin_tail_up_to_its_maximum(spark, n_bins):
+    x = np.random.default_rng(7).lognormal(0, 2, 60_000)
+    rows = table(spark, SCHEMA, [(number, value, number % 3 - 1, "a", 0.0) for number, value in enumerate(x)])
+    wide, narrow = Binning.fit(rows, Encoding.fit(rows, TASK), n_bins).edges
+    sizes = np.bincount(np.searchsorted(wide, x))
+    assert 0.9 * n_bins < len(sizes) <= n_bins
+    assert sizes[-1] < 10 and sizes.max() < 2 * len(x) / n_bins
+    assert narrow == [-0.5, 0.5]
+
+
 def test_cutting_back_a_larger_forest_equals_growing_the_smaller_one(sides, fitted):
     train, test = sides
     bushy = replace(FOREST, n_trees=11, max_depth=None, min_split=40)
     shared = RandomForest.predict_for_kin([FOREST, bushy], train, test, fitted.encoding)
-    for index, model in enumerate([fitted, bushy.fit(train, fitted.encoding)]):
+    for index, forest in enumerate([fitted, bushy.fit(train, fitted.encoding)]):
         alone = shared.select(*test.columns, shared.predictions[index].alias("prediction"))
-        assert_same_rows(alone, model.predict(test))
+        assert_same_rows(alone, forest.predict(test))
 
 
 def test_a_saved_forest_predicts_the_same_and_accepts_unseen_values(spark, fitted, tmp_path):

@@ -91,7 +91,7 @@ def test_published_five_percent_points(statistic, numerator, denominator):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.floats(1e-6, 200), st.integers(1, 10**6))
+@given(st.floats(1e-6, 200), st.integers(1, 10**15))
 def test_f_tail_equals_its_closed_form_for_two_degrees(statistic, freedom):
     expected = math.exp(-freedom / 2 * math.log1p(2 * statistic / freedom))
     assert probability.f_tail(statistic, 2, freedom) == pytest.approx(expected, rel=1e-7)

@@ -25,13 +25,13 @@ def cloud() -> np.ndarray:
 @pytest.fixture(scope="module")
 def searched(spark, cloud):
     points = materialize(table(spark, "id long, point array<double>", enumerate(cloud.tolist())))
-    tiling = Tiling.of(points, tile_sites=150)
+    tiling = Tiling.of(points, tile_sites=150, sample_sites=500)
     return points, tiling, materialize(kth_neighbour_distances(tiling, 5))
 
 
-def test_tiles_are_balanced_despite_the_copies(searched):
+def test_every_tile_is_bounded_despite_the_copies_and_a_small_sample(searched):
     _, tiling, _ = searched
-    assert tiling.sites.groupBy("tile").count().agg(F.max("count")).first()[0] < 250
+    assert tiling.sites.groupBy("tile").count().agg(F.max("count")).first()[0] <= 150
 
 
 def test_fifth_neighbour_distances_are_exact(cloud, searched):

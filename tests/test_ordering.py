@@ -12,7 +12,7 @@ from forkprint.operators.reshape import rows_to_columns, years_to_rows
 from forkprint.operators.sampling import uniform_sample
 from forkprint.operators.series import fill_inner_gaps
 from forkprint.operators.statistics import anova, histogram, kruskal_wallis, pearson
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -57,11 +57,20 @@ def test_ties_share_their_mean_rank(spark):
     assert [row[1] for row in rows_of(mean_ranks(rows, ["x"]))] == [1, 2.5, 2.5, 4, 6, 7, 5, None]
 
 
+def test_more_ranked_columns_cost_no_more_joins(spark):
+    values = pd.DataFrame(np.random.default_rng(0).integers(0, 20, (100, 5)), columns=list("abcde")).reset_index()
+    rows = spark.createDataFrame(values)
+    few, many = mean_ranks(rows, list("ab")), mean_ranks(rows, list("abcde"))
+    assert plan_of(few).count("Join") == plan_of(many).count("Join")
+    assert [list(row[1:]) for row in rows_of(many)] == values[list("abcde")].rank().values.tolist()
+
+
 def test_quartiles_are_exact_for_groups_of_any_size_and_shape(spark):
     rng = np.random.default_rng(2)
     groups = {f"n={size}": rng.normal(size=size) for size in (1, 2, 3, 4, 5, 6, 7, 100, 3333, 4999, 5001, 10_002)}
     groups["skewed"] = rng.lognormal(0, 4, 150_002)
     groups["mostly one value"] = np.where(rng.random(60_000) < 0.4, 0.0, rng.normal(size=60_000))
+    groups["narrow"] = 1e9 + rng.normal(size=1001)
     groups["two values"] = np.repeat([1.0, 2.0], 20_000)
     rows = table(spark, "key string, x double", [(key, x) for key, values in groups.items() for x in [*values, None]])
     described = describe(rows, ["x"], ["key"]).collect()
