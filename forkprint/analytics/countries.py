@@ -16,12 +16,20 @@ from forkprint.operators.ordering import row_numbers, value_counts
 from forkprint.operators.quantiles import QUARTILES, describe
 from forkprint.runtime import materialize
 from forkprint.vocabulary import DAYS_PER_YEAR, INDICATORS
+from forkprint.warehouse.facts import FACTORS
 from forkprint.warehouse.star import Star, is_animal
 
 PEER_METRICS = ("co2_per_capita", "pib_per_capita", "taux_urbanisation", "pct_animal")
 MAP_METRICS = ("co2_total", *PEER_METRICS)
 WORLD = "World"
 
+# The measures of the split by life-cycle stage, and the factor behind each.
+STAGE_FACTORS = {
+    **{factor.replace("_per_kg", "_kg"): factor for factor in FACTORS if factor.startswith("co2_")},
+    "scarcity_water_litres": "scarcity_water_per_kg",
+    "eutrophying_g": "eutrophying_per_kg",
+}
+
 
 def total_co2() -> Column:
     """Aggregate: the summed CO2 as ``co2_total``, null if no row has one."""
@@ -61,10 +69,16 @@ def summary_of_year(star: Star, year: int | None = None) -> DataFrame:
 
 
 def picker_choices(star: Star) -> DataFrame:
-    """What the dashboard's lists offer, in display order: the countries, regions and years that have facts."""
-    with_facts = star.totals(F.count("*")).select("area", "region", F.col("year").cast("string"))
-    choices = with_facts.unpivot([], with_facts.columns, "picker", "choice").dropna().distinct()
-    return row_numbers(choices, ["choice"], "position", ["picker"])
+    """What the dashboard's lists offer, in alphabetical order: the countries, regions and years that have facts.
+
+    A country comes with its ``iso3`` and ``region``.
+    """
+    entries = F.expr(
+        "stack(3, 'area', area, iso3, region, 'region', region, NULL, region, 'year', string(year), NULL, NULL)"
+        " AS (picker, choice, iso3, region)"
+    )
+    choices = star.totals(F.count("*")).select(entries).dropna(subset="choice").distinct()
+    return row_numbers(choices, [F.collate("choice", "UNICODE"), "choice"], "position", ["picker"])
 
 
 def snapshot_cards(
@@ -94,6 +108,16 @@ def timelines(star: Star) -> DataFrame:
     return star.with_indicators(by_code).select("*", co2_per_capita())
 
 
+def by_stage(star: Star) -> DataFrame:
+    """Each code's yearly CO2 by life-cycle stage, with its scarcity-weighted water use and eutrophying emissions.
+
+    The stages have factors of their own, and need not add up to the total.
+    """
+    factors = star.products.select("product_id", *(name for name in FACTORS if name not in star.footprints.columns))
+    sums = (F.sum(F.col("quantite_kg") * F.col(factor)).alias(measure) for measure, factor in STAGE_FACTORS.items())
+    return star.items().join(factors, "product_id").groupBy("iso3", "year").agg(*sums)
+
+
 def baselines(star: Star) -> DataFrame:
     """CO2 per person and day of each country, each region and the world, in the last year it has facts."""
     scopes = F.expr(f"stack(3, 'country', iso3, 'region', region, 'world', '{WORLD}') AS (scope, scope_name)")

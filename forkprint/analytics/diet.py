@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from forkprint.analytics.countries import WORLD, baselines
 from forkprint.functions.numbers import clamp, comparable, percent, percent_change, positive
 from forkprint.operators.ordering import place
+from forkprint.operators.small_results import collect_if_small, rows_literal
 from forkprint.runtime import materialize
-from forkprint.vocabulary import DAYS_PER_YEAR
+from forkprint.vocabulary import ANIMAL_CATEGORIES, DAYS_PER_YEAR
 from forkprint.warehouse.star import Star, is_animal
 
 # The answers that the menu form offers, as servings per day and as multiples of a standard portion.
@@ -26,13 +27,18 @@ SERVINGS_PER_DAY = {
 PORTION_SIZES = {"Petite": 0.7, "Normale": 1.0, "Grande": 1.4}
 
 DAYS_PER_WEEK = 7
+MAX_INLINE_FOODS = 200
 
 
-def _look_up(answer: str, values: Mapping[str, float], default: float) -> Column:
+def _look_up(answer: Column | str, values: Mapping[str, float], default: float) -> Column:
     table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
     return F.coalesce(F.try_element_at(table, answer), F.lit(default))
 
 
+def _daily_co2(food: Column, servings: Column) -> Column:
+    return food["co2_per_kg"] * food["portion_g"] / 1000 * _look_up("portion_size", PORTION_SIZES, 1.0) * servings
+
+
 def menu_entries(menus: DataFrame, foods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per menu and known food, with ``servings`` and ``co2_daily``; the last mention of a food counts.
 
@@ -40,8 +46,7 @@ def menu_entries(menus: DataFrame, foods: DataFrame, keys: Sequence[str]) -> Dat
     aggregation, and a menu without a known food keeps one row with nulls.
     """
     servings = _look_up("entry.frequency", SERVINGS_PER_DAY, 0.0)
-    size = _look_up("portion_size", PORTION_SIZES, 1.0)
-    co2 = F.col("co2_per_kg") * F.col("portion_g") / 1000 * size * servings
+    co2 = _daily_co2(F.struct("co2_per_kg", "portion_g"), servings)
     return (
         menus.select(*keys, "portion_size", F.posexplode_outer("foods").alias("position", "entry"))
         .join(foods, F.col("entry.food") == F.col("food"), "left")
@@ -50,23 +55,47 @@ def menu_entries(menus: DataFrame, foods: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def menu_footprints(menus: DataFrame, foods: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Daily, weekly and yearly CO2 of every menu and its animal share, next to the columns to ``carry``."""
-    keys = ["menu_id", *carry]
-    daily = F.coalesce(F.sum("co2_daily"), F.lit(0.0))
-    animal = F.sum(F.when(is_animal(), F.col("co2_daily")))
-    return (
-        menu_entries(menus, foods, keys)
-        .groupBy(*keys)
-        .agg(
-            daily.alias("co2_daily"),
-            (daily * DAYS_PER_WEEK).alias("co2_weekly"),
-            (daily * DAYS_PER_YEAR).alias("co2_yearly"),
-            clamp(percent(animal, positive(daily)), 0, 100).alias("pct_animal"),
-        )
+def menu_footprints(
+    menus: DataFrame, foods: DataFrame, carry: Sequence[str] = (), max_inline_foods: int = MAX_INLINE_FOODS
+) -> DataFrame:
+    """Daily, weekly and yearly CO2 of every menu and its animal share, next to the columns to ``carry``.
+
+    A short list of foods goes into the plan, so that each menu is summed in place and only its
+    figures are shuffled. A longer one is joined.
+    """
+    keys, daily = ["menu_id", *carry], F.coalesce("co2_daily", F.lit(0.0))
+    if listed := collect_if_small(foods, max_inline_foods):
+        by_name = F.map_from_arrays(F.lit([row.food for row in listed]), rows_literal(listed, foods.schema))
+        sums = menus.select(*keys, F.inline(F.array(_folded_menu(by_name)))).distinct()
+    else:
+        animal = F.sum(F.when(is_animal(), F.col("co2_daily"))).alias("co2_animal")
+        sums = menu_entries(menus, foods, keys).groupBy(*keys).agg(F.sum("co2_daily").alias("co2_daily"), animal)
+    return sums.select(
+        *keys,
+        daily.alias("co2_daily"),
+        (daily * DAYS_PER_WEEK).alias("co2_weekly"),
+        (daily * DAYS_PER_YEAR).alias("co2_yearly"),
+        clamp(percent("co2_animal", positive(daily)), 0, 100).alias("pct_animal"),
     )
 
 
+def _folded_menu(foods_by_name: Column) -> Column:
+    """A menu's ``co2_daily`` and ``co2_animal``, summed over the last mention of each food."""
+
+    def totals(daily: Column, animal: Column) -> Column:
+        return F.struct(daily.alias("co2_daily"), animal.alias("co2_animal"))
+
+    def add(so_far: Column, entry: Column) -> Column:
+        food = F.try_element_at(foods_by_name, entry["food"])
+        co2 = F.coalesce(_daily_co2(food, _look_up(entry["frequency"], SERVINGS_PER_DAY, 0.0)), F.lit(0.0))
+        of_animals = F.when(food["category"].isin(*ANIMAL_CATEGORIES), co2).otherwise(0.0)
+        return totals(so_far["co2_daily"] + co2, so_far["co2_animal"] + of_animals)
+
+    last_first = F.reverse("foods.food")
+    last_mentions = F.filter("foods", lambda entry, at: F.array_position(last_first, entry["food"]) == F.size("foods") - at)
+    return F.aggregate(F.coalesce(last_mentions, F.array()), totals(F.lit(0.0), F.lit(0.0)), add)
+
+
 def against_baselines(menus: DataFrame, foods: DataFrame, star: Star) -> DataFrame:
     """Every menu's daily CO2 as a percentage of the average person's in the place that its user chose."""
     scope, name = F.col("scope"), F.col("compare_name")

@@ -1,13 +1,16 @@
-"""The dashboard's tables, ready to run on a folder of source tables."""
+"""The dashboard's tables, ready to run on a folder of source tables.
+
+Those that need only the star also run on a stored warehouse. ``iso3`` and ``year`` narrow a view.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkprint.analytics import countries, diet, production, rankings
+from forkprint.analytics import countries, dashboard, diet, production, rankings
 from forkprint.enrichment import meat
 from forkprint.sources.tables import Sources
-from forkprint.warehouse.star import open_star
+from forkprint.warehouse.store import open_star
 
 
 def country_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +23,16 @@ def dashboard_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.picker_choices(open_star(spark, data_dir, with_indicators=False))
 
 
+def dashboard_panels(spark: SparkSession, data_dir: str, iso3: str | None = None, year: int | None = None) -> DataFrame:
+    """The cards, timeline, categories and items of the country view."""
+    return dashboard.panels(open_star(spark, data_dir), dashboard.Request(iso3, year))
+
+
+def footprint_by_stage(spark: SparkSession, data_dir: str, iso3: str | None = None) -> DataFrame:
+    """Each country's yearly CO2 by life-cycle stage, its scarcity-weighted water use and eutrophying emissions."""
+    return countries.by_stage(open_star(spark, data_dir, with_indicators=False).narrowed(iso3))
+
+
 def country_snapshot_cards(
     spark: SparkSession,
     data_dir: str,
@@ -31,9 +44,9 @@ def country_snapshot_cards(
     return countries.snapshot_cards(open_star(spark, data_dir), year, region, metric)
 
 
-def country_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_timeline(spark: SparkSession, data_dir: str, iso3: str | None = None) -> DataFrame:
     """Each country's CO2 over the years, across its former and current names."""
-    timelines = countries.timelines(open_star(spark, data_dir))
+    timelines = countries.timelines(open_star(spark, data_dir).narrowed(iso3))
     return timelines.select("iso3", "year", "co2_total", "population", "co2_per_capita")
 
 
@@ -47,21 +60,29 @@ def country_distribution_position(spark: SparkSession, data_dir: str) -> DataFra
     return countries.distribution_positions(open_star(spark, data_dir))
 
 
-def production_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_by_category(
+    spark: SparkSession, data_dir: str, iso3: str | None = None, year: int | None = None
+) -> DataFrame:
     """Each country's food quantity by year and category."""
-    return production.by_category(open_star(spark, data_dir, with_indicators=False))
+    return production.by_category(open_star(spark, data_dir, with_indicators=False).narrowed(iso3, year))
 
 
-def production_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_by_item(
+    spark: SparkSession, data_dir: str, iso3: str | None = None, year: int | None = None
+) -> DataFrame:
     """Each country's foods of a year by quantity, with their CO2 factor."""
-    return production.ranked_items(open_star(spark, data_dir, with_indicators=False))
+    return production.ranked_items(open_star(spark, data_dir, with_indicators=False).narrowed(iso3, year))
 
 
 def scenario_exact_footprint(
-    spark: SparkSession, data_dir: str, variation_pct: float = production.DEFAULT_VARIATION_PCT
+    spark: SparkSession,
+    data_dir: str,
+    variation_pct: float = production.DEFAULT_VARIATION_PCT,
+    iso3: str | None = None,
+    year: int | None = None,
 ) -> DataFrame:
     """Each country's category footprint under a change in production."""
-    return production.exact_scenario(open_star(spark, data_dir, with_indicators=False), variation_pct)
+    return production.exact_scenario(open_star(spark, data_dir, with_indicators=False), variation_pct, iso3, year)
 
 
 def world_footprint_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

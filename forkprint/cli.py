@@ -13,8 +13,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from forkprint.ml.model_store import ModelStore
+from forkprint.plans.append import append_delivery
 from forkprint.plans.enrich import enrich
 from forkprint.plans.rebuild import STEP_GROUPS, apply_release, rebuild
+from forkprint.plans.refresh import refresh
 from forkprint.plans.study import run_study
 from forkprint.plans.train import SECTIONS, train_models
 from forkprint.runtime import log
@@ -95,6 +97,19 @@ def _merge_release(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(changes.groupBy("year", "action").count().orderBy("year", "action"))
 
 
+def _append(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Append a delivery of balance lines to the warehouse, leaving every stored row as it is."""
+    sources = Sources(spark, options.sources, elsewhere={"balance_long": options.delivery})
+    added = append_delivery(sources["balance_long"], sources, Warehouse(spark, options.warehouse))
+    return _deliver(added.groupBy("year").count().orderBy("year"))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the yearly refresh: enrich, rebuild the warehouse and train the models."""
+    refresh(Sources(spark, options.sources), options.folder, tune=not options.skip_tuning)
+    return 0
+
+
 def _study(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the exploratory study on the warehouse and store its tables."""
     run_study(Warehouse(spark, options.warehouse).star(), options.report_folder)
@@ -116,7 +131,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run one named query on the source tables."""
+    """Run one named query on the source tables, or on a stored warehouse if it needs only the star."""
     return _deliver(named_queries()[options.name](spark, options.sources, **dict(options.set)), options.save)
 
 
@@ -146,11 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--bounds", metavar="TABLE=[LOW,HIGH]", help="the rows expected in a table", **pairs)
 
     command("merge-release", _merge_release, "sources", "warehouse")
+    command("append", _append, "sources", "delivery", "warehouse")
     command("study", _study, "warehouse", "report_folder")
 
     training = command("train", _train, "warehouse", "models")
     training.add_argument("--only", choices=SECTIONS)
-    training.add_argument("--skip-tuning", action="store_true", help="keep the forest's default settings")
+    for trainer in (training, command("refresh", _refresh, "sources", "folder")):
+        trainer.add_argument("--skip-tuning", action="store_true", help="keep the forest's default settings")
 
     following = command("follow", _follow, "sources", "landing", "feed_folder")
     following.add_argument("--feed", choices=FEEDS, required=True)

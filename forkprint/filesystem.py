@@ -8,7 +8,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_TABLE_ENTRY = re.compile(r"part-|_temporary$|_journal$|\.spark-staging|\w+=")
+_TABLE_ENTRY = re.compile(r"part-|_temporary$|_journal$|_figures\.json$|\.spark-staging|\w+=")
 
 
 def _resolve(spark: SparkSession, path: str):

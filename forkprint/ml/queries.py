@@ -17,8 +17,9 @@ from forkprint.analytics.production import DEFAULT_VARIATION_PCT
 from forkprint.ml import clusters, datasets, scenarios, training
 from forkprint.ml.datasets import FOOTPRINT_TASK
 from forkprint.ml.encoding import Encoding
-from forkprint.ml.learners import Boosting, MeanBaseline, Ridge
+from forkprint.ml.learners import Boosting, Learner, MeanBaseline, Ridge
 from forkprint.ml.model_store import ModelStore, runs_table
+from forkprint.ml.per_capita import estimate_per_capita
 from forkprint.ml.profiles import (
     POINT_KEY,
     Profiles,
@@ -31,7 +32,7 @@ from forkprint.operators.ordering import place
 from forkprint.operators.small_results import small_table
 from forkprint.runtime import materialize, output_folder, together
 from forkprint.vocabulary import SEED
-from forkprint.warehouse.star import open_star
+from forkprint.warehouse.store import open_star
 
 _HOLD_OUT_COLUMNS = ("protocol", "model", "n_rows", "n_train", "n_test", "rmse", "mae", "r2")
 _SCORE_COLUMNS = ("z_quantity", "z_gdp", "z_urban", "z_population", "z_farmland")
@@ -98,16 +99,25 @@ def train_per_capita_model(spark: SparkSession, data_dir: str, out_dir: str | No
     return runs_table(spark, outcome.runs).select(*_HOLD_OUT_COLUMNS)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ridge, forest and boosting ranked by test R², with their five-fold cross-validation."""
-    runs = runs_table(spark, training.compare_families(open_star(spark, data_dir), _models(spark, out_dir)))
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    learners: Sequence[Learner] = training.COMPARED_LEARNERS,
+    n_folds: int = 5,
+) -> DataFrame:
+    """Ridge, forest and boosting ranked by test R², with their cross-validation."""
+    star, models = open_star(spark, data_dir), _models(spark, out_dir)
+    runs = runs_table(spark, training.compare_families(star, models, learners, n_folds))
     model_rank = place(F.desc("r2"), "model").alias("model_rank")
     return runs.select("model", "n_rows", "rmse", "mae", "r2", "cv_r2_mean", "cv_r2_std", model_rank)
 
 
-def forest_random_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Eight cross-validated settings of the footprint forest; saves the best."""
-    search = training.tune_forest(open_star(spark, data_dir), _models(spark, out_dir))
+def forest_random_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_trials: int = 8, n_folds: int = 3
+) -> DataFrame:
+    """Cross-validated random settings of the footprint forest; saves the best."""
+    search = training.tune_forest(open_star(spark, data_dir), _models(spark, out_dir), n_trials, n_folds)
     rows = [
         (number, *(settings[name] for name in training.FOREST_SPACE), *outcome)
         for number, settings, *outcome in search.outcomes()
@@ -116,9 +126,16 @@ def forest_random_search(spark: SparkSession, data_dir: str, out_dir: str | None
     return small_table(spark, rows, f"trial int, {settings_schema}, cv_r2 double, is_best boolean, test_r2 double")
 
 
-def best_model_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Twenty cross-validated settings of the model family that tests best; logs and saves the winner."""
-    search = training.tune_best_family(open_star(spark, data_dir), _models(spark, out_dir))
+def best_model_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    learners: Sequence[Learner] = training.COMPARED_LEARNERS,
+    n_trials: int = 20,
+    n_folds: int = 5,
+) -> DataFrame:
+    """Cross-validated random settings of the model family that tests best; logs and saves the winner."""
+    search = training.tune_best_family(open_star(spark, data_dir), _models(spark, out_dir), learners, n_trials, n_folds)
     family = search.winner.learner.family
     rows = [(number, family, json.dumps(settings), *outcome) for number, settings, *outcome in search.outcomes()]
     schema = "trial int, model string, settings string, cv_r2 double, is_best boolean, test_r2 double"
@@ -140,21 +157,32 @@ def score_item_footprints(spark: SparkSession, data_dir: str, out_dir: str | Non
     return scenarios.score_items(star, training.saved_footprint_forest(star, _models(spark, out_dir)))
 
 
+def score_per_capita_footprints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The saved per-head model's CO2 for every country and year with indicators, whether or not it reports food."""
+    return estimate_per_capita(open_star(spark, data_dir), _models(spark, out_dir))
+
+
 def scenario_predicted_footprint(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, variation_pct: float = DEFAULT_VARIATION_PCT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    variation_pct: float = DEFAULT_VARIATION_PCT,
+    iso3: str | None = None,
+    year: int | None = None,
 ) -> DataFrame:
     """Each country's predicted category footprint before and after a change in production."""
     star = open_star(spark, data_dir)
     model = training.saved_footprint_forest(star, _models(spark, out_dir))
-    return scenarios.predicted_scenario(star, model, variation_pct)
+    return scenarios.predicted_scenario(star.narrowed(iso3, year), model, variation_pct)
 
 
 def scenario_sensitivity_curve(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None, iso3: str | None = None
 ) -> DataFrame:
     """Each country's category footprint from 80% less to 200% more production, by the model and exactly."""
     star = open_star(spark, data_dir)
-    return scenarios.sensitivity_curve(star, training.saved_footprint_forest(star, _models(spark, out_dir)), year)
+    model = training.saved_footprint_forest(star, _models(spark, out_dir))
+    return scenarios.sensitivity_curve(star.narrowed(iso3), model, year)
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> Profiles:
@@ -201,10 +229,11 @@ def cluster_assign_latest(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def country_detail_cards(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None, iso3: str | None = None
 ) -> DataFrame:
     """Each country's key figures and cluster profile in one year, by default the latest."""
-    return clusters.detail_cards(*_summary_and_model(spark, data_dir, out_dir, year))
+    cards = clusters.detail_cards(*_summary_and_model(spark, data_dir, out_dir, year))
+    return cards if iso3 is None else cards.where(F.col("iso3") == iso3)
 
 
 def _summary_and_model(spark: SparkSession, data_dir: str, out_dir: str | None, year: int | None) -> list:

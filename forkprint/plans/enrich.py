@@ -10,32 +10,42 @@ from pyspark.sql import functions as F
 
 from forkprint.enrichment import meat
 from forkprint.enrichment.balances import publish_balances
-from forkprint.enrichment.indicators import publish_indicators
+from forkprint.enrichment.indicators import publish_indicators, service_codes
 from forkprint.runtime import materialize
 from forkprint.sources.meat_files import current_meat_supply, meat_records
+from forkprint.sources.service_pages import country_records, current_countries
 from forkprint.sources.tables import Sources
 
 REQUIRED_TABLES = ("balance_history", "balance_recent", "downloads", "area_overrides", "product_factors")
+EXPORTS = ("balance_long", "socio_series", "meat_supply")
 
 
-def enrich(sources: Sources, out_dir: str) -> DataFrame:
+def enrich(sources: Sources, out_dir: str, use_landed_meat: bool = True) -> DataFrame:
     """Export balances, indicators and meat to ``out_dir``, and return the rows, places and years of each."""
     sources.require(REQUIRED_TABLES)
     balances = publish_balances(sources["balance_history"], sources["balance_recent"], out_dir)
     indicators = publish_indicators(sources["downloads"], balances, sources["area_overrides"], out_dir)
-    eaten = meat.publish_meat(_meat_sources(sources, balances, indicators), sources["product_factors"], out_dir)
-    exports = (("balance_long", balances, "area"), ("socio_series", indicators, "iso3"), ("meat_supply", eaten, "iso3"))
-    return reduce(DataFrame.union, (_extent(*export) for export in exports))
-
-
-def _meat_sources(sources: Sources, balances: DataFrame, indicators: DataFrame) -> Iterator[DataFrame]:
-    """The meat supplies in order of preference: downloaded files, a landed table, and last the balances."""
-    yield materialize(current_meat_supply(meat_records(sources["downloads"])))
-    if "meat_supply" in sources:
-        yield meat.first_supply_lines(sources["meat_supply"])
-    countries = indicators.select("area", "iso3").distinct()
-    derived = meat.supply_from_balances(balances, countries, indicators.select("iso3", "year", "population"))
-    yield derived.withColumnRenamed("area", "entity")
+
+    def meat_sources() -> Iterator[DataFrame]:
+        """In order of preference: downloaded files, a landed table, and last the balances."""
+        yield materialize(current_meat_supply(meat_records(sources["downloads"])))
+        if use_landed_meat and "meat_supply" in sources:
+            yield meat.first_supply_lines(sources["meat_supply"])
+        yield _meat_from_balances(sources, balances, indicators)
+
+    eaten = meat.publish_meat(meat_sources(), sources["product_factors"], out_dir)
+    return reduce(DataFrame.union, map(_extent, EXPORTS, (balances, indicators, eaten), ("area", "iso3", "iso3")))
+
+
+def _meat_from_balances(sources: Sources, balances: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Meat per head of each country and year, added up over all the names under which it reports."""
+    listed = current_countries(country_records(sources["downloads"]))
+    countries = materialize(service_codes(balances, sources["area_overrides"], listed).dropna(subset="iso3"))
+    return (
+        meat.supply_from_balances(balances, countries, indicators.select("iso3", "year", "population"))
+        .groupBy("iso3", "year")
+        .agg(F.min("area").alias("entity"), *(F.sum(name).alias(name) for name in meat.QUANTITIES))
+    )
 
 
 def _extent(name: str, rows: DataFrame, place: str) -> DataFrame:

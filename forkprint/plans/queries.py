@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forkprint.ml.model_store import ModelStore
 from forkprint.plans.enrich import enrich
-from forkprint.plans.rebuild import rebuild
+from forkprint.plans.rebuild import load_dimensions, load_facts, rebuild, release_report
+from forkprint.plans.refresh import refresh
 from forkprint.plans.study import run_study
 from forkprint.plans.train import train_models
 from forkprint.runtime import output_folder
 from forkprint.sources.tables import Sources
-from forkprint.warehouse.star import open_star
-from forkprint.warehouse.store import Warehouse
+from forkprint.warehouse.store import FOOTPRINTS, Warehouse, open_star
 
 
 def source_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,6 +27,20 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.inventory()
 
 
+def release_footprint_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the newest bulk release to the whole warehouse, and show what it did to each year's facts and CO2."""
+    sources, warehouse = Sources(spark, data_dir), Warehouse(spark, output_folder(spark, out_dir))
+    if not warehouse.holds(FOOTPRINTS):
+        load_dimensions(sources, warehouse)
+        load_facts(sources, warehouse)
+    return release_report(sources, warehouse)
+
+
+def yearly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, tune: bool = False) -> DataFrame:
+    """Enrich the downloads, rebuild the warehouse from them, retrain the models and label every country-year."""
+    return refresh(Sources(spark, data_dir), output_folder(spark, out_dir), tune).drop("co2_animal", "population")
+
+
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run and store the whole exploratory study, and list every figure in it."""
     return run_study(open_star(spark, data_dir), output_folder(spark, out_dir))

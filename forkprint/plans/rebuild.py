@@ -80,13 +80,25 @@ def apply_release(sources: Sources, warehouse: Warehouse) -> DataFrame:
     production = warehouse.read(store.PRODUCTION).where(F.col("year").isin(*year_columns(release).values()))
     new_items = production.select("item").distinct().join(warehouse.read(store.PRODUCTS), "item", "left_anti")
     new_products = product_dimension(new_items, sources["category_rules"], sources["product_factors"])
-    warehouse.append(store.PRODUCTS, new_products)
+    warehouse.append_missing(store.PRODUCTS, new_products, ["item"])
     factors = load.load_factors(sources, warehouse)
     footprints = facts.footprint_fact(production.where(F.col("element") == facts.FOOD), factors)
-    warehouse.yearly(store.FOOTPRINTS).replace_periods(footprints)
+    warehouse.yearly(store.FOOTPRINTS).replace_folders(footprints)
     return changes
 
 
+def release_report(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Run :func:`apply_release`, and give for each year that it changed the rows affected and the CO2 around it."""
+
+    def yearly_co2(name: str) -> DataFrame:
+        return warehouse.read(store.FOOTPRINTS).groupBy("year").agg(F.sum("co2_total_kg").alias(name))
+
+    before = materialize(yearly_co2("co2_before_kg"))
+    counts = (F.count_if(F.col("action") == action).alias(f"n_{action}") for action in ("inserted", "updated"))
+    changes = apply_release(sources, warehouse).groupBy("year").agg(*counts)
+    return changes.join(before, "year", "left").join(yearly_co2("co2_after_kg"), "year", "left")
+
+
 def reload_facts(raw: Sources, warehouse: Warehouse) -> DataFrame:
     """Replace the facts from newer raw data, check their keys and return :func:`yearly_load_report`."""
     _, countries = together(raw.spark, lambda: load_facts(raw, warehouse), lambda: materialize(source_countries(raw)))

@@ -17,7 +17,8 @@ from forkprint.sources.tables import Sources
 from forkprint.vocabulary import SEED
 from forkprint.warehouse.dimensions import indicator_series
 from forkprint.warehouse.facts import LINE_KEY
-from forkprint.warehouse.star import open_star, source_countries, source_products
+from forkprint.warehouse.star import source_countries, source_products
+from forkprint.warehouse.store import open_star
 
 
 def source_exploration_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

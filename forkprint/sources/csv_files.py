@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forkprint.filesystem import replacing
 from forkprint.sources.columns import clean_header
@@ -22,17 +26,56 @@ _DIALECT = {
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def read_csv(spark: SparkSession, path: str, type_of: Callable[[str], str], encoding: str = UTF_8) -> DataFrame:
-    """Read a CSV file, or a folder of parts with one header, under cleaned column names.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    type_of: Callable[[str], str],
+    encoding: str = UTF_8,
+    unreadable: Observation | None = None,
+) -> DataFrame:
+    """Read a CSV file, or a folder of parts, under cleaned column names.
 
-    ``type_of`` gives the type of each cleaned name, so nothing is inferred from the data. A quoted
-    field may span lines, which makes a file one task's work: land a large source as many parts.
+    Parts are matched by these names, and must all have the same ones. ``type_of`` gives the type of
+    each, so nothing is inferred from the data. A cell that does not fit its type becomes null, and
+    ``unreadable`` counts these per column. Files are split among tasks, except those in which a
+    quoted field spans lines.
     """
-    options = {**_DIALECT, "multiLine": True, "encoding": encoding}
-    names = [clean_header(header) for header in spark.read.options(**options).csv(path).columns]
-    if not names or not all(names) or len(set(names)) < len(names):
-        raise ValueError(f"The headers of {path} do not give distinct column names: {names}")
-    return spark.read.options(**options).schema(", ".join(f"`{name}` {type_of(name)}" for name in names)).csv(path)
+    layouts = _layouts(spark, path)
+    if not layouts:
+        raise ValueError(f"{path} has no header.")
+    parts = [_read_as_text(spark, files, encoding, spans_lines) for spans_lines, files in layouts]
+    if len({frozenset(part.columns) for part in parts}) > 1:
+        raise ValueError(f"The parts of {path} have different columns: {[part.columns for part in parts]}")
+    text = reduce(DataFrame.unionByName, parts)
+    typed = {name: F.col(name).try_cast(type_of(name)) for name in text.columns}
+    if unreadable is not None:
+        text = text.observe(unreadable, *((F.count(name) - F.count(value)).alias(name) for name, value in typed.items()))
+    return text.withColumns(typed)
+
+
+def _layouts(spark: SparkSession, path: str) -> list[tuple[bool, list[str]]]:
+    """The files grouped by their header line and by whether some line leaves a quote open."""
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    opening = F.first(F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(line)), ignorenulls=True)
+    layouts = (
+        spark.read.text(path)
+        .where(F.trim(line) != "")
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(opening.alias("header"), F.bool_or(n_quotes % 2 == 1).alias("spans_lines"))
+        .groupBy("header", "spans_lines")
+        .agg(F.sort_array(F.collect_list("file")).alias("files"))
+    )
+    return sorted(layouts.drop("header").collect(), key=lambda layout: layout.files)
+
+
+def _read_as_text(spark: SparkSession, files: list[str], encoding: str, spans_lines: bool) -> DataFrame:
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+    options = {**_DIALECT, "multiLine": spans_lines, "encoding": encoding}
+    names = [clean_header(header) for header in spark.read.options(**options).csv(paths[0]).columns]
+    if not all(names) or len(set(names)) < len(names):
+        raise ValueError(f"The headers of {files[0]} do not give distinct column names: {names}")
+    return spark.read.options(**options).schema(", ".join(f"`{name}` string" for name in names)).csv(paths)
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> None:

@@ -1,68 +1,86 @@
-"""A Parquet table partitioned by period, which can be updated in place and survive a stop."""
+"""A partitioned Parquet table that can be updated in place and survive a stop."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkprint import filesystem
 from forkprint.operators.small_results import small_table
+from forkprint.runtime import materialize
 from forkprint.sources.tables import replace_table
 
 _PENDING, _APPLIED = "pending", "applied"
+_SHUFFLE_PARTITIONS_PER_BUCKET = 256
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """One folder per ``period``, such as a year, with the rows of each file sorted by ``sort_by``.
+    """One folder per ``period``, such as a year, and per hash bucket of ``bucket_by``; either may be left out.
 
-    A filter on the period skips folders and one on the first sort column skips row groups. There
-    must be a single writer at a time.
+    A filter on the period skips folders and one on the first of ``sort_by`` skips row groups. A new
+    table gets at least ``min_buckets``, and more in a session that is set up for much data. Their
+    number stands in the folder names, as in ``bucket=3-of-8``, and is kept from then on.
+
+    ``on_merge`` is given the new content of the folders that a merge rewrote, for tables derived
+    from this one. It is part of the merge, and is repeated with it after a stop. There must be a
+    single writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    period: str
+    period: str | None = None
     sort_by: Sequence[str] = ()
+    bucket_by: str | None = None
+    min_buckets: int = 1
+    on_merge: Callable[[DataFrame], None] | None = None
 
-    def read(self, periods: Sequence | None = None) -> DataFrame:
-        """The stored rows, of all periods or the given ones; none before the first write."""
-        if not filesystem.exists(self.spark, self.path):
-            return small_table(self.spark, [], self.schema)
-        rows = self._conform(self.spark.read.schema(self.schema).parquet(self.path))
-        return rows if periods is None else rows.where(F.col(self.period).isin(list(periods)))
+    def read(self) -> DataFrame:
+        """The stored rows; none before the first write. An interrupted merge is read as if it had finished."""
+        rows = self._stored()
+        if self.is_interrupted():
+            rows = rows.where(~self._in_folders_of(self._journal_rows())).unionByName(self._journal_rows())
+        return self._conform(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table."""
-        self._writer(rows, "static").parquet(self.path)
+        self._writer(self._bucketed(rows, anew=True), "static").parquet(self.path)
 
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the periods that they cover. They must not be derived from this table."""
-        self._writer(rows, "dynamic").parquet(self.path)
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of the folders that they fall in. They must not be derived from this table."""
+        self._writer(self._bucketed(rows), "dynamic").parquet(self.path)
 
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
-        """Rewrite the periods that ``incoming`` touches as ``combine(stored, incoming)`` and return them.
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files."""
+        self._writer(self._bucketed(rows), "static").mode("append").parquet(self.path)
 
-        Swapping folders is not atomic, so the new content goes to a journal first. A merge that was
+    def merge(
+        self, incoming: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Upsert ``incoming`` by a ``key`` without nulls, and rewrite only the folders in which a row changes.
+
+        ``resolve`` reduces stored and incoming rows to one per key; without it, the incoming ones win.
+        Swapping folders is not atomic, so their new content goes to a journal first. A merge that was
         stopped half-way is completed from there by the next one, and no stored row can be lost.
         """
         self.recover()
-        periods = [row[0] for row in incoming.select(self.period).distinct().collect()]
-        if not periods:
-            return periods
-        merged = combine(self.read(periods), self._conform(incoming))
-        if filesystem.exists(self.spark, self.path):
-            replace_table(merged, self._journal("rows"))
-            filesystem.write_text(self.spark, self._journal("state"), _PENDING)
-            self.recover()
-        else:
-            self.replace_periods(merged)
-        return periods
+        key, changes = list(key), materialize(self._conform(incoming))
+        if resolve:
+            rivals = self._beside(changes).join(changes, key, "left_semi")
+            changes = materialize(self._conform(resolve(changes.unionByName(rivals))).subtract(self._conform(rivals)))
+        if changes.isEmpty():
+            return
+        merged = self._bucketed(self._beside(changes).join(changes, key, "left_anti").unionByName(changes))
+        if not filesystem.exists(self.spark, self.path):
+            filesystem.write_text(self.spark, f"{self.path}/_SUCCESS", "")
+        replace_table(merged, self._journal("rows"))
+        filesystem.write_text(self.spark, self._journal("state"), _PENDING)
+        self.recover()
 
     def is_interrupted(self) -> bool:
         """Whether the journal holds a merge that is not known to be complete."""
@@ -72,17 +90,53 @@ class PartitionedTable:
     def recover(self) -> None:
         """Complete an interrupted merge, if there is one."""
         if self.is_interrupted():
-            self.replace_periods(self.spark.read.schema(self.schema).parquet(self._journal("rows")))
+            self.replace_folders(self._journal_rows())
+            if self.on_merge:
+                self.on_merge(self._journal_rows())
             filesystem.write_text(self.spark, self._journal("state"), _APPLIED)
 
+    @property
+    def _partitions(self) -> list[str]:
+        return [name for name in (self.period, self.bucket_by and "bucket") if name]
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, bucket string" if self.bucket_by else self.schema
+
+    def _stored(self) -> DataFrame:
+        if not filesystem.exists(self.spark, self.path):
+            return small_table(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(self.path)
+
     def _journal(self, part: str) -> str:
         return f"{self.path}/_journal/{part}"
 
+    def _journal_rows(self) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(self._journal("rows"))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.schema).names)
 
-    def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
-        # Rebalancing gives each period few files, yet splits a period that is too large for one task.
-        laid_out = self._conform(rows).hint("rebalance", self.period).sortWithinPartitions(self.period, *self.sort_by)
+    def _bucketed(self, rows: DataFrame, anew: bool = False) -> DataFrame:
+        """The rows as they are stored. Those that bring their ``bucket`` along keep it."""
+        if self.bucket_by and "bucket" not in rows.columns:
+            earlier = None if anew else self._stored().select("bucket").first()
+            by_session = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET
+            n_buckets = int(earlier.bucket.rpartition("-")[2]) if earlier else max(self.min_buckets, by_session)
+            bucket = F.concat(F.pmod(F.xxhash64(self.bucket_by), n_buckets), F.lit(f"-of-{n_buckets}"))
+            rows = rows.withColumn("bucket", bucket)
+        return rows.select(*StructType.fromDDL(self._stored_schema).names)
+
+    def _in_folders_of(self, bucketed: DataFrame) -> Column:
+        folder = F.concat_ws("/", *self._partitions)
+        return folder.isin([name for (name,) in bucketed.select(folder).distinct().collect()])
+
+    def _beside(self, rows: DataFrame) -> DataFrame:
+        """What is stored in the folders that ``rows`` fall in."""
+        return self._conform(self._stored().where(self._in_folders_of(self._bucketed(rows))))
+
+    def _writer(self, bucketed: DataFrame, overwrite: str) -> DataFrameWriter:
+        # Rebalancing gives each folder few files, yet splits one that is too large for a task.
+        laid_out = bucketed.hint("rebalance", *self._partitions).sortWithinPartitions(*self._partitions, *self.sort_by)
         writer = filesystem.replacing(laid_out, self.path)
-        return writer.option("partitionOverwriteMode", overwrite).partitionBy(self.period)
+        return writer.option("partitionOverwriteMode", overwrite).partitionBy(*self._partitions)

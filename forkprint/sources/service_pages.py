@@ -25,14 +25,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def _records(downloads: DataFrame, kind: str, schema: str) -> DataFrame:
     """One row per record with its ``position``; a page without records gives one row of nulls."""
-    # The parser only reaches the closing flag if the body is one complete JSON value.
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "page array<string>, complete boolean, _corrupt_record string", _STRICT_JSON)
-    sound = F.col("parsed.complete") & F.isnull("parsed._corrupt_record")
-    records = F.when(sound, F.from_json(F.get("parsed.page", 1), "array<string>"))
+    # The parser only reaches the seal after one complete JSON value, and no body can spell out its own hash.
+    seal = F.sha2("body", 256)
+    wrapped = F.concat(F.lit('{"pages":['), "body", F.lit(',["'), seal, F.lit('"]]}'))
+    parsed = F.from_json(wrapped, "pages array<array<string>>, _corrupt_record string", _STRICT_JSON)
+    pages = F.col("parsed.pages")
+    is_one_value = (F.size(pages) == 2) & (F.get(pages, 1) == F.array(seal)) & F.isnull("parsed._corrupt_record")
+    sound = is_one_value & F.isnotnull(F.get_json_object("body", "$[1][*]"))
+    records = F.when(sound, F.from_json(F.get(F.get(pages, 0), 1), "array<string>"))
     return (
         downloads.where(F.col("kind") == kind)
-        .select("download_id", "fetched_at", parsed.alias("parsed"))
+        .select("download_id", "fetched_at", "body", parsed.alias("parsed"))
         .select("download_id", "fetched_at", F.posexplode_outer(records).alias("position", "record"))
         .select(*RECENCY, F.inline_outer(F.array(F.from_json("record", schema))))
     )

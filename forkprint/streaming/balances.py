@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,15 @@ from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
 from forkprint.sources.partitioned import PartitionedTable
 from forkprint.sources.tables import Sources
-from forkprint.streaming.feed import Feed
+from forkprint.streaming.feed import MIN_BUCKETS, Feed
 from forkprint.warehouse import facts, store
 from forkprint.warehouse.dimensions import country_dimension
 from forkprint.warehouse.star import Star
 from forkprint.warehouse.store import Warehouse
 
+# The production fact is also partitioned by year, so a few buckets already make many folders.
+_MIN_FACT_BUCKETS = 4
+
 
 class ProductionFeed(Feed):
     """The production fact. The areas of each delivery are resolved as they come, new ones included."""
@@ -26,7 +31,7 @@ class ProductionFeed(Feed):
         super().__init__(spark, folder)
         self.overrides = overrides
         self.registry = registry
-        self.fact = Warehouse(spark, folder).yearly(store.PRODUCTION)
+        self.fact = Warehouse(spark, folder).yearly(store.PRODUCTION, _MIN_FACT_BUCKETS)
 
     @classmethod
     def from_sources(cls, sources: Sources, folder: str) -> ProductionFeed:
@@ -35,7 +40,7 @@ class ProductionFeed(Feed):
     def absorb(self, delivery: DataFrame, number: int) -> None:
         countries = materialize(country_dimension(delivery, self.overrides, self.registry).select("area"))
         lines = facts.with_ids(facts.valid_lines(delivery)).join(countries, "area", "left_semi")
-        self.fact.merge(lines, lambda stored, new: keep_first(stored.unionByName(new), facts.LINE_KEY))
+        self.fact.merge(lines, facts.LINE_KEY, partial(keep_first, keys=facts.LINE_KEY))
 
     def current(self) -> DataFrame:
         return self.fact.read().drop("country_id", "product_id")
@@ -54,9 +59,14 @@ class CountryFootprintFeed(Feed):
         self.countries = countries
         self.factors = factors
         lines_schema = "country_id bigint, year int, product_id bigint, line_id bigint, quantite_1000t double"
-        totals_schema = "area string, year int, n_items bigint, quantite_total double, co2_total double"
-        self.lines = PartitionedTable(spark, f"{folder}/food_lines", lines_schema, "year")
-        self.totals = PartitionedTable(spark, f"{folder}/country_totals", totals_schema, "year")
+        totals_schema = (
+            "country_id bigint, area string, year int, n_items bigint, quantite_total double, co2_total double"
+        )
+        by_country = partial(PartitionedTable, spark, bucket_by="country_id", min_buckets=MIN_BUCKETS)
+        self.totals = by_country(f"{folder}/country_totals", totals_schema)
+        self.lines = by_country(
+            f"{folder}/food_lines", lines_schema, on_merge=lambda lines: self.totals.replace_folders(self._sum(lines))
+        )
 
     @classmethod
     def from_sources(cls, sources: Sources, folder: str) -> CountryFootprintFeed:
@@ -64,16 +74,17 @@ class CountryFootprintFeed(Feed):
         return cls(sources.spark, folder, star.countries, star.products)
 
     def absorb(self, delivery: DataFrame, number: int) -> None:
-        years = self.lines.merge(
-            facts.food_lines(delivery),
-            lambda stored, new: keep_first(stored.unionByName(new), facts.FOOTPRINT_KEY),
-        )
-        self.totals.replace_periods(
-            facts.with_impacts(self.lines.read(years), self.factors)
-            .groupBy("country_id", "year")
-            .agg(F.count("*").alias("n_items"), F.sum("quantite_1000t").alias("quantite_total"), total_co2())
-            .join(self.countries, "country_id")
-        )
+        self.lines.merge(facts.food_lines(delivery), facts.FOOTPRINT_KEY, partial(keep_first, keys=facts.FOOTPRINT_KEY))
 
     def current(self) -> DataFrame:
-        return self.totals.read()
+        totals = self._sum(self.lines.read()) if self.lines.is_interrupted() else self.totals.read()
+        return totals.select("area", "year", "n_items", "quantite_total", "co2_total")
+
+    def _sum(self, lines: DataFrame) -> DataFrame:
+        """The totals of whole countries, in the buckets of their lines."""
+        return (
+            facts.with_impacts(lines, self.factors)
+            .groupBy(*(name for name in ("bucket", "country_id", "year") if name in lines.columns))
+            .agg(F.count("*").alias("n_items"), F.sum("quantite_1000t").alias("quantite_total"), total_co2())
+            .join(self.countries.select("country_id", "area"), "country_id")
+        )

@@ -2,7 +2,7 @@
 
 No row is ever too late, so there is no watermark, and the state lives in the tables rather than in
 a state store that could never be trimmed. Every fold is a minimum, a maximum or a set union. A
-delivery that is replayed after a stop therefore changes nothing, and neither does the order.
+delivery that is replayed after a stop therefore writes nothing, and the order does not matter.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from forkprint.runtime import scratch_scope
 from forkprint.sources.tables import FIXED_SCHEMAS, Sources
 
+# A delivery for one country rewrites only that country's bucket of a table.
+MIN_BUCKETS = 16
+
 
 class Feed(ABC):
     """Stored tables under ``folder`` that follow the Parquet files of one source table."""

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkprint.functions.numbers import decade
 from forkprint.runtime import materialize, together
 from forkprint.sources import service_pages
 from forkprint.sources.downloads import RECENCY, report_empty_downloads
 from forkprint.sources.partitioned import PartitionedTable
-from forkprint.streaming.feed import Feed
+from forkprint.streaming.feed import MIN_BUCKETS, Feed
 from forkprint.vocabulary import INDICATORS
 
 # A stored value keeps its origin in front, so that the greater of two cells is the more recent one.
 _CELL = "struct<fetched_at: timestamp_ntz, download_id: bigint, position: int, value: double>"
-_KEY = ("decade", "iso3", "year")
+_KEY = ("iso3", "year")
 
 
 class IndicatorFeed(Feed):
@@ -25,16 +24,18 @@ class IndicatorFeed(Feed):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "decade int, iso3 string, year int, " + ", ".join(f"{name} {_CELL}" for name in INDICATORS)
-        self.table = PartitionedTable(spark, f"{folder}/indicators", schema, "decade", ("iso3", "year"))
+        schema = "iso3 string, year int, " + ", ".join(f"{name} {_CELL}" for name in INDICATORS)
+        self.table = PartitionedTable(
+            spark, f"{folder}/indicators", schema, sort_by=_KEY, bucket_by="iso3", min_buckets=MIN_BUCKETS
+        )
 
     def absorb(self, delivery: DataFrame, number: int) -> None:
         records = materialize(service_pages.indicator_records(delivery))
         cells = {name: F.when(F.col("indicator") == name, F.struct(*RECENCY, "value")) for name in INDICATORS}
-        revisions = service_pages.observations(records).withColumns({"decade": decade("year"), **cells})
+        revisions = service_pages.observations(records).withColumns(cells)
         together(
             self.spark,
-            lambda: self.table.merge(revisions, _most_recent),
+            lambda: self.table.merge(revisions, _KEY, _most_recent),
             lambda: report_empty_downloads(records, f"{self.folder}/empty_pages/delivery={number}"),
         )
 
@@ -47,5 +48,5 @@ class IndicatorFeed(Feed):
         )
 
 
-def _most_recent(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    return stored.unionByName(revisions).groupBy(*_KEY).agg(*(F.max(name).alias(name) for name in INDICATORS))
+def _most_recent(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*_KEY).agg(*(F.max(name).alias(name) for name in INDICATORS))

@@ -25,8 +25,14 @@ class DailyDietFeed(Feed):
         self.foods = foods
         ledger_schema = "week date, saved_day date, menu_id bigint, co2_daily double"
         days_schema = "week date, saved_day date, n_menus bigint, mean_co2_daily double, max_co2_daily double"
-        self.ledger = PartitionedTable(spark, f"{folder}/menu_ledger", ledger_schema, "week")
         self.days = PartitionedTable(spark, f"{folder}/menu_days", days_schema, "week")
+        self.ledger = PartitionedTable(
+            spark,
+            f"{folder}/menu_ledger",
+            ledger_schema,
+            "week",
+            on_merge=lambda menus: self.days.replace_folders(_daily_figures(menus)),
+        )
 
     @classmethod
     def from_sources(cls, sources: Sources, folder: str) -> DailyDietFeed:
@@ -35,16 +41,19 @@ class DailyDietFeed(Feed):
     def absorb(self, delivery: DataFrame, number: int) -> None:
         menus = delivery.withColumn("saved_day", F.col("saved_at").cast("date"))
         footprints = menu_footprints(menus, self.foods, ["saved_day"]).withColumn("week", F.trunc("saved_day", "week"))
-        weeks = self.ledger.merge(footprints, lambda stored, new: stored.unionByName(new).dropDuplicates(["menu_id"]))
-        self.days.replace_periods(
-            self.ledger.read(weeks)
-            .groupBy("week", "saved_day")
-            .agg(
-                F.count("*").alias("n_menus"),
-                F.avg("co2_daily").alias("mean_co2_daily"),
-                F.max("co2_daily").alias("max_co2_daily"),
-            )
-        )
+        self.ledger.merge(footprints, ["menu_id"], _one_per_menu)
 
     def current(self) -> DataFrame:
-        return self.days.read().drop("week")
+        return (_daily_figures(self.ledger.read()) if self.ledger.is_interrupted() else self.days.read()).drop("week")
+
+
+def _one_per_menu(menus: DataFrame) -> DataFrame:
+    return menus.groupBy("week", "saved_day", "menu_id").agg(F.min("co2_daily").alias("co2_daily"))
+
+
+def _daily_figures(menus: DataFrame) -> DataFrame:
+    return menus.groupBy("week", "saved_day").agg(
+        F.count("*").alias("n_menus"),
+        F.avg("co2_daily").alias("mean_co2_daily"),
+        F.max("co2_daily").alias("max_co2_daily"),
+    )

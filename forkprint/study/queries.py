@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forkprint.runtime import materialize
 from forkprint.sources.tables import Sources
 from forkprint.study import footprints, hypotheses, panel
-from forkprint.warehouse.star import open_star
+from forkprint.warehouse.store import open_star
 
 
 def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.runtime import materialize, report
+from forkprint.sources.json_files import write_json
 from forkprint.sources.tables import Sources
 from forkprint.warehouse import dimensions, facts, store
 from forkprint.warehouse.star import source_products
@@ -55,15 +56,19 @@ def load_production(sources: Sources, warehouse: Warehouse, products: DataFrame
 
 
 def load_footprints(food: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load the footprint fact from ``food`` quantities and the stored factors."""
+    """Load the footprint fact from ``food`` quantities and the stored factors, with its figures beside it."""
     footprints = warehouse.write(store.FOOTPRINTS, facts.footprint_fact(food, warehouse.read(store.PRODUCT_FACTORS)))
-    report(
+    series = footprints.groupBy("country_id", "product_id").agg(
+        F.count("*").alias("n_rows"), F.count("co2_total_kg").alias("n_with_co2")
+    )
+    figures = report(
         "Footprints",
-        footprints,
-        n_rows=F.count("*"),
+        series,
+        n_rows=F.coalesce(F.sum("n_rows"), F.lit(0)),
         countries=F.count_distinct("country_id"),
-        years=F.count_distinct("year"),
+        years=footprints.agg(F.count_distinct("year")).scalar(),
         items=F.count_distinct("product_id"),
-        share_with_co2=F.try_divide(F.count("co2_total_kg"), F.count("*")),
+        share_with_co2=F.try_divide(F.sum("n_with_co2"), F.sum("n_rows")),
     )
+    write_json(warehouse.spark, f"{warehouse.path(store.FOOTPRINTS)}/_figures.json", figures)
     return footprints

@@ -13,8 +13,7 @@ from forkprint.sources.tables import Sources
 from forkprint.vocabulary import INDICATORS
 from forkprint.warehouse import facts, load, store
 from forkprint.warehouse.release import annotate_changes, merge_release
-from forkprint.warehouse.star import open_star
-from forkprint.warehouse.store import Warehouse
+from forkprint.warehouse.store import Warehouse, open_star
 
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Sources, Warehouse]:

@@ -15,7 +15,7 @@ from forkprint.warehouse.store import Warehouse
 def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the cells of a wide ``release`` and return what changed, with ``previous_1000t`` and ``action``.
 
-    Only the years in which something changes are rewritten, so merging a release twice writes nothing.
+    Only the folders in which something changes are rewritten, so merging a release twice writes nothing.
     """
     fact = warehouse.yearly(store.PRODUCTION)
     fact.recover()
@@ -26,10 +26,7 @@ def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:
         .join(stored.select(*LINE_KEY, F.col("quantite_1000t").alias("previous_1000t")), list(LINE_KEY), "left")
         .where(~F.col("quantite_1000t").eqNullSafe(F.col("previous_1000t")))
     )
-    fact.merge(
-        changes,
-        lambda kept, new: kept.join(new, list(LINE_KEY), "left_anti").unionByName(new),
-    )
+    fact.merge(changes, LINE_KEY)
     action = F.when(F.isnull("previous_1000t"), "inserted").otherwise("updated")
     return changes.select(*LINE_KEY, "previous_1000t", action.alias("action"))
 

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import decade
+from forkprint.operators.small_results import collect_if_small
 from forkprint.runtime import materialize, together
 from forkprint.sources.tables import Sources
 from forkprint.vocabulary import ANIMAL_CATEGORIES, INDICATORS
 from forkprint.warehouse import dimensions, facts
 
 PRODUCT_ATTRIBUTES = ("product_id", "item", "category", *facts.IMPACT_FACTORS.values())
+RATED_PRODUCT = ("product_id", "item", "category", *facts.FACTORS)
+
+_MAX_PUSHED_IDS = 1000
 
 
 def is_animal() -> Column:
@@ -51,21 +55,24 @@ class Star:
         The dimensions are written to scratch space first, so that their measured size decides how
         they are joined. The footprints remain a plan over the balances, open to pushed-down filters.
         """
-        balances = sources["balance_long"]
+        both_lists = sources["balance_long"].groupingSets([["area"], ["item"]], "area", "item")
+        names = materialize(both_lists.count())
 
         def countries() -> DataFrame:
-            return materialize(source_countries(sources))
+            overrides, registry = sources["area_overrides"], sources["country_registry"]
+            return materialize(dimensions.country_dimension(names, overrides, registry))
 
         def products() -> DataFrame:
-            factors = facts.factors_by_name(sources["product_factors"])
-            rated = source_products(sources).join(factors, "factor_name", "left")
-            return materialize(rated.select(*PRODUCT_ATTRIBUTES))
+            matched = dimensions.product_dimension(names, sources["category_rules"], sources["product_factors"])
+            rated = matched.join(facts.factors_by_name(sources["product_factors"]), "factor_name", "left")
+            return materialize(rated.select(*RATED_PRODUCT))
 
         def indicators() -> DataFrame | None:
             return materialize(dimensions.indicators_by_code(sources["socio_series"])) if with_indicators else None
 
         country_rows, product_rows, indicator_rows = together(sources.spark, countries, products, indicators)
-        footprints = facts.with_impacts(facts.food_quantities(balances), product_rows)
+        food = facts.food_quantities(sources["balance_long"])
+        footprints = facts.with_impacts(food, product_rows.select(*PRODUCT_ATTRIBUTES))
         return cls(footprints, country_rows, product_rows, indicator_rows)
 
     @property
@@ -77,6 +84,19 @@ class Star:
         """The same star with its footprints computed once, for a job that reads them many times."""
         return replace(self, footprints=materialize(self.footprints))
 
+    def narrowed(self, iso3: str | None = None, year: int | None = None) -> Star:
+        """The star of one country code, one year or both. The values are bound, and reach the scan of the facts."""
+
+        def where(rows: DataFrame, column: str, value: str | int | None) -> DataFrame:
+            query = f"SELECT * FROM {{rows}} WHERE {column} = :value"
+            return rows if value is None else self.spark.sql(query, args={"value": value}, rows=rows)
+
+        countries, footprints = where(self.countries, "iso3", iso3), where(self.footprints, "year", year)
+        # The join with the countries would drop the other facts too, but only after they had been read.
+        if iso3 is not None and (names := collect_if_small(countries, _MAX_PUSHED_IDS)) is not None:
+            footprints = footprints.where(F.col("country_id").isin([name.country_id for name in names]))
+        return replace(self, footprints=footprints, countries=countries)
+
     def items(self) -> DataFrame:
         """One row per country, year and item, with ``area``, ``iso3`` and ``region``."""
         return self._with_country(self.footprints)
@@ -130,8 +150,3 @@ def source_countries(sources: Sources) -> DataFrame:
 def source_products(sources: Sources) -> DataFrame:
     """The product dimension of the source tables."""
     return dimensions.product_dimension(sources["balance_long"], sources["category_rules"], sources["product_factors"])
-
-
-def open_star(spark: SparkSession, folder: str, with_indicators: bool = True) -> Star:
-    """The star of a folder of source tables."""
-    return Star.from_sources(Sources(spark, folder), with_indicators)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -14,9 +16,9 @@ from forkprint import filesystem
 from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
 from forkprint.sources.partitioned import PartitionedTable
-from forkprint.sources.tables import replace_table
+from forkprint.sources.tables import Sources, replace_table
 from forkprint.warehouse.facts import FACTORS, FOOTPRINT_MEASURES
-from forkprint.warehouse.star import PRODUCT_ATTRIBUTES, Star
+from forkprint.warehouse.star import PRODUCT_ATTRIBUTES, RATED_PRODUCT, Star
 
 COUNTRIES = "dim_pays"
 CALENDAR = "dim_temps"
@@ -72,9 +74,10 @@ class Warehouse:
         """Where ``table`` lies."""
         return f"{self.root}/{table}"
 
-    def yearly(self, table: str) -> PartitionedTable:
-        """One of the two large facts, laid out so that a year or a country can be read alone."""
-        return PartitionedTable(self.spark, self.path(table), SCHEMAS[table], "year", ("country_id", "product_id"))
+    def yearly(self, table: str, min_buckets: int = 1) -> PartitionedTable:
+        """One of the two large facts, laid out so that a year or a country can be read or rewritten alone."""
+        order = ("country_id", "product_id")
+        return PartitionedTable(self.spark, self.path(table), SCHEMAS[table], "year", order, "country_id", min_buckets)
 
     def holds(self, table: str) -> bool:
         """Whether ``table`` has been written to its end."""
@@ -100,21 +103,30 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, matching columns by name."""
-        partitions = ["year"] if table in YEARLY_FACTS else None
-        _conform(table, rows).write.parquet(self.path(table), mode="append", partitionBy=partitions)
+        if table in YEARLY_FACTS:
+            self.yearly(table).append(_conform(table, rows))
+        else:
+            _conform(table, rows).write.parquet(self.path(table), mode="append")
+
+    def append_missing(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Append the rows whose ``key`` the table lacks, and return them. If there are none, nothing is written."""
+        missing = materialize(rows.join(self.read(table), list(key), "left_anti"))
+        if not missing.isEmpty():
+            self.append(table, missing)
+        return missing
 
     def star(self) -> Star:
         """The stored tables as the input of analytics and models."""
         countries = self.read(COUNTRIES)
-        rated = self.read(PRODUCTS).join(self.read(PRODUCT_FACTORS), "product_id", "left")
-        products = materialize(rated.select(*PRODUCT_ATTRIBUTES))
+        products = self.read(PRODUCTS).join(self.read(PRODUCT_FACTORS), "product_id", "left").select(*RATED_PRODUCT)
         coded = self.read(SOCIO).join(countries.select("country_id", "iso3"), "country_id")
-        indicators = materialize(keep_first(coded, ["iso3", "year"], ["country_id"]).drop("country_id"))
-        return Star(self.read(FOOTPRINTS).join(products, "product_id"), countries, products, indicators)
+        indicators = keep_first(coded, ["iso3", "year"], ["country_id"]).drop("country_id")
+        footprints = self.read(FOOTPRINTS).join(products.select(*PRODUCT_ATTRIBUTES), "product_id")
+        return Star(footprints, countries, products, indicators)
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run SQL over the seven tables. Values are bound to ``:name`` markers, never pasted into the text."""
-        for table in SCHEMAS:
+        for table in SCHEMAS.keys() & re.findall(r"\w+", query.lower()):
             self.read(table).createOrReplaceTempView(table)
         return self.spark.sql(query, args=parameters)
 
@@ -132,3 +144,11 @@ class Warehouse:
             )
 
         return reduce(DataFrame.unionByName, map(entry, SCHEMAS))
+
+
+def open_star(spark: SparkSession, folder: str, with_indicators: bool = True) -> Star:
+    """The star in ``folder``: read if that is a stored warehouse, and derived if it holds source tables."""
+    warehouse = Warehouse(spark, folder)
+    if filesystem.exists(spark, warehouse.path(FOOTPRINTS)):
+        return warehouse.star()
+    return Star.from_sources(Sources(spark, folder), with_indicators)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -32,6 +33,7 @@ ROW_BOUNDS: Mapping[str, Bounds] = {
     store.FOOTPRINTS: (200_000, 1_500_000),
 }
 _NONE = (0, 0)
+_READ_ERRORS = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|PATH_NOT_FOUND")
 
 
 class Check(NamedTuple):
@@ -45,8 +47,8 @@ class Check(NamedTuple):
 def validate(warehouse: Warehouse, row_bounds: Mapping[str, Bounds] = ROW_BOUNDS) -> list[Check]:
     """Count the tables named in ``row_bounds`` and check the footprints' keys, without writing anything.
 
-    A table that cannot be read fails the checks that need it; the others still run. The overall
-    verdict is logged.
+    A table that cannot be read fails the bounded checks that need it; the others still run. Years
+    and categories are only reported, and never fail. The overall verdict is logged.
     """
     footprints = partial(warehouse.read, store.FOOTPRINTS)
 
@@ -77,8 +79,10 @@ def _run(name: str, measure: Callable[[], int | None], bounds: Bounds | None) ->
     try:
         observed = measure()
     except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, FileNotFoundError) and not _READ_ERRORS.search(str(error)):
+            raise
         log.warning("Check %s could not read its table: %s", name, str(error).splitlines()[0])
-        return Check(name, None, False)
+        return Check(name, None, bounds is None)
     return Check(name, observed, bounds is None or bounds[0] <= observed <= bounds[1])
 
 

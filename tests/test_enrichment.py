@@ -1,27 +1,29 @@
 """The enrichment run and its exports."""
 
 import logging
-import shutil
 from pathlib import Path
 
 import pytest
 
 from forkprint.enrichment import queries
-from forkprint.plans.enrich import enrich
-from forkprint.plans.rebuild import rebuild
-from forkprint.sources.csv_files import LATIN_1, read_csv, write_csv
-from forkprint.sources.lake import column_type, load_csv_sources
+from forkprint.ml.model_store import ModelStore
+from forkprint.plans.enrich import EXPORTS, enrich
+from forkprint.plans.refresh import refresh
+from forkprint.sources.csv_files import read_csv
+from forkprint.sources.lake import column_type
 from forkprint.sources.tables import Sources
-from forkprint.warehouse import store
-from forkprint.warehouse.store import Warehouse
 from tests import odd_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import Definitions, assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
-def exports(odd_sources, tmp_path_factory) -> str:
+def exports(odd_sources, odd_sql, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("exports"))
-    assert [row[0] for row in rows_of(enrich(odd_sources, folder))] == ["balance_long", "meat_supply", "socio_series"]
+    balances, meat, indicators = rows_of(enrich(odd_sources, folder))
+    for extent, name, place in [(balances, "balance_consolidate", "area"), (meat, "meat_files_scan", "iso3")]:
+        rows = odd_sql[name].to_pandas()
+        assert extent[1:] == (len(rows), rows[place].nunique(), rows["year"].min(), rows["year"].max())
+    assert indicators[0] == "socio_series"
     return folder
 
 
@@ -36,24 +38,29 @@ def test_the_exports_hold_the_enriched_tables(spark, exports, odd_sql):
     assert exported("meat_supply").count() == odd_sql["meat_files_scan"].num_rows
 
 
-def test_the_exports_load_into_a_warehouse(spark, exports, odd_sources, odd_sql, tmp_path):
-    landing = shutil.copytree(exports, str(tmp_path / "landing"))
-    write_csv(odd_sources["balance_history"], f"{landing}/balance_history.csv", LATIN_1)
-    write_csv(odd_sources["product_factors"], f"{landing}/product_factors.csv")
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    load_csv_sources(spark, landing, warehouse.raw_folder)
-    rebuild(odd_sources, warehouse, "dwh")
+def test_the_yearly_refresh_summarises_the_enriched_sources(spark, small_dir, tmp_path):
+    replaced = {name: str(tmp_path / "never read") for name in EXPORTS}
+    summary = refresh(Sources(spark, small_dir, elsewhere=replaced), str(tmp_path)).toArrow()
 
-    one_series = "area == 'Albora' and item == 'Kale' and element == 'Food'"
-    stored = warehouse.read(store.PRODUCTION).where(one_series)
-    cells = odd_sql["balance_consolidate"].to_pandas().query(one_series)
-    assert rows_of(stored.select("year", "quantite_1000t")) == sorted(zip(cells["year"], cells["value"]))
+    expected = Definitions(small_dir)
+    for source, export in [("balance_long", "balance_consolidate"), ("socio_series", "indicator_enrich")]:
+        columns = ", ".join(name for name in expected[export].column_names if name != "line_id")
+        numbered = f"SELECT row_number() OVER () AS line_id, {columns} FROM {export}"
+        expected.connection.execute(f"CREATE OR REPLACE VIEW {source} AS {numbered}")
+    assert_same_rows(summary.drop_columns("label"), expected["country_year_summary"])
+    labelled = summary.select(["area", "year", "label"]).drop_null()
+    assert_same_rows(labelled.drop_columns("label"), expected["cluster_features"].select(["area", "year"]))
+    assert len(labelled["label"].unique()) == 5
+    assert ModelStore(spark, str(tmp_path / "models")).run_log().count() == 11
 
 
 def test_meat_is_derived_from_the_balances_when_no_source_has_any(spark, small_dir, tmp_path):
     tables = odd_tables.build() | {"meat_supply": []}
     tables["downloads"] = [row for row in tables["downloads"] if row["kind"] != "meat"]
-    tables["balance_history"] = [{"line_id": 1, "area": "Old Albora", "item": "Pork", "element": "Food", "y2002": 3.0}]
+    tables["balance_history"] = [
+        {"line_id": 1, "area": "Old Albora", "item": "Pork", "element": "Food", "y2002": 1.0},
+        {"line_id": 2, "area": "Albora", "item": "Pork", "element": "Food", "y2002": 2.0},
+    ]
     enrich(Sources(spark, odd_tables.write(tmp_path, Path(small_dir), tables)), str(tmp_path / "out"))
     (meat,) = read_csv(spark, str(tmp_path / "out/meat_supply.csv"), column_type).collect()
     indicators = read_csv(spark, str(tmp_path / "out/socio_series.csv"), column_type)

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from forkprint.ml import datasets, queries, training
-from forkprint.ml.datasets import FOOTPRINT_TASK
+from forkprint.ml.datasets import FOOTPRINT_TASK, Task
+from forkprint.ml.encoding import Encoding
 from forkprint.ml.evaluation import cross_validate, hold_out, random_search
 from forkprint.ml.forest import RandomForest
 from forkprint.ml.learners import Boosting, MeanBaseline, Ridge
 from forkprint.ml.model_store import BEST_MODEL, FOOTPRINT_MODEL, ModelStore
 from forkprint.operators.sampling import lot
 from forkprint.plans.queries import train_all_models
-from forkprint.warehouse.star import open_star
+from forkprint.warehouse.store import open_star
 from tests.support import Definitions, assert_same_rows, frame, table
 
 
@@ -126,6 +127,29 @@ def test_scenarios_add_up_the_item_predictions_of_unseen_countries(spark, odd_di
     assert curve["exact_mt"].to_numpy() * 1e9 == pytest.approx(np.outer(latest["base_co2_kg"], np.arange(2, 31) / 10))
 
 
+@pytest.mark.usefixtures("no_refit")
+def test_the_saved_per_capita_forest_scores_both_sides_and_new_rows(spark, small_dir, trained):
+    rows = frame(queries.score_per_capita_footprints(spark, small_dir, trained))
+    run = ModelStore(spark, trained).run_log().where("task = 'B_predictif' AND protocol = 'groupe_pays'").first()
+    assert rows["side"].value_counts()[["train", "test"]].tolist() == [run.n_train, run.n_test]
+    actual, predicted = np.log1p(rows.query("side == 'train'")[["co2_per_capita", "predicted_co2_per_capita"]]).T.values
+    assert 1 - ((actual - predicted) ** 2).mean() / actual.var() >= 0.6
+    assert np.log1p(rows["predicted_co2_per_capita"]).between(actual.min(), actual.max()).all()
+
+
+def test_predictions_for_the_largest_quantities_respond_to_more_production(spark, medium_dir):
+    rows = datasets.for_training(datasets.footprint_examples(open_star(spark, medium_dir)))
+    forest = RandomForest(n_trees=20).fit(rows, Encoding.fit(rows, FOOTPRINT_TASK))
+    largest = rows.orderBy(F.desc("quantite_1000t")).limit(rows.count() // 250)
+    base, more = (
+        forest.predict(largest.withColumn("quantite_1000t", F.col("quantite_1000t") * multiplier))
+        .agg(F.sum(F.expm1("prediction")))
+        .first()[0]
+        for multiplier in (1, 1.5)
+    )
+    assert more > 1.02 * base
+
+
 def test_cross_validation_scores_each_fold_by_the_others(examples):
     rows = frame(examples.withColumn("lot", lot(FOOTPRINT_TASK.key, 42, "fold")))
     target, fold = rows["log_co2"], (rows["lot"] * 3).astype(int)
@@ -146,23 +170,54 @@ def test_a_search_tries_different_settings_and_refits_the_best(examples):
 
 
 def test_trees_beat_ridge_in_the_comparison_and_every_run_is_logged(spark, small_dir, tmp_path):
-    models, learners = ModelStore(spark, str(tmp_path)), [Ridge(), Boosting(n_rounds=4), RandomForest(n_trees=6)]
-    ranking = training.compare_families(open_star(spark, small_dir), models, learners, n_folds=2)
-    assert ranking[-1].name == "ridge"
-    assert all(min(run.scores.r2, run.folds.cv_r2_mean) > 0.9 for run in ranking[:2])
-
-    boosted = next(run for run in ranking if run.name == "boosting")
-    models.save("boosted", boosted.learner, boosted.model)
-    assert_same_rows(models.load("boosted").predict(boosted.test), boosted.model.predict(boosted.test))
-    models.log_runs([boosted])
-    assert models.run_log().count() == 4
+    learners = [Ridge(), Boosting(n_rounds=4), RandomForest(n_trees=6)]
+    ranking = frame(queries.model_comparison(spark, small_dir, str(tmp_path), learners, 2)).sort_values("model_rank")
+    assert ranking["model"].tolist()[-1] == "ridge"
+    assert ranking["r2"].is_monotonic_decreasing
+    assert (ranking[["r2", "cv_r2_mean"]][:2] > 0.9).all(axis=None)
+    assert ModelStore(spark, str(tmp_path)).run_log().count() == 3
+
+
+def test_each_boosting_round_closes_the_learning_rate_of_the_gap(spark, tmp_path):
+    task = Task("made_up", ("id",), ("big", "small"), ("kind",), "y")
+    rows = spark.range(40).selectExpr("id", "id % 2 AS big", "id div 20 AS small", "'a' AS kind", "100D * big + small AS y")
+    stumps = Boosting(n_rounds=4, max_depth=1, learning_rate=0.25, row_share=1.0, feature_share=1.0)
+    models = ModelStore(spark, str(tmp_path))
+    models.save("stumps", stumps, stumps.fit(rows, Encoding.fit(rows, task)))
+    # The first stump takes the big step whole, and leaves errors of 0.5 to the other three.
+    errors = frame(models.load("stumps").predict(rows).select(F.abs(F.col("y") - F.col("prediction"))))
+    assert errors.to_numpy() == pytest.approx(0.5 * 0.75**3)
 
 
 def test_the_winning_family_is_tuned_logged_and_saved(spark, small_dir, tmp_path):
-    models = ModelStore(spark, str(tmp_path))
-    search = training.tune_best_family(open_star(spark, small_dir), models, [MeanBaseline(), Ridge()], 2, 2)
-    assert models.description(BEST_MODEL)["settings"] == search.trials[search.best]
-    assert {row.model for row in models.run_log().collect()} == {"baseline_moyenne", "ridge", "ridge_tuned"}
+    models, learners = ModelStore(spark, str(tmp_path)), [Ridge(), RandomForest(n_trees=4)]
+    trials = frame(queries.best_model_tuning(spark, small_dir, str(tmp_path), learners, n_trials=2, n_folds=2))
+    (best,) = trials[trials["is_best"]].itertuples()
+    assert (best.model, best.cv_r2) == ("random_forest", trials["cv_r2"].max())
+    assert best.test_r2 > 0.9 and trials["test_r2"].count() == 1
+    assert json.loads(best.settings).items() <= models.description(BEST_MODEL)["settings"].items()
+    assert {row.model for row in models.run_log().collect()} == {"ridge", "random_forest", "random_forest_tuned"}
+
+
+def test_the_forest_search_saves_its_best_trial(spark, small_dir, tmp_path):
+    trials = frame(queries.forest_random_search(spark, small_dir, str(tmp_path), n_trials=2, n_folds=2))
+    best, saved = trials.loc[trials["cv_r2"].idxmax()], ModelStore(spark, str(tmp_path)).description(FOOTPRINT_MODEL)
+    assert trials["is_best"].sum() == best["is_best"] == 1 and best["test_r2"] >= 0.9
+    assert all(saved["settings"][name] == best[name] in values for name, values in training.FOREST_SPACE.items())
+
+
+def test_the_hold_out_figures_of_both_regressions(spark, small_dir, examples):
+    items, heads = (
+        frame(query(spark, small_dir)).set_index(["protocol", "model"])
+        for query in (queries.train_footprint_model, queries.train_per_capita_model)
+    )
+    for runs in (items, heads):
+        assert (runs["n_train"] + runs["n_test"] == runs["n_rows"]).all() and (runs["mae"] <= runs["rmse"]).all()
+    assert (len(items), len(heads)) == (4, 6)
+    assert items["r2"]["aleatoire", "ridge"] < 0.9 <= items["r2"]["aleatoire", "random_forest"]
+    assert heads["r2"][:, "baseline_moyenne"].max() <= 0 < 0.4 <= heads["r2"]["aleatoire", "random_forest"]
+    extent = examples.agg(F.count("*"), F.min("quantite_1000t"), F.max("quantite_1000t")).first()
+    assert (items[["n_rows", "min_quantity", "max_quantity"]] == list(extent)).all(axis=None)
 
 
 def test_boosted_residuals_cover_both_sides(spark, small_dir, examples):

@@ -7,7 +7,8 @@ import pytest
 from forkprint.analytics import countries
 from forkprint.analytics import queries as analytics
 from forkprint.quality import queries as quality
-from forkprint.warehouse.star import open_star, source_countries, source_products
+from forkprint.warehouse.star import source_countries, source_products
+from forkprint.warehouse.store import open_star
 from tests.support import assert_same_rows, plan_of
 
 
@@ -70,3 +71,8 @@ def test_a_busy_user_is_reduced_before_the_only_shuffle(spark, odd_dir):
     plan = plan_of(analytics.diet_change_by_food(spark, odd_dir))
     assert "partial_max_by" in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize(("query", "n_shuffles"), [(analytics.production_by_item, 2), (analytics.diet_footprint, 1)])
+def test_common_views_shuffle_no_more_than_they_must(spark, odd_dir, query, n_shuffles):
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(query(spark, odd_dir)), re.MULTILINE)) == n_shuffles

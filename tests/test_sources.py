@@ -55,6 +55,23 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), column_type), rows)
 
 
+def test_csv_parts_are_matched_by_their_headers(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("Area,Item,Value\nAlbora,Rice,1\n")
+    (tmp_path / "b 2.csv").write_text('Item,Area,VALUE\n"Sweet\nPeas",Dumar,2\n')
+    assert rows_of(read_csv(spark, str(tmp_path), column_type)) == [("Albora", "Rice", 1), ("Dumar", "Sweet\nPeas", 2)]
+    (tmp_path / "c.csv").write_text("Area,Year\nAlbora,2000\n")
+    with pytest.raises(ValueError, match="different columns"):
+        read_csv(spark, str(tmp_path), column_type)
+
+
+def test_a_large_csv_file_is_split_among_tasks_in_order(spark, tmp_path, settings):
+    (tmp_path / "meat_supply.csv").write_text("Item,Year\n" + "".join(f'"a, ""b""",{n}\n' for n in range(3000)))
+    settings("spark.sql.files.maxPartitionBytes", "9000")
+    assert read_csv(spark, str(tmp_path), column_type).rdd.getNumPartitions() > 4
+    raw = load_csv_sources(spark, str(tmp_path), str(tmp_path / "raw"), ["meat_supply"])
+    assert [row[1:] for row in rows_of(raw["meat_supply"])] == [('a, "b"', n) for n in range(3000)]
+
+
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"
@@ -66,9 +83,10 @@ def landing(tmp_path):
     return folder
 
 
-def test_the_raw_load_decodes_numbers_lines_and_is_repeatable(spark, landing, tmp_path):
+def test_the_raw_load_decodes_numbers_lines_and_is_repeatable(spark, landing, tmp_path, caplog):
     for _ in range(2):
         raw = load_csv_sources(spark, str(landing), str(tmp_path / "raw"))
+    assert "meat_supply: unreadable cells were stored as null: {'y1961': 1}" in caplog.text
     expected = [(1, 7, "Côte", 1.5), (2, 7, "Côte", None), (3, 8, None, None)]
     assert rows_of(raw["balance_history"]) == rows_of(raw["meat_supply"]) == expected
     profile = profile_raw_layer(raw).where("table_name = 'balance_history' AND position > 2").drop("table_name")
@@ -90,6 +108,9 @@ def test_a_damaged_page_gives_nothing_and_a_damaged_record_spoils_no_other(spark
         "[{},[{'id':'C'}]]",
         '[{},{"id":"D"}]',
         '[{},[{"id":"E"}]',
+        '[{},[{"id":"H"}]],"x":1',
+        '[{},[{"id":"I"}]],["more"]',
+        '[{},"[{\\"id\\":\\"J\\"}]"]',
     ]
     sound = '[{},[7,{"id":"F","region":"flat","name":"\\u00c9\\""},{"id":"G"}],"extra"]\n'
     listed = current_countries(country_records(downloads(spark, "countries", [*damaged, sound])))
@@ -125,19 +146,18 @@ def test_a_merge_stopped_while_swapping_folders_loses_nothing(spark, tmp_path, m
     schema = "year int, value long"
     stored = PartitionedTable(spark, str(tmp_path / "facts"), schema, "year")
     stored.replace(table(spark, schema, [(2000, 1), (2001, 2)]))
-    incoming, swap = table(spark, schema, [(2001, 3)]), PartitionedTable.replace_periods
-
-    def union(kept, new):
-        return kept.union(new).distinct()
+    swap = PartitionedTable.replace_folders
 
     def swap_in_part(self, rows):
         swap(self, rows.where("value = 3"))
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PartitionedTable, "replace_periods", swap_in_part)
-        stored.merge(incoming, union)
-    assert rows_of(stored.read()) == [(2000, 1), (2001, 3)]
+        patch.setattr(PartitionedTable, "replace_folders", swap_in_part)
+        stored.merge(table(spark, schema, [(2001, 3)]), ["value"])
+    assert stored.is_interrupted()
+    assert rows_of(stored.read()) == [(2000, 1), (2001, 2), (2001, 3)]
 
-    assert stored.merge(incoming, union) == [2001]
+    stored.merge(table(spark, schema, []), ["value"])
+    assert not stored.is_interrupted()
     assert rows_of(stored.read()) == [(2000, 1), (2001, 2), (2001, 3)]

@@ -24,6 +24,8 @@ PARTLY_DEFINED = {
     "animal_share_by_gdp_quartile": "animal_share_statistics",
     "meat_by_urban_quartile": "urban_meat_statistics",
     "holdout_splits": "model_rows",
+    "score_per_capita_footprints": "per_capita_scoring_rows",
+    "release_footprint_changes": "yearly_release_counts",
 }
 # Queries whose result on empty tables is not simply empty, or which compute a figure before they plan.
 DEFINED_ON_NOTHING = [
@@ -39,6 +41,8 @@ DEFINED_ON_NOTHING = [
     "region_difference_tests",
     "meat_by_urban_quartile",
     "encode_model_features",
+    "score_per_capita_footprints",
+    "scenario_exact_footprint",
 ]
 DEFINED = [name for name in QUERIES if name in DEFINITIONS or name in PARTLY_DEFINED]
 CASES = [*product(DEFINED, ["odd_dir", "small_dir"]), *product(DEFINED_ON_NOTHING, ["empty_dir"])]

@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from forkprint.sources.partitioned import PartitionedTable
 from forkprint.streaming.balances import CountryFootprintFeed, ProductionFeed
 from forkprint.streaming.indicators import IndicatorFeed
 from forkprint.streaming.menus import DailyDietFeed
+from forkprint.warehouse.store import PRODUCTION, Warehouse
 from tests.support import assert_same_rows
 
 BATCH_RESULTS = {
@@ -38,6 +40,42 @@ def test_a_feed_resumes_after_a_stop(odd_sources, odd_sql, tmp_path, monkeypatch
     assert_same_rows(kind.from_sources(odd_sources, folder).catch_up(landing), odd_sql[BATCH_RESULTS[kind]])
 
 
+@pytest.mark.parametrize("kind", [ProductionFeed, CountryFootprintFeed])
+def test_one_country_rewrites_one_bucket_and_a_replay_nothing(spark, odd_sources, odd_sql, tmp_path, kind):
+    def files() -> set:
+        return set(tmp_path.rglob("bucket=*/*.parquet"))
+
+    feed, lines = kind.from_sources(odd_sources, str(tmp_path)), odd_sources["balance_long"]
+    feed.absorb(lines.where("area != 'Albora'"), 0)
+    before = files()
+    feed.absorb(lines.where("area = 'Albora'"), 1)
+    after = files()
+    assert len({file.parent.name for file in before ^ after}) == 1 < len({file.parent.name for file in after})
+
+    feed.absorb(lines, 2)
+    assert files() == after
+    assert_same_rows(feed.current(), odd_sql[BATCH_RESULTS[kind]])
+    if kind is ProductionFeed:
+        assert Warehouse(spark, str(tmp_path)).read(PRODUCTION).count() == feed.current().count()
+
+
+def test_totals_are_whole_during_and_after_a_stop_between_the_two_tables(odd_sources, odd_sql, tmp_path, monkeypatch):
+    feed, lines = CountryFootprintFeed.from_sources(odd_sources, str(tmp_path)), odd_sources["balance_long"]
+    swap = PartitionedTable.replace_folders
+
+    def stop_before_the_totals(table, rows):
+        if table is feed.totals:
+            raise KeyboardInterrupt
+        swap(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PartitionedTable, "replace_folders", stop_before_the_totals)
+        feed.absorb(lines, 0)
+    assert_same_rows(feed.current(), odd_sql["yearly_country_totals"])
+    feed.absorb(lines, 0)
+    assert feed.totals.read().count() == odd_sql["yearly_country_totals"].num_rows
+
+
 def test_unreadable_pages_are_listed_and_do_not_stop_the_feed(spark, odd_sources, tmp_path):
     odd_sources["downloads"].where("kind = 'indicator' AND body LIKE '<%'").write.parquet(str(tmp_path / "landing"))
     assert IndicatorFeed(spark, str(tmp_path / "feed")).catch_up(str(tmp_path / "landing")).isEmpty()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forkprint import cli
 from forkprint.analytics.countries import baselines
+from forkprint.plans.append import append_delivery, production_ledger
 from forkprint.plans.rebuild import apply_release, rebuild, reload_facts
 from forkprint.sources.partitioned import PartitionedTable
 from forkprint.sources.tables import Sources
@@ -111,7 +112,7 @@ def test_a_stopped_release_blocks_readers_until_it_is_run_again(copy, odd_source
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PartitionedTable, "replace_periods", stop)
+        patch.setattr(PartitionedTable, "replace_folders", stop)
         merge_release(odd_sources["balance_recent"], copy)
     with pytest.raises(FileNotFoundError, match="incomplete"):
         copy.read(store.PRODUCTION)
@@ -121,6 +122,45 @@ def test_a_stopped_release_blocks_readers_until_it_is_run_again(copy, odd_source
     assert_same_rows(copy.read(store.PRODUCTION).select(*columns), odd_sql["release_upsert"].select(columns))
 
 
+def test_an_append_survives_a_stop_and_touches_no_stored_file(built, copy, odd_sources, monkeypatch):
+    ids = {"country_id": F.xxhash64(F.lit("Albora")), "product_id": F.xxhash64(F.lit("Pig Meat"))}
+    for name in store.SCHEMAS:
+        rows = built.read(name)
+        for column in ids.keys() & rows.columns:
+            rows = rows.where(F.col(column) != ids[column])
+        copy.write(name, rows)
+    stored, is_new = files_under(copy.root), F.expr("area = 'Albora' OR item = 'Pig Meat'")
+    # The keys that are stored already come again with other values, which must not take effect.
+    delivery = odd_sources["balance_long"].withColumn("value", F.col("value") + (~is_new).cast("int"))
+    append = Warehouse.append
+
+    def stop_at_the_footprints(warehouse, table, rows):
+        if table == store.FOOTPRINTS:
+            raise KeyboardInterrupt
+        append(warehouse, table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "append", stop_at_the_footprints)
+        append_delivery(delivery.where("year < 2020"), odd_sources, copy)
+    added = append_delivery(delivery, odd_sources, copy)
+    for name in store.SCHEMAS:
+        assert_same_rows(copy.read(name), built.read(name))
+    assert production_ledger(copy, added).where(F.col("appended") != (is_new & (F.col("year") >= 2020))).isEmpty()
+
+    appended = files_under(copy.root)
+    assert append_delivery(delivery, odd_sources, copy).isEmpty()
+    assert stored < appended == files_under(copy.root)
+
+
+def test_only_read_errors_count_as_an_unreadable_table(spark, built, tmp_path, monkeypatch):
+    sound = [check.check_name for check in validate(Warehouse(spark, str(tmp_path))) if check.ok]
+    assert sound == ["first_year", "last_year", "categories"]
+    read = Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda *where: read(*where).where("assert_true(rand() < 0, 'lost') IS NULL"))
+    with pytest.raises(Exception, match="lost"):
+        validate(built)
+
+
 def test_validation_finds_damage_and_writes_nothing(built, copy):
     doubled = built.read(store.FOOTPRINTS).where("year = 2020")
     copy.append(store.FOOTPRINTS, doubled)
