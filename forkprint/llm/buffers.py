@@ -70,6 +70,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and stop byte of every word, and the number of words that precede each text bound."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edge = inside[1:] != inside[:-1]
+    edge[bounds] = True
+    starts = np.flatnonzero(edge & inside[1:])
+    return starts, np.flatnonzero(edge & inside[:-1]), np.searchsorted(starts, bounds)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, read eight bytes at a time."""
+    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
+    n_reads = (stops - starts + 7) // 8
+    unread = np.repeat(stops - starts, n_reads) - 8 * ranges(0, n_reads)
+    reads = eights[np.repeat(stops, n_reads) - unread] << (8 * np.maximum(8 - unread, 0)).view(np.uint64)
+    return np.add.reduceat(scramble(scramble(reads) + unread.view(np.uint64)), bounds_of(n_reads)[:-1])
+
+
 class RollingHash:
     """Rabin-Karp hashes modulo 2**64 of all windows of ``width`` tokens, at a constant cost per window."""
 

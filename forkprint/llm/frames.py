@@ -4,13 +4,14 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forkprint.runtime import materialize, scratch_folder, scratch_scope
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+_BUCKETS_PER_TASK = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +46,15 @@ def partitions_for(spark: SparkSession, amount: float, per_partition: int) -> in
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_partition))
 
 
+def by_bucket(rows: DataFrame, n_buckets: int, bucket: str, *keys: str) -> GroupedData:
+    """Group by the int column ``bucket`` and any further ``keys``, dealing the buckets to the tasks in turn.
+
+    Hashing them would give some tasks several times as many as others.
+    """
+    n_tasks = partitions_for(rows.sparkSession, n_buckets, _BUCKETS_PER_TASK)
+    return rows.repartitionById(n_tasks, bucket).groupBy(bucket, *keys)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -1,21 +1,26 @@
-"""Shuffle rows that hold many small records each.
+"""Moves very many tiny records to their buckets, in shuffle rows that hold many records each.
 
-A Spark row per window would cost several times the window's few bytes. A task therefore emits one row per bucket,
-with that bucket's records in a binary column. The records are stored byte plane by byte plane, so the shuffle's
-compression removes the high bytes of ids and positions, which hardly vary.
+A Spark row per record would cost several times the record's few bytes. A task therefore emits one row per bucket,
+with that bucket's records in a binary column. They are stored byte plane by byte plane, so the shuffle's compression
+removes the high bytes of ids and positions, which hardly vary.
 """
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forkprint.llm.buffers import run_heads
-
-PARCELS = "bucket int, kind string, records binary"
+from forkprint.llm.buffers import run_heads, scramble
+from forkprint.llm.frames import by_bucket
 
+MAX_FAN_OUT = 4096
 
-def _kind(record_type: np.dtype) -> str:
-    return ",".join(record_type.names)
+PARCELS = "bucket int, width int, records binary, onward binary"
 
 
 def records_of(record_type: np.dtype, *columns: np.ndarray) -> np.ndarray:
@@ -26,24 +31,69 @@ def records_of(record_type: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return records
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket that has records."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(run_heads(buckets[order]))
-    table = np.take(records.view(np.uint8).reshape(-1, records.itemsize), order, axis=0)
+def unpack(parcels: pa.Table, record_type: np.dtype) -> np.ndarray:
+    """All records of one type. Types that travel together are told apart by their width."""
+    width = record_type.itemsize
+    contents = parcels["records"].filter(pc.equal(parcels["width"], width))
+    planes = [np.frombuffer(content.as_buffer(), np.uint8).reshape(width, -1) for content in contents]
+    return np.concatenate([np.empty((width, 0), np.uint8), *planes], axis=1).T.ravel().view(record_type)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """``count`` buckets, each small enough for a task's memory.
+
+    With more of them than ``max_fan_out``, a task's parcels would be nearly empty. Records are then sent to a range
+    of buckets first, and repacked there together with those of other tasks.
+    """
+
+    count: int
+    max_fan_out: int = MAX_FAN_OUT
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The bucket of each 64-bit key."""
+        return (scramble(keys.astype(np.uint64)) % self.count).astype(np.int32)
+
+    def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """The parcels that take ``records`` to their ``buckets``."""
+        return _pack(records, buckets, self._range_size)
+
+    def deliver(self, parcels: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``handle`` to all parcels of each bucket."""
+        if self._range_size > 1:
+            salt = F.pmod(F.hash("records"), self._range_size)
+            parcels = by_bucket(parcels.withColumn("relay", F.col("bucket") + salt), self.count, "relay")
+            parcels = parcels.applyInArrow(_repack, PARCELS)
+        return by_bucket(parcels, self.count, "bucket").applyInArrow(lambda received: handle(received), schema)
+
+    @property
+    def _range_size(self) -> int:
+        return math.isqrt(self.count) if self.count > self.max_fan_out else 1
+
+
+def _pack(records: np.ndarray, buckets: np.ndarray, range_size: int) -> pa.RecordBatch:
+    ranges, onward = np.divmod(buckets, range_size)
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_heads(ranges[order]))
+
+    def split(values: np.ndarray) -> pa.Array:
+        return pa.array([part.T.tobytes() for part in np.split(values.take(order, axis=0), starts)[1:]], pa.binary())
+
     return pa.record_batch(
         {
-            "bucket": pa.array(buckets[order[starts]], pa.int32()),
-            "kind": pa.repeat(_kind(records.dtype), len(starts)),
-            "records": pa.array([part.T.tobytes() for part in np.split(table, starts)[1:]], pa.binary()),
+            "bucket": pa.array(ranges[order[starts]] * range_size, pa.int32()),
+            "width": np.full(len(starts), records.itemsize, np.int32),
+            "records": split(records.view(np.uint8).reshape(-1, records.itemsize)),
+            "onward": split(onward.astype(np.uint16)) if range_size > 1 else pa.nulls(len(starts), pa.binary()),
         }
     )
 
 
-def unpack(batches: list[pa.RecordBatch], record_type: np.dtype) -> np.ndarray:
-    """All records of one type in rows made by ``pack``."""
-    planes = [np.empty((record_type.itemsize, 0), np.uint8)]
-    for batch in batches:
-        for parcel in batch["records"].filter(pc.equal(batch["kind"], _kind(record_type))):
-            planes.append(np.frombuffer(parcel.as_buffer(), np.uint8).reshape(record_type.itemsize, -1))
-    return np.concatenate(planes, axis=1).T.ravel().view(record_type)
+def _repack(parcels: pa.Table) -> pa.Table:
+    """Split parcels for one range of buckets into parcels for single buckets."""
+    batches = []
+    for width in pc.unique(parcels["width"]).to_pylist():
+        onward = b"".join(parcels["onward"].filter(pc.equal(parcels["width"], width)).to_pylist())
+        buckets = parcels["bucket"][0].as_py() + np.frombuffer(onward, np.uint16).astype(np.int32)
+        batches.append(_pack(unpack(parcels, np.dtype(f"V{width}")), buckets, 1))
+    return pa.Table.from_batches(batches)

@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 from forkprint.llm import buffers
 from forkprint.llm.frames import boxed, or_empty, stage, stage_outcome, unboxed
 from forkprint.llm.golay import MAX_DISTANCE, GolayKeys
+from forkprint.operators.arrays import as_lists
 from forkprint.operators.components import connected_components, lowest_connected, relabel
 
 SHINGLE_WORDS = 4
@@ -84,10 +85,10 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size:
     code = GolayKeys()
 
     def coarse_keys(values: pa.Array) -> pa.Array:
-        return _as_lists(code.coarse(values.to_numpy()))
+        return as_lists(code.coarse(values.to_numpy()))
 
     def fine_keys(values: pa.Array, keys: pa.Array) -> pa.Array:
-        return _as_lists(code.fine(values.to_numpy(), keys.to_numpy()))
+        return as_lists(code.fine(values.to_numpy(), keys.to_numpy()))
 
     def under(keys_of, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each fingerprint under each of its keys, and the number of blocks of the keys that need several."""
@@ -115,10 +116,6 @@ def _tiled(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
     return keyed.join(crowded, "key", "left").select("key", "fingerprint", F.explode(tiles).alias("tile"))
 
 
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 def _simhash(text: bytes, shingle: int) -> int:
     words = text.lower().split()
     windows = zip(*(islice(words, skipped, None) for skipped in range(min(shingle, len(words)))))

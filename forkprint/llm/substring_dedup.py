@@ -1,7 +1,7 @@
 """Removes word windows that occurred earlier in the corpus, found by their Rabin-Karp hashes.
 
-Every window gets two rolling hashes. One picks its bucket, which is a Spark partition, and the other tells it from
-the windows that it meets there. Buckets grow in number rather than in size, so a window is mistaken for another with
+Every window gets two rolling hashes. One picks the bucket that Spark groups it into, and the other tells it from the
+windows that it meets there. Buckets grow in number rather than in size, so a window is mistaken for another with
 a chance of about 2**-42 however large the corpus is. Repeats inside a block of documents are settled before the
 shuffle, so a passage that stands in a third of all documents travels once per block.
 """
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.llm import buffers, parcels
-from forkprint.llm.buffers import SPANS, RollingHash, run_heads, scramble
+from forkprint.llm.buffers import SPANS, RollingHash, run_heads
 from forkprint.llm.frames import fields_of, identified_texts, or_empty, partitions_for, stage_outcome, unboxed
+from forkprint.llm.parcels import MAX_FAN_OUT, PARCELS, Buckets
 from forkprint.llm.spans import total_length, with_spans
 
 WINDOW_WORDS = 20
@@ -28,7 +29,7 @@ _WINDOW = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("start", "u4")])
 _SPAN = np.dtype([("doc_id", "i8"), ("start", "u4"), ("stop", "u4")])
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Add ``n_words``, ``n_removed``, the removed ``spans`` of words and the ``kept_text`` to every row.
 
     What is kept retains its white space, so a document without repeats is unchanged. A null text has no words and
@@ -36,7 +37,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_b
     for another text has no place in the order of documents: it loses nothing and costs no other row anything.
     """
     cut = F.arrow_udf(_cut_words, "n_words bigint, kept_text string")
-    marked = with_spans(docs, repeated_word_spans(docs, window, block_bytes))
+    marked = with_spans(docs, repeated_word_spans(docs, window))
     return unboxed(
         marked.withColumn("cut", cut(or_empty("row.text"), "spans")),
         **fields_of("cut", "n_words"),
@@ -46,84 +47,64 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, block_b
     )
 
 
-def repeated_word_spans(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def repeated_word_spans(
+    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """``doc_id`` and the maximal ``spans`` of words covered by a window that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further ahead in the same one. ``block_bytes`` is the amount
-    of text whose windows a task holds at a time, before and after the shuffle. It does not change the result.
+    of text whose windows a task holds at a time, and ``max_fan_out`` the number of parcels it cuts them into.
+    Neither changes the result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
 
     def steps() -> DataFrame:
         texts, n_bytes = identified_texts(docs)
-        n_buckets = partitions_for(docs.sparkSession, n_bytes, block_bytes)
-        return (
-            texts.mapInArrow(partial(_hash_blocks, window, n_buckets, block_bytes), parcels.PARCELS)
-            .repartitionById(n_buckets, "bucket")
-            .mapInArrow(partial(_count_bucket, window, n_buckets), parcels.PARCELS)
-            .repartitionById(n_buckets, "bucket")
-            .mapInArrow(_merge_per_document, f"doc_id bigint, spans {SPANS}")
-        )
+        buckets = Buckets(partitions_for(docs.sparkSession, n_bytes, block_bytes), max_fan_out)
+        windows = texts.mapInArrow(partial(_hash_blocks, window, buckets, block_bytes), PARCELS)
+        repeats = buckets.deliver(windows, partial(_count_bucket, window, buckets), PARCELS)
+        return buckets.deliver(repeats, _merge_per_document, f"doc_id bigint, spans {SPANS}")
 
     return stage_outcome(docs.sparkSession, steps)
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start and stop byte of every word, and the number of words that precede each text bound."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    edge = inside[1:] != inside[:-1]
-    edge[bounds] = True
-    starts = np.flatnonzero(edge & inside[1:])
-    return starts, np.flatnonzero(edge & inside[:-1]), np.searchsorted(starts, bounds)
-
-
-def _word_tokens(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, read eight bytes at a time."""
-    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
-    n_reads = (stops - starts + 7) // 8
-    unread = np.repeat(stops - starts, n_reads) - 8 * buffers.ranges(0, n_reads)
-    reads = eights[np.repeat(stops, n_reads) - unread] << (8 * np.maximum(8 - unread, 0)).view(np.uint64)
-    return np.add.reduceat(scramble(scramble(reads) + unread.view(np.uint64)), buffers.bounds_of(n_reads)[:-1])
-
-
 def _hash_blocks(
-    window: int, n_buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    window: int, buckets: Buckets, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     key_hash, bucket_hash = RollingHash(window, _KEY_BASE), RollingHash(window, _BUCKET_BASE)
 
     def windows_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = buffers.flat_bytes(rows["text"])
-        starts, stops, first_word = _word_bounds(data, bounds)
-        tokens = _word_tokens(data, starts, stops)
+        starts, stops, first_word = buffers.word_bounds(data, bounds)
+        tokens = buffers.word_hashes(data, starts, stops)
         counts = np.maximum(np.diff(first_word) - window + 1, 0)
         at = buffers.ranges(first_word[:-1], counts)
         doc_ids = np.repeat(rows["doc_id"].to_numpy(), counts)
         found = parcels.records_of(_WINDOW, key_hash(tokens)[at], doc_ids, buffers.ranges(0, counts))
-        return found, _bucket_of(bucket_hash(tokens)[at], n_buckets)
+        return found, buckets.of(bucket_hash(tokens)[at])
 
     for batch in batches:
         for block in (batch[part] for part in buffers.text_slices(batch["text"], block_bytes)):
             parts = (windows_of(block[part]) for part in buffers.text_slices(block["text"]))
-            windows, buckets = map(np.concatenate, zip(*parts))
+            windows, homes = map(np.concatenate, zip(*parts))
             repeats = _is_repeat(windows)
-            yield parcels.pack(windows[~repeats], buckets[~repeats])
-            yield _pack_spans(_covered(windows[repeats], window), n_buckets)
+            settled = _covered(windows[repeats], window)
+            yield buckets.pack(windows[~repeats], homes[~repeats])
+            yield buckets.pack(settled, buckets.of(settled["doc_id"]))
 
 
-def _count_bucket(window: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    windows = parcels.unpack(batches, _WINDOW)
-    settled = parcels.unpack(batches, _SPAN)
-    yield _pack_spans(np.concatenate([settled, _covered(windows[_is_repeat(windows)], window)]), n_buckets)
+def _count_bucket(window: int, buckets: Buckets, received: pa.Table) -> pa.Table:
+    windows = parcels.unpack(received, _WINDOW)
+    spans = np.concatenate([parcels.unpack(received, _SPAN), _covered(windows[_is_repeat(windows)], window)])
+    return pa.table(buckets.pack(spans, buckets.of(spans["doc_id"])))
 
 
-def _merge_per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spans = parcels.unpack(list(batches), _SPAN)
+def _merge_per_document(received: pa.Table) -> pa.Table:
+    spans = parcels.unpack(received, _SPAN)
     owners, starts, stops = buffers.merge_spans(spans["doc_id"], spans["start"], spans["stop"])
     doc_ids, counts = np.unique(owners, return_counts=True)
-    yield pa.record_batch({"doc_id": doc_ids, "spans": buffers.span_lists(counts, starts, stops)})
+    return pa.table({"doc_id": doc_ids, "spans": buffers.span_lists(counts, starts, stops)})
 
 
 def _is_repeat(windows: np.ndarray) -> np.ndarray:
@@ -142,19 +123,11 @@ def _covered(windows: np.ndarray, window: int) -> np.ndarray:
     return parcels.records_of(_SPAN, *merged)
 
 
-def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (scramble(keys.astype(np.uint64)) % n_buckets).astype(np.int32)
-
-
-def _pack_spans(spans: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    return parcels.pack(spans, _bucket_of(spans["doc_id"], n_buckets))
-
-
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
     for part in buffers.text_slices(texts):
         data, bounds = buffers.flat_bytes(texts[part])
-        word_starts, word_stops, first_word = _word_bounds(data, bounds)
+        word_starts, word_stops, first_word = buffers.word_bounds(data, bounds)
         rows, starts, stops = buffers.flat_spans(spans[part])
         first, after = first_word[rows] + starts, first_word[rows] + stops
         # A span takes the white space after it along, or the white space before it if it ends the text.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from forkprint.llm import buffers
 from forkprint.llm.buffers import SPANS, RollingHash
-from forkprint.llm.frames import identified_texts, or_empty, partitions_for, stage, stage_outcome, unboxed
+from forkprint.llm.frames import by_bucket, identified_texts, or_empty, partitions_for, stage, stage_outcome, unboxed
 from forkprint.llm.spans import total_length, with_spans
 from forkprint.llm.suffix_sort import BlockwiseSuffixArray, substrings
 
@@ -74,7 +74,8 @@ def repeated_byte_spans(docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes
 def _repeated_starts(texts: DataFrame, length: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
     """Runs of positions at which a repeat starts. Each of the ``texts`` is the ``data`` at a document's ``offset``."""
     stretches = _shared_stretches(texts, length, anchor_bytes)
-    wanted = stretches.groupBy("doc_id", "offset").agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("cuts"))
+    stretch = F.struct("start", "stop", "anchor")
+    wanted = stretches.groupBy("doc_id", "offset").agg(F.collect_list(stretch).alias("cuts"))
     cuts = stage(
         texts.join(wanted, ["doc_id", "offset"])
         .mapInArrow(partial(_cut_stretches, length), "anchor bigint, data binary, doc_id bigint, start bigint")
@@ -87,13 +88,10 @@ def _repeated_starts(texts: DataFrame, length: int, anchor_bytes: int, shard_byt
     sizes = stage(cuts.groupBy("anchor").agg(F.sum(F.length("data")).alias("n_bytes")))
     crowded = stage(sizes.where((F.col("n_bytes") > shard_bytes // 4) & F.lit(anchor_bytes < length)))
     n_shards = partitions_for(texts.sparkSession, sizes.agg(F.sum("n_bytes")).first()[0] or 0, shard_bytes)
-    runs = (
-        cuts.join(crowded, "anchor", "left_anti")
-        .repartition(n_shards, "anchor")
-        .select("doc_id", "start", "data")
-        .mapInArrow(partial(_sort_shard, length), _RUNS)
-        .union(copied.select("doc_id", "start", "stop"))
-    )
+    sharded = cuts.join(crowded, "anchor", "left_anti").withColumn("shard", F.pmod(F.hash("anchor"), n_shards))
+    shards = by_bucket(sharded.drop("anchor", "n_copies"), n_shards, "shard")
+    runs = shards.applyInArrow(lambda shard: _sort_shard(shard, length), _RUNS)
+    runs = runs.union(copied.select("doc_id", "start", "stop"))
     if crowded.isEmpty():
         return runs
     rest = cuts.join(crowded, "anchor", "left_semi").select("doc_id", F.col("start").alias("offset"), "data")
@@ -162,12 +160,9 @@ def _cut_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             )
 
 
-def _sort_shard(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_shard(cuts: pa.Table, length: int) -> pa.Table:
     """The runs of suffixes that share ``length`` bytes with a neighbour in the shard's suffix array."""
-    if not (batches := list(batches)):
-        return
-    cuts = pa.concat_batches(batches)
-    data, bounds = buffers.flat_bytes(cuts["data"])
+    data, bounds = buffers.flat_bytes(cuts["data"].combine_chunks())
     suffixes = buffers.ranges(bounds[:-1], np.diff(bounds) - length + 1)
     openings, repeated, previous = substrings(data, length), np.zeros(len(data), bool), suffixes[:0]
     for bucket in BlockwiseSuffixArray(data).buckets(suffixes, BUCKET_SUFFIXES):
@@ -179,7 +174,7 @@ def _sort_shard(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     starts, stops = edges[:-1][repeated[edges[:-1]]], edges[1:][repeated[edges[:-1]]]
     rows = np.searchsorted(bounds, starts, "right") - 1
     origins = cuts["start"].to_numpy()[rows] - bounds[rows]
-    yield pa.record_batch({"doc_id": cuts["doc_id"].take(rows), "start": origins + starts, "stop": origins + stops})
+    return pa.table({"doc_id": cuts["doc_id"].take(rows), "start": origins + starts, "stop": origins + stops})
 
 
 def _merged(spans: pa.Array) -> pa.Array:

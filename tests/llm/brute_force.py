@@ -41,7 +41,7 @@ def kept_words(texts: Texts, window: int = 20) -> dict[int, list[str]]:
 
 def repeated_bytes(texts: Texts, length: int = 200) -> dict[int, set[int]]:
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    strings = {doc_id: [text[at : at + length] for at in range(len(text) - length + 1)] for doc_id, text in data.items()}
+    strings = {doc_id: [raw[at : at + length] for at in range(len(raw) - length + 1)] for doc_id, raw in data.items()}
     counts = Counter(string for of_text in strings.values() for string in of_text)
     starts = {doc_id: runs(at for at, s in enumerate(of_text) if counts[s] > 1) for doc_id, of_text in strings.items()}
     return {doc_id: {at for a, b in found for at in range(a, b + length - 1)} for doc_id, found in starts.items()}

@@ -17,7 +17,8 @@ from forkprint.llm.tokenizer_file import DEFAULT_TOKENIZER, parse_tokenizer
 from tests.support import plan_of, rows_of, table
 
 BOTH_TOKENIZERS = pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
-FRAGMENTS = [*"aaaeeth .,'!1\n\t\x1c\x85\u00a0\u0301ÉßİΣ語😀", "'s", "'LL", "ing", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aaaeeth .,'!1\n\t\x1c\x85\u00a0\u0301ÉßİΣ語😀", "'s", "'LL", "ing", "</w>"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache

@@ -17,7 +17,8 @@ def learned(example) -> list[str]:
 
 def test_each_participant_plays_the_assistant_once(spark):
     turns = [(0, "system", "Be kind."), (1, "Ada", "Hi 😀"), (2, "Bo Li", "Hello"), (3, "Cy", "Hey"), (4, "Ada", "Bye")]
-    examples = {row.perspective: row for row in rotate_perspectives(table(spark, TURNS, [(1, *t) for t in turns])).collect()}
+    rotated = rotate_perspectives(table(spark, TURNS, [(1, *turn) for turn in turns]))
+    examples = {row.perspective: row for row in rotated.collect()}
     assert examples["Ada"].text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n"
         "<|im_start|>assistant\nHi 😀<|im_end|>\n"
@@ -67,7 +68,8 @@ def test_the_query_is_native_and_teaches_every_turn_once(spark, small_dir):
     examples = queries.chat_perspectives(spark, small_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(examples))
     expected, actual = defaultdict(list), defaultdict(list)
-    for turn in spark.read.parquet(f"{small_dir}/conversations.parquet").where("role != 'system'").sort("turn").collect():
+    turns = spark.read.parquet(f"{small_dir}/conversations.parquet")
+    for turn in turns.where("role != 'system'").sort("turn").collect():
         expected[turn.conv_id, turn.role].append(f"{turn.text}<|im_end|>")
     for example in examples.sort("part").collect():
         actual[example.conv_id, example.perspective] += learned(example)

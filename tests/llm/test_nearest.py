@@ -50,7 +50,8 @@ def test_ties_go_to_the_smaller_id_across_shards(spark):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1.0, 5.0]), (3, [1e-200, 0.0]), (4, [1.0]), (None, [9.0, 9.0])]
-    vectors = table(spark, f"{VECTORS}, score int, shard int", [(*row, 1, 2) for row in [*rows, *enumerate(unusable, 5)]])
+    rows += enumerate(unusable, 5)
+    vectors = table(spark, f"{VECTORS}, score int, shard int", [(*row, 1, 2) for row in rows])
     assert rows_of(nearest_neighbours(vectors, vectors.where("vec_id NOT IN (2, 3)"), 20)) == [
         (1, 1, 3, 1e-200),
         (1, 2, 2, -1.0),

@@ -41,7 +41,8 @@ def test_each_rule_rejects_its_flaw_in_any_order(spark, order):
 def test_a_rejected_document_reaches_no_later_rule(spark):
     rules = {"first": RULES["too_short"], "trap": lambda m: F.assert_true(m["n_words"] >= 50).isNotNull()}
     docs = table(spark, DOCS, [(1, "short"), (2, CLEAN)]).repartition(2)
-    assert rows_of(judge_quality(docs, rules, order=["first", "trap"]).select("doc_id", "kept")) == [(1, False), (2, True)]
+    judged = judge_quality(docs, rules, order=["first", "trap"])
+    assert rows_of(judged.select("doc_id", "kept")) == [(1, False), (2, True)]
 
 
 def test_rules_are_ordered_by_rejections_per_second():

@@ -63,7 +63,8 @@ def test_the_odd_corpus_equals_brute_force(odd_docs):
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 3000) for seed in "abc")
     rows = [(4, first), (2, f"{first} more"), (2, f"{first} more"), (None, first), (2, second), (None, third)]
-    docs = table(spark, f"{DOCS}, fingerprint string, key int", [(*row, "mine", 1) for row in [*rows, (7, None), (8, "")]])
+    rows += [(7, None), (8, "")]
+    docs = table(spark, f"{DOCS}, fingerprint string, key int", [(*row, "mine", 1) for row in rows])
     expected = {(2, f"{first} more"), (2, second), (None, third), (7, None)}
     kept = drop_near_duplicates(docs).collect()
     assert len(kept) == 4 and set(map(tuple, kept)) == {(*row, "mine", 1) for row in expected}
@@ -75,5 +76,6 @@ def test_an_empty_table(no_docs):
 
 def test_the_query_on_the_sample_corpus(spark, small_dir, sample_texts):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in sample_texts.items()}
-    expected = [(doc_id, f"{prints[doc_id]:016x}", group) for doc_id, group in brute_force.close_components(prints).items()]
+    groups = brute_force.close_components(prints)
+    expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]
     assert rows_of(queries.simhash_groups(spark, small_dir)) == sorted(expected)

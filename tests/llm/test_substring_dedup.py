@@ -5,17 +5,17 @@ from hashlib import sha256
 import pytest
 
 from forkprint.llm import queries
-from forkprint.llm.substring_dedup import remove_repeated_windows
+from forkprint.llm.substring_dedup import remove_repeated_windows, repeated_word_spans
 from tests.llm import brute_force
 from tests.llm.corpora import DOCS, ODD_ROWS
 from tests.support import rows_of, table
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(20, 1 << 23), (3, 20_000), (1, 1 << 23)])
-def test_spans_and_kept_words_equal_brute_force(odd_docs, window, block_bytes):
+@pytest.mark.parametrize("window", [20, 1])
+def test_spans_and_kept_words_equal_brute_force(odd_docs, window):
     texts = dict(ODD_ROWS)
     removed, kept = brute_force.repeated_words(texts, window), brute_force.kept_words(texts, window)
-    rows = remove_repeated_windows(odd_docs, window, block_bytes).collect()
+    rows = remove_repeated_windows(odd_docs, window).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         assert [tuple(span) for span in row.spans] == brute_force.runs(removed[row.doc_id])
@@ -24,6 +24,14 @@ def test_spans_and_kept_words_equal_brute_force(odd_docs, window, block_bytes):
         assert row.n_removed or row.kept_text == row.text
 
 
+@pytest.mark.parametrize("max_fan_out", [1000, 4], ids=["direct", "relayed"])
+def test_small_blocks_and_many_buckets_give_the_same_spans(odd_docs, max_fan_out):
+    found = repeated_word_spans(odd_docs, 3, 10_000, max_fan_out).collect()
+    removed = brute_force.repeated_words(dict(ODD_ROWS), 3)
+    expected = {doc_id: brute_force.runs(words) for doc_id, words in removed.items() if words}
+    assert {doc_id: list(map(tuple, spans)) for doc_id, spans in found} == expected
+
+
 def test_white_space_of_what_is_kept_survives(spark):
     docs = table(spark, DOCS, [(1, "a b"), (2, "p\n\na b q\tr\na b\n"), (3, " a b ")])
     assert rows_of(remove_repeated_windows(docs, 2).select("doc_id", "kept_text")) == [
@@ -44,7 +52,8 @@ def test_repeated_rows_odd_ids_and_clashing_columns(spark):
 
 def test_tables_without_rows_or_words(spark, no_docs):
     assert remove_repeated_windows(no_docs).collect() == []
-    assert rows_of(remove_repeated_windows(table(spark, DOCS, [(1, None)])).select("n_words", "kept_text")) == [(0, None)]
+    wordless = remove_repeated_windows(table(spark, DOCS, [(1, None)]))
+    assert rows_of(wordless.select("n_words", "kept_text")) == [(0, None)]
 
 
 def test_the_query_on_the_sample_corpus(spark, small_dir, sample_texts):
