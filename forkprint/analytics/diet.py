@@ -91,8 +91,8 @@ def _folded_menu(foods_by_name: Column) -> Column:
         of_animals = F.when(food["category"].isin(*ANIMAL_CATEGORIES), co2).otherwise(0.0)
         return totals(so_far["co2_daily"] + co2, so_far["co2_animal"] + of_animals)
 
-    last_first = F.reverse("foods.food")
-    last_mentions = F.filter("foods", lambda entry, at: F.array_position(last_first, entry["food"]) == F.size("foods") - at)
+    last_first, size = F.reverse("foods.food"), F.size("foods")
+    last_mentions = F.filter("foods", lambda entry, at: F.array_position(last_first, entry["food"]) == size - at)
     return F.aggregate(F.coalesce(last_mentions, F.array()), totals(F.lit(0.0), F.lit(0.0)), add)
 
 

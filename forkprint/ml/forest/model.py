@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forkprint.ml.binning import Binning, features_of
@@ -22,7 +22,6 @@ MAX_BROADCAST_NODES = 4_000_000
 CROWN = -1
 PARTS_SCHEMA = "grove bigint, part bigint, n_nodes bigint, stubs array<bigint>, nodes binary, gains array<double>"
 
-_SHIFT = ("part", "shift")
 _SHIFT_BYTES = 4 << 20
 
 
@@ -113,7 +112,8 @@ class ForestModel:
         parts, binning = self.parts.where(F.col("grove") == grove), self.binning
         subtrees, top = parts.where(F.col("part") != CROWN), parts.where(F.col("part") == CROWN).first()
         crown, trees = np.frombuffer(top.nodes, STORED_NODE), range(grove, grove + len(top.stubs))
-        owners, part_of = subtrees.select("part", F.explode("stubs").alias("stub")).toArrow(), np.full(len(crown), CROWN)
+        owners = subtrees.select("part", F.explode("stubs").alias("stub")).toArrow()
+        part_of = np.full(len(crown), CROWN)
         part_of[owners["stub"].to_numpy()] = owners["part"].to_numpy()
         shipped = ship(rows.sparkSession, (crown, part_of))
         visit = np.dtype([("row", "i8"), ("tree", "i4"), ("at", "i4"), ("bins", binning.dtype, (len(binning.widths),))])
@@ -124,7 +124,8 @@ class ForestModel:
                 numbers, bins = batch["_row"].to_numpy(), binning.bins(batch["features"])
                 for root, tree in enumerate(trees):
                     at = walk(nodes, bins, root)[-1]
-                    yield parcels(destinations[at], np.rec.fromarrays([numbers, np.full(len(at), tree), at, bins], visit))
+                    visits = np.rec.fromarrays([numbers, np.full(len(at), tree), at, bins], visit)
+                    yield parcels(destinations[at], visits)
 
         def descend(received: pa.Table, part: pa.Table) -> pa.Table:
             visits, nodes = unpack(received["content"], visit), unpack(part["nodes"], STORED_NODE)
@@ -134,13 +135,7 @@ class ForestModel:
             return pa.table({"_row": numbers, "sums": as_lists(np.array(sums, "f8").T)})
 
         routed = rows.select("_row", features_of(self.encoding)).mapInArrow(route, PARCELS)
-        routed = materialize(routed.where(F.col("part") != CROWN))
-        # A part that very many rows reach is visited in shifts.
-        n_shifts = F.ceil(F.sum(F.length("content")) / _SHIFT_BYTES).alias("n_shifts")
-        shifts = materialize(routed.groupBy("part").agg(n_shifts))
-        guests = routed.join(shifts, "part").withColumn("shift", F.pmod(F.xxhash64("content"), "n_shifts"))
-        hosts = subtrees.join(shifts, "part").withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)))
-        guests, hosts = (spread(side.drop("n_shifts"), _SHIFT).groupBy(*_SHIFT) for side in (guests, hosts))
+        guests, hosts = _in_shifts(materialize(routed.where(F.col("part") != CROWN)), subtrees)
         below = guests.cogroup(hosts).applyInArrow(descend, "_row bigint, sums array<double>")
         return below.union(rows.select("_row", self._sums(crown, trees, prunings).alias("sums")))
 
@@ -164,6 +159,15 @@ class ForestModel:
         return cls(encoding, parts, Binning(**stored["binning"]), stored["n_trees"], stored["unit"])
 
 
+def _in_shifts(visits: DataFrame, subtrees: DataFrame) -> list[GroupedData]:
+    """Both grouped by part. A part that very many rows reach is copied, and visited in shifts."""
+    n_shifts = F.ceil(F.sum(F.length("content")) / _SHIFT_BYTES).alias("n_shifts")
+    shifts = materialize(visits.groupBy("part").agg(n_shifts))
+    one, every = F.pmod(F.xxhash64("content"), "n_shifts"), F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1))
+    sides = (rows.join(shifts, "part").withColumn("shift", shift) for rows, shift in ((visits, one), (subtrees, every)))
+    return [spread(side.drop("n_shifts"), ["part", "shift"]).groupBy("part", "shift") for side in sides]
+
+
 def _grafted(parts: DataFrame) -> np.ndarray:
     """The crown of one grove with all its subtrees in place."""
     table = parts.toArrow().sort_by("part")

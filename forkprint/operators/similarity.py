@@ -154,7 +154,7 @@ def _meetings(grams: DataFrame, ratio: float) -> DataFrame:
     def addresses_within_reach(other: Column) -> Column:
         """A gram moves left by at most the letters that its name may lose, and right by those the other may."""
         common = F.least(F.ceil(ratio * (length + other) / 2 - _ROUNDING_SLACK), length, other)
-        bands = F.sequence(position_band(other, start - (length - common)), position_band(other, start + other - common))
+        bands = F.sequence(position_band(other, start - length + common), position_band(other, start + other - common))
         return F.transform(bands, lambda band: address(other, band))
 
     stretch = (2 - ratio) / ratio

@@ -49,7 +49,8 @@ def read_csv(
     text = reduce(DataFrame.unionByName, parts)
     typed = {name: F.col(name).try_cast(type_of(name)) for name in text.columns}
     if unreadable is not None:
-        text = text.observe(unreadable, *((F.count(name) - F.count(value)).alias(name) for name, value in typed.items()))
+        losses = ((F.count(name) - F.count(value)).alias(name) for name, value in typed.items())
+        text = text.observe(unreadable, *losses)
     return text.withColumns(typed)
 
 

@@ -180,7 +180,8 @@ def test_trees_beat_ridge_in_the_comparison_and_every_run_is_logged(spark, small
 
 def test_each_boosting_round_closes_the_learning_rate_of_the_gap(spark, tmp_path):
     task = Task("made_up", ("id",), ("big", "small"), ("kind",), "y")
-    rows = spark.range(40).selectExpr("id", "id % 2 AS big", "id div 20 AS small", "'a' AS kind", "100D * big + small AS y")
+    rows = spark.range(40).selectExpr("id", "id % 2 AS big", "id div 20 AS small", "'a' AS kind")
+    rows = rows.withColumn("y", F.expr("100D * big + small"))
     stumps = Boosting(n_rounds=4, max_depth=1, learning_rate=0.25, row_share=1.0, feature_share=1.0)
     models = ModelStore(spark, str(tmp_path))
     models.save("stumps", stumps, stumps.fit(rows, Encoding.fit(rows, task)))
