@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences: filter, drop near duplicates, cut repeated passages, pack."""
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkprint.llm import packing, quality, simhash
-from forkprint.llm.frames import stage
+from forkprint.llm.frames import stage_outcome
 from forkprint.llm.substring_dedup import remove_repeated_windows
+from forkprint.session import build_session
 from forkprint.sources.tables import Sources
 
 
@@ -51,5 +55,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``. Each result is stored as Parquet and read by the next."""
     docs = Sources(spark, sf_dir)["documents"]
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = stage_outcome(spark, partial(step, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the stages and write the finished sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sources", help="the folder that holds documents.parquet")
+    parser.add_argument("sequences", help="a new folder for the result")
+    options = parser.parse_args()
+    packing.assemble(run(build_session(), options.sources)).write.parquet(options.sequences)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,5 @@
 """Preparation of training data for language models: filtering, deduplication, tokenizing, packing and search.
 
-The operators add their results to the rows they are given. Other columns pass through, except one that bears the name
-of a result: that is replaced. Nothing else in the library depends on this package.
+An operator that adds results to the rows it is given lets their other columns pass through, except one that bears the
+name of a result: that is replaced. Nothing else in the library depends on this package.
 """
