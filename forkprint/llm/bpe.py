@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forkprint.llm import buffers
 from forkprint.llm.bpe_trie import TrieEncoder
-from forkprint.llm.frames import or_empty
+from forkprint.llm.frames import boxed, fields_of, or_empty, unboxed
 from forkprint.llm.tokenizer_file import SPECIAL_MARK, WordSplitter, bytes_of, ship_tokenizer
 
 _BLOCK_BYTES = 16 << 20
@@ -47,22 +47,28 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     tokenizer = ship_tokenizer(rows.sparkSession, tokenizer_path)
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings, as_bytes = tokenizer.value["spellings"], tokenizer.value["decodes_bytes"]
-        spell = bytes_of if as_bytes else str.encode
-        tokens = pa.array([spell(spellings[n]) if n in spellings else None for n in range(max(spellings) + 2)])
+        decoder = TextDecoder(tokenizer.value)
         for lists in batches:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for part in buffers.slices_by_weight(lengths, _TOKENS_AT_ONCE):
-                ids = lists[part].flatten().fill_null(-1).to_numpy()
-                spelt = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
-                known_before = buffers.bounds_of(spelt.is_valid().to_numpy(zero_copy_only=False))
-                known = pa.ListArray.from_arrays(known_before[buffers.bounds_of(lengths[part])], spelt.drop_null())
-                joined = pc.binary_join(known, b"" if as_bytes else b" ")
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+            yield from (decoder.decode(lists[part]) for part in buffers.slices_by_weight(lengths, _TOKENS_AT_ONCE))
 
     return rows.withColumn("decoded", F.arrow_udf(texts, "string")("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``decode(encode(docs))`` in one Python worker instead of two: what a model gets to see of every text."""
+    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = TextEncoder(tokenizer.value), TextDecoder(tokenizer.value)
+        for texts in batches:
+            for ids in encoder.in_slices(texts):
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = F.arrow_udf(there_and_back, "ids array<int>, decoded string").asNondeterministic()
+    return unboxed(boxed(docs).withColumn("both", both(or_empty("row.text"))), **fields_of("both", "ids", "decoded"))
+
+
 class TextEncoder:
     """Encodes columns of text inside a task."""
 
@@ -74,13 +80,18 @@ class TextEncoder:
 
     def in_slices(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of consecutive slices of the non-null ``texts``."""
-        for block in (texts[part] for part in buffers.text_slices(texts, _BLOCK_BYTES)):
-            chunks_of_text, chunks = _distinct(self._splitter.chunks(block))
-            split = [self._splitter.words(chunks[part]) for part in buffers.text_slices(chunks, _CHUNK_BYTES_AT_ONCE)]
-            words_of_chunk, words = _distinct(pa.concat_arrays(split))
-            ids_of_chunk = _expand(words_of_chunk, self._ids_of(words))
-            for part in buffers.text_slices(block):
-                yield _expand(chunks_of_text[part], ids_of_chunk)
+        for part in buffers.text_slices(texts, _BLOCK_BYTES):
+            yield from self._encode_block(texts[part])
+            # Workers outlive their tasks, and would otherwise each hold on to a block's worth of memory.
+            pa.default_memory_pool().release_unused()
+
+    def _encode_block(self, block: pa.Array) -> Iterator[pa.ListArray]:
+        chunks_of_text, chunks = _distinct(self._splitter.chunks(block))
+        parts = buffers.text_slices(chunks, _CHUNK_BYTES_AT_ONCE)
+        words_of_chunk, words = _distinct(pa.concat_arrays(self._splitter.words(chunks[part]) for part in parts))
+        ids_of_chunk = _expand(words_of_chunk, self._ids_of(words))
+        for part in buffers.text_slices(block):
+            yield _expand(chunks_of_text[part], ids_of_chunk)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         encodings = pa.concat_arrays([self._special_ids, self._trie.encode(words)])
@@ -88,6 +99,25 @@ class TextEncoder:
         return encodings.take(pc.coalesce(pc.index_in(words, self._specials), ordinary))
 
 
+class TextDecoder:
+    """Decodes columns of token ids inside a task."""
+
+    def __init__(self, tokenizer: dict):
+        spellings, as_bytes = tokenizer["spellings"], tokenizer["decodes_bytes"]
+        spell, self._separator = (bytes_of, b"") if as_bytes else (str.encode, b" ")
+        self._unknown = max(spellings) + 1
+        self._tokens = pa.array([spell(spellings[n]) if n in spellings else None for n in range(self._unknown + 1)])
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list."""
+        ids, lengths = lists.flatten().fill_null(-1).to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()
+        spelt = self._tokens.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
+        known_before = buffers.bounds_of(spelt.is_valid().to_numpy(zero_copy_only=False))
+        known = pa.ListArray.from_arrays(known_before[buffers.bounds_of(lengths)], spelt.drop_null())
+        joined = pc.binary_join(known, self._separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
 def _distinct(lists: pa.ListArray) -> tuple[pa.ListArray, pa.Array]:
     """The lists with numbers in place of their items, and the distinct items that the numbers stand for."""
     items = lists.flatten().dictionary_encode()

@@ -78,8 +78,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's tokens, and the text that they decode to."""
-    encoded = bpe.encode(Sources(spark, data_dir)["documents"].select("doc_id", "text"), tokenizer_path)
-    return bpe.decode(encoded.drop("text"), tokenizer_path).select(
+    return bpe.round_trip(Sources(spark, data_dir)["documents"].select("doc_id", "text"), tokenizer_path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

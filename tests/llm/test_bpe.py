@@ -94,4 +94,4 @@ def test_the_query_on_the_sample_corpus(spark, small_dir, sample_texts, tokenize
         expected.append((doc_id, len(ids), *(sha256(result.encode()).hexdigest() for result in results)))
     digests = queries.bpe_round_trip(spark, small_dir)
     assert rows_of(digests) == expected
-    assert "Exchange" not in plan_of(digests) and plan_of(digests).count("token_ids(") == 1
+    assert "Exchange" not in plan_of(digests) and plan_of(digests).count("there_and_back(") == 1
