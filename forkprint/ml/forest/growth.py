@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forkprint.ml.binning import Binning
 from forkprint.ml.forest.model import CROWN, MAX_BROADCAST_NODES, PARTS_SCHEMA, as_part
-from forkprint.ml.forest.nodes import PARCELS, SPLIT, Splitter, branch, parcels, times_drawn, unpack, walk
+from forkprint.ml.forest.nodes import PARCELS, SPLIT, Splitter, branch, open_parcels, parcels, times_drawn, unpack, walk
 from forkprint.runtime import scratch_scope, ship
 
 _BATCHES_PER_BLOCK = 16
@@ -55,8 +55,11 @@ def grow(
 def _draws(batches: Iterator[pa.RecordBatch], binning: Binning, crown: np.ndarray, wanted: np.ndarray) -> Iterator:
     """Per block of rows and tree: node, bins, weight and target of the drawn rows that reach a ``wanted`` leaf."""
     for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
-        bins, targets = binning.bins(block["features"]), block["target"].to_numpy()
-        row_lots = block["lot"].to_numpy().view("u8")
+        bins = binning.bins(block["features"])
+        # Rows that are alike take the same paths and compress together.
+        order = np.lexsort(bins.T)
+        bins, targets = bins[order], block["target"].to_numpy()[order]
+        row_lots = block["lot"].to_numpy().view("u8")[order]
         for root in np.flatnonzero(crown["depth"] == 0):
             weights, at = times_drawn(row_lots, crown["lot"][root]), walk(crown, bins, root)[-1]
             drawn = np.flatnonzero((weights > 0) & wanted[at])
@@ -116,7 +119,7 @@ def _finish_subtrees(
 
     def finish(received: pa.Table) -> pa.Table:
         nodes, parts = shipped.value
-        number, drawn = received["part"][0].as_py(), unpack(received["content"], row)
+        number, drawn = received["part"][0].as_py(), open_parcels(received, row)
         stubs = np.flatnonzero(parts == number)
         roots, at = nodes[stubs], np.searchsorted(stubs, drawn["at"])
         roots["outside"] = np.arange(len(stubs))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forkprint.ml.binning import Binning, features_of
 from forkprint.ml.encoding import Encoding
-from forkprint.ml.forest.nodes import PARCELS, STORED_NODE, parcels, unpack, walk
+from forkprint.ml.forest.nodes import PARCELS, STORED_NODE, open_parcels, parcels, unpack, walk
 from forkprint.operators.arrays import as_lists
 from forkprint.runtime import materialize, ship, spread
 from forkprint.sources.json_files import read_json, write_json
@@ -128,7 +128,7 @@ class ForestModel:
                     yield parcels(destinations[at], visits)
 
         def descend(received: pa.Table, part: pa.Table) -> pa.Table:
-            visits, nodes = unpack(received["content"], visit), unpack(part["nodes"], STORED_NODE)
+            visits, nodes = open_parcels(received, visit), unpack(part["nodes"], STORED_NODE)
             path = walk(nodes, visits["bins"].copy(), np.searchsorted(part["stubs"][0].as_py(), visits["at"]))
             numbers, owner = np.unique(visits["row"], return_inverse=True)
             sums = [np.bincount(owner, pruning.values(nodes, path, visits["tree"])) for pruning in prunings]

@@ -26,13 +26,22 @@ PARCELS = "part bigint, content binary"
 
 
 def parcels(parts: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Pack records by the part they go to, so that the shuffle moves a few long byte strings instead of single rows."""
+    """Pack records by the part they go to, so that the shuffle moves a few long byte strings instead of single rows.
+
+    Each byte of the record is laid out as a run of its own, which compresses far better than whole records.
+    """
     order = np.argsort(parts, kind="stable")
-    starts = run_starts(parts[order])
-    contents = [chunk.tobytes() for chunk in np.split(records.take(order), starts)[1:]]
+    starts, table = run_starts(parts[order]), np.asarray(records).view("u1").reshape(-1, records.itemsize)
+    contents = [chunk.T.tobytes() for chunk in np.split(table.take(order, axis=0), starts)[1:]]
     return pa.record_batch({"part": parts[order[starts]], "content": pa.array(contents, pa.binary())})
 
 
+def open_parcels(received: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """The records in rows made by :func:`parcels`."""
+    runs = [np.frombuffer(content, "u1").reshape(dtype.itemsize, -1) for content in received["content"].to_pylist()]
+    return np.hstack(runs).T.ravel().view(dtype) if runs else np.empty(0, dtype)
+
+
 def unpack(contents: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     """The records that a column of byte strings holds."""
     return np.frombuffer(b"".join(contents.to_pylist()), dtype)
