@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Balances compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Listing a fact's 63 yearly folders is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs consist of many small plans that recur; the default cache would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
