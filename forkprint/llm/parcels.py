@@ -61,7 +61,8 @@ class Buckets:
     def deliver(self, parcels: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``handle`` to all parcels of each bucket."""
         if self._range_size > 1:
-            salt = F.pmod(F.hash("records"), self._range_size)
+            # Salted by task rather than by content, so that a retried task sends its records the same way.
+            salt = F.pmod(F.spark_partition_id(), self._range_size)
             parcels = by_bucket(parcels.withColumn("relay", F.col("bucket") + salt), self.count, "relay")
             parcels = parcels.applyInArrow(_repack, PARCELS)
         return by_bucket(parcels, self.count, "bucket").applyInArrow(lambda received: handle(received), schema)
