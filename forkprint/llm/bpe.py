@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forkprint.llm import buffers
 from forkprint.llm.bpe_trie import TrieEncoder
-from forkprint.llm.frames import boxed, fields_of, or_empty, unboxed
+from forkprint.llm.frames import boxed, evaluated_once, fields_of, or_empty, unboxed
 from forkprint.llm.tokenizer_file import SPECIAL_MARK, WordSplitter, bytes_of, ship_tokenizer
 
 _BLOCK_BYTES = 16 << 20
@@ -34,8 +34,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
         for texts in batches:
             yield from encoder.in_slices(texts)
 
-    # Declared non-deterministic only so that the optimizer does not repeat it for every use of the column.
-    return docs.withColumn("ids", F.arrow_udf(token_ids, "array<int>").asNondeterministic()(or_empty("text")))
+    return docs.withColumn("ids", evaluated_once(token_ids, "array<int>")(or_empty("text")))
 
 
 def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -65,7 +64,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
             for ids in encoder.in_slices(texts):
                 yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
-    both = F.arrow_udf(there_and_back, "ids array<int>, decoded string").asNondeterministic()
+    both = evaluated_once(there_and_back, "ids array<int>, decoded string")
     return unboxed(boxed(docs).withColumn("both", both(or_empty("row.text"))), **fields_of("both", "ids", "decoded"))
 
 

@@ -34,22 +34,55 @@ class _Memo(dict):
         return result
 
 
-class TrieEncoder:
-    """Encodes words under the ``merges`` ``(left, right, merged)`` of the ``symbol_tokens``, given in rank order."""
+class _Vocabulary:
+    """Which tokens can end at a place, and which can stand side by side."""
 
     def __init__(self, symbol_tokens: Mapping[int, int], merges: Iterable[tuple[int, int, int]]):
-        self._marks_ends = WORD_END in symbol_tokens
         self._merge_ranks: dict[tuple[int, int], int] = {}
         self._origins = {token: (-1, token, token) for token in symbol_tokens.values()}
         spellings = {token: chr(symbol) for symbol, token in symbol_tokens.items()}
         for rank, (left, right, merged) in enumerate(merges):
             # A merge whose halves never stand side by side makes a token that no text is encoded to.
-            if left in spellings and right in spellings and self._stay_apart(left, right):
+            if left in spellings and right in spellings and self.stay_apart(left, right):
                 spellings[merged] = spellings[left] + spellings[right]
                 self._origins[merged], self._merge_ranks[left, right] = (rank, left, right), rank
         self._tokens = {spelling: token for token, spelling in spellings.items()}
         self._beginnings = {spelling[: n + 1] for spelling in self._tokens for n in range(len(spelling))}
-        self._steps, self._neighbours = _Memo(self._step), _Memo(self._stay_apart)
+
+    def step(self, tail: str, symbol: int) -> tuple[str, list[tuple[int, int]]]:
+        """After one more symbol: the longest tail that can begin a token, and the tokens that end there."""
+        tail += chr(symbol)
+        while tail not in self._beginnings:
+            tail = tail[1:]
+        endings = (tail[n:] for n in range(len(tail)))
+        return tail, [(self._tokens[ending], len(ending)) for ending in endings if ending in self._tokens]
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether BPE encodes the two tokens' joint spelling as these two.
+
+        Their merges are undone from the last to the first. At no point may a merge across the border come earlier.
+        """
+        next_rank = math.inf
+        while left != _NO_TOKEN:
+            if self._merge_ranks.get((left, right), math.inf) < next_rank:
+                return False
+            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
+            if left_rank > right_rank:
+                next_rank, left = left_rank, left_end
+            elif right_rank >= 0:
+                next_rank, right = right_rank + 1, right_start
+            else:
+                break
+        return True
+
+
+class TrieEncoder:
+    """Encodes words under the ``merges`` ``(left, right, merged)`` of the ``symbol_tokens``, given in rank order."""
+
+    def __init__(self, symbol_tokens: Mapping[int, int], merges: Iterable[tuple[int, int, int]]):
+        self._marks_ends = WORD_END in symbol_tokens
+        vocabulary = _Vocabulary(symbol_tokens, merges)
+        self._steps, self._neighbours = _Memo(vocabulary.step), _Memo(vocabulary.stay_apart)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each of the distinct, non-empty ``words``."""
@@ -101,29 +134,3 @@ class TrieEncoder:
             path[depth] = (tail, token, node)
             set_token[node], set_previous[node] = token, node_before
         return last_tokens, previous
-
-    def _step(self, tail: str, symbol: int) -> tuple[str, list[tuple[int, int]]]:
-        """After one more symbol: the longest tail that can begin a token, and the tokens that end there."""
-        tail += chr(symbol)
-        while tail not in self._beginnings:
-            tail = tail[1:]
-        endings = (tail[n:] for n in range(len(tail)))
-        return tail, [(self._tokens[ending], len(ending)) for ending in endings if ending in self._tokens]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether BPE encodes the two tokens' joint spelling as these two.
-
-        Their merges are undone from the last to the first. At no point may a merge across the border come earlier.
-        """
-        next_rank = math.inf
-        while left != _NO_TOKEN:
-            if self._merge_ranks.get((left, right), math.inf) < next_rank:
-                return False
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                next_rank, left = left_rank, left_end
-            elif right_rank >= 0:
-                next_rank, right = right_rank + 1, right_start
-            else:
-                break
-        return True

@@ -41,6 +41,11 @@ def fields_of(struct: str, *names: str) -> dict[str, Column]:
     return {name: F.col(struct)[name] for name in names}
 
 
+def evaluated_once(function: Callable, result_type: str) -> Callable[..., Column]:
+    """An Arrow function that the optimizer does not copy into filters, where each copy would need its own worker."""
+    return F.arrow_udf(function, result_type).asNondeterministic()
+
+
 def partitions_for(spark: SparkSession, amount: float, per_partition: int) -> int:
     """How many partitions hold ``amount`` at ``per_partition`` each; never fewer than the session asks for."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_partition))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forkprint.llm import buffers, parcels
 from forkprint.llm.buffers import SPANS, RollingHash, run_heads
-from forkprint.llm.frames import fields_of, identified_texts, or_empty, partitions_for, stage_outcome, unboxed
+from forkprint.llm.frames import evaluated_once, identified_texts, or_empty, partitions_for, stage_outcome, unboxed
 from forkprint.llm.parcels import MAX_FAN_OUT, PARCELS, Buckets
 from forkprint.llm.spans import total_length, with_spans
 
@@ -36,11 +36,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
     stays null. Repeated rows are one document and get the same result. A row whose ``doc_id`` is null or also stands
     for another text has no place in the order of documents: it loses nothing and costs no other row anything.
     """
-    cut = F.arrow_udf(_cut_words, "n_words bigint, kept_text string")
+    cut = evaluated_once(_cut_words, "n_words bigint, kept_text string")
     marked = with_spans(docs, repeated_word_spans(docs, window))
     return unboxed(
         marked.withColumn("cut", cut(or_empty("row.text"), "spans")),
-        **fields_of("cut", "n_words"),
+        n_words=F.col("cut.n_words"),
         n_removed=total_length("spans"),
         spans=F.col("spans"),
         kept_text=F.when(F.col("row.text").isNotNull(), F.col("cut.kept_text")),
