@@ -46,6 +46,11 @@ def evaluated_once(function: Callable, result_type: str) -> Callable[..., Column
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Mark the slim side of a join with texts or tokens. It is hashed, so that the bulky side need not be sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def partitions_for(spark: SparkSession, amount: float, per_partition: int) -> int:
     """How many partitions hold ``amount`` at ``per_partition`` each; never fewer than the session asks for."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_partition))

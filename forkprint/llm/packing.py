@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forkprint.llm import buffers
 from forkprint.llm.bpe import TextEncoder
-from forkprint.llm.frames import boxed, or_empty, stage, stage_outcome, unboxed
+from forkprint.llm.frames import as_lookup, boxed, or_empty, stage, stage_outcome, unboxed
 from forkprint.llm.tokenizer_file import ship_tokenizer
 from forkprint.operators.ordering import weight_before
 
@@ -77,7 +77,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             )
         )
 
-    placed = stored.join(stage_outcome(spark, places), "serial")
+    placed = stored.join(as_lookup(stage_outcome(spark, places)), "serial")
     return unboxed(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

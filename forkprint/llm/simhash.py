@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forkprint.llm import buffers
-from forkprint.llm.frames import boxed, or_empty, stage, stage_outcome, unboxed
+from forkprint.llm.frames import as_lookup, boxed, or_empty, stage, stage_outcome, unboxed
 from forkprint.llm.golay import MAX_DISTANCE, GolayKeys
 from forkprint.operators.arrays import as_lists
 from forkprint.operators.components import connected_components, lowest_connected, relabel
@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_dist
     firsts = near_duplicate_groups(docs, shingle, max_distance).where("is_first")
     keys = stage(firsts.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.count("*").alias("n_rows")))
     key = F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash"))
-    kept = boxed(docs).withColumn("key", key).join(keys, "key")
+    kept = boxed(docs).withColumn("key", key).join(as_lookup(keys), "key")
     return unboxed(kept if keys.where("n_rows > 1").isEmpty() else stage(kept).dropDuplicates(["key"]))
 
 

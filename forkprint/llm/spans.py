@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.llm.buffers import SPANS
-from forkprint.llm.frames import boxed
+from forkprint.llm.frames import as_lookup, boxed
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each document as ``row`` beside its ``spans``, which are empty if it has none."""
-    joined = boxed(docs).join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
+    joined = boxed(docs).join(as_lookup(spans), F.col("row.doc_id") == F.col("doc_id"), "left")
     return joined.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
