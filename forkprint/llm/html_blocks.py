@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # Where a block stands. A zone passes to everything inside it, unless that claims a higher one.
 UNMARKED, MAIN, ARTICLE, FURNITURE, INVISIBLE = range(5)
@@ -11,10 +12,10 @@ UNMARKED, MAIN, ARTICLE, FURNITURE, INVISIBLE = range(5)
 # Element names by their part in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp script small span strike "
-    "strong style sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike "
+    "strong sub sup time tt u var wbr".split()
 )
-_INVISIBLE = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = set("audio canvas iframe noscript object select svg template video".split())
 _FURNITURE = set("aside button dialog footer form menu nav".split())
 _CLOSED_BY_SIBLING = set("dd dt li p td th tr".split())
 
@@ -27,43 +28,53 @@ _FURNITURE_WORDS = set(
 _CONTENT_WORDS = set("article articlebody content entry main post story".split())
 # Class names that tell what an element has or is about, such as "has-sidebar" or "tag-cookies", not what it is.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
-_OVERLONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
+
+# Every alternative ends at the end of the page at the latest, so broken markup costs no more time than sound markup.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | [!?][^>]*>?
+           | (?P<raw>script|style|textarea|title)(?=[\s/>]) .*? (?:</(?P=raw)[^>]*>?|\Z)
+           | (?P<tag>/?[a-z][^\s/>]*) (?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+) >?
+         )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_NUMBER = re.compile(r"&#0*(\d{8})\d*")
 
 
 class Block(NamedTuple):
-    """A run of text between two block-level tags."""
+    """A run of text between two block-level tags. Blocks under the same chain of elements have the same ``place``."""
 
     text: str
     element: str
+    place: int
     zone: int
     is_links: bool
 
 
-class _Element(NamedTuple):
-    tag: str
-    label: str
-    zone: int
-
-
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed. Any text can be read."""
-    parser = _BlockParser()
-    # Browsers read "<![" as a comment and a huge character number as U+FFFD; the standard parser raises on both.
-    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
-
-def _zone_of(tag: str, attributes: dict[str, str | None], around: int) -> int:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    if tag in _INVISIBLE or "hidden" in attributes or "display:none" in style:
+    page, pieces = _Page(), _MARKUP.split(html)
+    page.add_text(pieces[0])
+    for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
+        if tag and tag[0] == "/":
+            page.close(tag[1:].lower())
+        elif tag:
+            page.open(tag.lower(), attributes)
+        if text:
+            page.add_text(text)
+    page.end_block()
+    return page.blocks
+
+
+def _zone_of(tag: str, attributes: dict[str, str], around: int) -> int:
+    if tag in _INVISIBLE or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return INVISIBLE
-    if tag in _FURNITURE or (tag == "header" and around != ARTICLE):
+    if tag in _FURNITURE or (tag == "header" and around == UNMARKED):
         return FURNITURE
     words = set()
     if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).lower()
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", names)))
     if tag not in _INLINE and (words & _FURNITURE_WORDS or ("header" in words and not words & _CONTENT_WORDS)):
         return FURNITURE
@@ -72,42 +83,50 @@ def _zone_of(tag: str, attributes: dict[str, str | None], around: int) -> int:
     return MAIN if tag == "main" or attributes.get("role") == "main" else UNMARKED
 
 
-class _BlockParser(HTMLParser):
+class _Page:
+    """The blocks so far and the elements still open, each as its tag and the element, place and zone of its text."""
+
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._n_open = [_Element("", "", UNMARKED)], Counter()
+        self._open, self._n_open = [("", "", 0, UNMARKED)], Counter()
         self._parts, self._link_chars, self._holder = [], 0, self._open[0]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, markup: str) -> None:
         if tag not in _INLINE:
             self.end_block()
-            innermost = self._open[-1].label.partition(".")[0]
-            if tag not in _VOID and innermost in _CLOSED_BY_SIBLING and innermost in (tag, "p"):
-                self.handle_endtag(innermost)
-        if tag not in _VOID:
-            attributes, parent = dict(attrs), self._open[-1]
-            label = parent.label if tag in _INLINE else f"{tag}.{attributes.get('class') or ''}"
-            self._open.append(_Element(tag, label, max(parent.zone, _zone_of(tag, attributes, parent.zone))))
+            innermost = self._open[-1][1].partition(".")[0]
+            if innermost in _CLOSED_BY_SIBLING and innermost in (tag, "p") and tag not in _VOID:
+                self.close(innermost)
+        if tag not in _VOID and not (tag in _INVISIBLE and markup.endswith("/")):
+            attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup.lower())}
+            _, element, place, zone = self._open[-1]
+            if tag == "main" and zone == FURNITURE:
+                # What encloses the main content, such as a form around the whole page, was a wrapper after all.
+                zone = UNMARKED
+            if tag not in _INLINE:
+                place = crc32(element.encode(), place + 1)
+                element = ".".join([tag, *attributes.get("class", "").split()])
+            self._open.append((tag, element, place, max(zone, _zone_of(tag, attributes, zone))))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_block()
         closed = None
         while closed != tag and self._n_open[tag]:
-            closed = self._open.pop().tag
+            closed = self._open.pop()[0]
             self._n_open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].zone != INVISIBLE:
+    def add_text(self, text: str) -> None:
+        if text and self._open[-1][-1] != INVISIBLE:
             if not self._parts:
                 self._holder = self._open[-1]
-            self._parts.append(data)
+            self._parts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             if self._n_open["a"]:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(self._parts[-1].strip())
 
     def end_block(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, self._holder.label, self._holder.zone, 3 * self._link_chars > 2 * len(text)))
-        self._parts, self._link_chars = [], 0
+        if self._parts:
+            if text := " ".join("".join(self._parts).split()):
+                self.blocks.append(Block(text, *self._holder[1:], 3 * self._link_chars > 2 * len(text)))
+            self._parts, self._link_chars = [], 0

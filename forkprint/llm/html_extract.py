@@ -4,30 +4,38 @@ The token streams of a host's pages are concatenated under one suffix array. Suf
 together in it, which tells for every passage how many distinct pages have it. Blocks covered by such passages go and
 the unique runs stay. Repetition cannot expose a reader's comment, an advert shown once or a host's only page, and it
 would condemn an article that was published twice, so the markup is heard as well.
+
+A host too large for one suffix array is cut into sections, and its frequent passages are found exactly in two passes
+(Savasere, Omiecinski and Navathe, 1995): each section nominates what is frequent in it, then all count the nominees.
 """
 
 import math
+from collections import Counter
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forkprint.llm import buffers
-from forkprint.llm.frames import or_empty, stage
+from forkprint.llm.frames import by_bucket, or_empty, stage
 from forkprint.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, blocks_of
-from forkprint.llm.suffix_sort import ranks_by_doubling
+from forkprint.llm.html_passages import TokenStream
 from forkprint.llm.url_filter import host_of
 
 SECTION_BYTES = 2 << 20
-PASSAGE_TOKENS = 8
 
-# On what share of the pages, and on how many at least, a block must stand to count as template:
+# On what share of a host's pages, and on how many at least, a block must stand to count as template:
 _ROTATING = (0.02, 2)
 _FIXED = (0.5, 2)
 _INSIDE_ARTICLES = (0.8, 5)
+# Sections keep silent about less than this share, so a passage of twice that share is still reported on this one.
+_NOMINATING_SHARE = _ROTATING[0] / 2
+
+_ROW_BYTES = 64
+_COUNTS = "host string, passage bigint, n_with bigint"
+_TEXTS = "page_id bigint, url string, text string, n_repeated_blocks int, n_marked_blocks int"
 
 
 def extract_main_text(pages: DataFrame, section_bytes: int = SECTION_BYTES) -> DataFrame:
@@ -35,76 +43,84 @@ def extract_main_text(pages: DataFrame, section_bytes: int = SECTION_BYTES) -> D
 
     ``n_repeated_blocks`` counts the blocks that went as the host's template, and ``n_marked_blocks`` those that only
     their markup gave away. Other columns are not carried along. Null or empty HTML gives the empty text. Pages
-    without a host are judged together as one. Repeated rows each get a result, and equal pages count as one page.
+    without a host are judged together as one. Every row is a page, also a repeated one or one without an id.
 
-    A host with more than ``section_bytes`` of HTML is dealt by hash into sections of that size, each with a suffix
-    array of its own. The template is what a *share* of the pages have, which an evenly mixed section shows as well
-    as the whole host does.
+    ``section_bytes`` is the amount of HTML under one suffix array. It does not change the result.
     """
     html = or_empty("html").alias("html")
     hosted = pages.select(F.col("page_id").cast("long"), "url", html, host_of("url").alias("host"))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 64) / section_bytes).alias("n_sections"))
+    n_sections = (F.sum(F.octet_length("html") + _ROW_BYTES) / section_bytes).alias("n_sections")
+    hosts = stage(hosted.groupBy("host").agg(F.count("*").alias("n_pages"), n_sections))
+    n_buckets = math.ceil(hosts.agg(F.sum("n_sections")).first()[0] or 1)
+    large_hosts = stage(hosts.where("n_sections > 1").withColumn("n_sections", F.ceil("n_sections")))
     section = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_sections", F.lit(1)))
-    return (
-        hosted.join(stage(sizes.where("n_sections > 1")), "host", "left")
-        .select("page_id", "url", "html", "host", section.alias("section"))
-        .groupBy("host", "section")
-        .applyInArrow(
-            _extract_section, "page_id bigint, url string, text string, n_repeated_blocks int, n_marked_blocks int"
-        )
-    )
+    sections = hosted.join(large_hosts, "host", "left").withColumn("section", section)
 
+    def grouped(rows: DataFrame) -> GroupedData:
+        bucket = (F.shiftright(F.hash("host"), 1) + F.col("section")).cast("int")
+        return by_bucket(rows.withColumn("bucket", bucket), n_buckets, "bucket", "host", "section")
 
-def _extract_section(section: pa.Table) -> pa.Table:
-    distinct: dict[tuple[Block, ...], int] = {}
-    rows = [distinct.setdefault(tuple(blocks_of(html.as_py())), len(distinct)) for html in section["html"]]
-    pages = list(distinct)
-    spreads = np.split(pages_per_block(pages), np.cumsum([len(page) for page in pages])[:-1])
-    texts, n_repeated, n_marked = zip(*map(partial(_main_text, len(pages)), pages, spreads))
-    return pa.table(
-        {
-            "page_id": section["page_id"],
-            "url": section["url"],
-            "text": pa.array(texts, pa.string()).take(rows),
-            "n_repeated_blocks": pa.array(n_repeated, pa.int32()).take(rows),
-            "n_marked_blocks": pa.array(n_marked, pa.int32()).take(rows),
-        }
-    )
+    def beside(rows: DataFrame, passages: DataFrame, work: Callable, schema: str) -> DataFrame:
+        copies = passages.withColumn("section", F.explode(F.sequence(F.lit(0), F.col("n_sections") - 1)))
+        return grouped(rows).cogroup(grouped(copies)).applyInArrow(work, schema)
 
+    def frequent(counts: DataFrame, share: float) -> DataFrame:
+        """A host has at most ``1 / share`` times as many of these as its average page has tokens."""
+        totals = counts.groupBy("host", "passage").agg(F.sum("n_with").alias("n_with")).join(large_hosts, "host")
+        return totals.where(F.col("n_with") >= share * F.col("n_pages"))
 
-def pages_per_block(pages: list[tuple[Block, ...]]) -> np.ndarray:
-    """For every block, the largest ``n`` such that passages found on ``n`` pages cover four fifths of it.
+    # All three passes take the very same rows, so Spark shuffles the pages once and reads that shuffle three times.
+    nominees = frequent(grouped(sections).applyInArrow(_nominate, _COUNTS), _NOMINATING_SHARE)
+    template = frequent(beside(sections, nominees, _count_nominees, _COUNTS), _ROTATING[0])
+    return beside(sections, template, _extract, _TEXTS)
 
-    A block's tokens are its element and its words. A short block is padded to the length of a passage, so that it is
-    found wherever it recurs as a whole.
-    """
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return np.empty(0, np.int64)
-    streams = [
-        f"<{''.join(block.element.split())}> {block.text}" + " </>" * (PASSAGE_TOKENS - 2 - block.text.count(" "))
-        for block in blocks
-    ]
-    words = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
-    sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
-    block_of = np.repeat(np.arange(len(blocks)), sizes)
-    page_of = np.repeat(np.arange(len(pages)), [len(page) for page in pages])[block_of]
-
-    places = ranks_by_doubling(words.flatten().dictionary_encode().indices.to_numpy(), depth=PASSAGE_TOKENS)
-    starts = np.flatnonzero(page_of[: 1 - PASSAGE_TOKENS] == page_of[PASSAGE_TOKENS - 1 :])
-    sightings = np.sort(places[starts] * len(pages) + page_of[starts])
-    n_pages = np.bincount(sightings[buffers.run_heads(sightings)] // len(pages), minlength=len(places))
-
-    opening = np.zeros(len(places), np.int64)
-    opening[starts] = n_pages[places[starts]]
-    covering = opening.copy()
-    for step in range(1, PASSAGE_TOKENS):
-        np.maximum(covering[step:], opening[:-step], out=covering[step:])
-    ascending = np.sort(block_of * (len(pages) + 1) + covering)
-    return ascending[buffers.bounds_of(sizes)[:-1] + sizes // 5] % (len(pages) + 1)
-
-
-def _main_text(n_pages: int, page: tuple[Block, ...], spreads: np.ndarray) -> tuple[str, int, int]:
+
+def _blocks(section: pa.Table) -> list[list[Block]]:
+    return [blocks_of(html.as_py()) for html in section["html"]]
+
+
+def _of_large_host(section: pa.Table) -> pa.Table:
+    """The section if its host has others, and otherwise none of it."""
+    return section.filter(section["n_sections"].is_valid())
+
+
+def _counts(section: pa.Table, names: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table({"host": section["host"].take(np.zeros(len(names), int)), "passage": names, "n_with": counts})
+
+
+def _nominate(section: pa.Table) -> pa.Table:
+    stream = TokenStream(_blocks(_of_large_host(section)))
+    counts = stream.pages_per_passage()
+    is_frequent = counts >= _NOMINATING_SHARE * section.num_rows
+    names, first = np.unique(stream.names()[is_frequent], return_index=True)
+    return _counts(section, names, counts[is_frequent][first])
+
+
+def _count_nominees(section: pa.Table, nominees: pa.Table) -> pa.Table:
+    names = np.sort(nominees["passage"].to_numpy())
+    counts = TokenStream(_blocks(_of_large_host(section))).pages_with(names)
+    return _counts(section, names[counts > 0], counts[counts > 0])
+
+
+def _extract(section: pa.Table, template: pa.Table) -> pa.Table:
+    pages = _blocks(section)
+    stream, n_host_pages = TokenStream(pages), section["n_pages"][0].as_py() if pages else None
+    if n_host_pages is None:
+        counts = stream.pages_per_passage()
+    else:
+        template = template.sort_by("passage")
+        found, which = stream.locate(template["passage"].to_numpy())
+        counts = np.zeros(len(found), np.int64)
+        counts[found] = template["n_with"].to_numpy()[which]
+    spreads = np.split(stream.per_block(counts), np.cumsum([len(page) for page in pages], dtype=int))
+    results = pa.array(
+        map(partial(_main_text, n_host_pages or len(pages)), pages, spreads),
+        pa.struct({"text": pa.string(), "n_repeated_blocks": pa.int32(), "n_marked_blocks": pa.int32()}),
+    )
+    return pa.table([section["page_id"], section["url"], *results.flatten()], ["page_id", "url", *results.type.names])
+
+
+def _main_text(n_pages: int, page: list[Block], spreads: np.ndarray) -> tuple[str, int, int]:
     """A page's text and the numbers of repeated and of marked blocks, given how many pages have each block."""
     has_content_zone = any(UNMARKED < block.zone < FURNITURE for block in page)
     marked = [
@@ -116,7 +132,7 @@ def _main_text(n_pages: int, page: tuple[Block, ...], spreads: np.ndarray) -> tu
     rotating, fixed, inside_articles = (
         max(math.ceil(share * n_pages), least) for share, least in (_ROTATING, _FIXED, _INSIDE_ARTICLES)
     )
-    spreads = spreads.tolist()
+    spreads = np.where(spreads >= rotating, spreads, 1).tolist()
     own = [(spread, len(block.text)) for block, spread, out in zip(page, spreads, marked) if not out]
     # An article published three times stands on three pages too. Only what is more common than that is template.
     n_copies = _lower_quartile([entry for entry in own if entry[0] < fixed] or own)
@@ -124,10 +140,22 @@ def _main_text(n_pages: int, page: tuple[Block, ...], spreads: np.ndarray) -> tu
         spread > n_copies and spread >= (inside_articles if block.zone == ARTICLE else rotating)
         for block, spread in zip(page, spreads)
     ]
-    kept = [block.text for block, *reasons in zip(page, repeated, marked) if not any(reasons)]
+    unique = [at for at, reasons in enumerate(zip(repeated, marked)) if not any(reasons)]
+    end = _end_of_body(page, unique, repeated)
+    kept = [page[at].text for at in unique if at < end or page[at].zone == ARTICLE]
     return " ".join(kept), sum(repeated), len(page) - len(kept) - sum(repeated)
 
 
+def _end_of_body(page: list[Block], unique: list[int], repeated: list[bool]) -> int:
+    """Where the template resumes after the place with the most text. Unique runs beyond are comments and teasers."""
+    sizes, lasts = Counter(), {}
+    for at in unique:
+        sizes[page[at].place] += len(page[at].text)
+        lasts[page[at].place] = at
+    last = lasts[max(sizes, key=sizes.get)] if sizes else 0
+    return next((at for at in range(last, len(page)) if repeated[at]), len(page))
+
+
 def _lower_quartile(weighted_values: list[tuple[int, int]]) -> int:
     missing = sum(weight for _, weight in weighted_values) / 4
     for value, weight in sorted(weighted_values):

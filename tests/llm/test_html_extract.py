@@ -10,11 +10,13 @@ from hypothesis import strategies as st
 
 from forkprint.llm import queries
 from forkprint.llm.html_blocks import UNMARKED, Block, blocks_of
-from forkprint.llm.html_extract import PASSAGE_TOKENS, extract_main_text, pages_per_block
+from forkprint.llm.html_extract import extract_main_text
+from forkprint.llm.html_passages import PASSAGE_TOKENS, TokenStream
 from tests.llm.corpora import prose
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 PAGES = "page_id bigint, url string, html string"
+BROKEN_MARKUP = [*"<>/&#;x \"='![]-?", "<p>", "</b>", "<script>", "<![", "&#" + "9" * 5000]
 
 
 def texts_of(spark, pages: list[str], **options) -> list[str]:
@@ -36,6 +38,31 @@ def test_repetition_alone_exposes_the_template(spark, section_bytes):
     assert texts_of(spark, pages, section_bytes=section_bytes) == [" ".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("section_bytes", [1 << 21, 60_000, 600])
+def test_the_share_of_pages_is_exact_however_a_host_is_cut(spark, section_bytes):
+    """Of 500 pages, the advert on 10 is template and the quotation on 9 is not."""
+    articles = [[prose(n, 20), *[prose("quotation", 12)] * (n < 9)] for n in range(500)]
+    pages = ["<p>".join(["", *article, *[prose("advert", 12)] * (n >= 490)]) for n, article in enumerate(articles)]
+    assert texts_of(spark, pages, section_bytes=section_bytes) == [" ".join(article) for article in articles]
+
+
+def test_unmarked_comments_go_where_the_template_parts_them_from_the_body(spark):
+    articles = [[prose((n, part), 30) for part in range(2)] for n in range(6)]
+    pages = [
+        f"<div class=a><p>{first}</div><div>Advertisement</div><div class=a><p>{second}</div>"
+        f"<div class=b><h3>What readers say</h3><div><p>{prose(('comment', n), 15)}</div></div>"
+        for n, (first, second) in enumerate(articles)
+    ]
+    assert texts_of(spark, pages) == [" ".join(article) for article in articles]
+
+
+def test_the_pages_are_shuffled_once(spark, small_dir):
+    texts = extract_main_text(spark.read.parquet(f"{small_dir}/pages.parquet"), section_bytes=10_000)
+    texts.collect()
+    final_plan = plan_of(texts).partition("Initial Plan")[0]
+    assert len(re.findall(r"ShuffleQueryStage.*\n.*ReusedExchange", final_plan)) >= 2
+
+
 def test_other_hosts_are_no_evidence(spark):
     rows = [(n, f"https://host{n}.test/", f"<p>{prose('same', 20)}<p>{prose(n, 20)}") for n in range(4)]
     assert [row.n_repeated_blocks for row in extract_main_text(table(spark, PAGES, rows)).collect()] == [0] * 4
@@ -51,23 +78,28 @@ def test_markup_alone_serves_a_single_page(spark):
     page = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>var t="</p>";</script></head>
         <body class="has-sidebar"><header><p>Site</header><nav><ul><li><a href="/">Home</a><li>More</ul></nav>
         <div class="cookie-box">We use cookies</div><main><article class="post tag-cookies"><header><h1>The  title</h1>
-        </header><!-- <p>no</p> --><p title="a > b"><b>Fish &amp; chi</b>ps&#33; &lt;b&gt;<br>Next\n line<p><b>Open<p>End
+        </header><!-- <p>no</p> --><p title="a > b"><b>Fish &amp; chi</b>ps&#33; &lt;b&gt;<br>Next\n line
+        <p><b>Open<p>End
         <aside>See also</aside><div class="ad"><div>Buy</div>now</div><p hidden>Secret<form><label>Mail</label></form>
         <section id="comments"><article>First!</article></section><p>Last</p></article></main><div>Stray</div>
         <footer>&copy; Site"""
     assert texts_of(spark, [page]) == ["The title Fish & chips! <b> Next line Open End Last"]
 
 
+def test_a_form_around_the_whole_page_hides_only_what_is_outside_its_main_part(spark):
+    assert texts_of(spark, ["<form>Search<main><header>Title</header>Text<nav>Next</nav></main>Send"]) == ["Title Text"]
+
+
 def test_odd_rows(spark):
-    long_text = prose("long", 100_000)
-    rows = [(1, None, None), (2, None, ""), (3, "x", "bare text"), (None, "x://a/", "<p>twice"), (4, "x://b/", long_text)]
+    huge = prose("long", 100_000)
+    rows = [(1, None, None), (2, None, ""), (3, "x", "bare text"), (None, "x://a/", "<p>twice"), (4, "x://b/", huge)]
     pages = table(spark, f"{PAGES}, text int, host int", [(*row, 1, 2) for row in [*rows, rows[3]]])
-    expected = [(1, ""), (2, ""), (3, "bare text"), (4, long_text), (None, "twice"), (None, "twice")]
+    expected = [(1, ""), (2, ""), (3, "bare text"), (4, huge), (None, "twice"), (None, "twice")]
     assert rows_of(extract_main_text(pages).select("page_id", "text")) == expected
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;x \"='![]-?", "<p>", "</b>", "<script>", "<![", "&#" + "9" * 5000]), max_size=20))
+@given(st.lists(st.sampled_from(BROKEN_MARKUP), max_size=20))
 def test_any_markup_can_be_read(fragments):
     assert all(block.text == " ".join(block.text.split()) != "" for block in blocks_of("".join(fragments)))
 
@@ -80,9 +112,10 @@ def test_the_suffix_array_counts_pages_like_brute_force():
     for stream in streams:
         counts = [sum(stream[at : at + width] in other for other in streams) for at in range(len(stream) - width + 1)]
         covering = [max(counts[max(0, at - width + 1) : at + 1]) for at in range(len(stream))]
-        expected += [sorted(covering[slice(*block.span())])[len(block[0]) // 5] for block in re.finditer("<[ab]+", stream)]
-    pages = [tuple(Block(" ".join(block), "p", UNMARKED, False) for block in page) for page in sites]
-    assert pages_per_block(pages).tolist() == expected
+        blocks = re.finditer("<[ab]+", stream)
+        expected += [sorted(covering[slice(*block.span())])[len(block[0]) // 5] for block in blocks]
+    tokens = TokenStream([[Block(" ".join(block), "p", 0, UNMARKED, False) for block in page] for page in sites])
+    assert tokens.per_block(tokens.pages_per_passage()).tolist() == expected
 
 
 def test_the_query_returns_the_articles_of_the_sample_pages(spark, medium_dir):
