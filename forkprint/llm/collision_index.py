@@ -14,8 +14,9 @@ import numpy as np
 
 # Projections of unit vectors lie in [-1, 1]. This far apart, all sorted arrays fit in one without windows straying.
 _ARRAY_SPACING = 16.0
-_FIRST_RADIUS = 0.8
-_RADIUS_GROWTH = 1.1
+# In standard deviations of a projection. Narrower windows lie so far out that hardly a vector reaches the threshold.
+_FIRST_RADIUS = 1.15
+_RADIUS_GROWTH = 1.07
 _ROUNDING = 1e-9
 
 

@@ -11,19 +11,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from forkprint.llm.collision_index import CollisionIndex, CollisionSettings, norms_of
-from forkprint.llm.frames import partitions_for, stage
+from forkprint.llm.frames import by_bucket, partitions_for, stage
 from forkprint.operators.arrays import as_matrix
 
 SHARD_SIZE = 16_384
-QUERY_BLOCK_SIZE = 1024
+QUERY_BLOCK_SIZE = 16_384
 
+# Smaller blocks keep idle cores busy, but below this size a task would mostly build its index.
+_SMALLEST_BLOCK = 512
 _NEAR_TIE = 1e-12
-# Given a shard's vectors, a block's queries and k: for each query, the rows of the shard that are worth scoring.
-_Shortlists = Callable[[np.ndarray, np.ndarray, int], Iterator[np.ndarray]]
+# Given a shard's vectors, a block's queries, k and the number of shards: for each query, the rows worth scoring.
+_Shortlists = Callable[[np.ndarray, np.ndarray, int, int], Iterator[np.ndarray]]
 
 
 def nearest_neighbours(
@@ -45,7 +47,7 @@ def nearest_neighbours(
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """What ``nearest_neighbours`` would return if it scored every vector. It serves to measure the recall."""
-    return _search(vectors, queries, k, shard_size, lambda shard, block, k: (np.arange(len(shard)) for _ in block))
+    return _search(vectors, queries, k, shard_size, lambda shard, block, *_: (np.arange(len(shard)) for _ in block))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -63,20 +65,19 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int, shard_size: int, shortlists: _Shortlists) -> DataFrame:
     vectors, queries = _usable(vectors), _usable(queries)
-    counts = {
-        "shard": max(1, math.ceil(vectors.count() / shard_size)),
-        "block": max(1, math.ceil(queries.count() / QUERY_BLOCK_SIZE)),
-    }
-    n_partitions = partitions_for(vectors.sparkSession, counts["shard"], 1)
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        task = ("shard", "block", "n_dimensions")
-        places = {own: F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int"), "n_dimensions": F.size("embedding")}
+    n_shards, n_queries = max(1, math.ceil(vectors.count() / shard_size)), max(1, queries.count())
+    n_searches = partitions_for(vectors.sparkSession, n_shards * n_queries, QUERY_BLOCK_SIZE)
+    counts = {"shard": n_shards, "block": math.ceil(min(n_searches / n_shards, n_queries / _SMALLEST_BLOCK))}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        places = {own: F.pmod(F.hash("vec_id"), counts[own]), "n_dimensions": F.size("embedding")}
         copies = rows.withColumns(places).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-        return copies.repartition(n_partitions, *task).groupBy(*task)
+        task = (F.col("shard").cast("long") * counts["block"] + F.col("block")) % (1 << 31)
+        keys = ("task", "shard", "block", "n_dimensions")
+        return by_bucket(copies.withColumn("task", task.cast("int")), n_shards * counts["block"], *keys)
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_of_shard(shard, block, k, shortlists)
+        return _best_of_shard(shard, block, k, n_shards, shortlists)
 
     tasks = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
     found = tasks.applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
@@ -84,12 +85,12 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, shard_size: int, sho
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _best_of_shard(shard: pa.Table, block: pa.Table, k: int, shortlists: _Shortlists) -> pa.Table:
+def _best_of_shard(shard: pa.Table, block: pa.Table, k: int, n_shards: int, shortlists: _Shortlists) -> pa.Table:
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if shard.num_rows and block.num_rows:
         vectors, queries = (as_matrix(rows["embedding"]).astype(float) for rows in (shard, block))
-        ids = shard["vec_id"].to_numpy()
-        for query_id, query, rows in zip(block["vec_id"].to_pylist(), queries, shortlists(vectors, queries, k + 1)):
+        ids, listed = shard["vec_id"].to_numpy(), shortlists(vectors, queries, k, n_shards)
+        for query_id, query, rows in zip(block["vec_id"].to_pylist(), queries, listed):
             rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this gives equal vectors the same score wherever they stand.
             scores = (vectors[rows] * query).sum(axis=1)
@@ -98,19 +99,23 @@ def _best_of_shard(shard: pa.Table, block: pa.Table, k: int, shortlists: _Shortl
     return pa.table(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "score"])
 
 
-def _colliding(settings: CollisionSettings, vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+def _colliding(
+    settings: CollisionSettings, vectors: np.ndarray, queries: np.ndarray, k: int, n_shards: int
+) -> Iterator[np.ndarray]:
     """Vectors are indexed in bands of similar length: beside a far longer one, the others would all look alike.
 
-    The longest are searched first, so that a band too short to compete is not opened.
+    The longest are searched first, so that a band too short to compete is not opened. A shard is searched as deep as
+    its share of the ``k`` best can plausibly go, three standard deviations above the mean, and one more for the query.
     """
+    depth = min(k, math.ceil(k / n_shards + 3 * math.sqrt(k / n_shards))) + 1
     norms = norms_of(vectors)
     levels = np.floor(np.log2(norms.max()) - np.log2(norms))
     bands = [np.flatnonzero(levels == level) for level in np.unique(levels)]
     indexes = [CollisionIndex(vectors[band], settings) for band in bands]
     for query in queries / norms_of(queries)[:, None]:
-        rows, products, best = np.empty(0, np.int64), np.empty(0), np.full(k, -np.inf)
+        rows, products, best = np.empty(0, np.int64), np.empty(0), np.full(k + 1, -np.inf)
         for band, index in zip(bands, indexes):
-            found, more = index.search(query, best)
+            found, more = index.search(query, best[-depth:])
             rows, products = np.concatenate([rows, band[found]]), np.concatenate([products, more])
-            best = np.sort(np.concatenate([best, more]))[-k:]
+            best = np.sort(np.concatenate([best, more]))[-len(best) :]
         yield rows[products + _NEAR_TIE * norms[rows] >= best[0]]
