@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forkprint.llm import buffers
-from forkprint.llm.frames import as_lookup, boxed, or_empty, stage, stage_outcome, unboxed
+from forkprint.llm.frames import as_lookup, boxed, or_empty, partitions_for, stage, stage_outcome, unboxed
 from forkprint.llm.golay import MAX_DISTANCE, GolayKeys
 from forkprint.operators.arrays import as_lists
 from forkprint.operators.components import connected_components, lowest_connected, relabel
@@ -26,6 +26,7 @@ SHINGLE_WORDS = 4
 BLOCK_SIZE = 512
 
 _SEED = 42
+_FINGERPRINTS_PER_TASK = 1 << 18
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -93,7 +94,9 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size:
     def under(keys_of, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each fingerprint under each of its keys, and the number of blocks of the keys that need several."""
         keys = F.array_distinct(F.arrow_udf(keys_of, "array<bigint>")(*rows.columns))
-        keyed = rows.select("fingerprint", F.explode(keys).alias("key"))
+        # Stored fingerprints are so small that a file split would give one task far too many to expand.
+        n_tasks = partitions_for(rows.sparkSession, rows.count(), _FINGERPRINTS_PER_TASK)
+        keyed = rows.repartition(n_tasks, *rows.columns).select("fingerprint", F.explode(keys).alias("key"))
         sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
         return keyed, stage(sizes.where("n_blocks > 1"))
 
@@ -104,7 +107,8 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size:
         tiles = tiles.unionByName(_tiled(*refined))
     rivals = tiles.groupBy("key", "tile").agg(F.collect_list("fingerprint").alias("rivals"))
     rivals = rivals.where(F.size("rivals") > 1).select("rivals")
-    return rivals.mapInArrow(partial(_verify, max_distance), "source bigint, target bigint")
+    # A retried task may span its links by other edges, so they are stored before a shuffle can mix two attempts.
+    return stage(rivals.mapInArrow(partial(_verify, max_distance), "source bigint, target bigint"))
 
 
 def _tiled(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
