@@ -31,6 +31,7 @@ SHARD_BYTES = 4 << 20
 BUCKET_SUFFIXES = 1 << 14
 
 _ANCHOR_BASE = 0x9E3779B97F4A7C15
+_BLOCK_BYTES = 8 << 20
 _SCAN_BYTES = 1 << 16
 _RUNS = "doc_id bigint, start bigint, stop bigint"
 
@@ -99,11 +100,14 @@ def _repeated_starts(texts: DataFrame, length: int, anchor_bytes: int, shard_byt
 
 
 def _shared_stretches(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
+    """The stretches whose anchor occurs more than once. However common it is, one row per block at most is joined."""
+
     def steps() -> DataFrame:
-        schema = f"{_RUNS}, offset bigint, anchor bigint, n_anchors int"
+        schema = f"{_RUNS}, offset bigint, anchor bigint, settled boolean"
         stretches = stage(texts.mapInArrow(partial(_find_stretches, length, anchor_bytes), schema))
-        shared = stretches.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1")
-        return stretches.join(shared, "anchor", "left_semi").drop("n_anchors")
+        shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+        across_blocks = stretches.where("NOT settled").join(shared, "anchor", "left_semi")
+        return stretches.where("settled").unionByName(across_blocks).drop("settled")
 
     return stage_outcome(texts.sparkSession, steps)
 
@@ -117,30 +121,40 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _find_stretches(length: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every stretch with ``n_anchors``: how often its anchor occurs in it, as a periodic text repeats itself."""
+    """Every stretch, marked as ``settled`` if its own block of texts already shows that the anchor recurs."""
     rolling_hash, n_choices = RollingHash(anchor_bytes, _ANCHOR_BASE), length - anchor_bytes + 1
     for batch in batches:
-        data, bounds = buffers.flat_bytes(batch["data"])
-        doc_ids, offsets = batch["doc_id"].to_numpy(), batch["offset"].to_numpy()
-        text_edges = np.union1d(bounds, bounds - length + 1)
-        for begin in range(0, len(data) - length + 1, _SCAN_BYTES):
-            hashes = rolling_hash(data[begin : begin + _SCAN_BYTES + length - 1]).view(np.int64)
-            anchors = _sliding_minimum(hashes, n_choices)
-            heads = buffers.run_heads(anchors)
-            heads[text_edges[slice(*np.searchsorted(text_edges, [begin, begin + len(anchors)]))] - begin] = True
-            first = np.flatnonzero(heads)
-            sightings = np.flatnonzero(heads | (hashes[n_choices - 1 :] == anchors))
-            rows = np.searchsorted(bounds, begin + first, "right") - 1
-            starts = begin + first - bounds[rows] + offsets[rows]
-            stretches = {
-                "doc_id": doc_ids[rows],
-                "start": starts,
-                "stop": starts + np.diff(first, append=len(anchors)),
-                "offset": offsets[rows],
-                "anchor": anchors[first],
-                "n_anchors": np.diff(np.searchsorted(sightings, first), append=len(sightings)).astype(np.int32),
-            }
-            yield pa.record_batch(stretches).filter(begin + first + length <= bounds[rows + 1])
+        for block in (batch[part] for part in buffers.text_slices(batch["data"], _BLOCK_BYTES)):
+            if found := list(_scan(block, length, rolling_hash, n_choices)):
+                stretches = pa.concat_batches(found)
+                _, which = np.unique(stretches["anchor"], return_inverse=True)
+                settled = np.bincount(which, stretches["n_anchors"])[which] > 1
+                yield stretches.drop_columns("n_anchors").append_column("settled", pa.array(settled))
+
+
+def _scan(texts: pa.RecordBatch, length: int, rolling_hash: RollingHash, n_choices: int) -> Iterator[pa.RecordBatch]:
+    """Every stretch with ``n_anchors``: how often its anchor occurs in it, as a periodic text repeats itself."""
+    data, bounds = buffers.flat_bytes(texts["data"])
+    doc_ids, offsets = texts["doc_id"].to_numpy(), texts["offset"].to_numpy()
+    text_edges = np.union1d(bounds, bounds - length + 1)
+    for begin in range(0, len(data) - length + 1, _SCAN_BYTES):
+        hashes = rolling_hash(data[begin : begin + _SCAN_BYTES + length - 1]).view(np.int64)
+        anchors = _sliding_minimum(hashes, n_choices)
+        heads = buffers.run_heads(anchors)
+        heads[text_edges[slice(*np.searchsorted(text_edges, [begin, begin + len(anchors)]))] - begin] = True
+        first = np.flatnonzero(heads)
+        sightings = np.flatnonzero(heads | (hashes[n_choices - 1 :] == anchors))
+        rows = np.searchsorted(bounds, begin + first, "right") - 1
+        starts = begin + first - bounds[rows] + offsets[rows]
+        stretches = {
+            "doc_id": doc_ids[rows],
+            "start": starts,
+            "stop": starts + np.diff(first, append=len(anchors)),
+            "offset": offsets[rows],
+            "anchor": anchors[first],
+            "n_anchors": np.diff(np.searchsorted(sightings, first), append=len(sightings)),
+        }
+        yield pa.record_batch(stretches).filter(begin + first + length <= bounds[rows + 1])
 
 
 def _cut_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forkprint.llm import queries
 from forkprint.llm.suffix_dedup import remove_repeated_bytes
@@ -57,6 +58,15 @@ def test_texts_of_two_letters_equal_brute_force(spark):
     assert_equals_brute_force(remove_repeated_bytes(table(spark, DOCS, texts.items()), 17, 3000), texts, 17)
 
 
+def test_passages_are_found_within_a_block_and_across_blocks(spark):
+    draw = random.Random(2)
+    common, rare, *own = (draw.randbytes(150).hex() for _ in range(62))
+    # Each of the four tasks sees the common passage ten times, and two of them see the rare one once.
+    texts = {doc_id: text + (common if doc_id >= 20 else rare if doc_id < 2 else "") for doc_id, text in enumerate(own)}
+    docs = table(spark, DOCS, texts.items()).repartitionById(4, F.col("doc_id").cast("int"))
+    assert_equals_brute_force(remove_repeated_bytes(docs), texts, 200)
+
+
 def test_repeated_rows_odd_ids_and_clashing_columns(spark):
     rows = [(1, "abcd"), (1, "abcd"), (2, "xbcd"), (None, "abcd"), (3, "abc"), (3, "xbc")]
     docs = table(spark, f"{DOCS}, n_bytes string, anchor int", [(*row, "old", 7) for row in rows])
