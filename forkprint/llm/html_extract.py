@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forkprint.llm.frames import by_bucket, or_empty, stage
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame, section_bytes: int = SECTION_BYTES) -> D
     hosts = stage(hosted.groupBy("host").agg(F.count("*").alias("n_pages"), n_sections))
     n_buckets = math.ceil(hosts.agg(F.sum("n_sections")).first()[0] or 1)
     large_hosts = stage(hosts.where("n_sections > 1").withColumn("n_sections", F.ceil("n_sections")))
-    section = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_sections", F.lit(1)))
+    section = section_among(F.coalesce("n_sections", F.lit(1)))
     sections = hosted.join(large_hosts, "host", "left").withColumn("section", section)
 
     def grouped(rows: DataFrame) -> GroupedData:
@@ -75,6 +75,15 @@ def extract_main_text(pages: DataFrame, section_bytes: int = SECTION_BYTES) -> D
     return beside(sections, template, _extract, _TEXTS)
 
 
+def section_among(n_sections: Column) -> Column:
+    """The section of its host that a page goes to.
+
+    Its content parts it from other pages without an id, and its task from repeats of the same row. Neither depends on
+    the order of the rows, so a retried task deals its pages the same way.
+    """
+    return F.pmod(F.xxhash64("page_id", "url", "html", F.spark_partition_id()), n_sections)
+
+
 def _blocks(section: pa.Table) -> list[list[Block]]:
     return [blocks_of(html.as_py()) for html in section["html"]]
 

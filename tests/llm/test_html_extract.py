@@ -7,10 +7,11 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forkprint.llm import queries
 from forkprint.llm.html_blocks import UNMARKED, Block, blocks_of
-from forkprint.llm.html_extract import extract_main_text
+from forkprint.llm.html_extract import extract_main_text, section_among
 from forkprint.llm.html_passages import PASSAGE_TOKENS, TokenStream
 from tests.llm.corpora import prose
 from tests.support import plan_of, rows_of, table
@@ -63,6 +64,14 @@ def test_the_pages_are_shuffled_once(spark, small_dir):
     assert len(re.findall(r"ShuffleQueryStage.*\n.*ReusedExchange", final_plan)) >= 2
 
 
+@pytest.mark.parametrize("text", ["string(id)", "'same'"], ids=["pages without id", "one row repeated"])
+def test_pages_that_no_id_tells_apart_are_spread_and_all_kept(spark, text):
+    texts = spark.range(0, 800, numPartitions=16).selectExpr(f"{text} AS text")
+    pages = texts.selectExpr("bigint(NULL) AS page_id", "string(NULL) AS url", "'<p>' || text AS html")
+    assert max(size for _, size in pages.groupBy(section_among(F.lit(40))).count().collect()) <= 200
+    assert rows_of(extract_main_text(pages, section_bytes=2000).select("text")) == rows_of(texts)
+
+
 def test_other_hosts_are_no_evidence(spark):
     rows = [(n, f"https://host{n}.test/", f"<p>{prose('same', 20)}<p>{prose(n, 20)}") for n in range(4)]
     assert [row.n_repeated_blocks for row in extract_main_text(table(spark, PAGES, rows)).collect()] == [0] * 4
