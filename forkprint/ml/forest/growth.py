@@ -1,5 +1,6 @@
 """The Spark passes that grow a forest: one per level of the crown, then one shuffle for all subtrees."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
 
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from forkprint.ml.binning import Binning
 from forkprint.ml.forest.model import CROWN, MAX_BROADCAST_NODES, PARTS_SCHEMA, as_part
-from forkprint.ml.forest.nodes import PARCELS, SPLIT, Splitter, branch, open_parcels, parcels, times_drawn, unpack, walk
+from forkprint.ml.forest.nodes import SPLIT, Splitter, branch, chunks, count_into, divide, times_drawn, unpack
 from forkprint.runtime import scratch_scope, ship
 
-_BATCHES_PER_BLOCK = 16
+_BATCHES_PER_BLOCK = 64
 _NODES_PER_REDUCER = 16
 _PARTS_PER_TASK = 16
 # A generous guess at how many nodes a crown gains for each task's worth of rows.
 _CROWN_NODES_PER_TASK = 16
+_DRAWN_ROWS = pa.schema({"part": pa.int64(), "leaf": pa.int64(), "content": pa.binary()})
 
 
 def trees_per_grove(n_rows: int, max_depth: int, task_rows: int) -> int:
@@ -52,19 +54,40 @@ def grow(
     return subtrees.union(examples.sparkSession.createDataFrame(as_part(grove, CROWN, np.arange(len(roots)), stubbed)))
 
 
-def _draws(batches: Iterator[pa.RecordBatch], binning: Binning, crown: np.ndarray, wanted: np.ndarray) -> Iterator:
-    """Per block of rows and tree: node, bins, weight and target of the drawn rows that reach a ``wanted`` leaf."""
-    for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
-        bins = binning.bins(block["features"])
-        # Rows that are alike take the same paths and compress together.
-        order = np.lexsort(bins.T)
-        bins, targets = bins[order], block["target"].to_numpy()[order]
-        row_lots = block["lot"].to_numpy().view("u8")[order]
-        for root in np.flatnonzero(crown["depth"] == 0):
-            weights, at = times_drawn(row_lots, crown["lot"][root]), walk(crown, bins, root)[-1]
-            drawn = np.flatnonzero((weights > 0) & wanted[at])
-            if len(drawn):
-                yield at[drawn], bins.take(drawn, axis=0), weights[drawn], targets[drawn]
+def _blocks(batches: Iterator[pa.RecordBatch], binning: Binning) -> Iterator[list[np.ndarray]]:
+    """The bins, targets and lots of one block of rows after the other."""
+    compact = (
+        (binning.bins(batch["features"]), np.array(batch["target"]), np.array(batch["lot"]).view("u8"))
+        for batch in batches
+    )
+    for block in batched(compact, _BATCHES_PER_BLOCK):
+        yield [np.concatenate(pieces) for pieces in zip(*block)]
+
+
+def _reached(crown: np.ndarray, wanted: np.ndarray, bins: np.ndarray) -> Iterator[tuple[np.ndarray, dict]]:
+    """Sets of rows, each with the ``wanted`` leaves that just these rows reach and the lots of those leaves' trees.
+
+    Rows only go where there is a wanted leaf, and trees share the work for as long as they make the same splits.
+    """
+    columns, outside, tests = np.ascontiguousarray(bins.T), crown["outside"], crown[["column", "low", "high"]]
+    on_the_way = wanted.copy()
+    for depth in reversed(range(crown["depth"].max())):
+        forks = np.flatnonzero((crown["depth"] == depth) & (crown["low"] <= crown["high"]))
+        on_the_way[forks] = on_the_way[outside[forks]] | on_the_way[outside[forks] + 1]
+    roots = np.flatnonzero(on_the_way & (crown["depth"] == 0))
+    pending = [(np.arange(len(bins)), dict(zip(roots.tolist(), crown["lot"][roots])))]
+    while pending:
+        rows, tree_lots = pending.pop()
+        if arrived := {node: lot for node, lot in tree_lots.items() if wanted[node]}:
+            yield rows, arrived
+        alike = defaultdict(dict)
+        for node in sorted(tree_lots.keys() - arrived.keys()):
+            alike[tests[node].item()][int(outside[node])] = tree_lots[node]
+        for (column, low, high), firsts in alike.items():
+            for side, sent in enumerate(divide(rows, columns[column], low, high)):
+                children = {first + side: lot for first, lot in firsts.items() if on_the_way[first + side]}
+                if children and len(sent):
+                    pending.append((sent, children))
 
 
 @scratch_scope()
@@ -78,8 +101,15 @@ def _split_level(
     shipped = ship(examples.sparkSession, (crown, large))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for draw in _draws(batches, binning, *shipped.value):
-            yield pa.record_batch(list(splitter.histogram(*draw)), ["key", "weight", "total"])
+        for bins, targets, row_lots in _blocks(batches, binning):
+            for rows, tree_lots in _reached(*shipped.value, bins):
+                sums = np.zeros((len(tree_lots), len(splitter.column_of)), complex)
+                for chunk in chunks(rows):
+                    cells, lots = splitter.cells(bins.take(chunk, axis=0)), row_lots.take(chunk)
+                    amounts = 1 + 1j * targets.take(chunk)
+                    for histogram, tree_lot in zip(sums, tree_lots.values()):
+                        count_into(histogram, cells, amounts * times_drawn(lots, tree_lot))
+                yield pa.record_batch(list(splitter.filled(list(tree_lots), sums)), ["key", "weight", "total"])
 
     def choose(cells: pa.Table) -> pa.Table:
         histogram = (column.to_numpy() for column in cells.sort_by("key").columns[:3])
@@ -108,29 +138,42 @@ def _finish_subtrees(
     """Shuffle the rows of the crown's ``small`` leaves to parts of a few leaves each, and finish every part."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
     load = np.where(small, crown["weight"], 0).astype("i8").cumsum()
-    part_of = np.where(small, load // min(task_rows // 2 + 1, load[-1] // cores + 1), CROWN)
+    part_of = np.where(small, load // min(2 * task_rows // _PARTS_PER_TASK + 1, load[-1] // cores + 1), CROWN)
     shipped = ship(examples.sparkSession, (crown, part_of))
-    row = np.dtype([("at", "i4"), ("bins", binning.dtype, (len(binning.widths),)), ("weight", "u1"), ("target", "f4")])
+    row = np.dtype([("bins", binning.dtype, (len(binning.widths),)), ("target", "f4")])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, parts = shipped.value
-        for at, *rest in _draws(batches, binning, nodes, parts != CROWN):
-            yield parcels(parts[at], np.rec.fromarrays([at, *rest], row))
+        for bins, targets, row_lots in _blocks(batches, binning):
+            # Alike rows are put together and each of their bytes is laid out as a run, which compresses well.
+            order = np.lexsort(bins.T)
+            bins, row_lots = bins.take(order, axis=0), row_lots.take(order)
+            records = np.asarray(np.rec.fromarrays([bins, targets.take(order)], row)).view("u1")
+            for rows, tree_lots in _reached(nodes, parts != CROWN, bins):
+                runs, lots = records.reshape(-1, row.itemsize).take(rows, axis=0).T.copy(), row_lots.take(rows)
+                for leaf, tree_lot in tree_lots.items():
+                    weights = np.concatenate([times_drawn(chunk, tree_lot).astype("u1") for chunk in chunks(lots)])
+                    if len(drawn := np.flatnonzero(weights > 0)):
+                        content = runs.take(drawn, axis=1).tobytes() + weights.take(drawn).tobytes()
+                        yield pa.record_batch([[parts[leaf]], [leaf], [content]], schema=_DRAWN_ROWS)
 
     def finish(received: pa.Table) -> pa.Table:
         nodes, parts = shipped.value
-        number, drawn = received["part"][0].as_py(), open_parcels(received, row)
+        number = received["part"][0].as_py()
         stubs = np.flatnonzero(parts == number)
-        roots, at = nodes[stubs], np.searchsorted(stubs, drawn["at"])
+        pieces = [np.frombuffer(piece, "u1").reshape(row.itemsize + 1, -1) for piece in received["content"].to_pylist()]
+        at = np.searchsorted(stubs, received["leaf"].to_numpy()).repeat([piece.shape[1] for piece in pieces])
+        roots, runs = nodes[stubs], np.hstack(pieces)
         roots["outside"] = np.arange(len(stubs))
-        grown = splitter.finish(roots, at, drawn["bins"].copy(), drawn["weight"].astype("f8"), drawn["target"])
+        drawn = np.stack(runs[:-1], axis=1).ravel().view(row)
+        grown = splitter.finish(roots, at, drawn["bins"].copy(), runs[-1].astype("f8"), drawn["target"])
         return as_part(grove, number, stubs, grown)
 
     # Parts are numbered by the rows before them, so dealing them out in order balances the tasks better than hashing.
     n_parts = max(int(part_of.max()) + 1, 1)
     n_tasks = cores * (n_parts // (cores * _PARTS_PER_TASK) + 1)
     return (
-        examples.mapInArrow(route, PARCELS)
+        examples.mapInArrow(route, "part bigint, leaf bigint, content binary")
         .withColumn("task", F.floor(F.col("part") * n_tasks / n_parts).cast("int"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "part")

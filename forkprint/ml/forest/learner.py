@@ -41,7 +41,7 @@ class RandomForest(Learner):
     feature_share: float | str = 1.0
     seed: int = SEED
     n_bins: int = DEFAULT_BINS
-    task_rows: int = 100_000
+    task_rows: int = 1_000_000
 
     def fit(self, rows: DataFrame, encoding: Encoding) -> ForestModel:
         task, scaling = encoding.task, encoding.scaling

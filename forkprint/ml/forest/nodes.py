@@ -6,8 +6,9 @@ node ``outside`` and the others to the node after it; a leaf has an empty range
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,34 @@ SPLIT = np.dtype([*_TEST, ("node", "i4"), ("slot", "i4"), ("gain", "f8"), ("weig
 
 _POISSON_QUANTILES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(times) for times in range(9)]), (np.arange(2**12) + 0.5) / 2**12
-).astype("u1")
+).astype("f8")
 
 PARCELS = "part bigint, content binary"
 
+# So many rows, or full histograms, are worked on at a time that the arrays stay in the processor's cache.
+_CHUNK_ROWS = 8192
+_CHUNK_HISTOGRAMS = 32
+# From this many rows on, a node is cheaper to count into a full histogram than to sort.
+_DENSE_ROWS = 256
+
+
+def chunks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows in pieces that fit the processor's cache."""
+    return (rows[start : start + _CHUNK_ROWS] for start in range(0, len(rows), _CHUNK_ROWS))
+
+
+def divide(rows: np.ndarray, column: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose bin in ``column`` lies outside ``low..high``, and those whose bin lies inside."""
+    seen = column.take(rows)
+    inside = (seen >= low) & (seen <= high)
+    return rows.compress(~inside), rows.compress(inside)
+
+
+def count_into(sums: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> None:
+    """Add rows to a full histogram. Weight and total are the two parts of a complex number, so one pass sums both."""
+    for column in cells:
+        np.add.at(sums, column, amounts)
+
 
 def parcels(parts: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """Pack records by the part they go to, so that the shuffle moves a few long byte strings instead of single rows.
@@ -57,7 +82,7 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 def times_drawn(row_lots: np.ndarray, tree_lot: np.uint64) -> np.ndarray:
     """How often a tree draws each row. Poisson(1) counts are the bootstrap without a global row count."""
-    return _POISSON_QUANTILES[scramble(row_lots ^ tree_lot) >> 52].astype("f8")
+    return _POISSON_QUANTILES.take((scramble(row_lots ^ tree_lot) >> 52).view("i8"))
 
 
 def leaves(first: int, count: int) -> np.ndarray:
@@ -181,6 +206,17 @@ class Splitter:
         keys = at.astype("i8") * len(self.column_of) + self.first_cell[:, None] + bins.T
         return tally(keys.ravel(), np.tile(weights, len(keys)), np.tile(weights * targets, len(keys)))
 
+    def cells(self, bins: np.ndarray) -> np.ndarray:
+        """The cells that the rows fall in, column by column."""
+        return np.add(bins.T, self.first_cell[:, None], order="C")
+
+    def filled(self, at: Sequence[int], sums: np.ndarray) -> tuple:
+        """The :meth:`histogram` of the nodes ``at``, given the full one of each as a row of ``sums``."""
+        present = np.flatnonzero(sums.real > 0)
+        shifts = (np.asarray(at, "i8") - np.arange(len(at))) * len(self.column_of)
+        amounts = sums.take(present)
+        return present + shifts.take(present // len(self.column_of)), amounts.real.copy(), amounts.imag.copy()
+
     def best_splits(self, keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, lots: np.ndarray) -> np.ndarray:
         """The best split of every node in a complete histogram that has a useful one."""
         node = keys // len(self.column_of)
@@ -220,10 +256,59 @@ class Splitter:
 
     def finish(self, nodes: np.ndarray, at: np.ndarray, bins: np.ndarray, weights: np.ndarray, targets: np.ndarray):
         """Grow the leaves ``nodes`` to the end, level by level, given all the rows that are ``at`` them."""
+        nodes, small = self._split_dense(nodes, at, bins, weights * (1 + 1j * targets.astype("f8")))
+        if not small:
+            return nodes
+        sizes, rows = [len(rows) for rows in small.values()], np.concatenate(list(small.values()))
+        at, chunk = np.repeat(list(small), sizes), np.repeat(np.cumsum(sizes) // (_CHUNK_ROWS // 2), sizes)
+        bins, weights, targets = bins.take(rows, axis=0), weights[rows], targets[rows]
         while len(at):
-            settled = len(nodes)
-            nodes = branch(nodes, self.best_splits(*self.histogram(at, bins, weights, targets), nodes["lot"]))
+            settled, borders = len(nodes), run_starts(chunk)[1:]
+            pieces = zip(*(np.split(values, borders) for values in (at, bins, weights, targets)))
+            splits = [self.best_splits(*self.histogram(*piece), nodes["lot"]) for piece in pieces]
+            nodes = branch(nodes, np.concatenate(splits, dtype=SPLIT))
             at = step(nodes, bins, at)
             going = np.flatnonzero((at >= settled) & self.may_split(nodes)[at])
-            at, bins, weights, targets = at[going], bins.take(going, axis=0), weights[going], targets[going]
+            at, chunk, weights, targets = at[going], chunk[going], weights[going], targets[going]
+            bins = bins.take(going, axis=0)
         return nodes
+
+    def _split_dense(
+        self, nodes: np.ndarray, at: np.ndarray, bins: np.ndarray, amounts: np.ndarray
+    ) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Split all nodes that have many rows, and also return the rows of each smaller leaf that may still grow.
+
+        Only the smaller child of a split is counted: the other's histogram is the rest of their parent's.
+        """
+        columns, small = np.ascontiguousarray(bins.T), {}
+
+        def counted(rows: np.ndarray) -> np.ndarray:
+            sums = np.zeros(len(self.column_of), complex)
+            for chunk in chunks(rows):
+                count_into(sums, self.cells(bins.take(chunk, axis=0)), amounts.take(chunk))
+            return sums
+
+        order, level = np.argsort(at, kind="stable"), {}
+        for rows in np.split(order, run_starts(at[order]))[1:]:
+            level[int(at[rows[0]])] = rows, counted(rows) if len(rows) >= _DENSE_ROWS else None
+        while True:
+            small |= {node: rows for node, (rows, _) in level.items() if len(rows) < _DENSE_ROWS}
+            splits = [
+                self.best_splits(*self.filled(some, np.array([level[node][1] for node in some])), nodes["lot"])
+                for some in batched((node for node in level if node not in small), _CHUNK_HISTOGRAMS)
+            ]
+            if not splits:
+                return nodes, small
+            splits, first_child = np.concatenate(splits, dtype=SPLIT), len(nodes)
+            nodes, parents, level = branch(nodes, splits), level, {}
+            growing = self.may_split(nodes)
+            for place, (node, column, low, high) in enumerate(splits[["node", "column", "low", "high"]].tolist()):
+                outside = first_child + 2 * place
+                if growing[outside] or growing[outside + 1]:
+                    rows, sums = parents.pop(node)
+                    sides = divide(rows, columns[column], low, high)
+                    fewer = min(sides, key=len)
+                    share = counted(fewer)
+                    for child, side in enumerate(sides, outside):
+                        if growing[child]:
+                            level[child] = side, share if side is fewer else sums - share
