@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,11 @@ class PartitionedTable:
     bucket_by: str | None = None
     min_buckets: int = 1
     on_merge: Callable[[DataFrame], None] | None = None
+    rebalances: bool = True
+
+    def without_shuffle(self) -> PartitionedTable:
+        """The same table, to write rows that already lie in tasks of bounded size and few folders each."""
+        return replace(self, rebalances=False)
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write. An interrupted merge is read as if it had finished."""
@@ -137,6 +144,7 @@ class PartitionedTable:
 
     def _writer(self, bucketed: DataFrame, overwrite: str) -> DataFrameWriter:
         # Rebalancing gives each folder few files, yet splits one that is too large for a task.
-        laid_out = bucketed.hint("rebalance", *self._partitions).sortWithinPartitions(*self._partitions, *self.sort_by)
+        dealt = bucketed.hint("rebalance", *self._partitions) if self.rebalances else bucketed
+        laid_out = dealt.sortWithinPartitions(*self._partitions, *self.sort_by)
         writer = filesystem.replacing(laid_out, self.path)
         return writer.option("partitionOverwriteMode", overwrite).partitionBy(*self._partitions)

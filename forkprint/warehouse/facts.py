@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import is_known
 from forkprint.functions.units import kilotonnes_to_kg
+from forkprint.operators.dealing import Bulk, for_grouping, in_ranges
 from forkprint.operators.dedupe import keep_first
 from forkprint.sources.columns import find_column, number_column
 from forkprint.vocabulary import FIRST_YEAR, LAST_YEAR
@@ -19,6 +20,8 @@ ELEMENTS = (FOOD, "Feed")
 
 LINE_KEY = ("area", "item", "element", "year")
 FOOTPRINT_KEY = ("country_id", "year", "product_id")
+AREA_ITEM = ("area", "item")
+COUNTRY_YEAR = ("country_id", "year")
 
 # The twelve factors and the fragments by which their source columns are recognised. The last four
 # are also published per 1000 kcal and per 100 g of protein, hence the unit in their fragments.
@@ -73,18 +76,29 @@ def valid_lines(balances: DataFrame, elements: Sequence[str] = ELEMENTS) -> Data
     ).select(*LINE_KEY, "line_id", F.col("value").alias("quantite_1000t"))
 
 
+def line_ids() -> dict[str, Column]:
+    """The ids of a line's area and item."""
+    return {"country_id": member_id("area"), "product_id": member_id("item")}
+
+
 def with_ids(lines: DataFrame) -> DataFrame:
     """Put the ids of each line's area and item in front."""
-    return lines.select(member_id("area").alias("country_id"), member_id("item").alias("product_id"), "*")
+    return lines.select(*(column.alias(name) for name, column in line_ids().items()), "*")
 
 
-def production_fact(balances: DataFrame, countries: DataFrame) -> DataFrame:
+def production_fact(balances: DataFrame, countries: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """One Food or Feed quantity per country, item and year: that of the first valid line, never a sum.
 
-    The countries are joined last. Catalyst moves the join down if they can be broadcast; if they
-    cannot, the lines of a dominant area are not herded into one partition to be deduplicated.
+    Given ``products``, only their items count. The one shuffle that brings a key's lines together also lays them
+    out by year, ready to be stored. Should one key have very many lines, they are reduced beforehand.
     """
-    return with_ids(keep_first(valid_lines(balances), LINE_KEY).join(countries.select("area"), "area", "left_semi"))
+    lines = valid_lines(balances)
+    bulk = Bulk.of(lines, LINE_KEY)
+    lines = keep_first(lines, LINE_KEY) if bulk.is_crowded else lines
+    if products is not None:
+        lines = lines.join(products.select("item"), "item", "left_semi")
+    lines = lines.join(countries.select("area"), "area", "left_semi")
+    return with_ids(keep_first(in_ranges(lines, ("year", *AREA_ITEM), bulk.n_rows), LINE_KEY))
 
 
 def food_lines(balances: DataFrame) -> DataFrame:
@@ -94,16 +108,25 @@ def food_lines(balances: DataFrame) -> DataFrame:
 
 def food_quantities(balances: DataFrame) -> DataFrame:
     """The Food quantity of every area, year and item: that of its first valid line."""
-    return keep_first(food_lines(balances), FOOTPRINT_KEY)
+    return keep_first(for_grouping(food_lines(balances), COUNTRY_YEAR), FOOTPRINT_KEY)
 
 
 def with_impacts(quantities: DataFrame, factors: DataFrame) -> DataFrame:
     """Multiply quantities by their product's factors. A product without factors keeps its rows, with nulls."""
+    return _multiplied(quantities.join(factors, "product_id", "left"))
+
+
+def _multiplied(rated: DataFrame) -> DataFrame:
     kilograms = kilotonnes_to_kg("quantite_1000t")
     impacts = {impact: kilograms * F.col(factor) for impact, factor in IMPACT_FACTORS.items()}
-    return quantities.join(factors, "product_id", "left").withColumns({"quantite_kg": kilograms, **impacts})
+    return rated.withColumns({"quantite_kg": kilograms, **impacts})
 
 
 def footprint_fact(food: DataFrame, factors: DataFrame) -> DataFrame:
-    """CO2, fresh water and land behind the ``food`` quantity of each country, year and product."""
-    return with_impacts(food, factors).select(*FOOTPRINT_KEY, *FOOTPRINT_MEASURES)
+    """CO2, fresh water and land behind the stored ``food`` quantity of each country, year and product.
+
+    The rows are laid out by year, ready to be stored, before they are multiplied: factors repeat, and so compress.
+    """
+    rated = food.join(factors, "product_id", "left").select(*FOOTPRINT_KEY, *IMPACT_FACTORS.values(), "quantite_1000t")
+    by_year = in_ranges(rated, ("year", "country_id", "product_id"), food.count())
+    return _multiplied(by_year).select(*FOOTPRINT_KEY, *FOOTPRINT_MEASURES)

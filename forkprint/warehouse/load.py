@@ -49,15 +49,14 @@ def load_factors(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
 def load_production(sources: Sources, warehouse: Warehouse, products: DataFrame | None = None) -> DataFrame:
     """Load the production fact for the stored countries, and for all items or only the given ``products``."""
-    production = facts.production_fact(sources["balance_long"], warehouse.read(store.COUNTRIES))
-    if products is not None:
-        production = production.join(products, "item", "left_semi")
-    return warehouse.write(store.PRODUCTION, production)
+    production = facts.production_fact(sources["balance_long"], warehouse.read(store.COUNTRIES), products)
+    return warehouse.write(store.PRODUCTION, production, laid_out=True)
 
 
 def load_footprints(food: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the footprint fact from ``food`` quantities and the stored factors, with its figures beside it."""
-    footprints = warehouse.write(store.FOOTPRINTS, facts.footprint_fact(food, warehouse.read(store.PRODUCT_FACTORS)))
+    derived = facts.footprint_fact(food, warehouse.read(store.PRODUCT_FACTORS))
+    footprints = warehouse.write(store.FOOTPRINTS, derived, laid_out=True)
     series = footprints.groupBy("country_id", "product_id").agg(
         F.count("*").alias("n_rows"), F.count("co2_total_kg").alias("n_with_co2")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkprint.runtime import output_folder, together
+from forkprint.runtime import materialize, output_folder, together
 from forkprint.sources.tables import Sources
 from forkprint.vocabulary import INDICATORS
 from forkprint.warehouse import facts, load, store
@@ -61,7 +61,7 @@ def build_fact_footprint(spark: SparkSession, data_dir: str, out_dir: str | None
         load.load_factors(sources, warehouse)
 
     countries, _ = together(spark, lambda: load.load_countries(sources, warehouse), load_rated_products)
-    food = facts.food_quantities(sources["balance_long"]).join(countries, "country_id", "left_semi")
+    food = materialize(facts.food_quantities(sources["balance_long"]).join(countries, "country_id", "left_semi"))
     return (
         load.load_footprints(food, warehouse)
         .join(countries, "country_id")

@@ -93,10 +93,11 @@ class Warehouse:
             raise FileNotFoundError(f"A merge into {self.path(table)} is incomplete; run it again.")
         return self.yearly(table).read()
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the table and return it as stored."""
+    def write(self, table: str, rows: DataFrame, laid_out: bool = False) -> DataFrame:
+        """Store ``rows`` in place of the table and return it as stored. Facts ``laid_out`` by year skip a shuffle."""
         if table in YEARLY_FACTS:
-            self.yearly(table).replace(_conform(table, rows))
+            fact = self.yearly(table)
+            (fact.without_shuffle() if laid_out else fact).replace(_conform(table, rows))
         else:
             replace_table(_conform(table, rows), self.path(table))
         return self.read(table)

@@ -13,11 +13,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkprint.operators.dealing import for_grouping
 from forkprint.operators.dedupe import repeated_keys
 from forkprint.operators.small_results import small_table
 from forkprint.runtime import log, together
 from forkprint.warehouse import store
-from forkprint.warehouse.facts import FOOTPRINT_KEY
+from forkprint.warehouse.facts import COUNTRY_YEAR, FOOTPRINT_KEY
 from forkprint.warehouse.store import Warehouse
 
 Bounds = tuple[int, int]
@@ -60,10 +61,13 @@ def validate(warehouse: Warehouse, row_bounds: Mapping[str, Bounds] = ROW_BOUNDS
         unknown = per_country.join(warehouse.read(store.COUNTRIES), "country_id", "left_anti")
         return unknown.agg(F.sum("count")).first()[0] or 0
 
+    def repeats() -> int:
+        return repeated_keys(for_grouping(footprints(), COUNTRY_YEAR), FOOTPRINT_KEY).count()
+
     measurements = [
         *((table, partial(n_rows, table), bounds) for table, bounds in row_bounds.items()),
         ("orphans", orphans, _NONE),
-        ("repeated_keys", lambda: repeated_keys(footprints(), FOOTPRINT_KEY).count(), _NONE),
+        ("repeated_keys", repeats, _NONE),
         ("first_year", lambda: footprints().agg(F.min("year")).first()[0], None),
         ("last_year", lambda: footprints().agg(F.max("year")).first()[0], None),
         ("categories", lambda: warehouse.read(store.PRODUCTS).select("category").distinct().count(), None),

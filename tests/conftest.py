@@ -90,3 +90,9 @@ def one_star_per_folder():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Star, "from_sources", shared)
         yield
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a few hundred rows fill a task, so that small data are dealt out as large data would be."""
+    monkeypatch.setattr("forkprint.operators.dealing.TASK_ROWS", 200)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -54,6 +55,26 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_of(rows: DataFrame) -> list[str]:
+    """How each shuffle in the plan of ``rows``, which have not been run, deals out its rows."""
+    return re.findall(r"^\(\d+\) Exchange\n.*\nArguments: (.*)", plan_of(rows), re.MULTILINE)
+
+
+def made_up_lines(spark: SparkSession, n_keys: int, n_copies: int = 0) -> DataFrame:
+    """Two balance lines for each of ``n_keys`` keys, the first with a ``line_id`` below that, and copies of line 0."""
+    ids = spark.range(2 * n_keys + n_copies).selectExpr(f"if(id < {2 * n_keys}, id, 0) AS line_id")
+    return ids.selectExpr(
+        "line_id",
+        f"concat('area ', line_id % {n_keys} div 40) AS area",
+        f"concat('item ', line_id % {n_keys} div 2 % 20) AS item",
+        "line_id AS item_code",
+        "'Food' AS element",
+        f"int(2000 + line_id % {n_keys} % 2) AS year",
+        "double(line_id) AS value",
+        "'made up' AS source",
+    )
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns first and with nulls last."""
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
