@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkprint import filesystem
+from forkprint.operators.dealing import Bulk, in_ranges
+from forkprint.operators.dedupe import keep_first
 from forkprint.operators.small_results import small_table
 from forkprint.runtime import materialize
 from forkprint.sources.tables import replace_table
@@ -51,7 +53,8 @@ class PartitionedTable:
         """The stored rows; none before the first write. An interrupted merge is read as if it had finished."""
         rows = self._stored()
         if self.is_interrupted():
-            rows = rows.where(~self._in_folders_of(self._journal_rows())).unionByName(self._journal_rows())
+            pending = self._journal_rows()
+            rows = rows.where(~self._in_folders_of(pending)).unionByName(pending)
         return self._conform(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -83,11 +86,34 @@ class PartitionedTable:
         if changes.isEmpty():
             return
         merged = self._bucketed(self._beside(changes).join(changes, key, "left_anti").unionByName(changes))
+        self._commit(merged.hint("rebalance", *self._partitions).withColumn("_unchanged", F.lit(False)))
+
+    def merge_first(self, incoming: DataFrame, key: Sequence[str], order: str = "line_id", **derived: Column) -> None:
+        """A :meth:`merge` in which each key keeps its row that is lowest in ``order``. Rows that tie must be copies.
+
+        One shuffle finds the winners, tells which of them are new and lays them out by folder. Columns that are
+        ``derived`` from the key stay out of it and are computed again afterwards.
+        """
+        self.recover()
+        arrived = self._bucketed(materialize(self._conform(incoming)))
+        if arrived.isEmpty():
+            return
+        bulk, stored = Bulk.of(arrived, key), self._stored().where(self._in_folders_of(arrived))
+        arrived = keep_first(arrived, key, [order]) if bulk.is_crowded else arrived
+        rivals = stored.withColumn("_stored", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+        place = list(dict.fromkeys((*self._partitions, *key)))
+        winner = (F.min_by(name, order).alias(name) for name in arrived.columns if name not in (*place, *derived))
+        unchanged = F.min(order).eqNullSafe(F.min(F.when(F.col("_stored"), F.col(order)))).alias("_unchanged")
+        dealt = in_ranges(rivals.drop(*derived), place, bulk.n_rows + stored.count())
+        self._commit(dealt.groupBy(*place).agg(*winner, unchanged).withColumns(derived))
+
+    def _commit(self, merged: DataFrame) -> None:
+        """Put whole folders into the journal, and on into the table unless all their rows are ``_unchanged``."""
         if not filesystem.exists(self.spark, self.path):
             filesystem.write_text(self.spark, f"{self.path}/_SUCCESS", "")
-        replace_table(merged, self._journal("rows"))
-        filesystem.write_text(self.spark, self._journal("state"), _PENDING)
-        self.recover()
+        if not replace_table(merged, self._journal("rows")).where("NOT _unchanged").isEmpty():
+            filesystem.write_text(self.spark, self._journal("state"), _PENDING)
+            self.recover()
 
     def is_interrupted(self) -> bool:
         """Whether the journal holds a merge that is not known to be complete."""
@@ -97,9 +123,10 @@ class PartitionedTable:
     def recover(self) -> None:
         """Complete an interrupted merge, if there is one."""
         if self.is_interrupted():
-            self.replace_folders(self._journal_rows())
+            pending = self._journal_rows()
+            self.without_shuffle().replace_folders(pending)
             if self.on_merge:
-                self.on_merge(self._journal_rows())
+                self.on_merge(pending)
             filesystem.write_text(self.spark, self._journal("state"), _APPLIED)
 
     @property
@@ -119,7 +146,13 @@ class PartitionedTable:
         return f"{self.path}/_journal/{part}"
 
     def _journal_rows(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(self._journal("rows"))
+        """The journal's folders in which a row changed. Files are read a few at a time, so a task gets about one."""
+        folder, reader = self._journal("rows"), self.spark.read.schema(f"{self._stored_schema}, _unchanged boolean")
+        whole = reader.parquet(folder)
+        files = sorted(f"{folder}/{file.rpartition('/')[2]}" for file in whole.inputFiles())
+        scans = (reader.parquet(*some) for some in batched(files, self.spark.sparkContext.defaultParallelism))
+        changed = self._in_folders_of(whole.where("_unchanged IS NOT TRUE"))
+        return reduce(DataFrame.union, scans).where(changed).drop("_unchanged")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.schema).names)

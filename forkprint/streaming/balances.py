@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkprint.analytics.countries import total_co2
-from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
 from forkprint.sources.partitioned import PartitionedTable
 from forkprint.sources.tables import Sources
@@ -40,7 +39,7 @@ class ProductionFeed(Feed):
     def absorb(self, delivery: DataFrame, number: int) -> None:
         countries = materialize(country_dimension(delivery, self.overrides, self.registry).select("area"))
         lines = facts.with_ids(facts.valid_lines(delivery)).join(countries, "area", "left_semi")
-        self.fact.merge(lines, facts.LINE_KEY, partial(keep_first, keys=facts.LINE_KEY))
+        self.fact.merge_first(lines, facts.LINE_KEY, **facts.line_ids())
 
     def current(self) -> DataFrame:
         return self.fact.read().drop("country_id", "product_id")
@@ -74,7 +73,7 @@ class CountryFootprintFeed(Feed):
         return cls(sources.spark, folder, star.countries, star.products)
 
     def absorb(self, delivery: DataFrame, number: int) -> None:
-        self.lines.merge(facts.food_lines(delivery), facts.FOOTPRINT_KEY, partial(keep_first, keys=facts.FOOTPRINT_KEY))
+        self.lines.merge_first(facts.food_lines(delivery), facts.FOOTPRINT_KEY)
 
     def current(self) -> DataFrame:
         totals = self._sum(self.lines.read()) if self.lines.is_interrupted() else self.totals.read()

@@ -2,7 +2,7 @@
 
 No row is ever too late, so there is no watermark, and the state lives in the tables rather than in
 a state store that could never be trimmed. Every fold is a minimum, a maximum or a set union. A
-delivery that is replayed after a stop therefore writes nothing, and the order does not matter.
+delivery that is replayed after a stop therefore changes nothing, and the order does not matter.
 """
 
 from __future__ import annotations

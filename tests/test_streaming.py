@@ -80,3 +80,16 @@ def test_unreadable_pages_are_listed_and_do_not_stop_the_feed(spark, odd_sources
     odd_sources["downloads"].where("kind = 'indicator' AND body LIKE '<%'").write.parquet(str(tmp_path / "landing"))
     assert IndicatorFeed(spark, str(tmp_path / "feed")).catch_up(str(tmp_path / "landing")).isEmpty()
     assert spark.read.parquet(str(tmp_path / "feed/empty_pages")).count() == 1
+
+
+def test_the_lowest_line_wins_and_folders_without_a_new_winner_stay(spark, tmp_path, small_tasks):
+    def lines(first: int, last: int, key: str):
+        return spark.range(first, last).selectExpr(f"int({key} % 2) AS year", f"{key} AS key", "id AS line_id")
+
+    stored = PartitionedTable(spark, str(tmp_path / "a table"), "year int, key bigint, line_id bigint", "year")
+    stored.merge_first(lines(1000, 3000, "id % 1000"), ["key"])
+    untouched = set(tmp_path.rglob("year=0/*.parquet"))
+    crowd, replayed, earlier = lines(3000, 5000, "bigint(4)"), lines(1000, 1010, "id % 1000"), lines(7, 8, "id")
+    stored.merge_first(crowd.union(replayed).union(earlier), ["key"])
+    assert untouched and set(tmp_path.rglob("year=0/*.parquet")) == untouched
+    assert sorted(row.line_id for row in stored.read().collect()) == [7, *range(1000, 1007), *range(1008, 2000)]
