@@ -113,3 +113,14 @@ def test_a_sample_ignores_copies_order_and_partitioning(spark):
     assert draws == tuple(range(1, 2001))
     assert len(set(ids)) == 2000
     assert np.histogram(ids, 4, (0, 20_000))[0] / 2000 == pytest.approx(0.25, abs=0.03)
+
+
+def test_ranks_are_exact_across_blocks_and_ranges_without_a_row_per_cell(spark, monkeypatch):
+    monkeypatch.setattr("forkprint.operators.ordering._BLOCK_BITS", 6)
+    monkeypatch.setattr("forkprint.operators.ordering._RANGE_ROWS", 100)
+    rng = np.random.default_rng(4)
+    odd = rng.choice([-np.inf, -0.0, 0.0, 1.0, 1.0, 1.0, np.inf, np.nan], 900)
+    values = pd.DataFrame({"a": rng.normal(size=900), "b": odd, "c": np.arange(900.0) // 7, "d": np.nan})
+    ranked = mean_ranks(spark.createDataFrame(values.reset_index()), list("abcd"))
+    assert "Generate" not in plan_of(ranked)
+    np.testing.assert_array_equal(np.array([row[1:] for row in rows_of(ranked)], float), values.rank().values)
