@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkprint.operators.dealing import look_up, with_presence
 from forkprint.operators.dedupe import repeated_keys
 from forkprint.runtime import materialize, together
 from forkprint.sources.tables import Sources
@@ -48,7 +49,8 @@ def append_delivery(delivery: DataFrame, sources: Sources, warehouse: Warehouse)
     added = warehouse.append_missing(store.PRODUCTION, delivered, facts.LINE_KEY)
     # Taken from the stored fact, so that a run which stopped between the two facts is completed.
     food = warehouse.read(store.PRODUCTION).where(F.col("element") == facts.FOOD)
-    food = food.join(delivered, list(facts.FOOTPRINT_KEY), "left_semi")
+    food = food.select(*facts.FOOTPRINT_KEY, "quantite_1000t")
+    food = materialize(with_presence(food, delivered, facts.FOOTPRINT_KEY, facts.COUNTRY_YEAR).where("present"))
     footprints = facts.footprint_fact(food, warehouse.read(store.PRODUCT_FACTORS))
     warehouse.append_missing(store.FOOTPRINTS, footprints, facts.FOOTPRINT_KEY)
     if not passed(validate(warehouse, row_bounds={})):
@@ -60,12 +62,12 @@ def production_ledger(warehouse: Warehouse, added: DataFrame) -> DataFrame:
     """Every stored production fact with its attributes and CO2, and whether it is among those ``added``."""
     co2 = warehouse.read(store.FOOTPRINTS).select(*facts.FOOTPRINT_KEY, "co2_total_kg")
     key = [*facts.FOOTPRINT_KEY, "element"]
+    marks = added.select(*key, F.lit(True).alias("appended"))
+    extras = co2.withColumn("element", F.lit(facts.FOOD)).unionByName(marks, allowMissingColumns=True)
     return (
-        warehouse.read(store.PRODUCTION)
-        .join(co2.withColumn("element", F.lit(facts.FOOD)), key, "left")
-        .join(added.select(*key, F.lit(True).alias("appended")), key, "left")
-        .join(warehouse.read(store.COUNTRIES).select("country_id", "iso3"), "country_id")
-        .join(warehouse.read(store.PRODUCTS).select("product_id", "category"), "product_id")
+        look_up(warehouse.read(store.PRODUCTION).drop(*facts.AREA_ITEM), extras, key, facts.COUNTRY_YEAR)
+        .join(warehouse.read(store.COUNTRIES).select("country_id", "area", "iso3"), "country_id")
+        .join(warehouse.read(store.PRODUCTS).select("product_id", "item", "category"), "product_id")
         .join(warehouse.read(store.SOCIO), ["country_id", "year"], "left")
         .select(*facts.LINE_KEY, "quantite_1000t", "iso3", "category", "population", "co2_total_kg", "appended")
         .fillna({"appended": False})

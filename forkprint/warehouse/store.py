@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkprint import filesystem
+from forkprint.operators.dealing import with_presence
 from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
 from forkprint.sources.partitioned import PartitionedTable
@@ -111,7 +112,12 @@ class Warehouse:
 
     def append_missing(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose ``key`` the table lacks, and return them. If there are none, nothing is written."""
-        missing = materialize(rows.join(self.read(table), list(key), "left_anti"))
+        if table in YEARLY_FACTS:
+            country_year = [name for name in key if name in ("country_id", "area", "year")] or key
+            missing = with_presence(rows, self.read(table), key, country_year).where("NOT present").drop("present")
+        else:
+            missing = rows.join(self.read(table), list(key), "left_anti")
+        missing = materialize(missing)
         if not missing.isEmpty():
             self.append(table, missing)
         return missing

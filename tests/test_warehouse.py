@@ -17,7 +17,7 @@ from forkprint.warehouse.facts import LINE_KEY
 from forkprint.warehouse.release import merge_release
 from forkprint.warehouse.store import Warehouse
 from forkprint.warehouse.validation import passed, validate
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, shuffles_of
 
 ANY_SIZE = dict.fromkeys(store.SCHEMAS, (1, 10**6))
 
@@ -183,3 +183,10 @@ def test_the_verdict_is_the_exit_status(built, odd_dir):
 def test_training_fails_before_it_starts_without_facts(spark, tmp_path):
     assert cli.main(["train", str(tmp_path / "nothing"), str(tmp_path / "models")]) == 1
     assert not (tmp_path / "models").exists()
+
+
+def test_the_ledger_does_not_scatter_the_facts_by_their_whole_key(built, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ledger = production_ledger(built, built.read(store.PRODUCTION).where("year = 2020"))
+    assert not any("element" in shuffle for shuffle in shuffles_of(ledger))
+    assert rows_of(ledger.where("appended").select("year").distinct()) == [(2020,)]
