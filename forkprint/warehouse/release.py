@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkprint.operators.dealing import look_up
 from forkprint.operators.reshape import year_columns, years_to_rows
 from forkprint.runtime import materialize
 from forkprint.warehouse import store
@@ -34,7 +35,7 @@ def merge_release(release: DataFrame, warehouse: Warehouse) -> DataFrame:
 def annotate_changes(production: DataFrame, changes: DataFrame) -> DataFrame:
     """Every row of the merged fact with its earlier quantity and what the merge did to it."""
     untouched = F.isnull("action")
-    return production.join(changes, list(LINE_KEY), "left").select(
+    return look_up(production, changes, LINE_KEY, ("area", "year")).select(
         *LINE_KEY,
         "quantite_1000t",
         F.when(untouched, F.col("quantite_1000t")).otherwise(F.col("previous_1000t")).alias("previous_1000t"),

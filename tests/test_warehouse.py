@@ -14,7 +14,7 @@ from forkprint.sources.partitioned import PartitionedTable
 from forkprint.sources.tables import Sources
 from forkprint.warehouse import load, store
 from forkprint.warehouse.facts import LINE_KEY
-from forkprint.warehouse.release import merge_release
+from forkprint.warehouse.release import annotate_changes, merge_release
 from forkprint.warehouse.store import Warehouse
 from forkprint.warehouse.validation import passed, validate
 from tests.support import assert_same_rows, plan_of, rows_of, shuffles_of
@@ -190,3 +190,13 @@ def test_the_ledger_does_not_scatter_the_facts_by_their_whole_key(built, setting
     ledger = production_ledger(built, built.read(store.PRODUCTION).where("year = 2020"))
     assert not any("element" in shuffle for shuffle in shuffles_of(ledger))
     assert rows_of(ledger.where("appended").select("year").distinct()) == [(2020,)]
+
+
+def test_changes_are_marked_with_one_shuffle_when_they_cannot_be_broadcast(built, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    production = built.read(store.PRODUCTION)
+    changes = production.where("year = 2020").selectExpr(*LINE_KEY, "1D AS previous_1000t", "'updated' AS action")
+    annotated = annotate_changes(production, changes)
+    assert len(shuffles_of(annotated)) == 1
+    actions = annotated.selectExpr("year = 2020 AS released", "action").distinct()
+    assert rows_of(actions) == [(False, "unchanged"), (True, "updated")]
