@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from forkprint.analytics import countries
+from forkprint.analytics import countries, production
 from forkprint.analytics import queries as analytics
 from forkprint.quality import queries as quality
 from forkprint.warehouse.star import source_countries, source_products
@@ -76,3 +76,8 @@ def test_a_busy_user_is_reduced_before_the_only_shuffle(spark, odd_dir):
 @pytest.mark.parametrize(("query", "n_shuffles"), [(analytics.production_by_item, 2), (analytics.diet_footprint, 1)])
 def test_common_views_shuffle_no_more_than_they_must(spark, odd_dir, query, n_shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(query(spark, odd_dir)), re.MULTILINE)) == n_shuffles
+
+
+def test_items_are_ranked_in_more_tasks_as_the_facts_grow(star, monkeypatch):
+    monkeypatch.setattr(type(star), "most_rows", lambda _: 450_000_000)
+    assert re.search(r"hashpartitioning\(iso3#\d+, year#\d+, 900\)", plan_of(production.ranked_items(star)))
