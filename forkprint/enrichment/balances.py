@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import is_known
+from forkprint.operators.dealing import for_grouping
 from forkprint.operators.dedupe import keep_first, repeated_keys
 from forkprint.operators.reshape import year_columns, years_to_rows
 from forkprint.runtime import materialize, report, together
 from forkprint.sources.csv_files import write_csv
-from forkprint.warehouse.facts import LINE_KEY
+from forkprint.warehouse.facts import AREA_ITEM, LINE_KEY
 
 HISTORY_SOURCE = "FAO_historique"
 RECENT_SOURCE = "FBS_bulk"
@@ -80,7 +81,7 @@ def publish_balances(history: DataFrame, recent: DataFrame, out_dir: str) -> Dat
         )
 
     def export() -> None:
-        if not repeated_keys(balances, LINE_KEY).isEmpty():
+        if not repeated_keys(for_grouping(balances, AREA_ITEM), LINE_KEY).isEmpty():
             raise RuntimeError("The consolidated balances hold a key twice.")
         # The raw load numbers the lines of the export anew; this column only says where a value came from.
         write_csv(balances.withColumnRenamed("line_id", "wide_line_id"), f"{out_dir}/balance_long.csv")

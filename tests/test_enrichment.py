@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from forkprint.enrichment import queries
+from forkprint.enrichment import balances, queries
 from forkprint.ml.model_store import ModelStore
 from forkprint.plans.enrich import EXPORTS, enrich
 from forkprint.plans.refresh import refresh
@@ -13,7 +13,7 @@ from forkprint.sources.csv_files import read_csv
 from forkprint.sources.lake import column_type
 from forkprint.sources.tables import Sources
 from tests import odd_tables
-from tests.support import Definitions, assert_same_rows, rows_of
+from tests.support import Definitions, assert_same_rows, rows_of, shuffles_of
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +73,10 @@ def test_missing_meat_factors_are_reported(spark, odd_dir, caplog):
         queries.meat_footprint(spark, odd_dir, candidates=["absent", "meat_supply"])
     assert "No emission factor for Poultry Meat, Lamb & Mutton" in caplog.text
     assert "sheep_co2_per_cap=0.0" in caplog.text
+
+
+def test_consolidated_rows_are_dealt_out_before_their_keys_are_counted(spark, small_dir, small_tasks, monkeypatch):
+    dealt, count = [], balances.repeated_keys
+    monkeypatch.setattr(balances, "repeated_keys", lambda rows, by: dealt.extend(shuffles_of(rows)) or count(rows, by))
+    queries.balance_consolidate(spark, small_dir)
+    assert "REPARTITION_BY_NUM" in dealt[-1]
