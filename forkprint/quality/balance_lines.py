@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import comparable, is_known, known
 from forkprint.functions.text import mentions
-from forkprint.operators.dedupe import repeated_keys
+from forkprint.operators.dealing import with_key_totals
 from forkprint.operators.ordering import top
 from forkprint.runtime import materialize
 from forkprint.vocabulary import FIRST_YEAR, LAST_YEAR
 from forkprint.warehouse.dimensions import calendar_dimension
-from forkprint.warehouse.facts import ELEMENTS, FOOD, LINE_KEY, valid_lines
+from forkprint.warehouse.facts import AREA_ITEM, ELEMENTS, FOOD, LINE_KEY, valid_lines
 
 # 2**14 registers keep a sketch's standard error below 1%.
 _SKETCH_BITS = 14
@@ -21,12 +21,11 @@ _SKETCH_BITS = 14
 def duplicate_keys(balances: DataFrame) -> DataFrame:
     """The business keys that occur more than once, with what tells their rows apart.
 
-    A count over key hashes finds the suspects, so the costly distinct counts run on those alone.
+    One shuffle finds the rows that share a key, so the costly distinct counts run on those alone.
     """
-    hashed = balances.withColumn("key_hash", F.xxhash64(*LINE_KEY))
-    suspects = materialize(repeated_keys(hashed, ["key_hash"]).select("key_hash"))
     return (
-        hashed.join(suspects, "key_hash", "left_semi")
+        with_key_totals(balances, LINE_KEY, AREA_ITEM, n_alike=F.count("*"))
+        .where(F.col("n_alike") > 1)
         .groupBy(*LINE_KEY)
         .agg(
             F.min("line_id").alias("first_line_id"),
@@ -37,7 +36,6 @@ def duplicate_keys(balances: DataFrame) -> DataFrame:
             F.min(known("value")).alias("min_value"),
             F.max(known("value")).alias("max_value"),
         )
-        .where(F.col("n_rows") > 1)
         .select("first_line_id", *LINE_KEY, "n_rows", "n_lines", "n_item_codes", "n_sources", "min_value", "max_value")
     )
 
