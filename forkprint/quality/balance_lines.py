@@ -9,10 +9,9 @@ from forkprint.functions.numbers import comparable, is_known, known
 from forkprint.functions.text import mentions
 from forkprint.operators.dealing import with_key_totals
 from forkprint.operators.ordering import top
-from forkprint.runtime import materialize
 from forkprint.vocabulary import FIRST_YEAR, LAST_YEAR
 from forkprint.warehouse.dimensions import calendar_dimension
-from forkprint.warehouse.facts import AREA_ITEM, ELEMENTS, FOOD, LINE_KEY, valid_lines
+from forkprint.warehouse.facts import AREA_ITEM, ELEMENTS, FOOD, LINE_KEY
 
 # 2**14 registers keep a sketch's standard error below 1%.
 _SKETCH_BITS = 14
@@ -44,25 +43,20 @@ def rejected_lines(balances: DataFrame, countries: DataFrame) -> DataFrame:
     """Every line that does not reach the production fact, with the first ``reason`` that applies."""
     requirements = {
         "element": F.col("element").isin(*ELEMENTS),
-        "value": is_known("value"),
+        "value": F.col("has_value"),
         "area": F.isnotnull("iso3"),
         "item": F.isnotnull("item"),
         "year": F.col("year").between(FIRST_YEAR, LAST_YEAR),
     }
     defect = F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items()))
-    judged = balances.join(countries.select("area", "iso3"), "area", "left").select(
-        "line_id", *LINE_KEY, defect.alias("reason")
-    )
-    contested = materialize(
-        valid_lines(balances)
-        .groupBy(*LINE_KEY)
-        .agg(F.min("line_id").alias("winner"), F.max("line_id").alias("last"))
-        .where(F.col("winner") < F.col("last"))
-    )
+    # Lines of one key can differ in no requirement but the value, so the first with a value is the first valid one.
+    lines = balances.select("line_id", *LINE_KEY, is_known("value").alias("has_value"))
+    winner = F.min(F.when(F.col("has_value"), F.col("line_id")))
     outranked = F.when(F.col("line_id") > F.col("winner"), "repeated_key")
     return (
-        judged.join(contested, list(LINE_KEY), "left")
-        .select("line_id", *LINE_KEY, F.coalesce("reason", outranked).alias("reason"))
+        with_key_totals(lines, LINE_KEY, AREA_ITEM, winner=winner)
+        .join(countries.select("area", "iso3"), "area", "left")
+        .select("line_id", *LINE_KEY, F.coalesce(defect, outranked).alias("reason"))
         .where(F.isnotnull("reason"))
         .dropDuplicates(["line_id"])
     )

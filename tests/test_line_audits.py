@@ -1,10 +1,21 @@
 """The audits of the balances shuffle all lines once, even when nothing is small enough to broadcast."""
 
-from forkprint.quality.balance_lines import duplicate_keys
-from tests.support import made_up_lines, plan_of, rows_of
+from pyspark.sql import functions as F
+
+from forkprint.quality.balance_lines import duplicate_keys, rejected_lines
+from tests.support import made_up_lines, plan_of, rows_of, table
 
 
 def test_repeated_keys_are_found_without_a_join(spark, small_tasks):
     repeats = duplicate_keys(made_up_lines(spark, 400, 1).where("line_id < 403"))
     assert "Join" not in plan_of(repeats)
     assert rows_of(repeats.select("first_line_id", "n_rows", "n_lines")) == [(0, 3, 2), (1, 2, 2), (2, 2, 2)]
+
+
+def test_outranked_lines_are_found_without_a_join_of_lines(spark, small_tasks, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    countries = table(spark, "area string, iso3 string", [(f"area {number}", "ABC") for number in range(10)])
+    lines = made_up_lines(spark, 400, 1).where("line_id < 403").withColumn("value", F.expr("nullif(value, 1)"))
+    rejected = rejected_lines(lines, F.broadcast(countries))
+    assert "SortMergeJoin" not in plan_of(rejected)
+    assert rows_of(rejected.select("line_id", "reason")) == [(1, "value"), (400, "repeated_key"), (402, "repeated_key")]
