@@ -11,7 +11,6 @@ from forkprint.llm.spans import total_length
 from forkprint.operators.ordering import weight_before
 
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
-PART_CHARS = 32_768
 
 _TURN_ORDER = ("unnumbered", "turn", "speaker", "said")
 
@@ -36,7 +35,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = PART_CHARS
+    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int | None = None
 ) -> DataFrame:
     """Render each conversation once per participant, with that one as the assistant and the others as named users.
 
@@ -44,9 +43,10 @@ def rotate_perspectives(
     ``conv_id``, ``part``, ``perspective``, ``n_turns``, ``text``, ``loss_spans`` and ``n_loss_chars``. The spans, in
     code points, are the mask: they cover what the assistant says, with the end marker, and nothing else.
 
-    A conversation is cut between turns into parts of about ``part_chars``, so none has to fit one row or task, and
-    a part is rendered for those who speak in it. The system is no participant; a part in which nobody else speaks
-    is rendered once, with a null perspective and no spans.
+    Every participant gets the whole conversation, as part 0. With ``part_chars`` it comes in parts of about that
+    size instead, cut between turns, so that none has to fit one row or task. Each participant then gets every part,
+    also those in which they only listen, and their parts in order make up the whole text. The system is no
+    participant; a conversation in which nobody else speaks is rendered once, with a null perspective and no spans.
 
     Repeated rows count once. Turns with the same number go by speaker and text, and those without a number go last.
     A null speaker is called ``unknown``, a null text is empty, and turns without ``conv_id`` form one conversation.
@@ -60,15 +60,16 @@ def rotate_perspectives(
         F.concat(template.defused(or_empty("text")), F.lit(template.end)).alias("said"),
     )
     size = F.length(template.header(who, F.lit(None))) + F.length(said) + 1
-    parts = (
-        _with_part(rows, size, part_chars)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns"))
-    )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    gathered = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns")
+    if part_chars is None:
+        participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+        views = _whole(rows.groupBy("conv_id").agg(gathered)).withColumn("perspective", F.explode_outer(participants))
+    else:
+        parts = _with_part(rows, size, part_chars).groupBy("conv_id", "part").agg(gathered)
+        cast = rows.where(who != SYSTEM).select(F.col("conv_id").alias("cast_id"), who.alias("perspective"))
+        views = parts.join(cast.distinct(), F.expr("conv_id <=> cast_id"), "left")
     rotated = (
-        parts.withColumn("perspective", F.explode_outer(participants))
-        .select("conv_id", "part", "perspective", F.posexplode("turns").alias("position", "turn"))
+        views.select("conv_id", "part", "perspective", F.posexplode("turns").alias("position", "turn"))
         .select("conv_id", "part", "perspective", "position", "turn.speaker", "turn.said")
         .withColumn("rendered", F.concat(template.header(who, F.col("perspective")), said, F.lit("\n")))
     )
@@ -89,11 +90,15 @@ def rotate_perspectives(
     )
 
 
+def _whole(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("part", F.lit(0).cast("long"))
+
+
 def _with_part(turns: DataFrame, size: Column, part_chars: int) -> DataFrame:
     """Add the ``part`` in which each turn starts. Only the conversations that need several are sorted for it."""
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(size).alias("n_chars"))
     long_ones, is_long = stage(sizes.where(F.col("n_chars") > part_chars)), F.expr("conv_id <=> long_id")
-    whole = turns.join(long_ones, is_long, "left_anti").withColumn("part", F.lit(0).cast("long"))
+    whole = _whole(turns.join(long_ones, is_long, "left_anti"))
     if long_ones.isEmpty():
         return whole
     to_cut = turns.join(long_ones, is_long, "left_semi").distinct()

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from forkprint.llm import queries
 from forkprint.llm.chat import rotate_perspectives
-from tests.support import plan_of, table
+from tests.support import plan_of, shuffles_of, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -74,3 +74,16 @@ def test_the_query_is_native_and_teaches_every_turn_once(spark, small_dir):
     for example in examples.sort("part").collect():
         actual[example.conv_id, example.perspective] += learned(example)
     assert actual == expected
+
+
+def test_a_participant_who_mostly_listens_gets_the_whole_of_a_long_conversation(spark):
+    turns = [(1, 0, "system", "Be brief."), *((1, n, "Ada", f"{n} " * 400) for n in range(1, 60)), (1, 60, "Bo", "Yes")]
+    rows = table(spark, TURNS, turns)
+    assert len(shuffles_of(rotate_perspectives(rows))) == 1
+    whole = rotate_perspectives(rows).orderBy("perspective").collect()
+    assert [(row.perspective, row.part, row.n_turns) for row in whole] == [("Ada", 0, 61), ("Bo", 0, 61)]
+    parts = rotate_perspectives(rows, part_chars=5000).orderBy("part").collect()
+    for example in whole:
+        own = [part for part in parts if part.perspective == example.perspective]
+        assert len(own) > 10 and "".join(part.text for part in own) == example.text
+        assert [text for part in own for text in learned(part)] == learned(example)
