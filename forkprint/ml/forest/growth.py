@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from forkprint.ml.binning import Binning
 from forkprint.ml.forest.model import CROWN, MAX_BROADCAST_NODES, PARTS_SCHEMA, as_part
-from forkprint.ml.forest.nodes import SPLIT, Splitter, branch, chunks, count_into, divide, times_drawn, unpack
-from forkprint.runtime import scratch_scope, ship
+from forkprint.ml.forest.nodes import SPLIT, Splitter, branch, chunks, count_into, divide, tally, times_drawn, unpack
+from forkprint.runtime import materialize, scratch_scope, ship
 
 _BATCHES_PER_BLOCK = 64
-_NODES_PER_REDUCER = 16
+_PARENTS_PER_REDUCER = 8
 _PARTS_PER_TASK = 16
 # A generous guess at how many nodes a crown gains for each task's worth of rows.
 _CROWN_NODES_PER_TASK = 16
 _DRAWN_ROWS = pa.schema({"part": pa.int64(), "leaf": pa.int64(), "content": pa.binary()})
+_CELL = ["key", "weight", "total"]
 
 
 def trees_per_grove(n_rows: int, max_depth: int, task_rows: int) -> int:
@@ -38,14 +40,7 @@ def grow(
     """
     crown = roots.copy()
     crown["outside"] -= grove
-    for depth in range(splitter.max_depth):
-        large = splitter.may_split(crown) & (crown["depth"] == depth) & (crown["weight"] > task_rows)
-        if not large.any():
-            break
-        if len(crown) + 2 * large.sum() > MAX_BROADCAST_NODES:
-            raise ValueError("The crown of the trees is too large to broadcast: limit max_depth or raise task_rows.")
-        crown = branch(crown, _split_level(examples, binning, splitter, crown, large))
-
+    crown = _grow_crown(examples, binning, splitter, crown, task_rows)
     small = splitter.may_split(crown) & (crown["weight"] <= task_rows)
     subtrees = _finish_subtrees(examples, binning, splitter, crown, small, grove, task_rows)
     # The stored crown keeps these leaves as stubs: their subtrees carry the values.
@@ -90,40 +85,98 @@ def _reached(crown: np.ndarray, wanted: np.ndarray, bins: np.ndarray) -> Iterato
                     pending.append((sent, children))
 
 
+class _Level(NamedTuple):
+    """The ``large`` leaves of a crown, and the leaves whose rows are ``counted`` to get their histograms.
+
+    The heavier of two siblings is the ``heir`` of its parent and of the lighter one: its histogram is their difference.
+    A root stands in for its own ``parent``.
+    """
+
+    crown: np.ndarray
+    large: np.ndarray
+    counted: np.ndarray
+    heir: np.ndarray
+    parent: np.ndarray
+
+    @classmethod
+    def of(cls, crown: np.ndarray, large: np.ndarray) -> "_Level":
+        forks = np.flatnonzero(crown["low"] <= crown["high"])
+        first = crown["outside"][forks]
+        second_heavier = crown["weight"][first + 1] > crown["weight"][first]
+        families = np.stack([forks, first + second_heavier, first + ~second_heavier])
+        forks, heavier, lighter = families[:, large[families[1]]]
+        counted, heir, parent = large.copy(), np.full(len(crown), -1), np.arange(len(crown))
+        counted[heavier], counted[lighter] = False, True
+        heir[forks], heir[lighter], parent[lighter] = heavier, heavier, forks
+        return cls(crown, large, counted, heir, parent)
+
+    def histograms(self, keys: np.ndarray, weights: np.ndarray, totals: np.ndarray, n_cells: int) -> list[np.ndarray]:
+        """The filled cells of the large leaves, given those of the counted leaves and of their parents."""
+        node, cell = np.divmod(keys, n_cells)
+        own, passed = self.large[node], self.heir[node] >= 0
+        signs = np.where(self.counted[node], -1, 1)
+        legacy = self.heir[node] * n_cells + cell, weights * signs, totals * signs
+        cells = [np.append(kept[own], left[passed]) for kept, left in zip((keys, weights, totals), legacy)]
+        summed = tally(*cells) if len(cells[0]) else cells
+        return [figure[summed[1] > 0] for figure in summed]
+
+
 @scratch_scope()
-def _split_level(
-    examples: DataFrame, binning: Binning, splitter: Splitter, crown: np.ndarray, large: np.ndarray
+def _grow_crown(
+    examples: DataFrame, binning: Binning, splitter: Splitter, crown: np.ndarray, task_rows: int
 ) -> np.ndarray:
-    """The best split of each ``large`` leaf of the crown, from histograms summed over all partitions.
+    """Split the leaves of more than ``task_rows`` drawn rows, level by level."""
+    above = None
+    for depth in range(splitter.max_depth):
+        large = splitter.may_split(crown) & (crown["depth"] == depth) & (crown["weight"] > task_rows)
+        if not large.any():
+            break
+        if len(crown) + 2 * large.sum() > MAX_BROADCAST_NODES:
+            raise ValueError("The crown of the trees is too large to broadcast: limit max_depth or raise task_rows.")
+        above = materialize(_split_level(examples, binning, splitter, _Level.of(crown, large), above))
+        crown = branch(crown, np.sort(unpack(above.select("splits").toArrow()["splits"], SPLIT), order="node"))
+    return crown
+
+
+def _split_level(
+    examples: DataFrame, binning: Binning, splitter: Splitter, level: _Level, above: DataFrame | None
+) -> DataFrame:
+    """The histograms and best ``splits`` of the level's large leaves, given this result for the level ``above``.
 
     Spark sums each cell within a partition and then across them, so a task that chooses splits reads every cell once.
     """
-    shipped = ship(examples.sparkSession, (crown, large))
+    shipped, n_cells = ship(examples.sparkSession, level), len(splitter.column_of)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bins, targets, row_lots in _blocks(batches, binning):
-            for rows, tree_lots in _reached(*shipped.value, bins):
-                sums = np.zeros((len(tree_lots), len(splitter.column_of)), complex)
+            for rows, tree_lots in _reached(shipped.value.crown, shipped.value.counted, bins):
+                sums = np.zeros((len(tree_lots), n_cells), complex)
                 for chunk in chunks(rows):
                     cells, lots = splitter.cells(bins.take(chunk, axis=0)), row_lots.take(chunk)
                     amounts = 1 + 1j * targets.take(chunk)
                     for histogram, tree_lot in zip(sums, tree_lots.values()):
                         count_into(histogram, cells, amounts * times_drawn(lots, tree_lot))
-                yield pa.record_batch(list(splitter.filled(list(tree_lots), sums)), ["key", "weight", "total"])
+                filled = splitter.filled(list(tree_lots), sums)
+                yield pa.record_batch([*filled, shipped.value.parent[filled[0] // n_cells]], [*_CELL, "parent"])
 
     def choose(cells: pa.Table) -> pa.Table:
-        histogram = (column.to_numpy() for column in cells.sort_by("key").columns[:3])
-        return pa.table({"splits": [splitter.best_splits(*histogram, shipped.value[0]["lot"]).tobytes()]})
+        filled = shipped.value.histograms(*(cells[name].to_numpy() for name in _CELL), n_cells)
+        splits = splitter.best_splits(*filled, shipped.value.crown["lot"]).tobytes() if len(filled[0]) else b""
+        return pa.table({"splits": [splits], **{name: [figure] for name, figure in zip(_CELL, filled)}})
 
-    chosen = (
-        examples.mapInArrow(count, "key bigint, weight double, total double")
-        .groupBy("key")
+    summed = (
+        examples.mapInArrow(count, "key bigint, weight double, total double, parent bigint")
+        .groupBy("key", "parent")
         .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-        .withColumn("nodes", F.floor(F.col("key") / (len(splitter.column_of) * _NODES_PER_REDUCER)))
-        .groupBy("nodes")
-        .applyInArrow(choose, "splits binary")
     )
-    return np.sort(unpack(chosen.toArrow()["splits"], SPLIT), order="node")
+    if above is not None:
+        inherited = above.select(F.inline(F.arrays_zip(*_CELL)))
+        summed = summed.unionByName(inherited.withColumn("parent", F.floor(F.col("key") / n_cells)))
+    return (
+        summed.withColumn("parents", F.floor(F.col("parent") / _PARENTS_PER_REDUCER))
+        .groupBy("parents")
+        .applyInArrow(choose, "splits binary, key array<bigint>, weight array<double>, total array<double>")
+    )
 
 
 def _finish_subtrees(
