@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forkprint.ml.binning import Binning, features_of
 from forkprint.ml.encoding import Encoding
-from forkprint.ml.forest.nodes import PARCELS, STORED_NODE, open_parcels, parcels, unpack, walk
+from forkprint.ml.forest.nodes import PARCELS, STORED_NODE, chunks, open_parcels, parcels, unpack, walk
 from forkprint.ml.forest.routes import Routes, distinct_rows
 from forkprint.operators.arrays import as_lists
 from forkprint.runtime import materialize, ship, spread
@@ -24,6 +25,8 @@ CROWN = -1
 PARTS_SCHEMA = "grove bigint, part bigint, n_nodes bigint, stubs array<bigint>, nodes binary, gains array<double>"
 
 _SHIFT_BYTES = 4 << 20
+# So many batches go down one tree before the next, while its nodes are in the processor's cache.
+_BATCHES_PER_BLOCK = 32
 
 
 class Pruning(NamedTuple):
@@ -112,16 +115,8 @@ class ForestModel:
         lookups = Routes.of(nodes, binning.dtype), [pruning.cut_back(nodes) for pruning in prunings]
         shipped = ship(self.parts.sparkSession, lookups)
 
-        def add_up(features: pa.Array) -> pa.Array:
-            routes, values = shipped.value
-            bins, original = distinct_rows(binning.bins(features))
-            sums = np.zeros((len(prunings), len(bins)))
-            for root, tree in enumerate(trees):
-                reached = routes.leaves(bins, root)
-                for total, pruning, value in zip(sums, prunings, values):
-                    if tree < pruning.n_trees:
-                        total += value.take(reached)
-            return as_lists(sums.T[original])
+        def add_up(features: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(as_lists, _block_sums(map(binning.bins, features), *shipped.value, trees, prunings))
 
         return F.arrow_udf(add_up, "array<double>")(features_of(self.encoding))
 
@@ -177,6 +172,22 @@ class ForestModel:
         return cls(encoding, parts, Binning(**stored["binning"]), stored["n_trees"], stored["unit"])
 
 
+def _block_sums(
+    batches: Iterator[np.ndarray], routes: Routes, values: list[np.ndarray], trees: range, prunings: Sequence[Pruning]
+) -> Iterator[np.ndarray]:
+    """For one block of binned rows after the other, the sum of each pruning's ``values`` at the leaves reached."""
+    for block in batched(batches, _BATCHES_PER_BLOCK):
+        bins, original = distinct_rows(np.concatenate(block))
+        sums = np.zeros((len(prunings), len(bins)))
+        for root, tree in enumerate(trees):
+            for some, totals in zip(chunks(bins), chunks(sums.T)):
+                reached = routes.leaves(some, root)
+                for total, pruning, value in zip(totals.T, prunings, values):
+                    if tree < pruning.n_trees:
+                        total += value.take(reached)
+        yield sums.T[original]
+
+
 def _in_shifts(visits: DataFrame, subtrees: DataFrame) -> list[GroupedData]:
     """Both grouped by part. A part that very many rows reach is copied, and visited in shifts."""
     n_shifts = F.ceil(F.sum(F.length("content")) / _SHIFT_BYTES).alias("n_shifts")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from forkprint.ml.forest.model import Pruning
+from forkprint.ml.forest.model import Pruning, _block_sums
 from forkprint.ml.forest.nodes import walk
 from forkprint.ml.forest.routes import Routes, distinct_rows
 from tests.test_forest_growth import grown
@@ -20,3 +20,14 @@ def test_the_leaf_alone_gives_the_pruned_value_and_equal_rows_go_once(bin_type,
         reached = Routes.of(trees, bins.dtype).leaves(distinct, root)
         expected = pruning.values(trees, walk(trees, bins, root), root)
         assert np.array_equal(pruning.cut_back(trees)[reached][places], expected)
+
+
+def test_rows_of_many_batches_go_down_a_tree_together(monkeypatch):
+    trees, bins = grown(3000, 6, 2)
+    sizes, leaves = [], Routes.leaves
+    monkeypatch.setattr(Routes, "leaves", lambda *given: sizes.append(len(given[1])) or leaves(*given))
+    batches = iter(np.split(np.tile(bins, (2, 1)), 12))
+    (sums,) = _block_sums(batches, Routes.of(trees, bins.dtype), [trees["value"]], range(2), [Pruning(2)])
+    assert sizes == [len(np.unique(bins, axis=0))] * 2
+    expected = sum(trees["value"][walk(trees, bins, root)[-1]].astype(float) for root in (0, 1))
+    assert np.array_equal(sums[:, 0], np.tile(expected, 2))
