@@ -31,3 +31,13 @@ def test_rows_of_many_batches_go_down_a_tree_together(monkeypatch):
     assert sizes == [len(np.unique(bins, axis=0))] * 2
     expected = sum(trees["value"][walk(trees, bins, root)[-1]].astype(float) for root in (0, 1))
     assert np.array_equal(sums[:, 0], np.tile(expected, 2))
+
+
+@pytest.mark.parametrize("pruning", [Pruning(1), Pruning(1, 2), Pruning(1, 7), Pruning(1, None, 90)])
+def test_the_leaf_of_a_subtree_gives_its_pruned_value(pruning):
+    subtrees, bins = grown(3000, None, 2)
+    subtrees["depth"] += 4
+    roots = np.arange(len(bins)) % 2
+    reached = Routes.of(subtrees, bins.dtype).leaves(bins, roots)
+    expected = pruning.values(subtrees, walk(subtrees, bins, roots), 0)
+    assert np.array_equal(pruning.cut_back(subtrees, 2)[reached], expected)
