@@ -48,3 +48,16 @@ def test_rows_are_sent_to_the_wanted_leaves_alone():
         expected |= {leaf: (crown["lot"][root], np.flatnonzero(at == leaf).tolist()) for leaf in set(at[wanted[at]])}
     reached = growth._reached(crown, wanted, bins)
     assert {leaf: (lot, rows.tolist()) for rows, lots in reached for leaf, lot in lots.items()} == expected
+
+
+@pytest.mark.parametrize(("bin_type", "share", "min_leaf"), [("u1", 1.0, 1), ("u1", 0.4, 2), ("u2", 0.7, 5)])
+def test_small_nodes_are_split_from_their_rows_as_from_histograms_even_in_ties(bin_type, share, min_leaf):
+    rng = np.random.default_rng(5)
+    at, lots = np.sort(rng.geometric(0.03, 4000)), np.arange(1000, dtype="u8")
+    bins = rng.integers(0, WIDTHS, (len(at), 3)).astype(bin_type)
+    weights, targets = rng.integers(1, 4, (2, len(at))).astype(float)
+    splitter = Splitter.for_columns(WIDTHS, 2, None, min_leaf).drawing(share)
+    keys = (at * sum(WIDTHS) + splitter.cells(bins)).ravel()
+    expected = splitter.best_splits(*nodes.tally(keys, np.tile(weights, 3), np.tile(weights * targets, 3)), lots)
+    assert len(expected) > 50
+    assert np.array_equal(splitter.sorted_splits(at, bins, weights, targets, lots), expected)
