@@ -71,8 +71,11 @@ def _examples(rows: DataFrame, task: Task, seed: int) -> DataFrame:
 
 
 def for_training(examples: DataFrame, task: Task = FOOTPRINT_TASK) -> DataFrame:
-    """The examples stored evenly over all cores, since growing trees costs far more than reading rows."""
-    return materialize(spread(examples, task.key))
+    """The examples stored evenly over all cores, since growing trees costs far more than reading rows.
+
+    Those of one place and year, with which the key begins, share most features: they stay together, and so compress.
+    """
+    return materialize(spread(examples, task.key[:2]))
 
 
 def with_country_side(examples: DataFrame, seed: int = SEED) -> DataFrame:

@@ -236,3 +236,9 @@ def test_without_examples_there_are_no_scores(spark, empty_dir):
     assert frame(queries.model_comparison(spark, empty_dir))["model_rank"].tolist() == [1, 2, 3]
     assert queries.ridge_coefficients(spark, empty_dir).isEmpty()
     assert queries.scenario_sensitivity_curve(spark, empty_dir).isEmpty()
+
+
+def test_the_examples_of_one_area_and_year_are_stored_together(examples):
+    files = frame(examples.select("area", "year", F.input_file_name().alias("file")))
+    assert files["file"].nunique() > 1
+    assert files.groupby(["area", "year"])["file"].nunique().max() == 1
