@@ -50,7 +50,7 @@ def pearson(rows: DataFrame, pairs: Pairs) -> DataFrame:
 
 
 def spearman(rows: DataFrame, pairs: Pairs) -> DataFrame:
-    """:func:`pearson` on mean ranks. ``rows`` is read twice: pass a stored table."""
+    """:func:`pearson` on mean ranks. ``rows`` is read once."""
     columns = _columns_of(pairs)
     return pearson(mean_ranks(rows.select(*columns).dropna(), columns), pairs)
 

@@ -75,7 +75,7 @@ def box_plots(star: Star) -> DataFrame:
 def feature_correlations(star: Star) -> DataFrame:
     """The rank correlation of each candidate model feature with the footprint, and its significance."""
     features = ("quantite_1000t", *INDICATORS)
-    rows = materialize(star.usable().select("co2_total_kg", *features).dropna())
+    rows = star.usable().select("co2_total_kg", *features)
     return with_significance(spearman(rows, [(feature, "co2_total_kg") for feature in features])).select(
         F.col("column_a").alias("feature"),
         "n_rows",
@@ -87,5 +87,5 @@ def feature_correlations(star: Star) -> DataFrame:
 
 def correlation_matrix(star: Star) -> DataFrame:
     """The rank correlations among the footprint measures and the indicators, one row per ordered pair."""
-    rows = materialize(star.usable().select(*IMPACTS, "quantite_1000t", *INDICATORS).dropna())
+    rows = star.usable().select(*IMPACTS, "quantite_1000t", *INDICATORS)
     return spearman(rows, list(product(rows.columns, repeat=2))).withColumnRenamed("r", "rho")

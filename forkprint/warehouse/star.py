@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import decade
+from forkprint.operators.dealing import for_grouping
 from forkprint.operators.small_results import collect_if_small
 from forkprint.runtime import materialize, together
 from forkprint.sources.tables import Sources
@@ -121,13 +122,11 @@ class Star:
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add the four indicators of each row's ``iso3`` and ``year``; rows without them stay."""
-        if self.indicators is None:
-            raise ValueError("This star was derived without its indicators.")
-        return rows.join(self.indicators, ["iso3", "year"], "left")
+        return rows.join(self._known_indicators(), ["iso3", "year"], "left")
 
     def view(self) -> DataFrame:
         """Every footprint with all its country, year, product and socio-economic attributes."""
-        return self.with_indicators(self.items()).select(
+        return self._with_country(self._footprints_with_indicators()).select(
             "area",
             "year",
             "item",
@@ -146,6 +145,17 @@ class Star:
         """The rows of :meth:`view` with a known CO2 and a positive quantity."""
         return self.view().where("usable")
 
+    def _known_indicators(self) -> DataFrame:
+        if self.indicators is None:
+            raise ValueError("This star was derived without its indicators.")
+        return self.indicators
+
+    def _footprints_with_indicators(self) -> DataFrame:
+        """The indicators go to the footprints, which lie by country and year in tasks of bounded size."""
+        coded = self.countries.select("country_id", "iso3").join(self._known_indicators(), "iso3")
+        dealt = for_grouping(self.footprints, facts.COUNTRY_YEAR) if self.lines is None else self.footprints
+        return dealt.join(coded.select(*facts.COUNTRY_YEAR, *INDICATORS), list(facts.COUNTRY_YEAR), "left")
+
     def _with_country(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.countries.select("country_id", "area", "iso3", "region"), "country_id")
 

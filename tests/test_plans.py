@@ -1,15 +1,17 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from forkprint.analytics import countries, production
 from forkprint.analytics import queries as analytics
 from forkprint.quality import queries as quality
+from forkprint.warehouse import facts
 from forkprint.warehouse.star import source_countries, source_products
 from forkprint.warehouse.store import open_star
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, made_up_lines, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +83,12 @@ def test_common_views_shuffle_no_more_than_they_must(spark, odd_dir, query, n_sh
 def test_items_are_ranked_in_more_tasks_as_the_facts_grow(star, monkeypatch):
     monkeypatch.setattr(type(star), "most_rows", lambda _: 450_000_000)
     assert re.search(r"hashpartitioning\(iso3#\d+, year#\d+, 900\)", plan_of(production.ranked_items(star)))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_indicators_are_joined_in_the_tasks_that_the_facts_were_dealt_to(spark, star):
+    lines = made_up_lines(spark, 2000)
+    footprints = facts.with_impacts(facts.food_quantities(lines), star.products)
+    plan = plan_of(replace(star, footprints=footprints, lines=lines, indicators=star.indicators.hint("merge")).view())
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert sum("quantite_1000t" in columns for columns in shuffled) == 1
