@@ -11,7 +11,7 @@ from forkprint.quality import queries as quality
 from forkprint.warehouse import facts
 from forkprint.warehouse.star import source_countries, source_products
 from forkprint.warehouse.store import open_star
-from tests.support import assert_same_rows, made_up_lines, plan_of
+from tests.support import assert_same_rows, made_up_lines, plan_of, shuffles_of
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,10 @@ def test_indicators_are_joined_in_the_tasks_that_the_facts_were_dealt_to(spark,
     plan = plan_of(replace(star, footprints=footprints, lines=lines, indicators=star.indicators.hint("merge")).view())
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
     assert sum("quantite_1000t" in columns for columns in shuffled) == 1
+
+
+def test_a_stored_star_holds_no_impacts_and_gives_its_view_without_a_shuffle(spark, star, odd_sql):
+    stored = replace(star, indicators=star.indicators.hint("merge")).stored()
+    assert not set(facts.IMPACTS) & set(spark.read.parquet(*stored.footprints.inputFiles()).columns)
+    assert not shuffles_of(stored.view())
+    assert_same_rows(stored.view(), odd_sql["footprint_star_view"])
