@@ -28,7 +28,7 @@ def world_by_year(star: Star) -> DataFrame:
 
 def category_ranking(star: Star) -> DataFrame:
     """The food categories ranked by their total and by their median footprint."""
-    footprints = materialize(star.items().where(is_usable()).select("category", "co2_total_kg"))
+    footprints = star.usable_columns("category", "co2_total_kg")
     return describe(footprints, ["co2_total_kg"], ["category"]).select(
         "category",
         F.col("n_values").alias("n_obs"),

@@ -14,7 +14,7 @@ from forkprint.operators.quantiles import QUARTILES, describe
 from forkprint.operators.reshape import years_to_rows
 from forkprint.operators.small_results import small_table
 from forkprint.operators.statistics import histogram, spearman, with_significance
-from forkprint.runtime import materialize, together
+from forkprint.runtime import together
 from forkprint.vocabulary import INDICATORS
 from forkprint.warehouse.facts import IMPACTS
 from forkprint.warehouse.star import Star, is_usable
@@ -32,7 +32,7 @@ def _with_log(footprints: DataFrame) -> DataFrame:
 
 def describe_measures(star: Star) -> DataFrame:
     """Count, mean, spread and exact quartiles of quantity, the three impacts and the logarithm of CO2."""
-    rows = _with_log(materialize(star.items().where(is_usable()).select("quantite_1000t", *IMPACTS)))
+    rows = _with_log(star.usable_columns("quantite_1000t", *IMPACTS))
     measures = small_table(star.spark, [[name] for name in rows.columns], "measure string")
     return measures.join(describe(rows, rows.columns), "measure", "left").select(
         "measure",
@@ -47,7 +47,7 @@ def describe_measures(star: Star) -> DataFrame:
 
 def histograms(star: Star, history: DataFrame | None = None) -> DataFrame:
     """Histograms of CO2, of its logarithm and, if given, of the cells of the wide ``history`` file."""
-    footprints = _with_log(materialize(star.items().where(is_usable()).select("co2_total_kg")))
+    footprints = _with_log(star.usable_columns("co2_total_kg"))
     series = {"co2": (footprints, "co2_total_kg", FOOTPRINT_BINS), "log_co2": (footprints, "log_co2", FOOTPRINT_BINS)}
     if history is not None:
         series["history_value"] = (years_to_rows(history, []), "value", HISTORY_BINS)

@@ -153,6 +153,11 @@ class Star:
         """The rows of :meth:`view` with a known CO2 and a positive quantity."""
         return self.view().where("usable")
 
+    def usable_columns(self, *columns: str) -> DataFrame:
+        """Columns of the usable :meth:`items`, to be read several times. Stored footprints are not stored again."""
+        rows = self.items().where(is_usable()).select(*columns)
+        return rows if self.lines is None else materialize(rows)
+
     def _known_indicators(self) -> DataFrame:
         if self.indicators is None:
             raise ValueError("This star was derived without its indicators.")

@@ -99,3 +99,10 @@ def test_a_stored_star_holds_no_impacts_and_gives_its_view_without_a_shuffle(spa
     assert not set(facts.IMPACTS) & set(spark.read.parquet(*stored.footprints.inputFiles()).columns)
     assert not shuffles_of(stored.view())
     assert_same_rows(stored.view(), odd_sql["footprint_star_view"])
+
+
+def test_the_measures_of_a_stored_star_are_read_where_they_lie(star):
+    stored = star.stored()
+    measures = stored.usable_columns("category", *facts.IMPACTS)
+    assert set(stored.footprints.inputFiles()) <= set(measures.inputFiles())
+    assert_same_rows(measures, star.usable().select(*measures.columns))
