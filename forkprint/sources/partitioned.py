@@ -20,6 +20,8 @@ from forkprint.sources.tables import replace_table
 
 _PENDING, _APPLIED = "pending", "applied"
 _SHUFFLE_PARTITIONS_PER_BUCKET = 256
+# These are the largest tables, and a merge writes its folders twice.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ class PartitionedTable:
         """Put whole folders into the journal, and on into the table unless all their rows are ``_unchanged``."""
         if not filesystem.exists(self.spark, self.path):
             filesystem.write_text(self.spark, f"{self.path}/_SUCCESS", "")
-        if not replace_table(merged, self._journal("rows")).where("NOT _unchanged").isEmpty():
+        if not replace_table(merged, self._journal("rows"), _COMPRESSION).where("NOT _unchanged").isEmpty():
             filesystem.write_text(self.spark, self._journal("state"), _PENDING)
             self.recover()
 
@@ -179,5 +181,5 @@ class PartitionedTable:
         # Rebalancing gives each folder few files, yet splits one that is too large for a task.
         dealt = bucketed.hint("rebalance", *self._partitions) if self.rebalances else bucketed
         laid_out = dealt.sortWithinPartitions(*self._partitions, *self.sort_by)
-        writer = filesystem.replacing(laid_out, self.path)
+        writer = filesystem.replacing(laid_out, self.path).option("compression", _COMPRESSION)
         return writer.option("partitionOverwriteMode", overwrite).partitionBy(*self._partitions)

@@ -200,3 +200,11 @@ def test_changes_are_marked_with_one_shuffle_when_they_cannot_be_broadcast(built
     assert len(shuffles_of(annotated)) == 1
     actions = annotated.selectExpr("year = 2020 AS released", "action").distinct()
     assert rows_of(actions) == [(False, "unchanged"), (True, "updated")]
+
+
+def test_a_merge_compresses_both_table_and_journal_tightly(spark, tmp_path):
+    fact = PartitionedTable(spark, str(tmp_path / "fact"), "year int, key bigint, line_id bigint", "year")
+    fact.merge_first(spark.range(9).selectExpr("2020 AS year", "id % 3 AS key", "id AS line_id"), ["key"])
+    assert rows_of(fact.read()) == [(2020, key, key) for key in range(3)]
+    written = {(file.parent.name, file.suffixes[-2]) for file in files_under(fact.path)}
+    assert written == {("year=2020", ".zstd"), ("rows", ".zstd")}
