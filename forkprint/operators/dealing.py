@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ TASK_ROWS = 500_000
 _LEAST_TASK_ROWS = 20_000
 _SAMPLED_PER_TASK = 500
 _TASKS_PER_CROWD = 8
+_MAX_SCANS = 64
 
 
 class Bulk(NamedTuple):
@@ -48,6 +50,16 @@ def in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartitionByRange(task_count(rows.sparkSession, n_rows), *order)
 
 
+def in_scans(rows: DataFrame, period: str, n_rows: int) -> DataFrame:
+    """The ``n_rows`` rows of a table with one folder per ``period``, in small tasks and without a shuffle.
+
+    Spark divides a scan among the cores, so its tasks grow with it. Here each scan gets only a few of the folders.
+    """
+    n_scans = min(n_rows // (TASK_ROWS * rows.sparkSession.sparkContext.defaultParallelism) + 1, _MAX_SCANS)
+    scan = F.pmod(F.coalesce(period, F.lit(0)), F.lit(n_scans))
+    return reduce(DataFrame.union, (rows.where(scan == number) for number in range(n_scans)))
+
+
 def for_grouping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, ready to be grouped by ``keys`` and more. Few or crowded ones are left to collapse where they are."""
     bulk = Bulk.of(rows, keys)

@@ -66,7 +66,7 @@ def load_facts(raw: Sources, warehouse: Warehouse) -> None:
     production, _ = together(
         raw.spark, lambda: load.load_production(raw, warehouse, products), lambda: load.load_factors(raw, warehouse)
     )
-    load.load_footprints(production.where(F.col("element") == facts.FOOD), warehouse)
+    load.load_footprints(production.where(F.col("element") == facts.FOOD), warehouse, stored_by_year=True)
 
 
 def apply_release(sources: Sources, warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import is_known
 from forkprint.functions.units import kilotonnes_to_kg
-from forkprint.operators.dealing import Bulk, for_grouping, in_ranges
+from forkprint.operators.dealing import Bulk, for_grouping, in_ranges, in_scans
 from forkprint.operators.dedupe import keep_first
 from forkprint.sources.columns import find_column, number_column
 from forkprint.vocabulary import FIRST_YEAR, LAST_YEAR
@@ -123,11 +123,14 @@ def multiplied(rated: DataFrame) -> DataFrame:
     return rated.withColumns({"quantite_kg": kilograms, **impacts})
 
 
-def footprint_fact(food: DataFrame, factors: DataFrame) -> DataFrame:
+def footprint_fact(food: DataFrame, factors: DataFrame, stored_by_year: bool = False) -> DataFrame:
     """CO2, fresh water and land behind the stored ``food`` quantity of each country, year and product.
 
     The rows are laid out by year, ready to be stored, before they are multiplied: factors repeat, and so compress.
+    Food that is already ``stored_by_year`` needs no shuffle for that.
     """
+    n_rows = food.count()
+    food = in_scans(food, "year", n_rows) if stored_by_year else food
     rated = food.join(factors, "product_id", "left").select(*FOOTPRINT_KEY, *IMPACT_FACTORS.values(), "quantite_1000t")
-    by_year = in_ranges(rated, ("year", "country_id", "product_id"), food.count())
+    by_year = rated if stored_by_year else in_ranges(rated, ("year", "country_id", "product_id"), n_rows)
     return multiplied(by_year).select(*FOOTPRINT_KEY, *FOOTPRINT_MEASURES)

@@ -36,3 +36,17 @@ def test_a_look_up_equals_a_left_join_and_buffers_no_crowded_key(spark, n_rows):
     found = look_up(rows, others, ["a", "b"], ["a"])
     assert ("Window" in plan_of(found)) == (n_rows == 100)
     assert_same_rows(found, rows.selectExpr("*", "CASE id % 10 WHEN 0 THEN 'x' WHEN 1 THEN 'y' END AS note"))
+
+
+def test_food_stored_by_year_becomes_footprints_in_small_tasks_without_a_shuffle(spark, tmp_path):
+    n_years = 6 * spark.sparkContext.defaultParallelism
+    keys = "id AS country_id", f"int(nullif(id % {n_years}, 0)) AS year", "id % 3 AS product_id"
+    rows = spark.range(50 * n_years, numPartitions=1).selectExpr(*keys, "id / 8 AS quantite_1000t")
+    rows.write.partitionBy("year").parquet(str(tmp_path / "food"))
+    food = spark.read.parquet(str(tmp_path / "food"))
+    rates = (f"id + 0.5D AS {name}" for name in facts.IMPACT_FACTORS.values())
+    factors = spark.range(2).selectExpr("id AS product_id", *rates)
+    footprints = facts.footprint_fact(food, factors, stored_by_year=True)
+    assert not shuffles_of(footprints)
+    assert footprints.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+    assert_same_rows(footprints, facts.footprint_fact(food, factors))
