@@ -51,7 +51,7 @@ def panels(star: Star, request: Request = Request()) -> DataFrame:
         ("card", countries.yearly_summary(chosen), "area", CARD_FIGURES),
         ("timeline", countries.timelines(history), "iso3", ("co2_total", "co2_per_capita")),
         ("category", production.by_category(chosen).join(regions, "iso3"), "category", ("quantite_1000t",)),
-        ("item", production.by_item(chosen), "item", ("quantite_1000t", "co2_total_per_kg")),
+        ("item", production.by_item(chosen, production.CODE_YEAR), "item", ("quantite_1000t", "co2_total_per_kg")),
     )
     tables = (
         rows.select(F.lit(panel).alias("panel"), "iso3", "year", F.col(subject).alias("subject"), "region", *figures)

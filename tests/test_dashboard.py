@@ -14,7 +14,7 @@ from forkprint.runtime import shared_folder
 from forkprint.sources.tables import FIXED_SCHEMAS
 from forkprint.warehouse.star import Star
 from forkprint.warehouse.store import Warehouse
-from tests.support import assert_same_rows, plan_of, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, shuffles_of, table
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +126,10 @@ def test_a_change_of_diet_by_hand(spark):
 def test_menus_add_up_the_same_with_a_joined_list_of_foods(odd_sources, odd_sql):
     joined = diet.menu_footprints(odd_sources["diet_menus"], odd_sources["diet_foods"], ["user_id"], max_inline_foods=0)
     assert_same_rows(joined, odd_sql["diet_footprint"])
+
+
+def test_categories_and_items_are_summed_in_more_tasks_as_the_facts_grow(warehouse, monkeypatch):
+    monkeypatch.setattr(Star, "most_rows", lambda _: 450_000_000)
+    shuffles = shuffles_of(panels(warehouse.star()))
+    assert sum(", 900)" in shuffle for shuffle in shuffles) == 2
+    assert not any("category" in shuffle for shuffle in shuffles)
