@@ -82,8 +82,8 @@ def apply_release(sources: Sources, warehouse: Warehouse) -> DataFrame:
     new_products = product_dimension(new_items, sources["category_rules"], sources["product_factors"])
     warehouse.append_missing(store.PRODUCTS, new_products, ["item"])
     factors = load.load_factors(sources, warehouse)
-    footprints = facts.footprint_fact(production.where(F.col("element") == facts.FOOD), factors)
-    warehouse.yearly(store.FOOTPRINTS).replace_folders(footprints)
+    footprints = facts.footprint_fact(production.where(F.col("element") == facts.FOOD), factors, stored_by_year=True)
+    warehouse.yearly(store.FOOTPRINTS).without_shuffle().replace_folders(footprints)
     return changes
 
 

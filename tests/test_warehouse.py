@@ -208,3 +208,15 @@ def test_a_merge_compresses_both_table_and_journal_tightly(spark, tmp_path):
     assert rows_of(fact.read()) == [(2020, key, key) for key in range(3)]
     written = {(file.parent.name, file.suffixes[-2]) for file in files_under(fact.path)}
     assert written == {("year=2020", ".zstd"), ("rows", ".zstd")}
+
+
+def test_a_release_renews_the_footprints_without_a_shuffle(copy, odd_sources, monkeypatch):
+    shuffled, replace_folders = {}, PartitionedTable.replace_folders
+
+    def watched(fact: PartitionedTable, rows) -> None:
+        shuffled[fact.path] = fact.rebalances or bool(shuffles_of(rows))
+        replace_folders(fact, rows)
+
+    monkeypatch.setattr(PartitionedTable, "replace_folders", watched)
+    apply_release(odd_sources, copy)
+    assert shuffled[copy.path(store.FOOTPRINTS)] is False
