@@ -18,8 +18,8 @@ from forkprint.operators.dedupe import keep_first
 from forkprint.runtime import materialize
 from forkprint.sources.partitioned import PartitionedTable
 from forkprint.sources.tables import Sources, replace_table
-from forkprint.warehouse.facts import FACTORS, FOOTPRINT_MEASURES
-from forkprint.warehouse.star import PRODUCT_ATTRIBUTES, RATED_PRODUCT, Star
+from forkprint.warehouse.facts import FACTORS, FOOTPRINT_MEASURES, IMPACT_FACTORS
+from forkprint.warehouse.star import RATED_PRODUCT, Star
 
 COUNTRIES = "dim_pays"
 CALENDAR = "dim_temps"
@@ -124,11 +124,16 @@ class Warehouse:
 
     def star(self) -> Star:
         """The stored tables as the input of analytics and models."""
-        countries = self.read(COUNTRIES)
-        products = self.read(PRODUCTS).join(self.read(PRODUCT_FACTORS), "product_id", "left").select(*RATED_PRODUCT)
+        countries, names, factors = map(self.read, (COUNTRIES, PRODUCTS, PRODUCT_FACTORS))
+        products = names.join(factors, "product_id", "left").select(*RATED_PRODUCT)
         coded = self.read(SOCIO).join(countries.select("country_id", "iso3"), "country_id")
         indicators = keep_first(coded, ["iso3", "year"], ["country_id"]).drop("country_id")
-        footprints = self.read(FOOTPRINTS).join(products.select(*PRODUCT_ATTRIBUTES), "product_id")
+        # One table at a time: Spark knows the size of each, but takes their join to be too large to broadcast.
+        footprints = (
+            self.read(FOOTPRINTS)
+            .join(names.select("product_id", "item", "category"), "product_id")
+            .join(factors.select("product_id", *IMPACT_FACTORS.values()), "product_id", "left")
+        )
         return Star(footprints, countries, products, indicators)
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:

@@ -220,3 +220,8 @@ def test_a_release_renews_the_footprints_without_a_shuffle(copy, odd_sources, mo
     monkeypatch.setattr(PartitionedTable, "replace_folders", watched)
     apply_release(odd_sources, copy)
     assert shuffled[copy.path(store.FOOTPRINTS)] is False
+
+
+def test_stored_facts_meet_small_product_tables_without_a_shuffle(built, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert not shuffles_of(built.star().footprints)
