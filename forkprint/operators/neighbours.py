@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from forkprint.operators.arrays import as_matrix, distances
+from forkprint.operators.arrays import as_lists, as_matrix, distances
 from forkprint.operators.kdtree import KdTree
 from forkprint.operators.sampling import lot
 from forkprint.runtime import materialize
@@ -105,7 +105,7 @@ def _with_tile(sites: DataFrame, tree: KdTree) -> DataFrame:
     return sites.withColumn("tile", home("point"))
 
 
-def _smallest_distances(queries: np.ndarray, sites: pa.Table, k: int) -> np.ndarray:
+def _smallest_distances(queries: np.ndarray, sites: pa.Table, k: int) -> pa.ListArray:
     """Each query's ``k`` smallest distances to the points of the sites, in no order; infinite where they run out."""
     points = as_matrix(sites["point"]).repeat(np.minimum(sites["copies"].to_numpy(), k), axis=0)
     tree = KdTree(points, BLOCK_SITES)
@@ -120,7 +120,7 @@ def _smallest_distances(queries: np.ndarray, sites: pa.Table, k: int) -> np.ndar
         compare(leaf, rows[home[rows] == leaf])
     for leaf, rows in tree.in_reach(queries, smallest.max(axis=1)):
         compare(leaf, rows[home[rows] != leaf])
-    return smallest
+    return as_lists(smallest)
 
 
 def kth_neighbour_distances(tiling: Tiling, k: int) -> DataFrame:
@@ -131,11 +131,11 @@ def kth_neighbour_distances(tiling: Tiling, k: int) -> DataFrame:
     """
 
     def at_home(sites: pa.Table) -> pa.Table:
-        nearest = pa.array(_smallest_distances(as_matrix(sites["point"]), sites, k).tolist())
+        nearest = _smallest_distances(as_matrix(sites["point"]), sites, k)
         return sites.select(["site", "point", "tile"]).append_column("nearest", nearest)
 
     def abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        nearest = pa.array(_smallest_distances(as_matrix(visitors["point"]), residents, k).tolist())
+        nearest = _smallest_distances(as_matrix(visitors["point"]), residents, k)
         return visitors.select(["site"]).append_column("nearest", nearest)
 
     schema = "site bigint, point array<double>, tile int, nearest array<double>"

@@ -1,13 +1,14 @@
 """Neighbour search, connected components, DBSCAN and silhouettes against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from forkprint.operators.components import connected_components
 from forkprint.operators.dbscan import dbscan
 from forkprint.operators.kmeans import with_silhouettes
-from forkprint.operators.neighbours import Tiling, kth_neighbour_distances
+from forkprint.operators.neighbours import Tiling, _smallest_distances, kth_neighbour_distances
 from forkprint.runtime import materialize
 from tests import brute_force
 from tests.support import rows_of, table
@@ -65,3 +66,9 @@ def test_silhouettes_with_a_singleton_and_coinciding_clusters(spark):
     assert actual[:, 0] == pytest.approx(brute_force.silhouettes(points, coarse))
     assert actual[:, 1] == pytest.approx(brute_force.silhouettes(points, fine))
     assert not actual[59:, 1].any()
+
+
+def test_the_distances_of_a_tile_come_as_one_arrow_array():
+    sites = pa.table({"point": [[0.0], [3.0]], "copies": [1, 1]})
+    nearest = _smallest_distances(np.array([[1.0], [3.0]]), sites, 3)
+    assert [sorted(found) for found in nearest.to_pylist()] == [[1, 2, np.inf], [0, 3, np.inf]]
