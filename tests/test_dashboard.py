@@ -133,3 +133,8 @@ def test_categories_and_items_are_summed_in_more_tasks_as_the_facts_grow(warehou
     shuffles = shuffles_of(panels(warehouse.star()))
     assert sum(", 900)" in shuffle for shuffle in shuffles) == 2
     assert not any("category" in shuffle for shuffle in shuffles)
+
+
+def test_categories_are_the_same_when_their_rows_are_dealt_out_first(warehouse, odd_sql, monkeypatch):
+    monkeypatch.setattr(production, "TASK_ROWS", 1)
+    assert_same_rows(production.by_category(warehouse.star()), odd_sql["production_by_category"])
