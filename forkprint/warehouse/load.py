@@ -53,7 +53,7 @@ def load_production(sources: Sources, warehouse: Warehouse, products: DataFrame
     return warehouse.write(store.PRODUCTION, production, laid_out=True)
 
 
-def load_footprints(food: DataFrame, warehouse: Warehouse, stored_by_year: bool = False) -> DataFrame:
+def load_footprints(food: DataFrame, warehouse: Warehouse, stored_by_year: bool = True) -> DataFrame:
     """Load the footprint fact from ``food`` quantities and the stored factors, with its figures beside it."""
     derived = facts.footprint_fact(food, warehouse.read(store.PRODUCT_FACTORS), stored_by_year)
     footprints = warehouse.write(store.FOOTPRINTS, derived, laid_out=True)

@@ -63,7 +63,7 @@ def build_fact_footprint(spark: SparkSession, data_dir: str, out_dir: str | None
     countries, _ = together(spark, lambda: load.load_countries(sources, warehouse), load_rated_products)
     food = materialize(facts.food_quantities(sources["balance_long"]).join(countries, "country_id", "left_semi"))
     return (
-        load.load_footprints(food, warehouse)
+        load.load_footprints(food, warehouse, stored_by_year=False)
         .join(countries, "country_id")
         .join(warehouse.read(store.PRODUCTS), "product_id")
         .select("area", "year", "item", *facts.FOOTPRINT_MEASURES)
