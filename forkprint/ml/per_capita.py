@@ -10,7 +10,7 @@ from forkprint.ml import datasets
 from forkprint.ml.datasets import COUNTRY_PROTOCOL, PER_CAPITA_TASK
 from forkprint.ml.encoding import Encoding
 from forkprint.ml.forest import RandomForest
-from forkprint.ml.learners import Model
+from forkprint.ml.interface import Model
 from forkprint.ml.model_store import PER_CAPITA_MODEL, ModelStore
 from forkprint.runtime import spread
 from forkprint.warehouse.star import Star
