@@ -15,13 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forkprint.runtime import materialize
 from forkprint.vocabulary import SEED
 
 TASK_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _LEAST_TASK_ROWS = 20_000
 _SAMPLED_PER_TASK = 500
 _TASKS_PER_CROWD = 8
+_PARTS_PER_TASK = 4
 _MAX_SCANS = 64
 
 
@@ -68,6 +71,36 @@ def for_grouping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, bulk.n_rows), *keys)
 
 
+def join_members(rows: DataFrame, members: DataFrame, key: str, how: str) -> DataFrame:
+    """A left, semi or anti join to ``members``: a few numbers or texts per ``key``, such as those of a dimension.
+
+    They are broadcast if they measure ``MAX_BROADCAST_BYTES`` at most, unless the session forbids broadcasts. Otherwise
+    both sides are dealt out, and a key with many rows is cut into parts that each get a copy of its member.
+    """
+    spark = rows.sparkSession
+    texts = [name for name, kind in members.dtypes if kind == "string"]
+    width = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(members.columns) + 1)
+    n_members, n_bytes = members.agg(F.count("*"), F.sum(width)).first()
+    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES and not forbidden:
+        return rows.join(F.broadcast(members), key, how)
+
+    share = min(1.0, _SAMPLED_PER_TASK / TASK_ROWS)
+    sampled = rows.select(key).sample(fraction=share, seed=SEED)
+    sizes = materialize(sampled.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_size")))
+    n_tasks = task_count(spark, n_members + (sizes.agg(F.sum("_size")).first()[0] or 0))
+    n_parts = F.coalesce(F.ceil(F.col("_size") * _PARTS_PER_TASK / TASK_ROWS), F.lit(1))
+    crowded = F.broadcast(sizes.where(n_parts > 1))
+    # A row without a key meets no member, so it may go anywhere.
+    one = F.pmod(F.xxhash64("*"), F.when(F.isnull(key), n_tasks * _PARTS_PER_TASK).otherwise(n_parts))
+    every = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    guests, hosts = (
+        side.join(crowded, key, "left").withColumn("_part", part).drop("_size").repartition(n_tasks, key, "_part")
+        for side, part in ((rows, one), (members, every))
+    )
+    return guests.join(hosts, [key, "_part"], how).drop("_part")
+
+
 def with_key_totals(rows: DataFrame, keys: Sequence[str], deal_by: Sequence[str], **totals: Column) -> DataFrame:
     """Give each row the ``totals`` over all rows of its key, of which ``deal_by`` is a part. Null equals null."""
     bulk = Bulk.of(rows, deal_by)

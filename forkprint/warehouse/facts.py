@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import is_known
 from forkprint.functions.units import kilotonnes_to_kg
-from forkprint.operators.dealing import Bulk, for_grouping, in_ranges, in_scans
+from forkprint.operators.dealing import Bulk, for_grouping, in_ranges, in_scans, join_members
 from forkprint.operators.dedupe import keep_first
 from forkprint.sources.columns import find_column, number_column
 from forkprint.vocabulary import FIRST_YEAR, LAST_YEAR
@@ -96,8 +96,8 @@ def production_fact(balances: DataFrame, countries: DataFrame, products: DataFra
     bulk = Bulk.of(lines, LINE_KEY)
     lines = keep_first(lines, LINE_KEY) if bulk.is_crowded else lines
     if products is not None:
-        lines = lines.join(products.select("item"), "item", "left_semi")
-    lines = lines.join(countries.select("area"), "area", "left_semi")
+        lines = join_members(lines, products.select("item"), "item", "left_semi")
+    lines = join_members(lines, countries.select("area"), "area", "left_semi")
     return with_ids(keep_first(in_ranges(lines, ("year", *AREA_ITEM), bulk.n_rows), LINE_KEY))
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from forkprint.operators.dealing import for_grouping, look_up
+from forkprint.operators.dealing import for_grouping, join_members, look_up
 from forkprint.warehouse import facts
 from tests.support import assert_same_rows, made_up_lines, plan_of, rows_of, shuffles_of, table
 
@@ -50,3 +50,24 @@ def test_food_stored_by_year_becomes_footprints_in_small_tasks_without_a_shuffle
     assert not shuffles_of(footprints)
     assert footprints.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
     assert_same_rows(footprints, facts.footprint_fact(food, factors))
+
+
+def test_lines_are_not_shuffled_by_area_or_item_when_the_dimensions_pass_the_planners_threshold(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1")
+    lines = made_up_lines(spark, 400)
+    dimensions = (spark.range(1, 20).selectExpr(f"concat('{name} ', id) AS {name}") for name in facts.AREA_ITEM)
+    fact = facts.production_fact(lines, *dimensions)
+    assert len(shuffles_of(fact)) == 1
+    expected = lines.where("line_id < 400 AND area != 'area 0' AND item != 'item 0'")
+    assert_same_rows(fact.select("line_id"), expected.select("line_id"))
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_members_too_large_to_broadcast_meet_a_crowded_key_in_parts(spark, settings, monkeypatch, how):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr("forkprint.operators.dealing.MAX_BROADCAST_BYTES", 100)
+    rows = spark.range(4500).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 100 END AS key")
+    members = spark.range(0, 200, 2).selectExpr("id AS key", "concat('member ', id) AS name")
+    joined = join_members(rows, members, "key", how)
+    assert_same_rows(joined, rows.join(members, "key", how))
+    assert shuffles_of(joined) and joined.select(F.spark_partition_id()).toPandas().value_counts().max() < 750
