@@ -131,6 +131,8 @@ def footprint_fact(food: DataFrame, factors: DataFrame, stored_by_year: bool = F
     """
     n_rows = food.count()
     food = in_scans(food, "year", n_rows) if stored_by_year else food
-    rated = food.join(factors, "product_id", "left").select(*FOOTPRINT_KEY, *IMPACT_FACTORS.values(), "quantite_1000t")
+    rates = factors.select("product_id", *IMPACT_FACTORS.values())
+    rated = join_members(food.select(*FOOTPRINT_KEY, "quantite_1000t"), rates, "product_id", "left")
+    rated = rated.select(*FOOTPRINT_KEY, *IMPACT_FACTORS.values(), "quantite_1000t")
     by_year = rated if stored_by_year else in_ranges(rated, ("year", "country_id", "product_id"), n_rows)
     return multiplied(by_year).select(*FOOTPRINT_KEY, *FOOTPRINT_MEASURES)

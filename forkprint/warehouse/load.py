@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.runtime import materialize, report
@@ -57,17 +57,19 @@ def load_footprints(food: DataFrame, warehouse: Warehouse, stored_by_year: bool
     """Load the footprint fact from ``food`` quantities and the stored factors, with its figures beside it."""
     derived = facts.footprint_fact(food, warehouse.read(store.PRODUCT_FACTORS), stored_by_year)
     footprints = warehouse.write(store.FOOTPRINTS, derived, laid_out=True)
-    series = footprints.groupBy("country_id", "product_id").agg(
-        F.count("*").alias("n_rows"), F.count("co2_total_kg").alias("n_with_co2")
-    )
+
+    def n_distinct(name: str) -> Column:
+        """Counted apart from the others: within a year's folder, no pair of country and product repeats."""
+        return footprints.agg(F.count_distinct(name)).scalar()
+
     figures = report(
         "Footprints",
-        series,
-        n_rows=F.coalesce(F.sum("n_rows"), F.lit(0)),
-        countries=F.count_distinct("country_id"),
-        years=footprints.agg(F.count_distinct("year")).scalar(),
-        items=F.count_distinct("product_id"),
-        share_with_co2=F.try_divide(F.sum("n_with_co2"), F.sum("n_rows")),
+        footprints,
+        n_rows=F.count("*"),
+        countries=n_distinct("country_id"),
+        years=n_distinct("year"),
+        items=n_distinct("product_id"),
+        share_with_co2=F.try_divide(F.count("co2_total_kg"), F.count("*")),
     )
     write_json(warehouse.spark, f"{warehouse.path(store.FOOTPRINTS)}/_figures.json", figures)
     return footprints

@@ -71,3 +71,14 @@ def test_members_too_large_to_broadcast_meet_a_crowded_key_in_parts(spark, setti
     joined = join_members(rows, members, "key", how)
     assert_same_rows(joined, rows.join(members, "key", how))
     assert shuffles_of(joined) and joined.select(F.spark_partition_id()).toPandas().value_counts().max() < 750
+
+
+def test_food_keeps_its_layout_when_the_factors_pass_the_planners_threshold(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1")
+    keys = "id AS country_id", "2020 AS year", "id % 3 AS product_id"
+    food = spark.range(90).selectExpr(*keys, "1D AS quantite_1000t")
+    rates = (f"id + 0.5D AS {name}" for name in facts.IMPACT_FACTORS.values())
+    footprints = facts.footprint_fact(food, spark.range(2).selectExpr("id AS product_id", *rates), stored_by_year=True)
+    assert not shuffles_of(footprints)
+    per_product = footprints.groupBy("product_id", "co2_total_kg").count()
+    assert rows_of(per_product) == [(0, 5e5, 30), (1, 15e5, 30), (2, None, 30)]
