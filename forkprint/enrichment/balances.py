@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import is_known
-from forkprint.operators.dealing import for_grouping
+from forkprint.operators.dealing import for_grouping, join_members
 from forkprint.operators.dedupe import keep_first, repeated_keys
 from forkprint.operators.reshape import year_columns, years_to_rows
 from forkprint.runtime import materialize, report, together
@@ -40,26 +40,30 @@ class _WideFile(NamedTuple):
         series have to be shuffled.
         """
         hashed = self.series.withColumn("key_hash", F.xxhash64("area", "item", "element"))
-        repeated = repeated_keys(hashed, ["key_hash"])
+        hashes = for_grouping(hashed.select("key_hash"), ["key_hash"])
+        repeated = materialize(repeated_keys(hashes, ["key_hash"]).select("key_hash"))
         unique, contested = (
-            self._replace(series=hashed.join(repeated, "key_hash", how)).cells().where(is_known("value"))
+            self._replace(series=join_members(hashed, repeated, "key_hash", how)).cells().where(is_known("value"))
             for how in ("left_anti", "left_semi")
         )
-        return unique.union(keep_first(contested, LINE_KEY))
+        return unique.union(keep_first(for_grouping(contested, AREA_ITEM), LINE_KEY))
 
 
 def _wide_files(history: DataFrame, recent: DataFrame) -> tuple[_WideFile, _WideFile]:
     """The old file, and what continues it in the recent one: later years of the same areas and elements."""
     for name in ("area", "element_code"):
-        recent = recent.join(history.select(name).distinct(), name, "left_semi")
+        recent = join_members(recent, materialize(history.select(name).distinct()), name, "left_semi")
     since = max(FIRST_RECENT_YEAR, max(year_columns(history).values()) + 1)
     return _WideFile(history, HISTORY_SOURCE), _WideFile(recent, RECENT_SOURCE, since)
 
 
 def consolidate(history: DataFrame, recent: DataFrame) -> DataFrame:
     """Both files as one long table, with one known value per area, item, element and year."""
-    old, new = _wide_files(history, recent)
-    return old.first_values().union(new.first_values())
+    return _joined(*_wide_files(history, recent))
+
+
+def _joined(old: _WideFile, new: _WideFile) -> DataFrame:
+    return DataFrame.union(*together(old.series.sparkSession, old.first_values, new.first_values))
 
 
 def publish_balances(history: DataFrame, recent: DataFrame, out_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def publish_balances(history: DataFrame, recent: DataFrame, out_dir: str) -> Dat
     old, new = _wide_files(history, recent)
     balances, _ = together(
         spark,
-        lambda: materialize(consolidate(history, recent)),
+        lambda: materialize(_joined(old, new)),
         lambda: write_csv(new.cells(), f"{out_dir}/balance_recent_long.csv"),
     )
 

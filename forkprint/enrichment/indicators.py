@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import percent
 from forkprint.functions.text import folded_name
+from forkprint.operators.dealing import for_grouping
 from forkprint.operators.reshape import rows_to_columns
 from forkprint.operators.series import fill_inner_gaps
 from forkprint.runtime import materialize, report, together
@@ -68,7 +69,7 @@ def indicator_table(downloads: DataFrame, balances: DataFrame, overrides: DataFr
 
 def fill_indicator_gaps(indicators: DataFrame) -> DataFrame:
     """Interpolate the inner gaps of each country's four series."""
-    return fill_inner_gaps(indicators, ["iso3"], "year", INDICATORS)
+    return fill_inner_gaps(for_grouping(indicators, ["iso3"]), ["iso3"], "year", INDICATORS)
 
 
 def publish_indicators(downloads: DataFrame, balances: DataFrame, overrides: DataFrame, out_dir: str) -> DataFrame:

@@ -6,16 +6,28 @@ row whose position is null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkprint.runtime import log
+from forkprint.operators.dealing import for_grouping
+from forkprint.operators.dedupe import keep_last
+from forkprint.runtime import log, materialize
 from forkprint.sources.tables import replace_table
 
 # Of two records for one key, the greater in this order is the current one.
 RECENCY = ("fetched_at", "download_id", "position")
 
 
+def current_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most recent record for each value of ``keys``, which include ``iso3``.
+
+    A small file can hold very many records, so they are parsed once into scratch space and dealt out by their number.
+    """
+    return keep_last(for_grouping(materialize(records), ["iso3"]), keys, RECENCY)
+
+
 def report_empty_downloads(records: DataFrame, path: str) -> int:
     """List the downloads that gave no record at ``path``, so that they can be fetched again, and count them."""
     empty = records.where(F.isnull("position")).select("download_id", "fetched_at").distinct()

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.functions.numbers import add_up, parse_number, whole_number
-from forkprint.operators.dedupe import keep_last
-from forkprint.sources.downloads import RECENCY
+from forkprint.sources.downloads import RECENCY, current_records
 
 # The header names of the three identifying columns.
 KEY_HEADERS = {
@@ -92,4 +91,4 @@ def meat_records(downloads: DataFrame) -> DataFrame:
 
 def current_meat_supply(records: DataFrame) -> DataFrame:
     """The most recent line of each country and year."""
-    return keep_last(records.dropna(subset=["iso3", "year"]), ["iso3", "year"], RECENCY).drop(*RECENCY)
+    return current_records(records.dropna(subset=["iso3", "year"]), ["iso3", "year"]).drop(*RECENCY)

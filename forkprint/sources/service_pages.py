@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkprint.operators.dedupe import keep_last
-from forkprint.sources.downloads import RECENCY
+from forkprint.sources.downloads import RECENCY, current_records
 from forkprint.vocabulary import FIRST_YEAR, LAST_YEAR
 
 # The service's codes for the four indicators.
@@ -77,4 +77,4 @@ def observations(records: DataFrame) -> DataFrame:
 
 def current_observations(records: DataFrame) -> DataFrame:
     """The most recent value of each indicator, country and year. A withdrawn value wins like any other."""
-    return keep_last(observations(records), ["indicator", "iso3", "year"], RECENCY).drop("fetched_at", "position")
+    return current_records(observations(records), ["indicator", "iso3", "year"]).drop("fetched_at", "position")
