@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -84,3 +85,14 @@ def test_rows_that_cannot_be_split_or_are_not_drawn_give_their_mean(spark, n_row
     model = replace(BOOSTER, row_share=row_share).fit(flat, Encoding.fit(flat, TASK))
     unseen = table(spark, SCHEMA, [(1, 1e9, -1e9, "z", None), (2, 0.0, 0.0, None, None)])
     assert {row.prediction for row in model.predict(flat.union(unseen)).collect()} == {2.5}
+
+
+def test_boosters_share_their_passes_and_predict_as_they_do_alone(rows, encoding, monkeypatch):
+    kin = [BOOSTER, Boosting(n_rounds=2, max_depth=4, learning_rate=0.2, row_share=0.7, feature_share=1.0)]
+    alone = [frame(booster.fit(rows, encoding).predict(rows))["prediction"] for booster in kin]
+    passes, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *given: passes.append(given) or tree_reduce(*given))
+    shared = frame(Boosting.predict_for_kin(kin, rows, rows, encoding))["predictions"]
+    assert kin[0].kinship() == kin[1].kinship() != replace(BOOSTER, n_bins=64).kinship()
+    assert np.array_equal(np.stack(shared), np.column_stack(alone))
+    assert len(passes) == 4 + 4 + 3
