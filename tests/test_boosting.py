@@ -14,6 +14,7 @@ from forkprint.ml.boosting import rounds
 from forkprint.ml.boosting.sieve import Steps
 from forkprint.ml.datasets import Task
 from forkprint.ml.encoding import Encoding
+from forkprint.ml.evaluation import cross_validate
 from forkprint.ml.forest.nodes import walk
 from forkprint.ml.learners import Boosting
 from forkprint.runtime import materialize
@@ -96,3 +97,11 @@ def test_boosters_share_their_passes_and_predict_as_they_do_alone(rows, encoding
     assert kin[0].kinship() == kin[1].kinship() != replace(BOOSTER, n_bins=64).kinship()
     assert np.array_equal(np.stack(shared), np.column_stack(alone))
     assert len(passes) == 4 + 4 + 3
+
+
+def test_every_fold_is_boosted_in_one_pass_per_level(rows, monkeypatch):
+    tasks, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *given: tasks.append(given[0].getNumPartitions()) or reduce(*given))
+    (scores,) = cross_validate([BOOSTER], rows, TASK, n_folds=2)
+    assert tasks == [2] * (2 * BOOSTER.n_rounds * BOOSTER.max_depth)
+    assert scores.cv_r2_mean > 0.7
