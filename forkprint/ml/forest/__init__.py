@@ -3,9 +3,10 @@
 MLlib shuffles one full histogram per node and partition. Deep trees consist almost entirely of tiny
 nodes, so that costs far more than their rows would. Here only the *crown* of each tree, its large
 nodes, is split from histograms that Spark sums over all partitions. The rows of each smaller node
-are then shuffled once to a task that finishes its subtree. Every row is used, no task holds more
-than a bounded share of them, and the subtrees stay in a table on shared storage. Trees grow in
-*groves* of as many as keep their joint crown small enough to broadcast.
+are then shuffled once to a task that finishes its subtree, and those of other trees that have the
+same node. Every row is used, no task holds more than a bounded share of them, and the subtrees stay
+in a table on shared storage. Trees grow in *groves* of as many as keep their joint crown small
+enough to broadcast.
 
 Bootstrap weights and feature draws are hashes, and targets are summed as whole numbers, so the same
 rows give the same forest whatever their order or partitioning and however often a task is retried.
